@@ -1,0 +1,80 @@
+"""Moderating one batch of uploads into the result stores. Streams and batch jobs share this."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.concurrency import run_concurrently
+from starsift.operators.moderation import Moderator
+from starsift.operators.uploads import (
+    MODERATED_FIELDS,
+    PREPROCESSING,
+    PROFANITY,
+    SENTIMENT,
+    STAGES,
+    parse_uploads,
+    upload_rejects,
+)
+from starsift.sources.result_stores import ResultStores
+
+
+def nest_processed(preprocessed: DataFrame) -> DataFrame:
+    """Preprocessed uploads in the layout of the processed store."""
+    tokens = F.struct("summary_tokens", F.col("text_tokens").alias("reviewText_tokens"))
+    return preprocessed.withColumns({"original_review": F.col("body"), "processed": tokens})
+
+
+def unnest_processed(stored: DataFrame) -> DataFrame:
+    """Rows of the processed store with their ``summary_tokens`` and ``text_tokens`` as columns."""
+    tokens = F.col("processed")
+    return stored.withColumns(
+        {"summary_tokens": tokens["summary_tokens"], "text_tokens": tokens["reviewText_tokens"]}
+    )
+
+
+@dataclass(frozen=True)
+class BatchModerator:
+    """Runs ``stages`` on a batch of uploads and records the uploads that fail them.
+
+    Sentiment reads the raw text. The profanity check reads what preprocessing has stored, so it
+    needs that stage too. A failed upload never stops its batch.
+    """
+
+    moderator: Moderator
+    stores: ResultStores
+    stages: Collection[str] = STAGES
+
+    def __post_init__(self) -> None:
+        if not self.stages or not set(self.stages) <= set(STAGES):
+            raise ValueError(f"stages must be some of {STAGES}, not {self.stages}")
+        if PROFANITY in self.stages and PREPROCESSING not in self.stages:
+            raise ValueError("the profanity stage needs the preprocessing stage")
+
+    def __call__(self, uploads: DataFrame, batch_no: int) -> None:
+        parsed = parse_uploads(uploads, *MODERATED_FIELDS).persist()
+        branches = [partial(self._record_rejects, parsed, batch_no)]
+        if SENTIMENT in self.stages:
+            branches.append(partial(self._score, parsed.where("is_good"), batch_no))
+        if PREPROCESSING in self.stages:
+            branches.append(partial(self._preprocess_and_flag, parsed.where("is_good"), batch_no))
+        try:
+            run_concurrently(uploads.sparkSession, branches)
+        finally:
+            parsed.unpersist()
+
+    def _record_rejects(self, parsed: DataFrame, batch_no: int) -> None:
+        self.stores.rejects.write(upload_rejects(parsed, self.stages).distinct(), batch_no)
+
+    def _score(self, reviews: DataFrame, batch_no: int) -> None:
+        self.stores.sentiment.write(self.moderator.score_sentiment(reviews), batch_no)
+
+    def _preprocess_and_flag(self, reviews: DataFrame, batch_no: int) -> None:
+        self.stores.processed.write(nest_processed(self.moderator.preprocess(reviews)), batch_no)
+        if PROFANITY in self.stages:
+            processed = unnest_processed(self.stores.processed.batch(batch_no))
+            self.stores.flags.write(self.moderator.flag_processed(processed), batch_no)
