@@ -13,6 +13,8 @@ Tokenizer              Splits at                              Used for
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,8 +70,8 @@ def count_character(text: Column, character: str) -> Column:
 
 
 def _pieces(text: Column, delimiters: str, separators: str, min_length: int) -> Column:
-    escaped = "".join("\\" + delimiter for delimiter in delimiters)
-    piece = character_class(f"^{escaped}{separators}")
+    members = f"^{re.escape(delimiters)}{separators}"
+    piece = f"[{members}]" if re.search("[a-z]", delimiters) else character_class(members)
     return F.regexp_extract_all(text, F.lit(f"({piece}{{{min_length},}}) ?"), 1)
 
 

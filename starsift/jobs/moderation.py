@@ -1,26 +1,52 @@
-"""Moderation in bulk: of a table of uploads at once, or of a dump through the service."""
+"""Jobs that fill, inspect and maintain the moderation stores."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import join_path
-from starsift.jobs.moderation_stages import BatchModerator
+from starsift.operators.inventory import newest_first_listing
 from starsift.operators.moderation import Moderator
+from starsift.operators.parsing import REVIEW_FIELDS
 from starsift.operators.strikes import (
     has_reviewer,
     review_strikes,
     reviewer_table,
     with_reviewer_state,
 )
-from starsift.operators.uploads import PROFANITY, STAGES, lines_as_uploads
+from starsift.operators.uploads import PROFANITY, STAGES, lines_as_uploads, resolve_reviews
 from starsift.operators.wordlists import WordLists
-from starsift.sources.inbox import record_inbox
+from starsift.sources.inbox import DocumentInbox, record_inbox
+from starsift.sources.listing import list_files
 from starsift.sources.result_stores import ResultStores
 from starsift.streaming.moderation import moderation_service
+from starsift.streaming.stages import BatchModerator
+
+log = logging.getLogger(__name__)
+
+
+def moderate_inbox(
+    spark: SparkSession,
+    inbox_folder: str,
+    lists: WordLists,
+    output_folder: str,
+    progress_folder: str,
+    one_document_per_file: bool = False,
+    keep_running: bool = False,
+) -> None:
+    """Moderate the uploads that have arrived since the last run, and optionally all later ones."""
+    open_inbox = DocumentInbox if one_document_per_file else record_inbox
+    stores = ResultStores(spark, output_folder)
+    service = moderation_service(open_inbox(spark, inbox_folder), lists, stores, progress_folder)
+    if keep_running:
+        service.start()
+        spark.streams.awaitAnyTermination()
+    else:
+        service.catch_up()
 
 
 def moderate_uploads(
@@ -50,9 +76,9 @@ def backfill(lines: DataFrame, lists: WordLists, output_folder: str) -> DataFram
     """
     spark, inbox_folder = lines.sparkSession, join_path(output_folder, "inbox")
     stage_dump(lines, inbox_folder)
-    inbox, stores = record_inbox(spark, inbox_folder), ResultStores(spark, output_folder)
-    moderation_service(inbox, lists, stores, join_path(output_folder, "progress")).catch_up()
-    return _line_outcomes(inbox.read(), stores)
+    moderate_inbox(spark, inbox_folder, lists, output_folder, join_path(output_folder, "progress"))
+    staged = record_inbox(spark, inbox_folder).read()
+    return _line_outcomes(staged, ResultStores(spark, output_folder))
 
 
 def _line_outcomes(staged: DataFrame, stores: ResultStores) -> DataFrame:
@@ -77,3 +103,28 @@ def _line_outcomes(staged: DataFrame, stores: ResultStores) -> DataFrame:
             "status",
         )
     )
+
+
+def list_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The name, modification time and size of every file in a folder, newest first."""
+    return newest_first_listing(list_files(spark, folder))
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews of a folder with one JSON document per file, keyed by their file's name."""
+    return resolve_reviews(DocumentInbox(spark, folder).read(), *REVIEW_FIELDS)
+
+
+def scan_table(spark: SparkSession, output_folder: str, table: str, where: str = "true") -> DataFrame:
+    """The current rows of one result table that meet an SQL condition."""
+    tables = ResultStores(spark, output_folder).tables()
+    if table not in tables:
+        raise ValueError(f"there is no table {table!r}; choose from {', '.join(tables)}")
+    return tables[table].read().where(where)
+
+
+def compact_stores(spark: SparkSession, output_folder: str) -> None:
+    """Fold each result table's history into a snapshot, so that reading it stays quick."""
+    for table in ResultStores(spark, output_folder).tables().values():
+        for folder in table.compact():
+            log.info("no longer read, and safe to remove: %s", folder)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import join_path
 from starsift.functions.keys import review_key
 from starsift.functions.text import occurrence_tokens
+from starsift.jobs.increments import TermCountStore
 from starsift.operators.layout import spread
 from starsift.operators.parsing import LineCounts, parse_reviews
 from starsift.operators.reports import category_lines, format_term_scores, ranked_report_lines
@@ -65,6 +66,16 @@ def count_dump(
     return lines
 
 
+def merge_dump_counts(
+    lines: DataFrame, stopword_path: str, store_folder: str, output_folder: str
+) -> None:
+    """Add a dump's new files to a count store, and write the store's counts for scoring."""
+    spark = lines.sparkSession
+    store = TermCountStore(spark, store_folder, read_wordlist(spark, stopword_path))
+    store.merge(lines)
+    write_counts(store.counts(), output_folder)
+
+
 def score_count_files(
     spark: SparkSession, counts_folder: str, output_path: str, k: int = TERMS_PER_CATEGORY
 ) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.classification import train_classifier
-from starsift.jobs.moderation_stages import unnest_processed
 from starsift.operators.moderation import joined_token_columns
 from starsift.operators.strikes import with_reviewer_state
 from starsift.operators.term_scores import rank_terms
@@ -24,6 +23,7 @@ from starsift.streaming.moderation import moderation_service, validation_service
 from starsift.streaming.monitoring import hourly_table, monitoring_service
 from starsift.streaming.predictions import prediction_service, prediction_table
 from starsift.streaming.replay import arrival_waves
+from starsift.streaming.stages import unnest_processed
 from starsift.streaming.stopword_refresh import (
     refreshing_service,
     version_feed,

@@ -49,6 +49,19 @@ def read_reviews(spark: SparkSession, path: str, *columns: str) -> DataFrame:
     return good_reviews(read_dump(spark, path), *columns)
 
 
+def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Reviews with a ``review_no``, from a table named ``*.parquet`` or else from a dump.
+
+    A dump is parsed once and kept, because training reads its reviews several times. Their numbers
+    come from their file's name and their line, so moving a dump does not change its splits.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spread(spark.read.parquet(path))
+    number = F.xxhash64(F.substring_index("file_name", "/", -1), "line_id")
+    reviews = good_reviews(read_numbered_dump(spark, path)).withColumn("review_no", number)
+    return materialize(reviews, "corpus")
+
+
 def write_dump(lines: DataFrame, folder: str) -> None:
     """Write each ``raw_line`` unchanged into a folder of dump files."""
     write_lines(lines.select("raw_line"), folder)

@@ -50,7 +50,6 @@ class ResultStores:
             fold=DataFrame.distinct,
         )
 
-    def compact(self) -> list[str]:
-        """Compact every table, and return the folders that are no longer read."""
-        tables = (self.processed, self.sentiment, self.flags, self.reviewers, self.rejects)
-        return [folder for table in tables for folder in table.compact()]
+    def tables(self) -> dict[str, ChangeLog]:
+        """The tables by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, ChangeLog)}

@@ -17,7 +17,6 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from starsift.filesystem import join_path
-from starsift.jobs.moderation_stages import BatchModerator
 from starsift.operators.moderation import Moderator
 from starsift.operators.strikes import review_strikes, reviewer_table
 from starsift.operators.uploads import PROFANITY, STAGES, parse_uploads, upload_rejects
@@ -25,6 +24,7 @@ from starsift.operators.wordlists import WordLists
 from starsift.sources.inbox import Feed, Inbox
 from starsift.sources.result_stores import ResultStores
 from starsift.streaming.service import Service, Step
+from starsift.streaming.stages import BatchModerator
 
 
 def running_reviewer_table(strikes: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import join_path
-from starsift.jobs.moderation_stages import nest_processed
 from starsift.operators.as_of import with_version_in_force
 from starsift.operators.lemmas import lemma_table
 from starsift.operators.moderation import TOKEN_COLUMNS, tokenize_reviews
@@ -18,6 +17,7 @@ from starsift.sources.inbox import Feed, Inbox
 from starsift.sources.result_stores import PROCESSED_COLUMNS, review_table
 from starsift.sources.tables import SCHEMAS
 from starsift.streaming.service import Service, Step
+from starsift.streaming.stages import nest_processed
 
 
 def version_feed(spark: SparkSession, folder: str) -> Feed:
