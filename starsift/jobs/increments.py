@@ -82,7 +82,7 @@ class ReviewerStore:
             self._ledger.write(self._ledger.read(), 0)
 
     def merge(self, uploads: DataFrame) -> None:
-        """Add the strikes among ``uploads`` that are not counted yet, updating or adding reviewers."""
+        """Add the uncounted strikes among ``uploads``, updating or inserting their reviewers."""
         increment_no = self._ledger.next_batch_no()
         flagged = self._moderator.flag_profanity(good_uploads(uploads, *MODERATED_FIELDS))
         key = ["reviewer_id", "review_id"]

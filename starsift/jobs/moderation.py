@@ -115,7 +115,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_reviews(DocumentInbox(spark, folder).read(), *REVIEW_FIELDS)
 
 
-def scan_table(spark: SparkSession, output_folder: str, table: str, where: str = "true") -> DataFrame:
+def scan_table(
+    spark: SparkSession, output_folder: str, table: str, where: str = "true"
+) -> DataFrame:
     """The current rows of one result table that meet an SQL condition."""
     tables = ResultStores(spark, output_folder).tables()
     if table not in tables:

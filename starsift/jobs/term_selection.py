@@ -46,7 +46,9 @@ def _reported(lines: LineCounts, dump_path: str) -> LineCounts:
     return lines
 
 
-def _count(spark: SparkSession, dump_path: str, stopword_path: str) -> tuple[TermCounts, LineCounts]:
+def _count(
+    spark: SparkSession, dump_path: str, stopword_path: str
+) -> tuple[TermCounts, LineCounts]:
     """One pass over the dump gives the counts of its reviews and the number of its bad lines."""
     stopwords = read_wordlist(spark, stopword_path)
     lines = parse_reviews(read_dump(spark, dump_path), "raw_line", "category", "review_text")

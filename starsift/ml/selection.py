@@ -57,7 +57,7 @@ class ChiSquareSelector:
     rank_by: Literal["p_value", "statistic"] = "p_value"
 
     def judge(self, vocabulary: DataFrame, histogram: DataFrame) -> DataFrame:
-        """The vocabulary with ``statistic``, ``degrees_of_freedom``, ``p_value``, ``is_selected``."""
+        """The vocabulary with the results of :func:`dependence_tests` and ``is_selected``."""
         order = {
             "p_value": F.round("p_value", _P_VALUE_DECIMALS),
             "statistic": F.desc("statistic"),

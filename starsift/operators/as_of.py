@@ -25,8 +25,9 @@ def with_version_in_force(rows: DataFrame, versions: DataFrame, key: str) -> Dat
     published = versions.groupBy(_day("uploaded_at").alias("_day")).agg(
         F.collect_list(version).alias("_published")
     )
+    days = rows.select(_day("uploaded_at").alias("_day")).distinct()
     # The calendar has one row per day, so it is small enough for a single ordered window.
-    calendar = rows.select(_day("uploaded_at").alias("_day")).distinct().join(published, "_day", "full")
+    calendar = days.join(published, "_day", "full")
     earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     calendar = calendar.withColumn("_carried", F.max(F.array_max("_published")).over(earlier_days))
 

@@ -28,7 +28,8 @@ def summarize_stores(objects: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     entries = F.count("*").alias("entry_count")
     size = F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("total_bytes")
     summaries = [objects.agg(F.lit(REVIEW_STORE).alias("store_name"), entries, size)]
-    summaries += [rows.agg(F.lit(name).alias("store_name"), entries) for name, rows in tables.items()]
+    for name, rows in tables.items():
+        summaries.append(rows.agg(F.lit(name).alias("store_name"), entries))
     return reduce(lambda left, right: left.unionByName(right, True), summaries)
 
 

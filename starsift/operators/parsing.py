@@ -86,7 +86,7 @@ def error_counts(lines: DataFrame) -> DataFrame:
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
-    """Per top-level field and JSON type: the good lines that have it, and those without the field."""
+    """Per top-level field and JSON type: the good lines with it, and those without the field."""
     # Each good line also yields one null field, which counts the lines in the same pass.
     fields = F.concat(field_types("raw_line"), F.array(F.lit(None)))
     counts = materialize(

@@ -67,7 +67,7 @@ class SentimentScorer:
         return self._lexicon.look_up(words, lower_case, "_entries")
 
     def explain(self, reviews: DataFrame) -> DataFrame:
-        """A row per sentiment-bearing word: ``word_no``, ``word``, ``base_valence``, ``valence``."""
+        """A row per sentiment-bearing word, with ``(word_no, word, base_valence, valence)``."""
         return self._with_entries(reviews).select(*reviews.columns, F.inline(self._valences))
 
     def score(self, reviews: DataFrame) -> DataFrame:

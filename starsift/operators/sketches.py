@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: each task ships a few kilobytes per category, not its terms."""
+"""Estimates from mergeable sketches: each task ships one per category instead of its terms."""
 
 from __future__ import annotations
 

@@ -50,7 +50,7 @@ def reviewer_table(strikes: DataFrame, max_strikes: int = MAX_STRIKES) -> DataFr
 
 
 def strikes_until_ban(strikes: DataFrame, max_strikes: int = MAX_STRIKES) -> DataFrame:
-    """Each reviewer's earliest :func:`upload_strikes`, up to the banning one, with ``strike_no``."""
+    """Each reviewer's earliest strikes, up to the banning one, with their ``strike_no``."""
     return top_k_per_group(strikes, ["reviewer_id"], UPLOAD_ORDER, max_strikes + 1, "strike_no")
 
 
@@ -80,7 +80,7 @@ def after_ban(flagged: DataFrame, max_strikes: int = MAX_STRIKES) -> DataFrame:
 
 
 def with_reviewer_state(rows: DataFrame, reviewers: DataFrame, key: str) -> DataFrame:
-    """Add ``unpolite_count`` and ``status``, null without a strike, to rows with a unique ``key``."""
+    """Add the author's ``unpolite_count`` and ``status``, if any, to rows with a unique ``key``."""
     return join_lookup(rows, reviewers, ["reviewer_id"], spread_by=[key])
 
 

@@ -63,7 +63,7 @@ def score_terms(counts: TermCounts) -> DataFrame:
 
 
 def score_occurrences(occurrences: DataFrame) -> DataFrame:
-    """Score ``(category, term, observed)`` by the distance from the count that chance would give."""
+    """Score ``(category, term, observed)`` by the distance from the expected count."""
     occurrences = materialize(occurrences, "occurrences")
     observed = F.col("observed")
     category_totals = occurrences.groupBy("category").agg(F.sum(observed).alias("category_total"))

@@ -33,7 +33,8 @@ def _model(max_terms: int = 20_000, min_reviews: int = 5, selected: int = 2_000)
         SELECT term, (row_number() OVER (ORDER BY sum(tf) DESC, term) - 1)::INT AS term_index,
             sum(tf)::BIGINT AS occurrences, count(*) AS review_count,
             ln(((SELECT count(*) FROM reviews) + 1) / (count(*) + 1)) AS idf
-        FROM counts GROUP BY term HAVING count(*) >= {min_reviews} QUALIFY term_index < {max_terms}),
+        FROM counts GROUP BY term HAVING count(*) >= {min_reviews}
+        QUALIFY term_index < {max_terms}),
     weights AS (SELECT id, category, term, tf, tf * idf AS weight
         FROM counts JOIN vocabulary USING (term)),
     present AS (SELECT term, weight, category, count(*) AS observed FROM weights
@@ -105,6 +106,6 @@ SELECT term, count(*) AS review_count FROM {_term_counts(DUMP_REVIEWS)}
 WHERE term IN (SELECT term FROM selection WHERE is_selected) GROUP BY term"""
 
 VOCABULARY_COMPARISON_JOB = f"""
-SELECT term, CASE WHEN term_index IS NULL THEN 'report_only' WHEN term_no IS NULL THEN 'features_only'
-    ELSE 'both' END AS found_in
+SELECT term, CASE WHEN term_index IS NULL THEN 'report_only'
+    WHEN term_no IS NULL THEN 'features_only' ELSE 'both' END AS found_in
 FROM ({MERGED_DICTIONARY}) FULL JOIN ({FEATURE_MODEL_JOB}) USING (term)"""

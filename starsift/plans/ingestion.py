@@ -35,7 +35,7 @@ def dump_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the dumps really have, with their JSON types and how often each is missing."""
+    """The fields that the dumps really have, their JSON types, and how often they are missing."""
     return profile_fields(Tables(spark, data_dir).texts("review_lines"))
 
 

@@ -55,5 +55,6 @@ SELECT review_no, category, review_text FROM reviews WHERE {draw('review_no', 's
 
 SPLIT_REVIEWS = f"""
 SELECT review_no, category,
-    CASE WHEN draw < 0.7 THEN 'train' WHEN draw < 0.85 THEN 'validation' ELSE 'test' END AS split_name
+    CASE WHEN draw < 0.7 THEN 'train' WHEN draw < 0.85 THEN 'validation' ELSE 'test' END
+        AS split_name
 FROM (SELECT *, {draw('review_no', 'split_name')} AS draw FROM reviews)"""

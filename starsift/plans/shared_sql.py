@@ -51,7 +51,8 @@ def top_level_fields(documents: str) -> str:
         SELECT documents.id, field.key, field.type, field.value
         FROM (SELECT id, if({is_object('json')}, json, '{{}}') AS json FROM {documents}) documents,
             json_each(documents.json) field
-        QUALIFY row_number() OVER (PARTITION BY documents.id, field.key ORDER BY field.id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY documents.id, field.key ORDER BY field.id DESC) = 1)"""
 
 
 def parsed(documents: str) -> str:
@@ -89,7 +90,8 @@ def latest(uploads: str) -> str:
     """The latest of the uploads under each key."""
     return f"""(
         SELECT * FROM {uploads}
-        QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY uploaded_at DESC, id DESC) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY review_id ORDER BY uploaded_at DESC, id DESC) = 1)"""
 
 
 CURRENT_UPLOADS = latest(GOOD_UPLOADS)
@@ -193,7 +195,8 @@ def preprocessed(reviews: str, is_stopword: str = f"token IN {STOPWORDS}") -> st
             SELECT id, string_agg(lemma, ' ' ORDER BY place) FILTER (is_summary) AS of_summary,
                 string_agg(lemma, ' ' ORDER BY place) FILTER (NOT is_summary) AS of_text
             FROM kept JOIN {lemmas('kept')} USING (token) GROUP BY id)
-        SELECT raw.*, coalesce(of_summary, '') AS summary_tokens, coalesce(of_text, '') AS text_tokens
+        SELECT raw.*, coalesce(of_summary, '') AS summary_tokens,
+            coalesce(of_text, '') AS text_tokens
         FROM raw LEFT JOIN texts USING (id))"""
 
 
@@ -254,11 +257,13 @@ def valences(reviews: str) -> str:
             FROM (SELECT id, regexp_extract_all({_FULL_TEXT}, '[^{WHITE_SPACE}]+') AS words
                 FROM {reviews})),
         stripped AS (
-            SELECT id, word_no, regexp_replace(written, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS core,
+            SELECT id, word_no,
+                regexp_replace(written, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS core,
                 if(length(core) < 3, written, core) AS word
             FROM written),
         lexicon AS (
-            SELECT word, arg_max(valence, entry_no) AS valence FROM sentiment_lexicon GROUP BY word),
+            SELECT word, arg_max(valence, entry_no) AS valence
+            FROM sentiment_lexicon GROUP BY word),
         known AS (
             SELECT id, word_no, stripped.word,
                 CASE kind WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 ELSE 0 END AS degree,
@@ -271,13 +276,15 @@ def valences(reviews: str) -> str:
         SELECT id, word_no, word, base_valence,
             (base_valence + sign(base_valence) * (
                 if(in_capitals AND NOT bool_and(in_capitals) OVER review, 0.733e0, 0)
-                + 0.293e0 * (lag(degree, 1, 0) OVER ordered + 0.95e0 * lag(degree, 2, 0) OVER ordered
+                + 0.293e0 * (lag(degree, 1, 0) OVER ordered
+                    + 0.95e0 * lag(degree, 2, 0) OVER ordered
                     + 0.9e0 * lag(degree, 3, 0) OVER ordered)))
             * lag(negation, 1, 1) OVER ordered * lag(negation, 2, 1) OVER ordered
             * lag(negation, 3, 1) OVER ordered
             * CASE sign(word_no - min(if(lower(word) = 'but', word_no, NULL)) OVER review)
                 WHEN -1 THEN 0.5e0 WHEN 1 THEN 1.5e0 ELSE 1 END AS valence
-        FROM known WINDOW review AS (PARTITION BY id), ordered AS (PARTITION BY id ORDER BY word_no))"""
+        FROM known
+        WINDOW review AS (PARTITION BY id), ordered AS (PARTITION BY id ORDER BY word_no))"""
 
 
 def sentiments(reviews: str) -> str:

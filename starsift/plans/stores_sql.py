@@ -54,4 +54,5 @@ SELECT reviewer_id, earlier_count, total AS unpolite_count, if(total > 3, 'banne
 FROM (
     SELECT reviewer_id, coalesce(earlier.unpolite_count, 0) AS earlier_count,
         earlier_count + coalesce(added.unpolite_count, 0) AS total
-    FROM ({REVIEWER_STATUS}) earlier FULL JOIN {standings(UPLOAD_STRIKES)} added USING (reviewer_id))"""
+    FROM ({REVIEWER_STATUS}) earlier
+        FULL JOIN {standings(UPLOAD_STRIKES)} added USING (reviewer_id))"""

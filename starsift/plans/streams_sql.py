@@ -21,7 +21,8 @@ from starsift.plans.shared_sql import (
 MODERATION_STREAM_JOB = f"""
 SELECT review_id, id AS upload_id, reviewer_id, summary_tokens, text_tokens, sentiment, compound,
     is_profane, unpolite_count, status
-FROM {sentiments(flagged(CURRENT_UPLOADS))} LEFT JOIN {standings(UPLOAD_STRIKES)} USING (reviewer_id)"""
+FROM {sentiments(flagged(CURRENT_UPLOADS))}
+    LEFT JOIN {standings(UPLOAD_STRIKES)} USING (reviewer_id)"""
 
 STREAM_PREPROCESS_JOB = f"""
 SELECT review_id, id AS upload_id, json AS original_review, summary_tokens, text_tokens

@@ -57,7 +57,7 @@ def score_count_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key, category and terms of each review of the dumps, as read back from the token store."""
+    """The key, category and terms of each dumped review, as read back from the token store."""
     run = Run(spark, data_dir)
     tokenize_dump(spark, run.dump_path, run.stopword_path, run.path("tokens"))
     return read_token_store(spark, run.path("tokens")).withColumn("tokens", joined("tokens"))

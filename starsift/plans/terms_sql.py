@@ -17,7 +17,8 @@ _DOCUMENTS = tokenized(REVIEWS)
 _SCORES = scored(_DOCUMENTS)
 
 REVIEW_TOKENS = f"""
-SELECT review_no, coalesce(array_to_string(tokens, ' '), '') AS tokens, len(tokens)::INT AS token_count
+SELECT review_no, coalesce(array_to_string(tokens, ' '), '') AS tokens,
+    len(tokens)::INT AS token_count
 FROM {_DOCUMENTS}"""
 
 
@@ -57,7 +58,8 @@ OCCURRENCE_CHI_SQUARE = f"SELECT * FROM {occurrence_scores(REVIEWS)}"
 _BY_LANGUAGE = "(SELECT lang AS category, text AS review_text FROM documents)"
 
 DOCUMENT_TOP_TERMS = f"""
-SELECT category, term, term_rank, chi2 FROM {ranked(scored(tokenized(_BY_LANGUAGE, NO_STOPWORDS)))}"""
+SELECT category, term, term_rank, chi2
+FROM {ranked(scored(tokenized(_BY_LANGUAGE, NO_STOPWORDS)))}"""
 
 TOP_LEMMAS = f"""
 WITH tokens AS (SELECT id, unnest(tokens) AS token FROM {_DOCUMENTS}),

@@ -90,7 +90,7 @@ class ChangeLog:
 def keyed_table(
     spark: SparkSession, folder: str, schema: str, keys: Sequence[str], version: Sequence[str]
 ) -> ChangeLog:
-    """A table of upserts: per key, the row with the greatest ``version``, whenever it was written."""
+    """A table of upserts: per key, the row with the greatest ``version``, whenever it came."""
     return ChangeLog(spark, folder, schema, lambda changes: latest_per_key(changes, keys, version))
 
 

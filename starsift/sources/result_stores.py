@@ -19,7 +19,7 @@ SENTIMENT_COLUMNS = (
 
 
 def review_table(spark: SparkSession, folder: str, columns: str) -> ChangeLog:
-    """A table keyed by ``review_id`` in which each review has the ``columns`` of its last upload."""
+    """A table keyed by ``review_id``, with the ``columns`` of each review's latest upload."""
     schema = f"review_id string, upload_id bigint, uploaded_at timestamp, {columns}"
     return keyed_table(spark, folder, schema, ["review_id"], UPLOAD_ORDER)
 

@@ -22,7 +22,7 @@ def read_small_file(spark: SparkSession, path: str) -> DataFrame:
     """``(line_no, line)`` from 1 for a report or word list, which is read in one piece."""
     text = F.regexp_replace("value", r"\n\z", "")
     lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split(text, "\n")))
-    return lines.select((F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line"))
+    return lines.select(F.col("pos").cast("bigint") + 1, "col").toDF("line_no", "line")
 
 
 def write_small_file(lines: DataFrame, path: str, order: str = "line") -> None:

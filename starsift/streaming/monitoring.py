@@ -15,7 +15,8 @@ from starsift.sources.inbox import Feed, Inbox
 from starsift.streaming.service import Service, Step
 
 _OUTCOME_SCHEMA = (
-    "review_id string, upload_id bigint, uploaded_at timestamp, sentiment string, is_profane boolean"
+    "review_id string, upload_id bigint, uploaded_at timestamp,"
+    " sentiment string, is_profane boolean"
 )
 _HOUR_SCHEMA = (
     "hour_start timestamp, upload_count bigint, bad_count bigint, positive_count bigint,"
@@ -46,7 +47,8 @@ def monitoring_service(
             F.when(F.col("is_good"), F.col(name)).alias(name)
             for name in ("sentiment", "is_profane")
         ]
-        outcomes.append(moderated.select("review_id", "upload_id", "uploaded_at", *verdicts).distinct())
+        judged = moderated.select("review_id", "upload_id", "uploaded_at", *verdicts)
+        outcomes.append(judged.distinct())
 
     hours = summarize_hours(outcomes.stream().dropDuplicates(["review_id", "upload_id"]))
     steps = [

@@ -46,7 +46,7 @@ class LiveTermCounts:
         return Service([Step("uploads", inbox.stream(), count)], progress_folder)
 
     def update(self, documents: DataFrame, batch_no: int) -> None:
-        """Apply a batch of tokenized uploads. Only earlier batches are read, so it can be redone."""
+        """Apply a batch of tokenized uploads. It reads only earlier ones, so it can be redone."""
         version = F.struct(*UPLOAD_ORDER, "category", "tokens")
         arrived = latest_versions(documents).select("review_id", version.alias("new")).persist()
         history = self._counted.changes(before=batch_no).join(arrived, "review_id", "left_semi")
@@ -58,11 +58,11 @@ class LiveTermCounts:
         is_newer = F.col("old").isNull() | (order_of("new") > order_of("old"))
         changes = arrived.join(counted, "review_id", "left").where(is_newer).persist()
         try:
-            added = changes.select("review_id", "new.*")
-            withdrawn = changes.where(F.col("old").isNotNull()).select("review_id", "old.*")
-            signed = added.withColumn("sign", F.lit(1)).union(withdrawn.withColumn("sign", F.lit(-1)))
+            added = changes.select("review_id", "new.*", F.lit(1).alias("sign"))
+            replaced = changes.where(F.col("old").isNotNull())
+            withdrawn = replaced.select("review_id", "old.*", F.lit(-1).alias("sign"))
             self._counted.write(added, batch_no)
-            self._tally.write(tally_terms(signed, weight="sign"), batch_no)
+            self._tally.write(tally_terms(added.unionByName(withdrawn), weight="sign"), batch_no)
         finally:
             changes.unpersist()
             arrived.unpersist()

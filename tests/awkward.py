@@ -14,8 +14,8 @@ from starsift.sources.tables import SCHEMAS
 
 FRAGMENTS = [
     *"abst 019 .,:-'_!?\"$%/\\(<^",
-    *["n't", "'s", "'ll", "...", "  ", "\t", "\n", "\r", "\x1c", "\x00", "\x85", "\xa0", " "],
-    *["É", "é", "٣", "²", "ж", "語", "\U0001d400", "\U0001f600", "’", "€", "﻿"],
+    *["n't", "'s", "'ll", "...", "  ", "\t", "\n", "\r", "\x1c", "\x00", "\x85", "\xa0", "\u2028"],
+    *["É", "e\u0301", "\u0663", "²", "ж", "語", "\U0001d400", "\U0001f600", "’", "€", "\ufeff"],
     *[" good ", " GOOD ", " bad ", " not ", " very ", " barely ", " but ", " :) ", " null "],
     *[" darn ", " darns ", "darn", " dog gone ", " dog the gone ", " f*** ", "@!", " leaves "],
 ]
@@ -23,10 +23,12 @@ FRAGMENTS = [
 JSON_LINES = [
     "{}",
     ' \t{"reviewText": "padded"}\r',
-    '{"reviewerID": 5, "asin": true, "summary": ["x"], "category": {"a": 1, "a": {"b": 1, "b": 2}}}',
+    '{"reviewerID": 5, "asin": true, "summary": ["x"]}',
+    '{"category": {"a": 1, "a": {"b": 1, "b": 2}}}',
     '{"overall": "5", "unixReviewTime": "7", "helpful": "[1, 2]", "reviewText": "5"}',
     '{"overall": 4, "unixReviewTime": 7.0, "helpful": [1.5, 2, 3]}',
-    '{"overall": -1e-2, "unixReviewTime": 9223372036854775807, "helpful": [9223372036854775808, -4]}',
+    '{"overall": -1e-2, "unixReviewTime": 9223372036854775807}',
+    '{"helpful": [9223372036854775808, -4]}',
     '{"helpful": [], "overall": null, "reviewTime": "true"}',
     '{"helpful": ["1", [2]], "reviewtext": "wrong case", "nested": {"summary": "hidden"}}',
     '{"summary": "first", "summary": "second", "asin": "kept?", "asin": null}',
@@ -57,7 +59,7 @@ JSON_LINES = [
     '\xa0{"summary": "a"}',
 ]
 
-CATEGORIES = [None, "", " padded ", "a.b", "tab\there", '"quoted"', "100%25", "null", "*", "#x", "語"]
+CATEGORIES = [None, "", " pad ", "a.b", "tab\there", '"quoted"', "100%25", "null", "*", "#x", "語"]
 FIRST_ID = 2**62
 
 
@@ -95,7 +97,7 @@ def _extra_rows() -> dict[str, list[dict]]:
         {
             "upload_id": FIRST_ID + number,
             "object_key": chance.choice(["", " key", "KEY", f"key-{number % 90}", f"own-{number}"]),
-            "uploaded_at": start + timedelta(hours=chance.randint(0, 24), microseconds=-(number % 2)),
+            "uploaded_at": start + timedelta(hours=number * 7 % 25, microseconds=-(number % 2)),
             "body": body,
         }
         for number, body in enumerate(bodies)

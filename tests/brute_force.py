@@ -21,12 +21,14 @@ def split_at(text: str | None, is_separator: Callable[[str], bool]) -> list[str]
 
 
 def term_tokens(text: str | None) -> list[str]:
-    pieces = split_at((text or "").lower(), lambda c: is_space(c) or c.isdecimal() or c in DELIMITERS)
+    lowered = (text or "").lower()
+    pieces = split_at(lowered, lambda c: is_space(c) or c.isdecimal() or c in DELIMITERS)
     return [piece for piece in pieces if len(piece) > 1]
 
 
 def feature_tokens(text: str | None) -> list[str]:
-    return split_at((text or "").lower(), lambda c: c in string.whitespace + string.digits + DELIMITERS)
+    separators = string.whitespace + string.digits + DELIMITERS
+    return split_at((text or "").lower(), lambda c: c in separators)
 
 
 def occurrence_tokens(text: str | None) -> list[str]:
@@ -106,7 +108,9 @@ def sentiment(text: str, valences: dict[str, float], kinds: dict[str, str]) -> t
     positive = sum(value + 1 for value in values if value > 0)
     negative = sum(1 - value for value in values if value < 0)
     lead = positive - negative
-    parts = (negative + emphasis * (lead < -1e-9), values.count(0), positive + emphasis * (lead > 1e-9))
+    positive += emphasis * (lead > 1e-9)
+    negative += emphasis * (lead < -1e-9)
+    parts = (negative, values.count(0), positive)
     return round(total / math.sqrt(total * total + 15), 4), *(part / sum(parts) for part in parts)
 
 

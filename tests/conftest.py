@@ -42,12 +42,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     earlier = {}
 
     def change(name: str, value: str) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")
@@ -78,7 +81,7 @@ def lists_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("lists")
     files = {
         "stopwords.txt": "the\r\n  book\n\nthe\ni\nin\nThis\n",
-        "nouns.txt": "  1 a licence header\nbook n 1\nleaf\nleave\ndarn\nbox\nman\nglass\nglasses\n",
+        "nouns.txt": "  1 a header\nbook n 1\nleaf\nleave\ndarn\nbox\nman\nglass\nglasses\n",
         "noun_exceptions.txt": "leaves leaf leave\n\nmice mouse\n",
         "profanity.txt": "Darn\ndog gone\nf***\n@!\n\\\n",
         "valences.tsv": (

@@ -80,13 +80,6 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str):
-    """The result has the columns and the rows of the statement."""
-    expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, rows_of(expected))
-
-
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would start with."""
     return result._jdf.queryExecution().executedPlan().toString()

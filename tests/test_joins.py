@@ -54,7 +54,7 @@ def test_lexicon_keeps_order_repeats_and_empty_rows(spark, limits, is_inline):
 
 def test_version_in_force_at_the_edges(spark):
     day = 24 * 60
-    published = [(9, at_minute(10)), (2, at_minute(20)), (3, at_minute(20)), (1, at_minute(3 * day))]
+    published = zip([9, 2, 3, 1], map(at_minute, [10, 20, 20, 3 * day]))
     expected = {-day: None, 9: None, 10: 9, 19: 9, 20: 3, 2 * day: 3, 3 * day: 1, 900 * day: 1}
     rows = table_of(spark, "id int, uploaded_at timestamp", [(m, at_minute(m)) for m in expected])
     versions = table_of(spark, "version_id bigint, uploaded_at timestamp", published)

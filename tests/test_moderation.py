@@ -75,7 +75,8 @@ def test_matched_entries_equal_a_search_for_each_entry(spark, moderator, lists):
 def test_sentiment_equals_the_rules_applied_word_by_word(spark, moderator, lists):
     valences = {word: valence for _, word, valence in sorted(rows_of(lists.valences))}
     kinds = dict(rows_of(lists.modifiers))
-    for summary, body, _, *scores in rows_of(moderator.score_sentiment(random_reviews(spark, 3_000))):
+    scored = moderator.score_sentiment(random_reviews(spark, 3_000))
+    for summary, body, _, *scores in rows_of(scored):
         text = f"{summary or ''}. {body or ''}"
         assert scores == pytest.approx(brute_force.sentiment(text, valences, kinds)), repr(text)
 

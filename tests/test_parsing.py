@@ -30,8 +30,9 @@ def expected_reviews(texts):
 def test_ingesting_types_the_good_lines_and_keeps_the_bad_ones_unchanged(spark, tmp_path):
     stored = ingest_dump(lines_of(spark, JSON_LINES), str(tmp_path / "out"))
     assert_same_rows(stored.reviews, expected_reviews(JSON_LINES))
-    bad = [line for line in JSON_LINES if brute_force.json_object(line) is None]
-    assert_same_rows(stored.bad_lines, [(JSON_LINES.index(line), "dump.json", line) for line in bad])
+    rows = rows_of(lines_of(spark, JSON_LINES))
+    bad = [row for row in rows if brute_force.json_object(row[-1]) is None]
+    assert_same_rows(stored.bad_lines, bad)
 
 
 def test_randomly_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):

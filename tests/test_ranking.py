@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, rows_of, table_of
 
 def test_numbering_runs_on_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    words = [f"{random.Random(seed).random()}é" for seed in range(2_000)] + ["￿", "\U00010000"]
+    words = [f"{random.Random(seed).random()}é" for seed in range(2_000)] + ["\uffff", "\U00010000"]
     numbered = number_rows(table_of(spark, "w string", zip(words)), [F.desc("w")], "place")
     assert_same_rows(numbered, zip(sorted(words, reverse=True), range(1, len(words) + 1)))
 

@@ -85,8 +85,8 @@ def test_occurrence_report_counts_repeats_and_single_letters(spark, inputs, tmp_
 
 
 def test_count_files_return_any_category_and_term_unchanged(spark, tmp_path):
-    names = [*CATEGORIES, "line\nbreak\r", "back\\slash", "\x00", "﻿mark"]
-    documents = as_documents(reviews_of(spark, [(name, "null ﻿word nan") for name in names]))
+    names = [*CATEGORIES, "line\nbreak\r", "back\\slash", "\x00", "\ufeffmark"]
+    documents = as_documents(reviews_of(spark, [(name, "null \ufeffword nan") for name in names]))
     counts = count_terms_in_one_pass(documents)
     write_counts(counts, str(tmp_path))
     stored = read_counts(spark, str(tmp_path))
@@ -99,7 +99,7 @@ def test_scoring_resumes_from_a_finished_token_store_only(spark, inputs, tmp_pat
     jobs.score_through_token_store(spark, *inputs, store, whole)
     assert ("_", "X", []) in read_token_store(spark, store).collect()
 
-    jobs.score_through_token_store(spark, "no dump", "no list", store, resumed, skip_tokenizing=True)
+    jobs.score_through_token_store(spark, "gone", "gone", store, resumed, skip_tokenizing=True)
     for output in (jobs.TOP_TERMS_OUTPUT, jobs.VOCABULARY_OUTPUT):
         assert_same_rows(*(spark.read.parquet(f"{run}/{output}") for run in (resumed, whole)))
 

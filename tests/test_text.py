@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.awkward import random_texts
 from tests.support import rows_of, table_of
 
-TOKENIZERS = ["term_tokens", "feature_tokens", "occurrence_tokens", "word_tokens", "sentiment_words"]
+TOKENIZERS = "term_tokens feature_tokens occurrence_tokens word_tokens sentiment_words".split()
 
 
 def tokenize(spark, tokenizer, texts):
@@ -42,15 +42,15 @@ def test_word_tokens_split_clitics_once_and_keep_compounds(spark):
 
 
 def test_only_term_tokens_split_at_spaces_and_digits_beyond_ascii(spark):
-    sample = "aa\xa0bb٣cc"
+    sample = "aa\xa0bb\u0663cc"
     assert tokenize(spark, text.term_tokens, [sample])[sample] == ["aa", "bb", "cc"]
     assert tokenize(spark, text.feature_tokens, [sample])[sample] == [sample]
 
 
 def test_final_sigma_follows_the_order_of_splitting_and_lower_casing(spark):
     sample = "ΟΔΟΣ.ΑΒ İZ"
-    assert tokenize(spark, text.term_tokens, [sample])[sample] == ["οδοσ", "αβ", "i̇z"]
-    assert tokenize(spark, text.occurrence_tokens, [sample])[sample] == ["οδος", "αβ", "i̇z"]
+    assert tokenize(spark, text.term_tokens, [sample])[sample] == ["οδοσ", "αβ", "i\u0307z"]
+    assert tokenize(spark, text.occurrence_tokens, [sample])[sample] == ["οδος", "αβ", "i\u0307z"]
 
 
 def test_delimiters_can_be_chosen(spark):
