@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at ``path``, or only an empty folder."""
+    file_system, location = _open(spark, path)
+    return not file_system.exists(location) or len(file_system.listStatus(location)) == 0
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job has finished writing ``folder``."""
     return exists(spark, join_path(folder, SUCCESS_MARKER))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.parsing import parse_reviews
+from starsift.sources.outputs import replacing_output
 
 
 class IngestedDump(NamedTuple):
@@ -26,8 +27,7 @@ def ingest_dump(lines: DataFrame, output_folder: str) -> IngestedDump:
         .withColumn("outcome", F.when(is_good, "good").otherwise("bad"))
         .drop("is_good")
     )
-    writer = sorted_out.write.option("partitionOverwriteMode", "static")
-    writer.parquet(output_folder, mode="overwrite", partitionBy="outcome")
+    replacing_output(sorted_out, output_folder).partitionBy("outcome").parquet(output_folder)
     stored = lines.sparkSession.read.schema(sorted_out.schema).parquet(output_folder)
     return IngestedDump(
         reviews=stored.where(outcome == "good").drop("outcome", "raw_line"),

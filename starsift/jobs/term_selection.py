@@ -30,6 +30,7 @@ from starsift.operators.term_scores import (
 from starsift.operators.tokens import remove_stopwords
 from starsift.sources.count_files import read_counts, write_counts
 from starsift.sources.dumps import read_dump, read_reviews
+from starsift.sources.outputs import replacing_output
 from starsift.sources.report_files import write_term_report
 from starsift.sources.text_files import write_lines, write_small_file
 from starsift.sources.token_store import read_token_store, write_token_store
@@ -150,4 +151,5 @@ def score_through_token_store(
         VOCABULARY_OUTPUT: counts.terms.orderBy("term"),
     }
     for name, rows in outputs.items():
-        rows.write.mode("overwrite").parquet(join_path(output_folder, name))
+        folder = join_path(output_folder, name)
+        replacing_output(rows, folder).parquet(folder)

@@ -16,11 +16,15 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Give every core a share of a file scan that would leave many of them idle.
 
     Text work costs far more than moving a small input. Large inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    splits = rows.rdd.getNumPartitions()
+    if cores <= splits <= 2 * cores:
+        # A Parquet row group goes to one split, so a file with few groups leaves most splits empty.
+        splits = rows.select(F.spark_partition_id()).distinct().count()
+    if splits >= cores:
         return rows
     return rows.repartition(cores) if key is None else rows.repartition(cores, key)

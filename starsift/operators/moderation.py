@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from starsift.functions.text import joined, word_tokens
 from starsift.operators.lemmas import lemma_table
 from starsift.operators.lexicon import DEFAULT_INLINE_LIMITS, InlineLimits
-from starsift.operators.profanity import ProfanityFilter
+from starsift.operators.profanity import ProfanityFilter, relevant_lemmas
 from starsift.operators.sentiment import SentimentScorer
 from starsift.operators.tokens import TokenRewriter
 from starsift.operators.wordlists import WordLists
@@ -40,9 +40,17 @@ class Moderator:
         self._lists = lists
         self._limits = limits
 
+    @cached_property
+    def _lemmas(self) -> DataFrame:
+        return lemma_table(self._lists.nouns, self._lists.noun_exceptions)
+
     @cached_property
     def _rewriter(self) -> TokenRewriter:
-        lemmas = lemma_table(self._lists.nouns, self._lists.noun_exceptions)
+        return TokenRewriter(self._lists.stopwords, self._lemmas, self._limits)
+
+    @cached_property
+    def _profanity_rewriter(self) -> TokenRewriter:
+        lemmas = relevant_lemmas(self._lemmas, self._lists.profanity)
         return TokenRewriter(self._lists.stopwords, lemmas, self._limits)
 
     @cached_property
@@ -62,8 +70,12 @@ class Moderator:
         return self._filter.flag(processed)
 
     def flag_profanity(self, reviews: DataFrame) -> DataFrame:
-        """Preprocess raw reviews and add their profanity flags."""
-        return self.flag_processed(self.preprocess(reviews))
+        """Add the flags that raw reviews would get after :meth:`preprocess`.
+
+        Only the few lemmas that can affect a flag are applied, so the tokens are not returned.
+        """
+        tokens = self._profanity_rewriter.apply(tokenize_reviews(reviews), *TOKEN_COLUMNS)
+        return self.flag_processed(tokens).drop(*TOKEN_COLUMNS)
 
     def score_sentiment(self, reviews: DataFrame) -> DataFrame:
         """Add the sentiment label and scores of the raw text."""

@@ -20,6 +20,24 @@ def _occurs(entry: Column, text: Column) -> Column:
     return text.contains(entry) & F.rlike(text, F.concat(F.lit(before), literal, F.lit(after)))
 
 
+def relevant_lemmas(lemmas: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows of a lemma table that can make or break a match of one of ``entries``.
+
+    A token of letters and numbers alone takes part in a match only by being a word of the entry.
+    Where neither a form nor its lemma is such a word, it makes no difference which of them stands.
+    """
+    entry_words = entries.select(F.explode(F.regexp_extract_all("word", F.lit(_WORD), 1)))
+    listed = entry_words.toDF("side").withColumn("is_listed", F.lit(True))
+    is_plain = F.col("side").rlike(rf"\A[{_WORD_CHARACTERS}]+\z")
+    return (
+        lemmas.withColumn("side", F.explode(F.array("form", "lemma")))
+        .join(listed, "side", "left")
+        .where(F.col("is_listed") | ~is_plain)
+        .select("form", "lemma")
+        .distinct()
+    )
+
+
 class ProfanityFilter:
     """Matches ``entries``, a table of lower-case words and phrases in the column ``word``.
 

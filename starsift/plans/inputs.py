@@ -1,4 +1,4 @@
-"""Laying tables out as the files and inboxes that the jobs and services read."""
+"""Handing tables, unchanged, to the jobs and services that read files and inboxes."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ class Run:
     @cached_property
     def stopword_path(self) -> str:
         """The table ``stopword_lines`` as a text file."""
-        write_wordlist(self.tables.stopwords(), self.path("stopwords.txt"))
+        write_wordlist(self.tables.scan("stopword_lines").toDF("word"), self.path("stopwords.txt"))
         return self.path("stopwords.txt")
 
     @cached_property

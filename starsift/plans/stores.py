@@ -16,7 +16,7 @@ from starsift.operators.inventory import (
     newest_first_listing,
     summarize_stores,
 )
-from starsift.operators.uploads import SENTIMENT, stored_objects
+from starsift.operators.uploads import PROFANITY, SENTIMENT, stored_objects
 from starsift.plans.inputs import Run
 from starsift.sources.tables import Tables
 from starsift.streaming.replay import arrival_waves
@@ -68,7 +68,8 @@ def lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each request for one stored review, sentiment or reviewer."""
     run = Run(spark, data_dir)
     uploads = run.tables.texts("review_uploads")
-    stores = moderate_uploads(uploads, run.tables.word_lists(), run.path("results"))
+    stages = [SENTIMENT, PROFANITY]
+    stores = moderate_uploads(uploads, run.tables.word_lists(), run.path("results"), stages)
     return answer_requests(
         run.tables.scan("lookup_requests"),
         stored_objects(uploads),

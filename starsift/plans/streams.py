@@ -65,7 +65,7 @@ def stream_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewer table: each offender's strikes and status."""
-    return _moderate(spark, data_dir, [PREPROCESSING, PROFANITY]).reviewers.read()
+    return _moderate(spark, data_dir, [PROFANITY]).reviewers.read()
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from starsift.jobs.term_selection import (
     tokenize_dump,
 )
 from starsift.operators.reports import split_category_lines
-from starsift.operators.sampling import split_rows
 from starsift.operators.term_counts import as_documents, count_terms_in_one_pass
 from starsift.plans.inputs import Run
 from starsift.plans.terms import top_terms
@@ -30,7 +29,6 @@ from starsift.sources.token_store import read_token_store
 
 # The category under which the whole vocabulary is listed beside the top terms.
 DICTIONARY_CATEGORY = "MERGED_DICT"
-FILE_INCREMENTS = {"first": 1, "second": 1}
 
 
 def term_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +90,15 @@ def read_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of the reviews after all dump files have been merged into them, in increments."""
+    """The counts of the reviews after the dump files have been merged into them.
+
+    The first file is merged on its own. Then all files are offered, and the store takes the others.
+    """
     run = Run(spark, data_dir)
     store = TermCountStore(spark, run.path("store"), run.tables.stopwords())
     store.start_with(run.tables.texts("reviews"))
     lines = run.tables.texts("review_lines")
-    divided = split_rows(lines, "file_name", FILE_INCREMENTS, name="increment")
-    for increment in FILE_INCREMENTS:
-        store.merge(divided.where(F.col("increment") == increment))
+    (first_file,) = run.tables.scan("review_lines").agg(F.min("file_name")).first()
+    store.merge(lines.where(F.col("file_name") == first_file))
+    store.merge(lines)
     return store.counts().tagged()

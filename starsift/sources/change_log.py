@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from starsift.filesystem import complete_subfolders, join_path
 from starsift.operators.ranking import latest_per_key
+from starsift.sources.outputs import overwriting
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
 
@@ -81,7 +82,7 @@ class ChangeLog:
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         columns = StructType.fromDDL(self.schema).fieldNames()
-        rows.select(*columns).write.mode("overwrite").parquet(self._path(kind, number))
+        overwriting(rows.select(*columns)).parquet(self._path(kind, number))
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -13,6 +13,8 @@ from starsift.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of at most this size, so that a failure repeats little.
 MAX_BATCH_BYTES = 256 * 2**30
+# By default a stream ignores a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -48,7 +50,7 @@ class Feed:
     def stream(self) -> DataFrame:
         """All rows so far and all that will be added."""
         make_folder(self.spark, self.folder)
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.options(**_ANY_FILE_AGE).schema(self.schema)
         return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(self.folder)
 
 
@@ -75,8 +77,8 @@ class DocumentInbox:
 
     def stream(self) -> DataFrame:
         """Each document as an upload, when it appears."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        return self._as_uploads(reader.load(self.folder, recursiveFileLookup=True))
+        reader = self.spark.readStream.options(**_ANY_FILE_AGE).schema(_BINARY_FILE_SCHEMA)
+        return self._as_uploads(reader.load(self.folder, "binaryFile", recursiveFileLookup=True))
 
     def _as_uploads(self, files: DataFrame) -> DataFrame:
         prefix = qualified(self.spark, self.folder).rstrip("/") + "/"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import published_as_file
+from starsift.sources.outputs import replacing_output
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -15,7 +16,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write a single string column as a folder of text files, replacing an earlier one."""
-    lines.write.mode("overwrite").text(folder, compression="none")
+    replacing_output(lines, folder).text(folder, compression="none")
 
 
 def read_small_file(spark: SparkSession, path: str) -> DataFrame:

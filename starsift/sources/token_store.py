@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import is_complete
+from starsift.sources.outputs import replacing_output
 
 TOKEN_STORE_SCHEMA = "reviewID string, category string, tokens array<string>"
 
@@ -13,7 +14,7 @@ TOKEN_STORE_SCHEMA = "reviewID string, category string, tokens array<string>"
 def write_token_store(documents: DataFrame, folder: str) -> None:
     """Store ``(review_key, category, tokens)``, replacing an earlier store."""
     records = documents.select(F.col("review_key").alias("reviewID"), "category", "tokens")
-    records.write.mode("overwrite").json(folder)
+    replacing_output(records, folder).json(folder)
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:

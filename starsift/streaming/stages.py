@@ -41,8 +41,8 @@ def unnest_processed(stored: DataFrame) -> DataFrame:
 class BatchModerator:
     """Runs ``stages`` on a batch of uploads and records the uploads that fail them.
 
-    Sentiment reads the raw text. The profanity check reads what preprocessing has stored, so it
-    needs that stage too. A failed upload never stops its batch.
+    Sentiment reads the raw text, and the profanity check reads the preprocessed text. Without the
+    preprocessing stage that text is made but not stored. A failed upload never stops its batch.
     """
 
     moderator: Moderator
@@ -52,28 +52,34 @@ class BatchModerator:
     def __post_init__(self) -> None:
         if not self.stages or not set(self.stages) <= set(STAGES):
             raise ValueError(f"stages must be some of {STAGES}, not {self.stages}")
-        if PROFANITY in self.stages and PREPROCESSING not in self.stages:
-            raise ValueError("the profanity stage needs the preprocessing stage")
 
     def __call__(self, uploads: DataFrame, batch_no: int) -> None:
-        parsed = parse_uploads(uploads, *MODERATED_FIELDS).persist()
+        parsed = parse_uploads(uploads, *MODERATED_FIELDS)
+        parsed = (parsed if PREPROCESSING in self.stages else parsed.drop("body")).persist()
+        reviews = parsed.where("is_good")
         branches = [partial(self._record_rejects, parsed, batch_no)]
         if SENTIMENT in self.stages:
-            branches.append(partial(self._score, parsed.where("is_good"), batch_no))
+            branches.append(partial(self._score, reviews, batch_no))
         if PREPROCESSING in self.stages:
-            branches.append(partial(self._preprocess_and_flag, parsed.where("is_good"), batch_no))
+            branches.append(partial(self._preprocess, reviews, batch_no))
+        elif PROFANITY in self.stages:
+            branches.append(partial(self._flag, reviews, batch_no))
         try:
             run_concurrently(uploads.sparkSession, branches)
         finally:
             parsed.unpersist()
 
     def _record_rejects(self, parsed: DataFrame, batch_no: int) -> None:
-        self.stores.rejects.write(upload_rejects(parsed, self.stages).distinct(), batch_no)
+        passed = {*self.stages, PREPROCESSING} if PROFANITY in self.stages else self.stages
+        self.stores.rejects.write(upload_rejects(parsed, passed).distinct(), batch_no)
 
     def _score(self, reviews: DataFrame, batch_no: int) -> None:
         self.stores.sentiment.write(self.moderator.score_sentiment(reviews), batch_no)
 
-    def _preprocess_and_flag(self, reviews: DataFrame, batch_no: int) -> None:
+    def _flag(self, reviews: DataFrame, batch_no: int) -> None:
+        self.stores.flags.write(self.moderator.flag_profanity(reviews), batch_no)
+
+    def _preprocess(self, reviews: DataFrame, batch_no: int) -> None:
         self.stores.processed.write(nest_processed(self.moderator.preprocess(reviews)), batch_no)
         if PROFANITY in self.stages:
             processed = unnest_processed(self.stores.processed.batch(batch_no))

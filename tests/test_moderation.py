@@ -1,12 +1,13 @@
 """Lemmas, profanity, sentiment and strikes. All reviews here are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 
 from starsift.functions.sentiment import sentiment_label
 from starsift.operators.lemmas import lemma_table
 from starsift.operators.lexicon import InlineLimits
-from starsift.operators.moderation import Moderator, joined_token_columns
-from starsift.operators.sentiment import SCORE_COLUMNS
+from starsift.operators.moderation import TOKEN_COLUMNS, Moderator, joined_token_columns
 from starsift.operators.strikes import review_strikes, reviewer_table
 from tests import brute_force
 from tests.awkward import random_texts
@@ -105,12 +106,25 @@ def test_the_end_of_a_very_long_review_counts(spark, moderator):
     assert moderated.where("is_profane AND sentiment = 'negative'").count() == 1
 
 
+def test_flagging_raw_reviews_equals_flagging_fully_lemmatized_ones(spark, lists):
+    nouns = ["darn", "gosh-darn", "dog", "gon", "leaf", "leave", "a b"]
+    irregular = [("gone", ["gon"]), ("good", ["gosh-darn"]), ("bad", ["a b"]), ("not", ["dog"])]
+    tricky = replace(
+        lists,
+        nouns=table_of(spark, "lemma string", zip(nouns)),
+        noun_exceptions=table_of(spark, "form string, lemmas array<string>", irregular),
+        profanity=table_of(spark, "word string", zip(["darn", "dog gone", "leaves", "b dog", "@"])),
+    )
+    moderator, reviews = Moderator(tricky), random_reviews(spark, 2_000)
+    fully = moderator.flag_processed(moderator.preprocess(reviews)).drop(*TOKEN_COLUMNS)
+    assert_same_rows(moderator.flag_profanity(reviews), fully)
+
+
 def test_lists_too_large_to_ship_give_the_same_results(spark, moderator, lists):
-    reviews = random_reviews(spark, 200)
-    joining = Moderator(lists, InlineLimits(entries=0))
-    columns = ["summary_tokens", "text_tokens", "is_profane", *SCORE_COLUMNS]
-    results = [one.score_sentiment(one.flag_profanity(reviews)) for one in (joining, moderator)]
-    assert_same_rows(*(result.select(*columns) for result in results))
+    def moderate(one):
+        return one.score_sentiment(one.flag_processed(one.preprocess(random_reviews(spark, 200))))
+
+    assert_same_rows(moderate(Moderator(lists, InlineLimits(entries=0))), moderate(moderator))
 
 
 def test_the_fourth_strike_bans(spark):

@@ -83,10 +83,21 @@ def test_a_running_service_takes_a_new_document_through_the_whole_chain(spark, l
     assert_same_rows(stores.reviewers.read(), [("bo", 1, "ok")])
 
 
-def test_the_profanity_stage_cannot_run_without_preprocessing(spark, lists, inbox, tmp_path):
+def test_an_unknown_stage_is_refused(spark, lists, inbox, tmp_path):
     stores = ResultStores(spark, str(tmp_path))
-    with pytest.raises(ValueError, match="needs the preprocessing stage"):
-        moderation_service(inbox, lists, stores, "unused", ["profanity"])
+    with pytest.raises(ValueError, match="stages must be"):
+        moderation_service(inbox, lists, stores, "unused", ["spelling"])
+
+
+def test_the_profanity_stage_alone_stores_no_text_but_all_rejects(spark, lists, inbox, tmp_path):
+    stores = ResultStores(spark, f"{tmp_path}/out")
+    service = moderation_service(inbox, lists, stores, f"{tmp_path}/progress", ["profanity"])
+    uploads = [(1, "a", 0, review("ann", "darns")), (2, "b", 0, "{"), (3, "c", 0, "{}")]
+    replay([uploads_of(spark, *uploads)], inbox, service)
+    assert_same_rows(stores.reviewers.read(), [("ann", 1, "ok")])
+    rejects = stores.rejects.read().select("review_id", "stage")
+    assert_same_rows(rejects, [("b", "preprocessing"), ("c", "profanity")])
+    assert stores.processed.read().count() == 0
 
 
 def test_late_strikes_move_a_ban_earlier(spark, lists, inbox, tmp_path):

@@ -12,6 +12,7 @@ from starsift.sources.change_log import ChangeLog
 from starsift.sources.count_files import read_counts, write_counts
 from starsift.sources.report_files import load_term_report, write_term_report
 from starsift.sources.tables import SCHEMAS
+from starsift.sources.text_files import write_lines
 from starsift.sources.token_store import read_token_store
 from tests.awkward import CATEGORIES
 from tests.support import assert_same_rows, table_of
@@ -69,11 +70,14 @@ def test_term_report_is_one_file_that_a_rerun_replaces(spark, inputs, tmp_path):
     assert (tmp_path / "scores.txt").read_text() == CATEGORY_LINES
 
 
-def test_a_report_never_replaces_a_folder(spark, tmp_path):
+def test_an_output_never_replaces_a_folder_of_other_files(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     ranked = table_of(spark, "category string, term string, term_rank int, chi2 double", [])
     with pytest.raises(IsADirectoryError):
         write_term_report(ranked, str(tmp_path))
+    for path in (tmp_path, tmp_path / "precious.txt"):
+        with pytest.raises(FileExistsError):
+            write_lines(ranked.select("term"), str(path))
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
