@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,10 +18,16 @@ def run_concurrently(
 ) -> list[Result]:
     """Run ``actions``, at most ``at_once`` at a time, and return their results in order.
 
-    They inherit the caller's job group, so cancelling the caller cancels them too.
+    They inherit the caller's context variables and job group, so they are cancelled with it.
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=at_once or len(actions)) as pool:
-        return list(pool.map(lambda action: action(), inheriting))
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

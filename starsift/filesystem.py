@@ -61,15 +61,32 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a fresh name below ``parent`` that goes when the application ends."""
+def make_fresh_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder below ``parent`` with a name that nothing else has."""
     path = join_path(parent, f"{label}-{uuid.uuid4().hex}")
+    make_folder(spark, path)
+    return path
+
+
+def make_folder_until_exit(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a fresh folder below ``parent`` that is removed when the application ends."""
+    path = make_fresh_folder(spark, parent, label)
     file_system, location = _open(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a fresh folder below ``parent`` that is removed when the block ends."""
+    path = make_fresh_folder(spark, parent, label)
+    file_system, location = _open(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 @contextmanager
 def published_as_file(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new folder to write one part file into; that file then becomes ``path``.
@@ -80,13 +97,10 @@ def published_as_file(spark: SparkSession, path: str) -> Iterator[str]:
     if file_system.isDirectory(target):
         raise IsADirectoryError(f"{path} is a folder, but the output is a single file")
     hadoop = spark._jvm.org.apache.hadoop.fs
-    staging = hadoop.Path(target.getParent(), f".staging-{uuid.uuid4().hex}")
-    try:
-        yield staging.toString()
+    with temporary_folder(spark, target.getParent().toString(), ".staging") as staging:
+        yield staging
         (part,) = file_system.globStatus(hadoop.Path(staging, "part-*"))
         replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         replace[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf())
         context.rename(part.getPath(), target, replace)
-    finally:
-        file_system.delete(staging, True)

@@ -107,7 +107,8 @@ def as_string(value: Column) -> Column:
 
 def as_double(value: Column) -> Column:
     """A tagged value's number if it is a JSON number, else null."""
-    return value.try_cast("double")
+    # A number beyond the range of a double arrives as "Infinity", with the quotes.
+    return F.btrim(value, F.lit('"')).try_cast("double")
 
 
 def as_long(value: Column) -> Column:

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import term_frequencies
 from starsift.functions.text import or_empty, term_tokens
 from starsift.workspace import materialize
 
@@ -157,9 +156,18 @@ def count_occurrences(documents: DataFrame, stopwords: DataFrame | None = None)
 
 def term_usage(documents: DataFrame, stopwords: DataFrame | None = None) -> DataFrame:
     """Every term of the corpus with its ``review_count`` and its ``occurrences``."""
+    # Each document lists its distinct terms and then all its tokens, so one pass counts both.
+    listed = documents.withColumn("distinct", F.array_distinct("tokens")).select(
+        F.size("distinct").alias("distinct_count"), F.concat("distinct", "tokens").alias("terms")
+    )
+    is_distinct = F.col("place") < F.col("distinct_count")
     usage = (
-        documents.select(F.inline(term_frequencies(F.col("tokens"))))
+        listed.select("distinct_count", F.posexplode_outer("terms").alias("place", "term"))
+        .where(F.col("term").isNotNull())
         .groupBy("term")
-        .agg(F.count("*").alias("review_count"), F.sum("tf").alias("occurrences"))
+        .agg(
+            F.count_if(is_distinct).alias("review_count"),
+            F.count_if(~is_distinct).alias("occurrences"),
+        )
     )
     return without_stopwords(usage, stopwords)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.filesystem import join_path
 from starsift.session import runs_locally
+from starsift.workspace import scratch_scope
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -29,6 +30,11 @@ class Step:
     rows: DataFrame
     handle: BatchHandler
 
+    def run_batch(self, rows: DataFrame, batch_no: int) -> None:
+        """Handle one batch and leave none of its intermediate tables behind."""
+        with scratch_scope(rows.sparkSession):
+            self.handle(rows, batch_no)
+
 
 @contextmanager
 def _partitions_fitted_to_machine(spark: SparkSession) -> Iterator[None]:
@@ -84,7 +90,7 @@ class Service:
             return (
                 step.rows.writeStream.outputMode("update")
                 .option("checkpointLocation", join_path(self.progress_folder, step.name))
-                .foreachBatch(step.handle)
+                .foreachBatch(step.run_batch)
                 .trigger(**trigger)
                 .start()
             )

@@ -3,14 +3,24 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.filesystem import join_path, make_temporary_folder
+from starsift.filesystem import (
+    join_path,
+    make_folder_until_exit,
+    make_fresh_folder,
+    temporary_folder,
+)
 from starsift.session import runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -28,8 +38,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark), label)
+    """A new, empty folder in the shared folder.
+
+    It lasts as long as the enclosing :func:`scratch_scope`, or else as long as the application.
+    """
+    scope = _scope_folder.get()
+    if scope is None:
+        return make_folder_until_exit(spark, shared_folder(spark), label)
+    return make_fresh_folder(spark, scope, label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends; write its results before that."""
+    with temporary_folder(spark, shared_folder(spark), "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

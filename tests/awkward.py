@@ -29,6 +29,7 @@ JSON_LINES = [
     '{"overall": 4, "unixReviewTime": 7.0, "helpful": [1.5, 2, 3]}',
     '{"overall": -1e-2, "unixReviewTime": 9223372036854775807}',
     '{"helpful": [9223372036854775808, -4]}',
+    '{"overall": -1e999}',
     '{"helpful": [], "overall": null, "reviewTime": "true"}',
     '{"helpful": ["1", [2]], "reviewtext": "wrong case", "nested": {"summary": "hidden"}}',
     '{"summary": "first", "summary": "second", "asin": "kept?", "asin": null}',

@@ -3,15 +3,17 @@
 import json
 import os
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from starsift.concurrency import run_concurrently
 from starsift.jobs.increments import ReviewerStore
 from starsift.jobs.moderation import backfill, list_store, read_documents, stage_dump
 from starsift.sources.change_log import counter_table, keyed_table
 from starsift.sources.inbox import record_inbox
 from starsift.sources.tables import SCHEMAS
-from starsift.workspace import materialize, shared_folder
+from starsift.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, rows_of, table_of, uploads_of
 
 PAIRS = "key string, number bigint"
@@ -112,6 +114,19 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    def numbers():
+        return materialize(spark.range(3), "numbers")
+
+    outside = numbers()
+    with scratch_scope(spark):
+        tables = run_concurrently(spark, [numbers, numbers])
+        files = [urlparse(file).path for table in tables for file in table.inputFiles()]
+        assert files and all(map(os.path.exists, files))
+    assert not any(map(os.path.exists, files))
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
