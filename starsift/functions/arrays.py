@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -19,12 +17,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def constant(value: list | dict, data_type: DataType | str) -> Column:
-    """A nested literal of any size, sent to Spark in one call instead of one per element."""
-    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-    return F.from_json(F.lit(text), data_type, {"mode": "FAILFAST"})
-
-
 def term_frequencies(tokens: Column) -> Column:
     """The distinct tokens with their counts, as an array of ``(term, tf)``."""
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant
+from starsift.operators.constants import array_constant
 
 # Every task holds the list of features, and a classifier holds one weight per feature and class.
 MAX_FEATURES = 2**20
@@ -58,10 +59,11 @@ class Vectorizer:
         """The vectors in long form: ``columns``, ``term`` and ``weight`` per non-zero feature."""
         vector = F.unwrap_udt("features")
         entries = F.arrays_zip(vector["indices"], vector["values"])
-        term = F.get(constant(self.terms, "array<string>"), F.col("feature_no"))
-        return (
+        weights = (
             self.transform(documents)
             .select(*columns, F.inline(entries).alias("feature_no", "weight"))
             .where(F.col("weight") != 0)
-            .select(*columns, term.alias("term"), "weight")
         )
+        with array_constant(documents.sparkSession, pa.array(self.terms, pa.string())) as terms:
+            term = F.get(terms, F.col("feature_no")).alias("term")
+            return weights.select(*columns, term, "weight")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
 
-from starsift.functions.arrays import constant
+from starsift.operators.constants import array_constant
 from starsift.operators.joins import join_lookup
 from starsift.workspace import materialize
 
@@ -24,38 +25,43 @@ class InlineLimits:
 DEFAULT_INLINE_LIMITS = InlineLimits()
 
 
+def _deal_into_buckets(entries: pa.Table) -> pa.MapArray:
+    """One small map per remainder of ``hash``, since Spark searches a map from its start."""
+    count = 2 ** entries.num_rows.bit_length()
+    buckets = entries["hash"].to_numpy() & (count - 1)
+    order = np.argsort(buckets)
+    starts = np.searchsorted(buckets[order], np.arange(count + 1))
+    words, values = (entries[name].take(order).combine_chunks() for name in ("word", "value"))
+    return pa.MapArray.from_arrays(starts, words, values)
+
+
 class Lexicon:
     """A table of ``(word, value)``, one row per word, prepared for lookups.
 
     Exploding a corpus into words, joining them and regrouping them shuffles all of its text. A
-    list within ``limits`` avoids that: it becomes a constant of the plan, and the lookup happens
-    inside each row. A larger list is joined, with the same result.
+    list within ``limits`` avoids that: it is sent to every task, and the lookup happens inside each
+    row. A larger list is joined, with the same result.
     """
 
     def __init__(self, entries: DataFrame, limits: InlineLimits = DEFAULT_INLINE_LIMITS) -> None:
         self._entries = entries.select("word", "value")
-        self._value_type = self._entries.schema["value"].dataType
         head = self._entries.withColumn("hash", F.hash("word")).limit(limits.entries + 1).toArrow()
         self.is_inline = head.num_rows <= limits.entries and head.nbytes <= limits.bytes
-        if self.is_inline:
-            # Spark searches a map from its start, so the words are dealt into many tiny maps.
-            self._bucket_mask = 2 ** head.num_rows.bit_length() - 1
-            buckets: dict[int, dict[str, object]] = {}
-            for word, value, word_hash in zip(*head.to_pydict().values()):
-                buckets.setdefault(word_hash & self._bucket_mask, {})[word] = value
-            self._buckets = constant(
-                [buckets.get(number) for number in range(self._bucket_mask + 1)],
-                ArrayType(MapType(StringType(), self._value_type)),
-            )
+        self._buckets = _deal_into_buckets(head) if self.is_inline else None
 
     def look_up(self, rows: DataFrame, words: Column | str, name: str) -> DataFrame:
         """Add the array ``name``: the value of each of ``words``, null where it is not listed."""
-        if self.is_inline:
-            return rows.withColumn(name, F.transform(words, lambda word: self._value_of(word)))
-        return self._join(rows, F.col(words) if isinstance(words, str) else words, name)
+        words = F.col(words) if isinstance(words, str) else words
+        return self._inline(rows, words, name) if self.is_inline else self._join(rows, words, name)
+
+    def _inline(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
+        last_bucket = len(self._buckets) - 1
+        with array_constant(rows.sparkSession, self._buckets) as buckets:
+
+            def value_of(word: Column) -> Column:
+                return F.get(buckets, F.hash(word).bitwiseAND(last_bucket))[word]
 
-    def _value_of(self, word: Column) -> Column:
-        return F.get(self._buckets, F.hash(word).bitwiseAND(self._bucket_mask))[word]
+            return rows.withColumn(name, F.transform(words, value_of))
 
     def _join(self, rows: DataFrame, words: Column, name: str) -> DataFrame:
         numbered = materialize(
@@ -70,7 +76,7 @@ class Lexicon:
             .groupBy("_row")
             .agg(in_order["value"].alias(name))
         )
-        nothing = F.array().cast(ArrayType(self._value_type))
+        nothing = F.array().cast(found.schema[name].dataType)
         return (
             numbered.join(found, "_row", "left")
             .withColumn(name, F.when(F.col("_sought").isNotNull(), F.coalesce(name, nothing)))

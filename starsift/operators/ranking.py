@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import constant
 from starsift.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -71,11 +71,11 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
         "ranges",
     )
     sizes = sorted(ranges.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
-    shifts = [0] * (sizes[-1][0] + 1 if sizes else 0)
+    shifts = np.zeros(sizes[-1][0] + 1 if sizes else 0, dtype=np.int64)
     for range_no, first_place, size in sizes:
         shifts[range_no] = start - first_place
         start += size
-    shift = F.get(constant(shifts, "array<bigint>"), F.col("_range"))
+    shift = F.get(F.lit(shifts), F.col("_range"))
     return ranges.withColumn(name, F.col("_place") + shift).drop("_range", "_place")
 
 

@@ -59,5 +59,9 @@ def test_top_terms_read_two_columns_and_cut_each_partition_before_ranking(plan_o
     assert re.search(r"WindowGroupLimit .* 75, Partial", plan)
 
 
+def test_word_lists_are_not_printed_into_the_plan(plan_of):
+    assert len(plan_of(moderation.preprocess_reviews)) < 20_000
+
+
 def test_an_upload_is_parsed_once(plan_of):
     assert plan_of(ingestion.current_reviews).count("from_json(") == 1
