@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starsift.filesystem import (
     join_path,
@@ -59,12 +60,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, read_as: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and return that table.
 
     Unlike a cache, the table survives lost executors, and each reader scans only its own columns.
+    ``read_as`` gives it other types that Parquet stores alike, such as a vector for its struct.
     """
     spark = rows.sparkSession
     path = join_path(scratch_folder(spark, label), "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(read_as or rows.schema).parquet(path)

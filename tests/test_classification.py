@@ -38,6 +38,16 @@ def dual_lower_bound(x, y, reg_param, steps=300):
     return (alpha.sum() - alpha @ gram @ alpha / 2) / count
 
 
+def distance_from_optimum(x, is_positive, w, intercept, reg_param, spread):
+    """At least as much as the machine's objective lies above its minimum."""
+    y = np.where(is_positive, 1.0, -1.0)
+    loss = np.maximum(0, 1 - y * (x @ w + intercept)).mean()
+    objective = loss + reg_param / 2 * ((w * spread) ** 2).sum()
+    bound = dual_lower_bound(x / spread, y, reg_param)
+    assert bound <= objective + 1e-9
+    return objective - bound
+
+
 @pytest.fixture(scope="module")
 def small_model(spark, small_dir):
     """The weights as terms by categories, and the intercepts."""
@@ -56,10 +66,28 @@ def test_every_machine_ends_near_the_minimum_of_its_objective(small_dir, small_m
     spread = x.std(axis=0, ddof=1)
     assert set(weights.columns) == set(labels)
     for category in weights.columns:
-        y, w = np.where(labels == category, 1.0, -1.0), weights[category].to_numpy()
-        loss = np.maximum(0, 1 - y * (x @ w + intercepts[category])).mean()
-        objective = loss + 0.1 / 2 * ((w * spread) ** 2).sum()
-        assert -1e-9 <= objective - dual_lower_bound(x / spread, y, 0.1) <= 0.02
+        w, intercept = weights[category].to_numpy(), intercepts[category]
+        assert distance_from_optimum(x, labels == category, w, intercept, 0.1, spread) <= 0.02
+
+
+@pytest.mark.parametrize("classes_per_run", [1, 2, 3])
+def test_classes_reach_their_own_optimum_however_they_share_runs(
+    spark, monkeypatch, classes_per_run
+):
+    chance = np.random.default_rng(5)
+    labels = chance.choice(3, size=150, p=[0.5, 0.3, 0.2])
+    x = chance.random((150, 6)) < np.where(np.arange(6) % 3 == labels[:, None], 0.7, 0.15)
+    terms = np.array(list("abcdef"))
+    rows = [(str(label), terms[present].tolist()) for label, present in zip(labels, x)]
+    documents = table_of(spark, "category string, tokens array<string>", rows).coalesce(1)
+    monkeypatch.setattr("starsift.ml.svm._COPIED_ROWS_PER_RUN", 150 * classes_per_run)
+
+    settings = [SvmSettings(0.05, 20, standardization) for standardization in (True, False)]
+    models = train_models(Vectorizer(terms.tolist()).transform(documents), settings)
+    for model, spread in zip(models, (x.std(axis=0, ddof=1), 1.0)):
+        assert sorted(model.classes) == ["0", "1", "2"]
+        for name, w, intercept in zip(model.classes, model.weights, model.intercepts):
+            assert distance_from_optimum(x, labels == int(name), w, intercept, 0.05, spread) <= 0.02
 
 
 def test_missing_categories_are_filled_by_the_highest_margin(spark, small_dir, small_model):
