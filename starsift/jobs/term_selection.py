@@ -81,10 +81,15 @@ def merge_dump_counts(
 
 def score_count_files(
     spark: SparkSession, counts_folder: str, output_path: str, k: int = TERMS_PER_CATEGORY
-) -> None:
-    """Write each category's line of scored terms from stored counts alone."""
-    lines = category_lines(format_term_scores(rank_terms(read_counts(spark, counts_folder), k)))
-    write_small_file(lines, output_path, order="category")
+) -> DataFrame:
+    """Write each category's line of scored terms from stored counts alone.
+
+    Returns the same as ``(category, term_count, term_scores)``.
+    """
+    ranked = rank_terms(read_counts(spark, counts_folder), k)
+    term_scores = materialize(format_term_scores(ranked), "term-scores")
+    write_small_file(category_lines(term_scores), output_path, order="category")
+    return term_scores
 
 
 def build_term_report(

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.formats import iso_utc
 from starsift.operators.joins import join_lookup
+from starsift.operators.layout import stack_tables
 from starsift.operators.ranking import number_rows
 
 REVIEW_STORE, PROCESSED_STORE = "reviews", "processed"
@@ -30,7 +30,7 @@ def summarize_stores(objects: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     summaries = [objects.agg(F.lit(REVIEW_STORE).alias("store_name"), entries, size)]
     for name, rows in tables.items():
         summaries.append(rows.agg(F.lit(name).alias("store_name"), entries))
-    return reduce(lambda left, right: left.unionByName(right, True), summaries)
+    return stack_tables(*summaries)
 
 
 def answer_requests(
@@ -51,10 +51,10 @@ def answer_requests(
         )
 
     keys = ["store_name", "lookup_key"]
-    stored = (
-        entries(REVIEWER_STORE, reviewers, "reviewer_id", "status", "unpolite_count")
-        .unionByName(entries(SENTIMENT_STORE, sentiment, "review_id", "sentiment"), True)
-        .unionByName(entries(REVIEW_STORE, objects, "object_name", "body"), True)
+    stored = stack_tables(
+        entries(REVIEW_STORE, objects, "object_name", "body"),
+        entries(SENTIMENT_STORE, sentiment, "review_id", "sentiment"),
+        entries(REVIEWER_STORE, reviewers, "reviewer_id", "status", "unpolite_count"),
     )
     wanted = stored.join(requests.select(*keys).distinct(), keys, "left_semi")
     return join_lookup(requests, wanted, keys, spread_by=["request_id"]).select(

@@ -1,11 +1,18 @@
-"""Small controls over where and how often Spark evaluates costly per-row work."""
+"""Small controls over how rows are put together, and where and how often they are computed."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def stack_tables(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, matched by column name, with null where a table lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, for a costly ``value`` that later steps may filter on.
 
@@ -15,16 +22,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
-    """Give every core a share of a file scan that would leave many of them idle.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a file scan evenly if it would leave at least half of the cores idle.
 
     Text work costs far more than moving a small input. Large inputs are left as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = rows.rdd.getNumPartitions()
-    if cores <= splits <= 2 * cores:
+    if cores / 2 < splits <= 2 * cores:
         # A Parquet row group goes to one split, so a file with few groups leaves most splits empty.
         splits = rows.select(F.spark_partition_id()).distinct().count()
-    if splits >= cores:
-        return rows
-    return rows.repartition(cores) if key is None else rows.repartition(cores, key)
+    return rows if splits > cores / 2 else rows.repartition(cores)

@@ -59,31 +59,15 @@ def ranked_report_lines(ranked: DataFrame, decimals: int = 6) -> DataFrame:
     return ranked.select(scored.alias("line")).unionByName(dictionary)
 
 
-def _category_and_items(line: Column) -> tuple[Column, Column]:
-    """What precedes a line's last tab, null if it has none, and what follows."""
-    items = F.substring_index(line, "\t", -1)
-    category = F.left(line, F.length(line) - F.length(items) - 1)
-    return F.when(line.contains("\t"), category), trim_white_space(items)
-
-
-def split_category_lines(lines: DataFrame) -> DataFrame:
-    """The inverse of :func:`category_lines`: ``(category, term_count, term_scores)``."""
-    category, items = _category_and_items(F.col("line"))
-    return lines.where(category.isNotNull()).select(
-        category.alias("category"),
-        F.size(F.split(items, " ")).alias("term_count"),
-        items.alias("term_scores"),
-    )
-
-
 def parse_term_report(lines: DataFrame) -> DataFrame:
     """The inverse of :func:`term_report_lines`: ``(section, category, term, term_no, score)``.
 
-    The line without a tab is the dictionary.
+    A category is all that precedes its line's last tab. The line without a tab is the dictionary.
     """
-    category, items = _category_and_items(F.col("line"))
-    is_scored, item = F.col("category").isNotNull(), F.col("item")
-    placed = F.posexplode(F.split(items, " ")).alias("place", "item")
+    line, item, is_scored = F.col("line"), F.col("item"), F.col("category").isNotNull()
+    items = F.substring_index(line, "\t", -1)
+    category = F.when(line.contains("\t"), F.left(line, F.length(line) - F.length(items) - 1))
+    placed = F.posexplode(F.split(trim_white_space(items), " ")).alias("place", "item")
     return (
         lines.select(category.alias("category"), placed)
         .where(item != "")

@@ -16,7 +16,7 @@ from starsift.functions.sentiment import (
     word_valences,
 )
 from starsift.functions.text import full_text, sentiment_words
-from starsift.operators.layout import with_computed
+from starsift.operators.layout import stack_tables, with_computed
 from starsift.operators.lexicon import DEFAULT_INLINE_LIMITS, InlineLimits, Lexicon
 
 SCORE_COLUMNS = ("sentiment", "compound", "negative_share", "neutral_share", "positive_share")
@@ -24,7 +24,7 @@ SCORE_COLUMNS = ("sentiment", "compound", "negative_share", "neutral_share", "po
 
 def _entries(valences: DataFrame, modifiers: DataFrame, contrast_word: str) -> DataFrame:
     contrast = valences.sparkSession.range(0, 1, 1, 1).select(F.lit(contrast_word).alias("word"))
-    words = valences.unionByName(modifiers, True).unionByName(contrast, True)
+    words = stack_tables(valences, modifiers, contrast)
     kind = F.max("kind")
     value = F.struct(
         F.when(kind.isin(BOOSTER, DAMPENER), None)

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import or_empty, term_tokens
+from starsift.operators.layout import stack_tables
 from starsift.workspace import materialize
 
 UNUSED = "*"
@@ -97,13 +97,12 @@ class TermCounts:
             ]
             return counts.select(*self.within, F.lit(kind).alias("kind"), *keys, "review_count")
 
-        kinds = [
+        return stack_tables(
             tag("total", self.total),
             tag("category", self.categories),
             tag("term", self.terms),
             tag("pair", self.pairs),
-        ]
-        return reduce(DataFrame.unionByName, kinds)
+        )
 
 
 def count_terms(documents: DataFrame, stopwords: DataFrame | None = None) -> TermCounts:

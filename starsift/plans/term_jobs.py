@@ -18,7 +18,7 @@ from starsift.jobs.term_selection import (
     score_through_token_store,
     tokenize_dump,
 )
-from starsift.operators.reports import split_category_lines
+from starsift.operators.layout import stack_tables
 from starsift.operators.term_counts import as_documents, count_terms_in_one_pass
 from starsift.plans.inputs import Run
 from starsift.plans.terms import top_terms
@@ -50,8 +50,7 @@ def score_count_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     documents = as_documents(run.tables.texts("reviews"))
     write_counts(count_terms_in_one_pass(documents, run.tables.stopwords()), run.path("counts"))
-    score_count_files(spark, run.path("counts"), run.path("scores.txt"))
-    return split_category_lines(read_small_file(spark, run.path("scores.txt")))
+    return score_count_files(spark, run.path("counts"), run.path("scores.txt"))
 
 
 def tokenize_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def resumable_term_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary = spark.read.parquet(join_path(output, VOCABULARY_OUTPUT)).select(
         F.lit("dictionary").alias("section"), F.lit(DICTIONARY_CATEGORY).alias("category"), "term"
     )
-    return top.select(F.lit("top").alias("section"), "*").unionByName(dictionary, True)
+    return stack_tables(top.select(F.lit("top").alias("section"), "*"), dictionary)
 
 
 def occurrence_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

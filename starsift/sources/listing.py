@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import exists, qualified
+from starsift.operators.layout import stack_tables
 from starsift.workspace import materialize
 
 _ENTRY_SCHEMA = "object_name string, is_folder boolean, modified_ns bigint, size_bytes bigint"
@@ -54,5 +54,5 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     is_object = ~F.col("is_folder") & ~F.col("object_name").rlike(_CHECKSUM_FILE)
     modified_at = F.timestamp_micros(F.expr("modified_ns div 1000")).alias("modified_at")
-    entries = reduce(DataFrame.unionByName, levels)
+    entries = stack_tables(*levels)
     return entries.where(is_object).select("object_name", modified_at, "size_bytes")

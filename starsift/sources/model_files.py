@@ -7,20 +7,19 @@ old one.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import is_complete
+from starsift.operators.layout import stack_tables
 from starsift.sources.outputs import replacing_output
 
 
 def write_bundle(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write the tables, each as a struct column of its name, replacing an earlier bundle."""
     parts = [rows.select(F.struct(*rows.columns).alias(name)) for name, rows in tables.items()]
-    bundle = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    replacing_output(bundle, folder).parquet(folder)
+    replacing_output(stack_tables(*parts), folder).parquet(folder)
 
 
 def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

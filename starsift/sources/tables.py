@@ -45,8 +45,7 @@ class Tables:
 
     def texts(self, name: str) -> DataFrame:
         """A table whose text is about to be processed, spread over all cores if it is small."""
-        table = self.scan(name)
-        return spread(table, key=table.columns[0])
+        return spread(self.scan(name))
 
     def stopwords(self) -> DataFrame:
         """The installed stopwords, cleaned."""

@@ -11,7 +11,7 @@ from tests.support import physical_plan
 @pytest.fixture
 def plan_of(spark, small_dir, monkeypatch):
     """The plan as it is for a large table, which needs no spreading over the cores."""
-    monkeypatch.setattr("starsift.sources.tables.spread", lambda rows, key: rows)
+    monkeypatch.setattr("starsift.sources.tables.spread", lambda rows: rows)
     return lambda analysis: physical_plan(analysis(spark, small_dir))
 
 

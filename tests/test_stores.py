@@ -10,11 +10,12 @@ import pytest
 from starsift.concurrency import run_concurrently
 from starsift.jobs.increments import ReviewerStore
 from starsift.jobs.moderation import backfill, list_store, read_documents, stage_dump
+from starsift.plans.stores import stage_dump_job
 from starsift.sources.change_log import counter_table, keyed_table
 from starsift.sources.inbox import record_inbox
 from starsift.sources.tables import SCHEMAS
 from starsift.workspace import materialize, scratch_scope, shared_folder
-from tests.support import assert_same_rows, rows_of, table_of, uploads_of
+from tests.support import assert_same_rows, rows_of, run_sql, table_of, uploads_of
 
 PAIRS = "key string, number bigint"
 
@@ -67,6 +68,13 @@ def test_a_folder_of_documents_is_keyed_by_file_name(spark, tmp_path):
     assert_same_rows(reviews, [("one 100%.json", "é", 5.0)])
 
 
+def test_every_dump_line_is_staged_unchanged_under_its_own_key(spark, awkward_dir):
+    staged = rows_of(stage_dump_job(spark, awkward_dir))
+    lines = run_sql("SELECT line_id, raw_line FROM review_lines", awkward_dir)
+    assert_same_rows([(line_id, body) for line_id, _, body in staged], rows_of(lines))
+    assert len({key for _, key, _ in staged if key}) == len(staged)
+
+
 def test_staging_again_adds_only_new_lines(spark, tmp_path):
     def stage(*rows):
         stage_dump(table_of(spark, SCHEMAS["review_lines"], rows), str(tmp_path))
