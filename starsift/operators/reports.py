@@ -7,25 +7,27 @@ from pyspark.sql import functions as F
 
 from starsift.functions.formats import fixed_point
 from starsift.functions.text import joined, trim_white_space
-from starsift.operators.ranking import rank_summary
+from starsift.operators.layout import stack_tables
 from starsift.operators.term_counts import UNUSED
-from starsift.workspace import materialize
 
 # What starts a dictionary line of the ranked report.
 DICTIONARY_TAG = "DICT"
 
 
 def _joined_in_order(item: Column, order: str) -> Column:
-    items = F.sort_array(F.collect_list(F.struct(F.col(order).alias("order"), item.alias("item"))))
+    items = F.sort_array(F.collect_set(F.struct(F.col(order).alias("order"), item.alias("item"))))
     return joined(items["item"])
 
 
+def _scored_term(decimals: int) -> Column:
+    return F.concat("term", F.lit(":"), fixed_point("chi2", decimals))
+
+
 def format_term_scores(ranked: DataFrame, decimals: int = 4) -> DataFrame:
     """Per category: ``term_count`` and ``term_scores``, its ``term:score`` pairs in rank order."""
-    pair = F.concat("term", F.lit(":"), fixed_point("chi2", decimals))
     return ranked.groupBy("category").agg(
         F.count("*").cast("int").alias("term_count"),
-        _joined_in_order(pair, "term_rank").alias("term_scores"),
+        _joined_in_order(_scored_term(decimals), "term_rank").alias("term_scores"),
     )
 
 
@@ -41,22 +43,25 @@ def terms_line(terms: DataFrame, order: str = "term") -> DataFrame:
 
 
 def term_report_lines(ranked: DataFrame, decimals: int = 4) -> DataFrame:
-    """``(line_no, line)``: one line per category, in order, and then the merged dictionary."""
-    ranked = materialize(ranked, "ranked-terms")
-    lines = category_lines(format_term_scores(ranked, decimals)).unionByName(
-        terms_line(ranked.select("term").distinct()), allowMissingColumns=True
-    )
-    numbered = rank_summary(lines, [F.asc_nulls_last("category")], "line_no")
-    return numbered.select(F.col("line_no").cast("bigint"), "line")
+    """``(category, line)`` per category, and the merged dictionary's line with a null category."""
+
+    def entry(category: Column, place: Column, item: Column) -> Column:
+        return F.struct(category.alias("category"), place.alias("place"), item.alias("item"))
+
+    in_own_line = entry(F.col("category"), F.col("term_rank"), _scored_term(decimals))
+    in_dictionary = entry(F.lit(None), F.lit(0), F.col("term"))
+    entries = ranked.select(F.inline(F.array(in_own_line, in_dictionary)))
+    # One entry without an item keeps the dictionary's line when there are no terms.
+    no_term = ranked.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("place"))
+    items = _joined_in_order(F.col("item"), "place").alias("term_scores")
+    return category_lines(stack_tables(entries, no_term).groupBy("category").agg(items))
 
 
 def ranked_report_lines(ranked: DataFrame, decimals: int = 6) -> DataFrame:
     """A ``line`` of category, rank, term and score per row, and a dictionary line per term."""
-    ranked = materialize(ranked, "ranked-terms")
     scored = F.concat_ws("\t", "category", "term_rank", "term", fixed_point("score", decimals))
     listed = F.concat_ws("\t", F.lit(DICTIONARY_TAG), "term")
-    dictionary = ranked.select(listed.alias("line")).distinct()
-    return ranked.select(scored.alias("line")).unionByName(dictionary)
+    return ranked.select(F.explode(F.array(scored, listed)).alias("line")).distinct()
 
 
 def parse_term_report(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from starsift.sources.text_files import read_small_file, write_small_file
 
 def write_term_report(ranked: DataFrame, path: str, decimals: int = 4) -> None:
     """Write a line of scored terms per category, and then their merged dictionary."""
-    write_small_file(term_report_lines(ranked, decimals), path, order="line_no")
+    write_small_file(term_report_lines(ranked, decimals), path, order=F.asc_nulls_last("category"))
 
 
 def load_term_report(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import published_as_file
@@ -26,7 +26,7 @@ def read_small_file(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("pos").cast("bigint") + 1, "col").toDF("line_no", "line")
 
 
-def write_small_file(lines: DataFrame, path: str, order: str = "line") -> None:
+def write_small_file(lines: DataFrame, path: str, order: Column | str = "line") -> None:
     """Write the ``line`` column of a report or word list, sorted by ``order``, as one file."""
     with published_as_file(lines.sparkSession, path) as staging:
         write_lines(lines.repartition(1).sortWithinPartitions(order).select("line"), staging)
