@@ -12,7 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Recording the Python call site of every column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
