@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.filesystem import complete_subfolders, join_path
+from starsift.filesystem import complete_subfolders, is_complete, join_path
 from starsift.operators.ranking import latest_per_key
 from starsift.sources.outputs import overwriting
 
@@ -31,7 +31,12 @@ class ChangeLog:
     fold: Callable[[DataFrame], DataFrame] = lambda changes: changes
 
     def write(self, changes: DataFrame, batch_no: int) -> None:
-        """Store the changes of a batch, in place of any earlier attempt at it."""
+        """Store the changes of the next batch, or replace those of the last one."""
+        if is_complete(self.spark, self._path(_BATCH, batch_no + 1)):
+            raise RuntimeError(
+                f"{self.folder} is already past batch {batch_no}:"
+                " it was written by another job, or with another progress folder"
+            )
         self._write(changes, _BATCH, batch_no)
 
     def batch(self, batch_no: int) -> DataFrame:

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from starsift.operators.strikes import ban_events
+from starsift.operators.uploads import latest_versions
 from starsift.plans import features, ingestion, moderation, sentiment, terms
-from tests.support import physical_plan
+from tests.support import physical_plan, table_of
 
 
 @pytest.fixture
@@ -38,6 +40,7 @@ def test_per_review_work_needs_no_shuffle_and_no_python(plan_of, analysis, passe
     [
         (terms.top_terms, 1),
         (terms.top_lemmas, 1),
+        (features.feature_vocabulary, 1),
         (terms.stopword_change_impact, 1),
         (terms.dictionary_coverage, 1),
         (terms.approx_frequent_terms, 1),
@@ -59,6 +62,13 @@ def test_top_terms_read_two_columns_and_cut_each_partition_before_ranking(plan_o
     assert re.search(r"WindowGroupLimit .* 75, Partial", plan)
 
 
+@pytest.mark.parametrize("operator", [latest_versions, ban_events])
+def test_a_hot_key_is_cut_down_before_it_is_shuffled(spark, operator):
+    schema = "review_id string, reviewer_id string, upload_id bigint, uploaded_at timestamp"
+    plan = physical_plan(operator(table_of(spark, schema, 9 * [("key", "ann", 1, None)])))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)
+
+
 def test_word_lists_are_not_printed_into_the_plan(plan_of):
     assert len(plan_of(moderation.preprocess_reviews)) < 20_000
 

@@ -30,6 +30,15 @@ def test_a_keyed_table_keeps_the_highest_version_and_hides_unfinished_batches(sp
     assert table.next_batch_no() == 2
 
 
+def test_a_stream_that_lost_its_progress_cannot_rewrite_history(spark, tmp_path):
+    table = counter_table(spark, str(tmp_path), PAIRS, ["key"], "number")
+    for batch_no in (0, 1):
+        table.write(table_of(spark, PAIRS, [("a", 1)]), batch_no)
+    with pytest.raises(RuntimeError, match="already past batch 0"):
+        table.write(table_of(spark, PAIRS, [("a", 2)]), 0)
+    assert_same_rows(table.read(), [("a", 2)])
+
+
 def test_compaction_changes_no_count_even_if_the_last_batch_is_repeated(spark, tmp_path):
     table = counter_table(spark, str(tmp_path), PAIRS, ["key"], "number")
     batches = [[("a", 2), ("b", 1)], [("a", 1), ("b", -1)], [("a", 4)]]
