@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
 
 from starsift.ml.svm import SvmSettings, train_models
 from starsift.ml.text_classifier import TextClassifier
@@ -70,24 +71,40 @@ def test_every_machine_ends_near_the_minimum_of_its_objective(small_dir, small_m
         assert distance_from_optimum(x, labels == category, w, intercept, 0.1, spread) <= 0.02
 
 
-@pytest.mark.parametrize("classes_per_run", [1, 2, 3])
-def test_classes_reach_their_own_optimum_however_they_share_runs(
-    spark, monkeypatch, classes_per_run
-):
+@pytest.fixture(scope="module")
+def three_classes(spark):
     chance = np.random.default_rng(5)
     labels = chance.choice(3, size=150, p=[0.5, 0.3, 0.2])
     x = chance.random((150, 6)) < np.where(np.arange(6) % 3 == labels[:, None], 0.7, 0.15)
     terms = np.array(list("abcdef"))
     rows = [(str(label), terms[present].tolist()) for label, present in zip(labels, x)]
     documents = table_of(spark, "category string, tokens array<string>", rows).coalesce(1)
-    monkeypatch.setattr("starsift.ml.svm._COPIED_ROWS_PER_RUN", 150 * classes_per_run)
+    return Vectorizer(terms.tolist(), chance.uniform(1, 2, 6).tolist()).transform(documents)
+
 
-    settings = [SvmSettings(0.05, 20, standardization) for standardization in (True, False)]
-    models = train_models(Vectorizer(terms.tolist()).transform(documents), settings)
-    for model, spread in zip(models, (x.std(axis=0, ddof=1), 1.0)):
+def test_each_machine_is_the_plain_linear_svc_of_its_class(three_classes):
+    settings = [SvmSettings(0.05, *choice) for choice in product((5, 10), (True, False))]
+    for setting, model in zip(settings, train_models(three_classes, settings)):
+        plain = LinearSVC(regParam=0.05, maxIter=setting.max_iter)
+        plain.setStandardization(setting.standardization)
         assert sorted(model.classes) == ["0", "1", "2"]
         for name, w, intercept in zip(model.classes, model.weights, model.intercepts):
-            assert distance_from_optimum(x, labels == int(name), w, intercept, 0.05, spread) <= 0.02
+            machine = plain.fit(three_classes.selectExpr("*", f"double(category = '{name}') label"))
+            wanted = [*machine.coefficients.toArray(), machine.intercept]
+            assert [*w, intercept] == pytest.approx(wanted, abs=1e-9)
+
+
+def test_a_model_is_limited_by_its_bytes(three_classes, monkeypatch):
+    monkeypatch.setattr("starsift.ml.linear_model.MAX_BROADCAST_BYTES", 700)
+    with pytest.raises(ValueError, match="needs 747 bytes"):
+        train_models(three_classes, [SvmSettings()])
+
+
+def test_predictions_do_not_depend_on_the_partitioning(spark, small_dir, configure):
+    first = rows_of(classification.predict_categories(spark, small_dir))
+    configure("spark.sql.shuffle.partitions", "3")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_same_rows(classification.predict_categories(spark, small_dir), first)
 
 
 def test_missing_categories_are_filled_by_the_highest_margin(spark, small_dir, small_model):
