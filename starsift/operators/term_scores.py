@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.statistics import cell_chi_square, chi_square
+from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import rank_summary, top_k, top_k_per_group
 from starsift.operators.term_counts import TermCounts
 from starsift.workspace import materialize
@@ -43,18 +44,18 @@ def contingency(counts: TermCounts) -> DataFrame:
     """The 2x2 table of every category and term that share a review.
 
     ``a`` and ``b`` count the reviews with the term inside and outside the category; ``c`` and
-    ``d`` count those without it. Spark broadcasts the category totals once it has measured them.
+    ``d`` count those without it. The finished category totals are measured and broadcast, so the
+    pairs are never shuffled by their category, of which there are few.
     """
     a = F.col("review_count")
     b = F.col("term_total") - a
     c = F.col("category_total") - a
     d = F.col("corpus_total") - a - b - c
     keys = [*counts.within, "category"]
-    return (
-        _with_term_totals(counts)
-        .join(_category_totals(counts), keys)
-        .select(*keys, "term", a.alias("a"), b.alias("b"), c.alias("c"), d.alias("d"))
+    pairs = join_lookup(
+        _with_term_totals(counts), _category_totals(counts), keys, spread_by=["term"], how="inner"
     )
+    return pairs.select(*keys, "term", a.alias("a"), b.alias("b"), c.alias("c"), d.alias("d"))
 
 
 def score_terms(counts: TermCounts) -> DataFrame:
@@ -69,9 +70,9 @@ def score_occurrences(occurrences: DataFrame) -> DataFrame:
     category_totals = occurrences.groupBy("category").agg(F.sum(observed).alias("category_total"))
     total = occurrences.agg(F.sum(observed)).scalar()
     expected = F.col("term_total").cast("double") * F.col("category_total") / total
+    pairs = occurrences.withColumn("term_total", F.sum(observed).over(Window.partitionBy("term")))
     return (
-        occurrences.withColumn("term_total", F.sum(observed).over(Window.partitionBy("term")))
-        .join(category_totals, "category")
+        join_lookup(pairs, category_totals, ["category"], spread_by=["term"], how="inner")
         .withColumn("expected", expected)
         .withColumn("score", cell_chi_square(observed, F.col("expected")))
     )

@@ -11,6 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.json_objects import is_object
 from starsift.functions.keys import line_key
 from starsift.operators.parsing import parse_reviews
 from starsift.operators.ranking import latest_per_key
@@ -49,16 +50,17 @@ def latest_versions(parsed: DataFrame) -> DataFrame:
 def resolve_reviews(uploads: DataFrame, *columns: str) -> DataFrame:
     """Per ``review_id``: its latest good upload's id and ``columns``, and its ``version_count``.
 
-    A later bad upload does not remove a review, and no field carries over between versions.
+    A later bad upload does not remove a review, and no field carries over between versions. The
+    versions are counted in a pass of their own, so that the texts are shuffled only once.
     """
-    latest = F.max_by(F.struct("upload_id", *columns), F.struct(*UPLOAD_ORDER))
-    return (
-        good_uploads(uploads, *columns)
-        .groupBy("review_id")
-        .agg(latest.alias("latest"), F.count_distinct("upload_id").alias("version_count"))
-        .select("review_id", "latest.*", "version_count")
-        .select("review_id", "upload_id", "version_count", *columns)
+    latest = latest_versions(good_uploads(uploads, *columns))
+    counts = (
+        uploads.where(is_object("body"))
+        .groupBy(F.col("object_key").alias("review_id"))
+        .agg(F.count_distinct("upload_id").alias("version_count"))
     )
+    counted = latest.join(counts, "review_id")
+    return counted.select("review_id", "upload_id", "version_count", *columns)
 
 
 def stored_objects(uploads: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether the analyses scale."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
@@ -73,5 +75,26 @@ def test_word_lists_are_not_printed_into_the_plan(plan_of):
     assert len(plan_of(moderation.preprocess_reviews)) < 20_000
 
 
-def test_an_upload_is_parsed_once(plan_of):
-    assert plan_of(ingestion.current_reviews).count("from_json(") == 1
+def test_the_text_of_current_reviews_is_parsed_and_shuffled_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("starsift.sources.tables.spread", lambda rows: rows)
+    with redirect_stdout(StringIO()) as plan:
+        ingestion.current_reviews(spark, small_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan.getvalue())
+    assert sum("review_text" in columns for columns in shuffled) == 1
+    assert not any("body" in columns for columns in shuffled)
+    assert plan.getvalue().count("StructField(sreviewText") == 1
+
+
+@pytest.mark.parametrize("analysis", [terms.top_terms, terms.occurrence_chi_square])
+def test_category_totals_stay_broadcast_with_many_map_tasks(
+    spark, small_dir, configure, monkeypatch, analysis
+):
+    monkeypatch.setattr("starsift.sources.tables.spread", lambda rows: rows.repartition(100))
+    configure("spark.sql.autoBroadcastJoinThreshold", "10KB")
+    result = analysis(spark, small_dir)
+    assert result.collect()
+    plan, is_final, _ = physical_plan(result).rpartition("== Initial Plan ==")
+    assert is_final and "BroadcastHashJoin [category" in plan
+    assert not re.search(r"(SortMerge|ShuffledHash)Join\S* \[category", plan)
+    if analysis is terms.top_terms:
+        assert re.search(r"WindowGroupLimit .* 75, Partial", plan)
