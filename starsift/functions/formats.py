@@ -6,11 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_HOUR = 3600
+# Multiplying by this splits a double into two halves whose products are exact (Dekker, 1971).
+_SPLITTER = 2.0**27 + 1
 
 
 def fixed_point(number: Column | str, decimals: int) -> Column:
-    """A number with exactly ``decimals`` decimals; exact halves go to the even digit."""
-    return F.format_string(f"%.{decimals}f", F.bround(number, decimals))
+    """A number with exactly ``decimals`` decimals, from 1 to 11, as C's ``printf`` gives it.
+
+    The double is rounded by its exact binary value, and only a true half goes to the even digit.
+    Spark's own functions round its shortest decimal spelling, which takes 0.00125 for a half.
+    """
+    number = F.col(number) if isinstance(number, str) else number
+    size, scale = F.abs(number), 10**decimals
+    scaled = size * scale
+    upper = size * _SPLITTER - (size * _SPLITTER - size)
+    lost = (upper * scale - scaled) + (size - upper) * scale
+    nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(lost) / 2).otherwise(0.0)
+    units = F.rint(scaled + nudge).cast("bigint") + F.rint(lost).cast("bigint")
+    whole = F.call_function("div", units, F.lit(scale))
+    sign = F.when(number < 0, "-").otherwise("")
+    return F.format_string(f"%s%d.%0{decimals}d", sign, whole, units % scale)
 
 
 def iso_utc(instant: Column | str) -> Column:

@@ -49,6 +49,15 @@ def test_scores_are_printed_plainly_with_halves_to_even(spark):
     assert printed == ["0.0312", "0.0938", "0.0000", "123456789012.5000"]
 
 
+@pytest.mark.parametrize("decimals", [4, 6])
+def test_near_halves_are_rounded_by_their_binary_value(spark, decimals):
+    halves = [(2 * n + 1) / (2 * 10**decimals) for n in range(500)]
+    numbers = [whole + half for whole in (0, -7, 1234, 10**10, 3 * 10**12) for half in halves]
+    table = table_of(spark, "x double", [(number,) for number in numbers])
+    printed = [text for (text,) in rows_of(table.select(fixed_point("x", decimals)))]
+    assert printed == [f"{number:.{decimals}f}" for number in numbers]
+
+
 @pytest.mark.parametrize(
     "moment", [(2025, 3, 9, 2, 30, 7), (2025, 11, 2, 4, 45, 0), (1969, 12, 31, 23, 59, 59)]
 )
