@@ -20,6 +20,7 @@ class InlineLimits:
 
     entries: int = 200_000
     bytes: int = 8 * 2**20
+    entry_bytes: int = 1_024
 
 
 DEFAULT_INLINE_LIMITS = InlineLimits()
@@ -45,8 +46,12 @@ class Lexicon:
 
     def __init__(self, entries: DataFrame, limits: InlineLimits = DEFAULT_INLINE_LIMITS) -> None:
         self._entries = entries.select("word", "value")
-        head = self._entries.withColumn("hash", F.hash("word")).limit(limits.entries + 1).toArrow()
-        self.is_inline = head.num_rows <= limits.entries and head.nbytes <= limits.bytes
+        # An oversized entry is fetched as nulls, so what reaches the driver is bounded.
+        entry = F.struct("word", "value", F.hash("word").alias("hash"))
+        bounded = F.when(F.octet_length(F.to_json(entry)) <= limits.entry_bytes, entry)
+        head = self._entries.limit(limits.entries + 1).select(F.inline(F.array(bounded))).toArrow()
+        is_small = head.num_rows <= limits.entries and head.nbytes <= limits.bytes
+        self.is_inline = is_small and head["hash"].null_count == 0
         self._buckets = _deal_into_buckets(head) if self.is_inline else None
 
     def look_up(self, rows: DataFrame, words: Column | str, name: str) -> DataFrame:
