@@ -9,7 +9,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.jobs import classification, features, ingestion, moderation, term_selection
+from starsift.jobs import (
+    classification,
+    features,
+    ingestion,
+    maintenance,
+    moderation,
+    term_selection,
+)
 from starsift.operators.parsing import error_counts, profile_fields
 from starsift.operators.sampling import sample_rows
 from starsift.session import SERVICE_SETTINGS, build_session
@@ -36,12 +43,17 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "tune-feature-count": classification.tune_feature_count,
     "stage": moderation.stage_dump,
     "moderate": moderation.moderate_inbox,
+    "publish-stopwords": moderation.publish_stopwords,
     "backfill": moderation.backfill,
     "list": moderation.list_store,
     "documents": moderation.read_documents,
     "scan": moderation.scan_table,
-    "compact": moderation.compact_stores,
+    "folders-in-use": moderation.list_folders_in_use,
+    "inventory": maintenance.inventory_stores,
+    "repair": maintenance.repair_results,
 }
+# Only a classifier may be learned from a sample. Every other command covers all its input.
+SAMPLING_COMMANDS = ("train", "compare-selectors", "tune-feature-count")
 
 # Parameters that a job takes as tables: what they are on the command line, and how they are read.
 TABLE_PARAMETERS = {
@@ -49,6 +61,7 @@ TABLE_PARAMETERS = {
     "reviews": ("a JSON-lines dump, or a table of reviews named *.parquet", read_corpus),
     "lists": ("a folder of word lists", read_word_lists),
 }
+DUMP_PARAMETERS = ("lines", "reviews")
 PREVIEW_ROWS = 50
 
 
@@ -67,8 +80,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(option, action="store_true")
     else:
         parser.add_argument(option, type=type(default), default=default, help=f"default: {default}")
-    if name == "reviews":
-        parser.add_argument("--sample", type=float, help="use only this share of the reviews")
+    if name in DUMP_PARAMETERS:
+        parser.add_argument("--dump-id", default="", help="tells apart dumps that reuse file names")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -84,6 +97,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             if parameter.name != "spark":
                 _add_argument(command, parameter)
+        if name in SAMPLING_COMMANDS:
+            command.add_argument("--sample", type=float, help="learn from this share of the rows")
     return parser
 
 
@@ -92,7 +107,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, given = COMMANDS[arguments.command], {**vars(arguments), "spark": spark}
     for name, (_, read) in TABLE_PARAMETERS.items():
         if name in given:
-            given[name] = read(spark, given[name])
+            options = {"dump_id": given["dump_id"]} if name in DUMP_PARAMETERS else {}
+            given[name] = read(spark, given[name], **options)
     if given.get("sample") is not None:
         given["reviews"] = sample_rows(given["reviews"], "review_no", given["sample"])
 

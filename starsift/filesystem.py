@@ -48,11 +48,23 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join_path(folder, SUCCESS_MARKER))
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders directly below ``folder`` that a Spark job has finished writing."""
-    file_system, markers = _open(spark, join_path(folder, "*", SUCCESS_MARKER))
-    found = file_system.globStatus(markers) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the folders directly below ``folder``; none if it does not exist."""
+    file_system, location = _open(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    file_system, location = _open(spark, path)
+    return file_system.isFile(location)
+
+
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
+    file_system, location = _open(spark, path)
+    file_system.createNewFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -8,6 +8,9 @@ both gaps while keeping it to one parse:
   with the tag if it was a JSON string, and is raw JSON text otherwise: a *tagged value*.
 * The text is put in an array, followed by an end mark whose key is untagged and so cannot come
   from the text. The mark is the second item only if the text was exactly one value.
+
+Spark has no option for two limits of its parser, so these count as damage: a field name of 50,000
+characters or more, and over 1,000 levels of nesting inside a field that is asked for.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ _STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
 
 

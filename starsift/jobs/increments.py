@@ -18,7 +18,7 @@ from starsift.operators.strikes import BANNED, review_strikes, reviewer_table, s
 from starsift.operators.term_counts import TermCounts, as_documents, tally_terms
 from starsift.operators.uploads import MODERATED_FIELDS, good_uploads
 from starsift.operators.wordlists import WordLists
-from starsift.sources.change_log import ChangeLog, keyed_table, tally_table
+from starsift.sources.change_log import Batch, ChangeLog, keyed_table, tally_table
 from starsift.workspace import materialize
 
 
@@ -32,8 +32,9 @@ class TermCountStore:
 
     def start_with(self, reviews: DataFrame) -> None:
         """Write the counts of the corpus so far, unless the store has been started."""
-        if self._ledger.next_batch_no() == 0:
-            self._add(reviews, self.merged_files(), 0)
+        increment = self._ledger.next_batch()
+        if increment.number == 0:
+            self._add(reviews, self.merged_files(), increment)
 
     def merge(self, lines: DataFrame) -> None:
         """Add the reviews of each ``file_name`` among ``lines`` that has not been merged yet."""
@@ -42,7 +43,7 @@ class TermCountStore:
         if not files.isEmpty():
             new_lines = join_lookup(lines, files, ["file_name"], ["line_id"], "left_semi")
             reviews = good_reviews(new_lines, "category", "review_text")
-            self._add(reviews, files, self._ledger.next_batch_no())
+            self._add(reviews, files, self._ledger.next_batch())
 
     def merged_files(self) -> DataFrame:
         """Each ``file_name`` that is part of the counts."""
@@ -50,12 +51,12 @@ class TermCountStore:
 
     def counts(self) -> TermCounts:
         """The counts over everything that has been merged."""
-        tally = self._tally.read(before=self._ledger.next_batch_no())
+        tally = self._tally.read(without=self._ledger.next_batch())
         return TermCounts.from_tally(materialize(tally, "tally"))
 
-    def _add(self, reviews: DataFrame, files: DataFrame, increment_no: int) -> None:
-        self._tally.write(tally_terms(as_documents(reviews), self._stopwords), increment_no)
-        self._ledger.write(files, increment_no)
+    def _add(self, reviews: DataFrame, files: DataFrame, increment: Batch) -> None:
+        self._tally.write(tally_terms(as_documents(reviews), self._stopwords), increment)
+        self._ledger.write(files, increment)
 
 
 class ReviewerStore:
@@ -76,14 +77,16 @@ class ReviewerStore:
 
     def start_with(self, reviews: DataFrame) -> None:
         """Write the reviewer table of the corpus, unless the store has been started."""
-        if self._ledger.next_batch_no() == 0:
+        increment = self._ledger.next_batch()
+        if increment.number == 0:
             reviewers = reviewer_table(review_strikes(self._moderator.flag_profanity(reviews)))
-            self._reviewers.write(reviewers.withColumn("earlier_count", F.col("unpolite_count")), 0)
-            self._ledger.write(self._ledger.read(), 0)
+            started = reviewers.withColumn("earlier_count", F.col("unpolite_count"))
+            self._reviewers.write(started, increment)
+            self._ledger.write(self._ledger.read(), increment)
 
     def merge(self, uploads: DataFrame) -> None:
         """Add the uncounted strikes among ``uploads``, updating or inserting their reviewers."""
-        increment_no = self._ledger.next_batch_no()
+        increment = self._ledger.next_batch()
         flagged = self._moderator.flag_profanity(good_uploads(uploads, *MODERATED_FIELDS))
         key = ["reviewer_id", "review_id"]
         offered = review_strikes(flagged).select(*key).distinct()
@@ -93,15 +96,15 @@ class ReviewerStore:
         updated = (
             strikes.groupBy("reviewer_id")
             .agg(F.count("*").alias("added"))
-            .join(self._reviewers.read(before=increment_no), "reviewer_id", "left")
+            .join(self._reviewers.read(without=increment), "reviewer_id", "left")
             .fillna(0, ["earlier_count", "unpolite_count"])
             .withColumns({"unpolite_count": total, "status": status_of(total)})
         )
-        self._reviewers.write(updated, increment_no)
-        self._ledger.write(strikes, increment_no)
+        self._reviewers.write(updated, increment)
+        self._ledger.write(strikes, increment)
 
     def reviewers(self) -> DataFrame:
         """The table, with ``is_newly_banned`` for those whom the corpus alone had not banned."""
         was_banned = status_of(F.col("earlier_count")) == BANNED
-        table = self._reviewers.read(before=self._ledger.next_batch_no())
+        table = self._reviewers.read(without=self._ledger.next_batch())
         return table.withColumn("is_newly_banned", (F.col("status") == BANNED) & ~was_banned)

@@ -27,7 +27,8 @@ def ingest_dump(lines: DataFrame, output_folder: str) -> IngestedDump:
         .withColumn("outcome", F.when(is_good, "good").otherwise("bad"))
         .drop("is_good")
     )
-    replacing_output(sorted_out, output_folder).partitionBy("outcome").parquet(output_folder)
+    with replacing_output(sorted_out, output_folder, "ingestion") as writer:
+        writer.partitionBy("outcome").parquet(output_folder)
     stored = lines.sparkSession.read.schema(sorted_out.schema).parquet(output_folder)
     return IngestedDump(
         reviews=stored.where(outcome == "good").drop("outcome", "raw_line"),

@@ -1,8 +1,7 @@
-"""Jobs that fill, inspect and maintain the moderation stores."""
+"""Jobs that fill and inspect the moderation stores."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +19,14 @@ from starsift.operators.strikes import (
 )
 from starsift.operators.uploads import PROFANITY, STAGES, lines_as_uploads, resolve_reviews
 from starsift.operators.wordlists import WordLists
-from starsift.sources.inbox import DocumentInbox, record_inbox
+from starsift.sources.inbox import DocumentInbox, read_document_folder, record_inbox
 from starsift.sources.listing import list_files
 from starsift.sources.result_stores import ResultStores
+from starsift.sources.wordlist_files import read_wordlist
 from starsift.streaming.moderation import moderation_service
 from starsift.streaming.stages import BatchModerator
-
-log = logging.getLogger(__name__)
+from starsift.streaming.stopword_refresh import version_feed
+from starsift.workspace import materialize
 
 
 def moderate_inbox(
@@ -37,11 +37,19 @@ def moderate_inbox(
     progress_folder: str,
     one_document_per_file: bool = False,
     keep_running: bool = False,
+    stopword_folder: str = "",
 ) -> None:
-    """Moderate the uploads that have arrived since the last run, and optionally all later ones."""
-    open_inbox = DocumentInbox if one_document_per_file else record_inbox
+    """Moderate the uploads that have arrived since the last run, and optionally all later ones.
+
+    Stopword lists that are published in ``stopword_folder`` apply from then on, with no restart.
+    """
+    if one_document_per_file:
+        inbox = DocumentInbox(spark, inbox_folder, join_path(progress_folder, "documents"))
+    else:
+        inbox = record_inbox(spark, inbox_folder)
+    versions = version_feed(spark, stopword_folder) if stopword_folder else None
     stores = ResultStores(spark, output_folder)
-    service = moderation_service(open_inbox(spark, inbox_folder), lists, stores, progress_folder)
+    service = moderation_service(inbox, lists, stores, progress_folder, STAGES, versions)
     if keep_running:
         service.start()
         spark.streams.awaitAnyTermination()
@@ -52,15 +60,30 @@ def moderate_inbox(
 def moderate_uploads(
     uploads: DataFrame, lists: WordLists, output_folder: str, stages: Collection[str] = STAGES
 ) -> ResultStores:
-    """Fill the result stores from all uploads in one batch, replacing an earlier run's results."""
+    """Upsert the results of ``uploads`` in one batch, keeping all other results and strikes.
+
+    A repeated run changes nothing, and it makes up for the strikes of a run that was cut off.
+    """
     stores = ResultStores(uploads.sparkSession, output_folder)
-    BatchModerator(Moderator(lists), stores, stages)(uploads, 0)
+    BatchModerator(Moderator(lists), stores, stages)(uploads)
     if PROFANITY in stages:
-        strikes = review_strikes(stores.flags.batch(0)).select("reviewer_id", "review_id")
-        stores.reviewers.write(reviewer_table(strikes.distinct()), 0)
+        earned = review_strikes(stores.flags.changes()).select("reviewer_id", "review_id")
+        stores.strikes.append(earned.subtract(stores.strikes.read()))
+        standings = reviewer_table(stores.strikes.read().distinct())
+        stores.reviewers.write(standings.subtract(stores.reviewers.read()))
     return stores
 
 
+def publish_stopwords(spark: SparkSession, stopword_path: str, stopword_folder: str) -> None:
+    """Make a file the stopword list for all uploads from now on, even in a running service."""
+    now = F.current_timestamp()
+    text = F.array_join(F.collect_list("word"), "\n").alias("file_text")
+    version = read_wordlist(spark, stopword_path).agg(
+        F.unix_micros(now).alias("version_id"), now.alias("uploaded_at"), text
+    )
+    version_feed(spark, stopword_folder).append(version)
+
+
 def stage_dump(lines: DataFrame, inbox_folder: str) -> None:
     """Land each of a dump's numbered lines in the inbox, unless an earlier run has done so."""
     inbox = record_inbox(lines.sparkSession, inbox_folder)
@@ -112,7 +135,8 @@ def list_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews of a folder with one JSON document per file, keyed by their file's name."""
-    return resolve_reviews(DocumentInbox(spark, folder).read(), *REVIEW_FIELDS)
+    uploads = materialize(read_document_folder(spark, folder), "documents")
+    return resolve_reviews(uploads, *REVIEW_FIELDS)
 
 
 def scan_table(
@@ -125,8 +149,8 @@ def scan_table(
     return tables[table].read().where(where)
 
 
-def compact_stores(spark: SparkSession, output_folder: str) -> None:
-    """Fold each result table's history into a snapshot, so that reading it stays quick."""
-    for table in ResultStores(spark, output_folder).tables().values():
-        for folder in table.compact():
-            log.info("no longer read, and safe to remove: %s", folder)
+def list_folders_in_use(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The folders that each result table is read from. Its older ones may be removed."""
+    tables = ResultStores(spark, output_folder).tables()
+    rows = [(name, folder) for name, table in tables.items() for folder in table.folders_in_use()]
+    return spark.createDataFrame(rows, "table_name string, folder string")

@@ -72,7 +72,10 @@ def count_dump(
 def merge_dump_counts(
     lines: DataFrame, stopword_path: str, store_folder: str, output_folder: str
 ) -> None:
-    """Add a dump's new files to a count store, and write the store's counts for scoring."""
+    """Add a dump's new files to a count store, and write the store's counts for scoring.
+
+    A file is known by its name within the dump, so dumps that reuse names each need a dump id.
+    """
     spark = lines.sparkSession
     store = TermCountStore(spark, store_folder, read_wordlist(spark, stopword_path))
     store.merge(lines)
@@ -117,7 +120,8 @@ def build_occurrence_report(
     reviews = read_reviews(spark, dump_path, "category", "review_text")
     documents = as_documents(reviews, tokenizer=occurrence_tokens)
     scores = score_occurrences(count_occurrences(documents, read_wordlist(spark, stopword_path)))
-    write_lines(ranked_report_lines(best_terms(scores, k, score="score")), output_folder)
+    lines = ranked_report_lines(best_terms(scores, k, score="score"))
+    write_lines(lines, output_folder, "occurrence-report")
 
 
 def tokenize_dump(
@@ -157,4 +161,5 @@ def score_through_token_store(
     }
     for name, rows in outputs.items():
         folder = join_path(output_folder, name)
-        replacing_output(rows, folder).parquet(folder)
+        with replacing_output(rows, folder, name) as writer:
+            writer.parquet(folder)

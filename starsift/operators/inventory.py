@@ -33,6 +33,17 @@ def summarize_stores(objects: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     return stack_tables(*summaries)
 
 
+def take_stock(files: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`summarize_stores` with the ``folder`` ``*``, and a row per subfolder of ``files``."""
+    folder = F.regexp_extract("object_name", r"(?s)\A(.*)/", 1).alias("folder")
+    by_folder = (
+        files.where(F.col("object_name").contains("/"))
+        .groupBy(F.lit(REVIEW_STORE).alias("store_name"), folder)
+        .agg(F.count("*").alias("entry_count"), F.sum("size_bytes").alias("total_bytes"))
+    )
+    return by_folder.unionByName(summarize_stores(files, tables).withColumn("folder", F.lit("*")))
+
+
 def answer_requests(
     requests: DataFrame, objects: DataFrame, sentiment: DataFrame, reviewers: DataFrame
 ) -> DataFrame:

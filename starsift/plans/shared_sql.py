@@ -205,7 +205,7 @@ PROFANITY_ENTRIES = f"""(
     WHERE {trimmed('entry')} <> '')"""
 
 
-def flagged(reviews: str) -> str:
+def flagged(reviews: str, is_stopword: str = f"token IN {STOPWORDS}") -> str:
     """Preprocessed reviews with their profanity flags and the list of matching ``entries``."""
 
     def matches(text: str) -> str:
@@ -214,7 +214,7 @@ def flagged(reviews: str) -> str:
         return f"if(contains({text}, entry), regexp_matches({text}, {pattern}), false)"
 
     return f"""(
-        WITH processed AS (SELECT * FROM {preprocessed(reviews)}),
+        WITH processed AS (SELECT * FROM {preprocessed(reviews, is_stopword)}),
         hits AS (
             SELECT id, bool_or(hit_summary) AS hit_summary, bool_or(hit_text) AS hit_text,
                 list(entry) AS entries

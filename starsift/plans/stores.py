@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import NEUTRAL
 from starsift.jobs.increments import ReviewerStore
+from starsift.jobs.maintenance import counted_tables
 from starsift.jobs.moderation import backfill, moderate_uploads, stage_dump
-from starsift.operators.inventory import (
-    PROCESSED_STORE,
-    REVIEWER_STORE,
-    SENTIMENT_STORE,
-    answer_requests,
-    newest_first_listing,
-    summarize_stores,
-)
+from starsift.operators.inventory import answer_requests, newest_first_listing, summarize_stores
 from starsift.operators.uploads import PROFANITY, SENTIMENT, stored_objects
 from starsift.plans.inputs import Run
 from starsift.sources.tables import Tables
@@ -47,12 +41,7 @@ def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     uploads = run.tables.texts("review_uploads")
     stores = moderate_uploads(uploads, run.tables.word_lists(), run.path("results"))
-    tables = {
-        PROCESSED_STORE: stores.processed.read(),
-        SENTIMENT_STORE: stores.sentiment.read(),
-        REVIEWER_STORE: stores.reviewers.read(),
-    }
-    return summarize_stores(stored_objects(uploads), tables)
+    return summarize_stores(stored_objects(uploads), counted_tables(stores))
 
 
 def non_neutral_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.classification import train_classifier
+from starsift.jobs.moderation import moderate_uploads
 from starsift.operators.moderation import joined_token_columns
 from starsift.operators.strikes import with_reviewer_state
 from starsift.operators.term_scores import rank_terms
-from starsift.operators.uploads import PREPROCESSING, PROFANITY, SENTIMENT, STAGES
+from starsift.operators.uploads import (
+    PREPROCESSING,
+    PROFANITY,
+    SENTIMENT,
+    STAGES,
+    lines_as_uploads,
+)
 from starsift.plans.inputs import Run
 from starsift.sources.result_stores import ResultStores
 from starsift.streaming.ban_events import ban_event_service, ban_table
@@ -24,11 +31,7 @@ from starsift.streaming.monitoring import hourly_table, monitoring_service
 from starsift.streaming.predictions import prediction_service, prediction_table
 from starsift.streaming.replay import arrival_waves
 from starsift.streaming.stages import unnest_processed
-from starsift.streaming.stopword_refresh import (
-    refreshing_service,
-    version_feed,
-    versioned_processed_table,
-)
+from starsift.streaming.stopword_refresh import version_feed
 from starsift.streaming.term_counts import LiveTermCounts
 
 
@@ -39,19 +42,64 @@ def _moderate(spark: SparkSession, data_dir: str, stages: Collection[str]) -> Re
     return stores
 
 
-def moderation_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current review with its lemmas, sentiment and flag, and the standing of its author."""
-    stores = _moderate(spark, data_dir, STAGES)
+def _moderate_while_lists_change(
+    spark: SparkSession, data_dir: str, stages: Collection[str]
+) -> ResultStores:
+    """The service keeps running here, while the lists are published as the replay reaches them."""
+    run = Run(spark, data_dir)
+    stores, lists = ResultStores(spark, run.path("results")), run.tables.word_lists()
+    versions = version_feed(spark, run.path("stopword-versions"))
+    recorded = run.tables.scan("stopword_versions")
+    service = moderation_service(run.inbox, lists, stores, run.path("progress"), stages, versions)
+    with service.running() as wait_until_idle:
+        for wave in arrival_waves(run.tables.scan("review_uploads")):
+            due = recorded.where(F.col("uploaded_at") <= wave.agg(F.max("uploaded_at")).scalar())
+            versions.append(due.join(versions.read(), "version_id", "left_anti"))
+            run.inbox.append(wave)
+            wait_until_idle()
+    return stores
+
+
+def _moderated_reviews(stores: ResultStores, *columns: Column | str) -> DataFrame:
+    """``columns`` of each current review's results, followed by the standing of its author."""
     reviews = (
         unnest_processed(stores.processed.read())
-        .select("review_id", "upload_id", "reviewer_id", *joined_token_columns())
         .join(stores.sentiment.read().select("review_id", "sentiment", "compound"), "review_id")
         .join(stores.flags.read().select("review_id", "is_profane"), "review_id")
+        .select("review_id", "upload_id", "reviewer_id", *columns, "is_profane")
     )
     with_state = with_reviewer_state(reviews, stores.reviewers.read(), key="review_id")
     return with_state.select(*reviews.columns, "unpolite_count", "status")
 
 
+def moderation_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current review with its lemmas, sentiment and flag, and the standing of its author."""
+    stores = _moderate(spark, data_dir, STAGES)
+    return _moderated_reviews(stores, *joined_token_columns(), "sentiment", "compound")
+
+
+def moderation_live_stopwords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole service's results when edits of the stopword list reach flags, strikes and bans."""
+    stores = _moderate_while_lists_change(spark, data_dir, STAGES)
+    return _moderated_reviews(stores, "version_id", *joined_token_columns(), "sentiment")
+
+
+def backfill_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores after the dumps were moderated in bulk and the service carried on from there."""
+    run = Run(spark, data_dir)
+    lists, lines = run.tables.word_lists(), lines_as_uploads(run.tables.texts("review_lines"))
+    stores = moderate_uploads(lines, lists, run.path("results"))
+    run.replay_uploads(moderation_service(run.inbox, lists, stores, run.path("progress")))
+
+    reviews = _moderated_reviews(stores, *joined_token_columns(), "sentiment")
+    uploaded = run.inbox.read().select("object_key").distinct()
+    return reviews.join(uploaded, F.col("review_id") == F.col("object_key"), "left").select(
+        F.when(F.col("object_key").isNull(), "dump").otherwise("upload").alias("source"),
+        F.col("upload_id").alias("source_id"),
+        *reviews.drop("review_id", "upload_id").columns,
+    )
+
+
 def stream_preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed store: each current review's lemmas beside its original document."""
     processed = unnest_processed(_moderate(spark, data_dir, [PREPROCESSING]).processed.read())
@@ -77,21 +125,9 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stopword_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current review's lemmas under the stopword list of its own time.
-
-    The service keeps running here, while the lists are published as the replay reaches them.
-    """
-    run = Run(spark, data_dir)
-    results, versions = run.path("results"), version_feed(spark, run.path("stopword-versions"))
-    lists, recorded = run.tables.word_lists(), run.tables.scan("stopword_versions")
-    service = refreshing_service(run.inbox, lists, versions, results, run.path("progress"))
-    with service.running() as wait_until_idle:
-        for wave in arrival_waves(run.tables.scan("review_uploads")):
-            due = recorded.where(F.col("uploaded_at") <= wave.agg(F.max("uploaded_at")).scalar())
-            versions.append(due.join(versions.read(), "version_id", "left_anti"))
-            run.inbox.append(wave)
-            wait_until_idle()
-    processed = unnest_processed(versioned_processed_table(spark, results).read())
+    """Each current review's lemmas under the stopword list of its own time."""
+    stores = _moderate_while_lists_change(spark, data_dir, [PREPROCESSING])
+    processed = unnest_processed(stores.processed.read())
     return processed.select("review_id", "version_id", *joined_token_columns())
 
 

@@ -3,6 +3,7 @@
 from starsift.plans.shared_sql import (
     BAN_EVENTS,
     CURRENT_UPLOADS,
+    DUMP_REVIEWS,
     GOOD_UPLOADS,
     STOPWORDS,
     UPLOAD_STRIKES,
@@ -15,6 +16,7 @@ from starsift.plans.shared_sql import (
     scored,
     sentiments,
     standings,
+    strikes,
     tokenized,
 )
 
@@ -42,18 +44,43 @@ UNION ALL
 SELECT id, 'profanity', review_id, 'the review has no reviewerID' FROM {GOOD_UPLOADS}
 WHERE coalesce(reviewer_id, '') = ''"""
 
-_WITH_VERSION = f"""(
+
+def _with_version(uploads: str) -> str:
+    return f"""(
     SELECT *, (
         SELECT version_id FROM stopword_versions versions
         WHERE versions.uploaded_at <= uploads.uploaded_at
         ORDER BY versions.uploaded_at DESC, version_id DESC LIMIT 1) AS version_id
-    FROM {CURRENT_UPLOADS} uploads)"""
+    FROM {uploads} uploads)"""
+
+
 _IS_STOPPED_BY_VERSION = f"""if(version_id IS NULL, token IN {STOPWORDS},
     version_id || ' ' || token IN (SELECT version_id || ' ' || word FROM {VERSION_WORDS}))"""
 
 STREAM_STOPWORD_REFRESH = f"""
 SELECT review_id, version_id, summary_tokens, text_tokens
-FROM {preprocessed(_WITH_VERSION, _IS_STOPPED_BY_VERSION)}"""
+FROM {preprocessed(_with_version(CURRENT_UPLOADS), _IS_STOPPED_BY_VERSION)}"""
+
+_JUDGED_STRIKES = """(
+    SELECT DISTINCT reviewer_id, review_id FROM judged WHERE is_profane AND reviewer_id <> '')"""
+
+MODERATION_LIVE_STOPWORDS_JOB = f"""
+WITH judged AS MATERIALIZED (FROM {flagged(_with_version(GOOD_UPLOADS), _IS_STOPPED_BY_VERSION)})
+SELECT review_id, id AS upload_id, reviewer_id, version_id, summary_tokens, text_tokens, sentiment,
+    is_profane, unpolite_count, status
+FROM judged JOIN (SELECT id, sentiment FROM {sentiments(CURRENT_UPLOADS)}) USING (id)
+    LEFT JOIN {standings(_JUDGED_STRIKES)} USING (reviewer_id)"""
+
+_RESULTS = "id AS source_id, reviewer_id, summary_tokens, text_tokens, sentiment, is_profane"
+_ALL_STRIKES = f"""(
+    SELECT reviewer_id FROM {strikes(DUMP_REVIEWS)}
+    UNION ALL SELECT reviewer_id FROM {UPLOAD_STRIKES})"""
+
+BACKFILL_HANDOVER_JOB = f"""
+SELECT * FROM (
+    SELECT 'dump' AS source, {_RESULTS} FROM {sentiments(flagged(DUMP_REVIEWS))}
+    UNION ALL SELECT 'upload', {_RESULTS} FROM {sentiments(flagged(CURRENT_UPLOADS))})
+    LEFT JOIN {standings(_ALL_STRIKES)} USING (reviewer_id)"""
 
 STREAM_BAN_EVENTS = f"SELECT * FROM {BAN_EVENTS}"
 

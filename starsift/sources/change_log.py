@@ -1,93 +1,127 @@
 """Tables that change batch by batch, on plain Parquet folders.
 
-A batch writes only its own changes, into a folder named after its number, and a reader folds the
-folders together. So a write costs what the batch costs, repeating a batch changes nothing, and a
-batch that was cut off is invisible.
+Every writer, that is the bulk jobs together or one stream with one progress folder, has a folder of
+its own, and so never replaces what another has written. A batch writes only its own changes, and a
+reader folds them together. So repeating a batch changes nothing, and one that was cut off is
+invisible. Every four batches are folded into a snapshot, every four snapshots into a larger one,
+and so on: the folders to read, and the times a row is rewritten, grow only with the logarithm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.filesystem import complete_subfolders, is_complete, join_path
+from starsift.filesystem import is_complete, join_path, subfolders
 from starsift.operators.ranking import latest_per_key
 from starsift.sources.outputs import overwriting
 
-_BATCH, _SNAPSHOT = "batch", "snapshot"
+BULK_WRITER = "bulk"
+SNAPSHOT_FACTOR = 4
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# A batch's number is spelled as nested folders, so finding the last one lists only small folders.
+_DIGIT_GROUPS = (slice(0, 4), slice(4, 6), slice(6, 8), slice(8, 9))
+_DIGITS = 9
+
+
+class Batch(NamedTuple):
+    """One of a writer's batches, which are numbered from 0."""
+
+    writer: str
+    number: int
+
+
+def _snapshot_span(number: int) -> int:
+    """How many batches the snapshot taken before batch ``number`` covers; 1 if none is taken."""
+    span = 1
+    while number and number % (span * SNAPSHOT_FACTOR) == 0:
+        span *= SNAPSHOT_FACTOR
+    return span
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """Numbered batches of rows with ``schema``, which ``fold`` reduces to the current table."""
+    """Batches of rows with ``schema``, which ``fold`` reduces to the current table.
+
+    A table that would count the same changes twice is ``single_writer``, and refuses a second one.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     fold: Callable[[DataFrame], DataFrame] = lambda changes: changes
+    single_writer: bool = False
+
+    def write(self, changes: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Store a writer's next batch, or repeat its last one, and return the stored changes.
 
-    def write(self, changes: DataFrame, batch_no: int) -> None:
-        """Store the changes of the next batch, or replace those of the last one."""
-        if is_complete(self.spark, self._path(_BATCH, batch_no + 1)):
-            raise RuntimeError(
-                f"{self.folder} is already past batch {batch_no}:"
-                " it was written by another job, or with another progress folder"
-            )
-        self._write(changes, _BATCH, batch_no)
-
-    def batch(self, batch_no: int) -> DataFrame:
-        """The changes of one batch."""
-        return self._read([self._path(_BATCH, batch_no)])
-
-    def changes(self, before: int | None = None) -> DataFrame:
-        """The unfolded changes of all finished batches, or of those numbered below ``before``."""
-        batches, snapshots = self._finished(before)
-        covered = max(snapshots, default=-1)
-        paths = [self._path(_SNAPSHOT, covered)] if snapshots else []
-        return self._read(paths + [self._path(_BATCH, no) for no in batches if no > covered])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was when the batch ``before`` began."""
-        return self.fold(self.changes(before))
-
-    def next_batch_no(self) -> int:
-        """The number that follows the last finished batch."""
-        batches, _ = self._finished()
-        return max(batches, default=-1) + 1
-
-    def compact(self) -> list[str]:
-        """Fold the history into a snapshot, and return the folders that readers no longer need.
-
-        The last batch is left out, because a restarted stream may repeat it. Nothing is deleted.
+        The default is the next bulk batch. Only one bulk job may write to a table at a time.
         """
-        batches, snapshots = self._finished()
-        if len(batches) < 2:
-            return []
-        covered = batches[-2]
-        if covered not in snapshots:
-            self._write(self.read(before=covered + 1), _SNAPSHOT, covered)
-        return [self._path(_BATCH, no) for no in batches[:-1]] + [
-            self._path(_SNAPSHOT, no) for no in snapshots if no < covered
-        ]
-
-    def _path(self, kind: str, number: int) -> str:
-        return join_path(self.folder, f"{kind}-{number:010d}")
-
-    def _finished(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        numbers: dict[str, list[int]] = {_BATCH: [], _SNAPSHOT: []}
-        for name in complete_subfolders(self.spark, self.folder):
-            kind, _, number = name.partition("-")
-            if kind in numbers and (before is None or int(number) < before):
-                numbers[kind].append(int(number))
-        return numbers[_BATCH], numbers[_SNAPSHOT]
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        columns = StructType.fromDDL(self.schema).fieldNames()
-        overwriting(rows.select(*columns)).parquet(self._path(kind, number))
+        writer, number = batch or self.next_batch()
+        if self.single_writer and set(subfolders(self.spark, self.folder)) - {writer}:
+            raise RuntimeError(f"{self.folder} belongs to another job or progress folder")
+        expected = self.next_batch(writer).number
+        if number not in (expected - 1, expected):
+            raise RuntimeError(f"{self.folder} expects batch {expected} of {writer}, not {number}")
+
+        span, snapshot = _snapshot_span(number), self._path(writer, number, _SNAPSHOT)
+        if span > 1 and not is_complete(self.spark, snapshot):
+            self._write(self.fold(self._read(self._paths(writer, number, number - span))), snapshot)
+        path = self._path(writer, number, _CHANGES)
+        self._write(changes, path)
+        return self._read([path])
+
+    def next_batch(self, writer: str = BULK_WRITER) -> Batch:
+        """The batch that follows the writer's last finished one."""
+        for number in self._numbers_downwards(join_path(self.folder, writer)):
+            if is_complete(self.spark, self._path(writer, number, _CHANGES)):
+                return Batch(writer, number + 1)
+        return Batch(writer, 0)
+
+    def folders_in_use(self, without: Batch | None = None) -> list[str]:
+        """What a reader reads. Older batches and snapshots are never needed again."""
+        ends = map(self.next_batch, subfolders(self.spark, self.folder))
+        paths = [path for end in ends if end.number for path in self._paths(*end)]
+        return [path for path in paths if not without or path != self._path(*without, _CHANGES)]
+
+    def changes(self, without: Batch | None = None) -> DataFrame:
+        """The unfolded changes, ``without`` a writer's last batch if that one does not count."""
+        return self._read(self.folders_in_use(without))
+
+    def read(self, without: Batch | None = None) -> DataFrame:
+        """The current table."""
+        return self.fold(self.changes(without))
+
+    def _path(self, writer: str, number: int, kind: str) -> str:
+        digits = f"{number:0{_DIGITS}d}"
+        return join_path(self.folder, writer, *(digits[group] for group in _DIGIT_GROUPS), kind)
+
+    def _paths(self, writer: str, end: int, start: int = 0) -> list[str]:
+        """The fewest folders that hold the batches from ``start`` up to but not ``end``."""
+        number = end - 1
+        paths = [self._path(writer, number, _CHANGES)]
+        while number > start:
+            span = _snapshot_span(number)
+            piece = (number, _SNAPSHOT) if span > 1 else (number - 1, _CHANGES)
+            paths.append(self._path(writer, *piece))
+            number -= span
+        return paths
+
+    def _numbers_downwards(self, folder: str, digits: str = "") -> Iterator[int]:
+        if len(digits) == _DIGITS:
+            yield int(digits)
+            return
+        for name in reversed(subfolders(self.spark, folder)):
+            yield from self._numbers_downwards(join_path(folder, name), digits + name)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        overwriting(rows.select(*StructType.fromDDL(self.schema).fieldNames())).parquet(path)
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -108,7 +142,7 @@ def counter_table(
     def total(changes: DataFrame) -> DataFrame:
         return changes.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
 
-    return ChangeLog(spark, folder, schema, total)
+    return ChangeLog(spark, folder, schema, total, single_writer=True)
 
 
 def tally_table(spark: SparkSession, folder: str) -> ChangeLog:

@@ -40,7 +40,7 @@ def write_counts(counts: TermCounts, folder: str) -> None:
     def write(output: str, rows: DataFrame) -> None:
         keys = [_encode(F.col(key)) for key in KEY_COLUMNS[output]]
         line = F.concat_ws("\t", *keys, "review_count")
-        write_lines(rows.select(line), join_path(folder, output))
+        write_lines(rows.select(line), join_path(folder, output), "counts")
 
     outputs = {"categories": counts.categories, "terms": counts.terms, "pairs": counts.pairs}
     writes = [partial(write, output, rows) for output, rows in outputs.items()]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from itertools import takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsift.filesystem import is_file, qualified
 from starsift.operators.joins import join_lookup
 from starsift.operators.layout import spread
 from starsift.operators.parsing import good_reviews
@@ -17,16 +21,30 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return spread(read_lines(spark, path).withColumnRenamed("line", "raw_line"))
 
 
-def read_numbered_dump(spark: SparkSession, path: str) -> DataFrame:
+def _name_within_dump(spark: SparkSession, path: str) -> Column:
+    """A scanned file's path below the dump's root: its folder, or the fixed part of its glob."""
+    parts = re.split("/+", qualified(spark, path).rstrip("/"))
+    if is_file(spark, path):
+        depth = len(parts) - 1
+    else:
+        depth = len(list(takewhile(lambda part: not re.search(r"[*?\[{]", part), parts)))
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/+){{{depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def read_numbered_dump(spark: SparkSession, path: str, dump_id: str = "") -> DataFrame:
     """``(line_id, file_name, raw_line)``, where ``line_id`` counts from 1 within its file.
 
+    A file is named by its path within the dump, so moving the dump changes no name. Different
+    dumps that use the same names each need a ``dump_id``, which is put in front.
+
     Large files are still read in parallel: each split numbers its own lines, and is then shifted
     by the number of lines in the splits before it.
     """
-    split = ["file_name", "split_start"]
+    split, prefix = ["file_name", "split_start"], f"{dump_id}/" if dump_id else ""
     lines = materialize(
         read_lines(spark, path).select(
-            F.col("_metadata.file_path").alias("file_name"),
+            F.concat(F.lit(prefix), _name_within_dump(spark, path)).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("place"),
             F.col("line").alias("raw_line"),
@@ -49,7 +67,7 @@ def read_reviews(spark: SparkSession, path: str, *columns: str) -> DataFrame:
     return good_reviews(read_dump(spark, path), *columns)
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+def read_corpus(spark: SparkSession, path: str, dump_id: str = "") -> DataFrame:
     """Reviews with a ``review_no``, from a table named ``*.parquet`` or else from a dump.
 
     A dump is parsed once and kept, because training reads its reviews several times. Their numbers
@@ -57,11 +75,11 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spread(spark.read.parquet(path))
-    number = F.xxhash64(F.substring_index("file_name", "/", -1), "line_id")
-    reviews = good_reviews(read_numbered_dump(spark, path)).withColumn("review_no", number)
-    return materialize(reviews, "corpus")
+    reviews = good_reviews(read_numbered_dump(spark, path, dump_id))
+    numbered = reviews.withColumn("review_no", F.xxhash64("file_name", "line_id"))
+    return materialize(numbered, "corpus")
 
 
 def write_dump(lines: DataFrame, folder: str) -> None:
     """Write each ``raw_line`` unchanged into a folder of dump files."""
-    write_lines(lines.select("raw_line"), folder)
+    write_lines(lines.select("raw_line"), folder, "dump")

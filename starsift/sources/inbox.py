@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
+from threading import Lock
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.filesystem import make_folder, qualified
+from starsift.filesystem import make_folder
+from starsift.sources.listing import list_files, with_contents
 from starsift.sources.tables import SCHEMAS
+from starsift.workspace import materialize, scratch_scope
 
 # A backlog is worked off in batches of at most this size, so that a failure repeats little.
 MAX_BATCH_BYTES = 256 * 2**30
 # By default a stream ignores a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class Inbox(Protocol):
     """A source of ``(upload_id, object_key, uploaded_at, body)``."""
@@ -29,6 +30,14 @@ class Inbox(Protocol):
         """Everything that has arrived or will arrive."""
 
 
+@runtime_checkable
+class PolledInbox(Inbox, Protocol):
+    """An inbox whose stream sees arrivals only after they have been looked for."""
+
+    def poll(self) -> None:
+        """Look for arrivals."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """An append-only folder of Parquet files with a fixed schema."""
@@ -59,33 +68,57 @@ def record_inbox(spark: SparkSession, folder: str) -> Feed:
     return Feed(spark, folder, SCHEMAS["review_uploads"])
 
 
-@dataclass(frozen=True)
+def _document_versions(spark: SparkSession, folder: str) -> DataFrame:
+    upload_id = F.xxhash64("object_name", "modified_at", "size_bytes").alias("upload_id")
+    return list_files(spark, folder).select(upload_id, "object_name", "modified_at")
+
+
+def _as_uploads(versions: DataFrame, folder: str) -> DataFrame:
+    return with_contents(versions, folder).select(
+        "upload_id",
+        F.col("object_name").alias("object_key"),
+        F.col("modified_at").alias("uploaded_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
+def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder``, empty and hidden ones too, as an upload keyed by its name."""
+    return _as_uploads(_document_versions(spark, folder), folder)
+
+
 class DocumentInbox:
-    """A folder with one JSON document per file. The file's name is the key of the review.
+    """A folder with one JSON document per file. A file that is written again is a new upload.
 
-    Spark skips empty files and names that start with ``.`` or ``_``. A stream sees each name once,
-    so corrections need a :func:`record_inbox`.
+    New files are copied into a :func:`record_inbox` at ``journal_folder``, and the stream follows
+    that. So its batches are bounded, and a repeated batch sees the same bodies as the first time.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        journal_folder: str,
+        max_batch_bytes: int = MAX_BATCH_BYTES,
+    ) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._journal = Feed(spark, journal_folder, SCHEMAS["review_uploads"], max_batch_bytes)
+        self._polling = Lock()
 
     def read(self) -> DataFrame:
         """The documents that are there now, as uploads."""
-        reader = self.spark.read.format("binaryFile")
-        return self._as_uploads(reader.load(self.folder, recursiveFileLookup=True))
+        return read_document_folder(self.spark, self.folder)
 
     def stream(self) -> DataFrame:
-        """Each document as an upload, when it appears."""
-        reader = self.spark.readStream.options(**_ANY_FILE_AGE).schema(_BINARY_FILE_SCHEMA)
-        return self._as_uploads(reader.load(self.folder, "binaryFile", recursiveFileLookup=True))
-
-    def _as_uploads(self, files: DataFrame) -> DataFrame:
-        prefix = qualified(self.spark, self.folder).rstrip("/") + "/"
-        key = F.substr("path", F.lit(len(prefix) + 1))
-        return files.select(
-            F.xxhash64(key, "modificationTime").alias("upload_id"),
-            key.alias("object_key"),
-            F.col("modificationTime").alias("uploaded_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+        """Each document as an upload, once :meth:`poll` has found it."""
+        return self._journal.stream()
+
+    def poll(self) -> None:
+        """List the folder, and read the files that are new or changed since the last time."""
+        with self._polling, scratch_scope(self.spark):
+            seen = self._journal.read().withColumnRenamed("object_key", "object_name")
+            versions = _document_versions(self.spark, self.folder)
+            new = materialize(versions.join(seen, ["upload_id", "object_name"], "left_anti"), "new")
+            if not new.isEmpty():
+                self._journal.append(_as_uploads(new, self.folder).hint("rebalance"))

@@ -1,8 +1,15 @@
-"""The files below a folder, as a table."""
+"""The files below a folder, as a table. The executors list and read them.
+
+Spark's own file sources leave out empty files and names that start with ``.`` or ``_``, and gather
+the whole listing on the driver.
+"""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,45 +21,114 @@ from starsift.filesystem import exists, qualified
 from starsift.operators.layout import stack_tables
 from starsift.workspace import materialize
 
-_ENTRY_SCHEMA = "object_name string, is_folder boolean, modified_ns bigint, size_bytes bigint"
-# Hadoop keeps a checksum beside each local file that it writes.
-_CHECKSUM_FILE = r"(\A|/)\.[^/]*\.crc\z"
+PAGE_ENTRIES = 10_000
+PAGE_BYTES = 16 * 2**20
+
+_NAME_SCHEMA = "object_name string, is_folder boolean"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """A folder's address in the form that :func:`open_folder` takes on any machine."""
+    return quote(qualified(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """A folder's file system, and the prefix of the paths below it."""
+    file_system, root = fs.FileSystem.from_uri(uri)
+    return file_system, root.rstrip("/") + "/"
+
+
+def _is_checksum(folder: str, name: str) -> bool:
+    """Hadoop keeps ``.name.crc`` beside each local file that it writes."""
+    is_named_so = name.startswith(".") and name.endswith(".crc")
+    return is_named_so and os.path.isfile(os.path.join(folder, name[1:-4]))
+
+
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """The path of each entry and whether it is a folder. A mounted folder is read as a stream."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as found:
+            for entry in found:
+                if not _is_checksum(folder, entry.name):
+                    yield entry.path, entry.is_dir()
+    else:
+        for info in file_system.get_file_info(fs.FileSelector(folder)):
+            yield info.path, info.type == fs.FileType.Directory
+
+
+def name_pages(uri: str, folders: Batches) -> Batches:
+    """The entries of the named subfolders, at most ``PAGE_ENTRIES`` at a time."""
+    file_system, prefix = open_folder(uri)
+    for folder in (name for batch in folders for name in batch["object_name"].to_pylist()):
+        entries = _entries(file_system, prefix + folder)
+        while page := list(islice(entries, PAGE_ENTRIES)):
+            paths, is_folder = zip(*page)
+            names = [path.removeprefix(prefix) for path in paths]
+            yield pa.record_batch({"object_name": names, "is_folder": is_folder})
+
+
+def _describe(uri: str, files: Batches) -> Batches:
+    file_system, prefix = open_folder(uri)
+    for batch in files:
+        names = batch["object_name"]
+        found = file_system.get_file_info([prefix + name for name in names.to_pylist()])
+        times = pa.array([info.mtime_ns or 0 for info in found], pa.int64())
+        sizes = pa.array([info.size for info in found], pa.int64())
+        yield pa.record_batch({"object_name": names, "modified_ns": times, "size_bytes": sizes})
+
+
+def _read_contents(uri: str, files: Batches) -> Batches:
+    file_system, prefix = open_folder(uri)
+
+    def content(name: str) -> bytes | None:
+        try:
+            with file_system.open_input_stream(prefix + name, compression=None) as stream:
+                return stream.read()
+        except FileNotFoundError:
+            return None
+
+    for batch in files:
+        page, page_bytes = [], 0
+        for end, name in enumerate(batch["object_name"].to_pylist(), start=1):
+            page.append(content(name))
+            page_bytes += len(page[-1] or b"")
+            if page_bytes >= PAGE_BYTES or end == len(batch):
+                rows = batch[end - len(page) : end]
+                yield rows.append_column("content", pa.array(page, pa.binary()))
+                page, page_bytes = [], 0
+
+
+def _dealt_out(names: DataFrame) -> DataFrame:
+    """Spread names over the cores, since each stands for a request to the file system."""
+    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, "object_name")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(object_name, modified_at, size_bytes)`` of every file below ``folder``, at any depth.
 
-    Spark's own file sources leave out empty files and names that start with ``.`` or ``_``, and
-    gather the whole listing in one process. Here the executors list the folders, one level of the
-    tree at a time. No file is opened.
+    The tree is listed one level at a time. No file is opened.
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
-    root_uri = quote(qualified(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = fs.FileSystem.from_uri(root_uri)
-        prefix = root.rstrip("/") + "/"
-        for batch in batches:
-            for name in batch["object_name"].to_pylist():
-                found = file_system.get_file_info(fs.FileSelector(prefix + name))
-                if found:
-                    yield pa.record_batch(
-                        {
-                            "object_name": [entry.path.removeprefix(prefix) for entry in found],
-                            "is_folder": [entry.type == fs.FileType.Directory for entry in found],
-                            "modified_ns": [entry.mtime_ns or 0 for entry in found],
-                            "size_bytes": [entry.size or 0 for entry in found],
-                        }
-                    )
-
-    levels = []
+    uri, levels = folder_uri(spark, folder), []
     folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("object_name"))
     while not folders.isEmpty():
-        levels.append(materialize(folders.mapInArrow(list_entries, _ENTRY_SCHEMA), "listing"))
-        folders = levels[-1].where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+        pages = folders.mapInArrow(partial(name_pages, uri), _NAME_SCHEMA)
+        levels.append(materialize(pages, "names"))
+        folders = _dealt_out(levels[-1].where("is_folder"))
 
-    is_object = ~F.col("is_folder") & ~F.col("object_name").rlike(_CHECKSUM_FILE)
+    files = _dealt_out(stack_tables(*levels).where(~F.col("is_folder"))).mapInArrow(
+        partial(_describe, uri), "object_name string, modified_ns bigint, size_bytes bigint"
+    )
     modified_at = F.timestamp_micros(F.expr("modified_ns div 1000")).alias("modified_at")
-    entries = stack_tables(*levels)
-    return entries.where(is_object).select("object_name", modified_at, "size_bytes")
+    still_there = files.where(F.col("size_bytes").isNotNull())
+    return materialize(still_there.select("object_name", modified_at, "size_bytes"), "listing")
+
+
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Add the bytes of each ``object_name`` as ``content``, leaving out files that have gone."""
+    read = partial(_read_contents, folder_uri(files.sparkSession, folder))
+    schema = f"{files.schema.toDDL()}, content binary"
+    return _dealt_out(files).mapInArrow(read, schema).where(F.col("content").isNotNull())

@@ -19,7 +19,8 @@ from starsift.sources.outputs import replacing_output
 def write_bundle(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write the tables, each as a struct column of its name, replacing an earlier bundle."""
     parts = [rows.select(F.struct(*rows.columns).alias(name)) for name, rows in tables.items()]
-    replacing_output(stack_tables(*parts), folder).parquet(folder)
+    with replacing_output(stack_tables(*parts), folder, "model") as writer:
+        writer.parquet(folder)
 
 
 def read_bundle(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

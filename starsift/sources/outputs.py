@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from starsift.filesystem import exists, is_complete, is_vacant, join_path
+from pyspark.sql import DataFrame, DataFrameWriter
 
-_WORK_IN_PROGRESS = "_temporary"
+from starsift.filesystem import exists, is_vacant, join_path, make_empty_file
 
 
 def overwriting(rows: DataFrame) -> DataFrameWriter:
@@ -18,14 +19,15 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def replacing_output(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """:func:`overwriting`, for a folder that the user named.
+@contextmanager
+def replacing_output(rows: DataFrame, folder: str, kind: str) -> Iterator[DataFrameWriter]:
+    """Yield a writer for a folder that the user named, and then mark the folder as a ``kind``.
 
-    It refuses a path that holds anything but a Spark job's output, so that a mistyped argument
-    cannot wipe out other files.
+    Only an empty folder or one with the same mark is accepted, so a mistyped path can replace
+    neither a table of the user's nor another job's output.
     """
-    spark = rows.sparkSession
-    is_output = is_complete(spark, folder) or exists(spark, join_path(folder, _WORK_IN_PROGRESS))
-    if not is_output and not is_vacant(spark, folder):
-        raise FileExistsError(f"{folder} exists and is not the output of an earlier run")
-    return overwriting(rows)
+    spark, marker = rows.sparkSession, join_path(folder, f"_starsift-{kind}")
+    if not is_vacant(spark, folder) and not exists(spark, marker):
+        raise FileExistsError(f"{folder} exists and is not the {kind} output of an earlier run")
+    yield overwriting(rows)
+    make_empty_file(spark, marker)

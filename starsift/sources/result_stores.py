@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.filesystem import join_path
 from starsift.operators.strikes import UPLOAD_ORDER
 from starsift.sources.change_log import ChangeLog, keyed_table
+from starsift.sources.inbox import Feed
 
 PROCESSED_COLUMNS = (
     "reviewer_id string, original_review string,"
-    " processed struct<summary_tokens: array<string>, reviewText_tokens: array<string>>"
+    " processed struct<summary_tokens: array<string>, reviewText_tokens: array<string>>,"
+    " version_id bigint"
 )
 SENTIMENT_COLUMNS = (
     "reviewer_id string, sentiment string, compound double,"
@@ -49,6 +51,10 @@ class ResultStores:
             "upload_id bigint, stage string, review_id string, reason string",
             fold=DataFrame.distinct,
         )
+        # Every strike of every writer, perhaps more than once. The reviewer table counts these.
+        self.strikes = Feed(
+            spark, join_path(folder, "strikes"), "reviewer_id string, review_id string"
+        )
 
     def tables(self) -> dict[str, ChangeLog]:
         """The tables by name."""

@@ -10,13 +10,15 @@ from starsift.sources.outputs import replacing_output
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a file, folder or glob, in no particular order."""
-    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
+    """Each ``line`` of a file, a glob or a folder with its subfolders, in no particular order."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return lines.withColumnRenamed("value", "line")
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write a single string column as a folder of text files, replacing an earlier one."""
-    replacing_output(lines, folder).text(folder, compression="none")
+def write_lines(lines: DataFrame, folder: str, kind: str) -> None:
+    """Write a single string column as a folder of text files, replacing one of that ``kind``."""
+    with replacing_output(lines, folder, kind) as writer:
+        writer.text(folder, compression="none")
 
 
 def read_small_file(spark: SparkSession, path: str) -> DataFrame:
@@ -29,4 +31,5 @@ def read_small_file(spark: SparkSession, path: str) -> DataFrame:
 def write_small_file(lines: DataFrame, path: str, order: Column | str = "line") -> None:
     """Write the ``line`` column of a report or word list, sorted by ``order``, as one file."""
     with published_as_file(lines.sparkSession, path) as staging:
-        write_lines(lines.repartition(1).sortWithinPartitions(order).select("line"), staging)
+        in_order = lines.repartition(1).sortWithinPartitions(order)
+        write_lines(in_order.select("line"), staging, "text")

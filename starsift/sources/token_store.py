@@ -14,7 +14,8 @@ TOKEN_STORE_SCHEMA = "reviewID string, category string, tokens array<string>"
 def write_token_store(documents: DataFrame, folder: str) -> None:
     """Store ``(review_key, category, tokens)``, replacing an earlier store."""
     records = documents.select(F.col("review_key").alias("reviewID"), "category", "tokens")
-    replacing_output(records, folder).json(folder)
+    with replacing_output(records, folder, "tokens") as writer:
+        writer.json(folder)
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:

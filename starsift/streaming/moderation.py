@@ -16,15 +16,16 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from starsift.filesystem import join_path
 from starsift.operators.moderation import Moderator
-from starsift.operators.strikes import review_strikes, reviewer_table
+from starsift.operators.strikes import reviewer_table
 from starsift.operators.uploads import PROFANITY, STAGES, parse_uploads, upload_rejects
 from starsift.operators.wordlists import WordLists
+from starsift.sources.change_log import Batch
 from starsift.sources.inbox import Feed, Inbox
 from starsift.sources.result_stores import ResultStores
 from starsift.streaming.service import Service, Step
 from starsift.streaming.stages import BatchModerator
+from starsift.streaming.stopword_refresh import RefreshingModerator
 
 
 def running_reviewer_table(strikes: DataFrame) -> DataFrame:
@@ -41,34 +42,30 @@ def moderation_service(
     stores: ResultStores,
     progress_folder: str,
     stages: Collection[str] = STAGES,
+    stopword_versions: Feed | None = None,
 ) -> Service:
-    """The service that keeps ``stores`` current, with all moderation stages or some of them."""
-    moderate = BatchModerator(Moderator(lists), stores, stages)
-    if PROFANITY not in stages:
-        return Service([Step("uploads", inbox.stream(), moderate)], progress_folder)
-
-    strikes = Feed(
-        stores.spark, join_path(stores.folder, "strikes"), "reviewer_id string, review_id string"
-    )
-
-    def moderate_and_strike(uploads: DataFrame, batch_no: int) -> None:
-        moderate(uploads, batch_no)
-        # Streaming deduplication has no map-side step, so a hot key is thinned out here.
-        struck = review_strikes(stores.flags.batch(batch_no))
-        strikes.append(struck.select("reviewer_id", "review_id").distinct())
+    """The service that keeps ``stores`` current, with all moderation stages or some of them.
 
-    steps = [
-        Step("uploads", inbox.stream(), moderate_and_strike),
-        Step("reviewers", running_reviewer_table(strikes.stream()), stores.reviewers.write),
-    ]
-    return Service(steps, progress_folder)
+    It carries on from whatever the stores hold: earlier results stay and earlier strikes count.
+    Lists published in ``stopword_versions`` apply to the uploads made after them.
+    """
+    if stopword_versions is None:
+        moderator = Moderator(lists)
+    else:
+        moderator = RefreshingModerator(lists, stopword_versions)
+    moderate = BatchModerator(moderator, stores, stages)
+    if PROFANITY not in stages:
+        return Service(inbox, moderate, progress_folder)
+    standings = running_reviewer_table(stores.strikes.stream())
+    count_strikes = Step("reviewers", standings, stores.reviewers.write)
+    return Service(inbox, moderate, progress_folder, count_strikes)
 
 
 def validation_service(inbox: Inbox, stores: ResultStores, progress_folder: str) -> Service:
     """A service that only fills the reject table, and so needs no word lists."""
 
-    def record_rejects(uploads: DataFrame, batch_no: int) -> None:
+    def record_rejects(uploads: DataFrame, batch: Batch) -> None:
         rejects = upload_rejects(parse_uploads(uploads, "reviewer_id"))
-        stores.rejects.write(rejects.distinct(), batch_no)
+        stores.rejects.write(rejects.distinct(), batch)
 
-    return Service([Step("uploads", inbox.stream(), record_rejects)], progress_folder)
+    return Service(inbox, record_rejects, progress_folder)

@@ -10,7 +10,7 @@ from starsift.operators.moderation import Moderator
 from starsift.operators.summaries import summarize_hours
 from starsift.operators.uploads import MODERATED_FIELDS, parse_uploads
 from starsift.operators.wordlists import WordLists
-from starsift.sources.change_log import ChangeLog, keyed_table
+from starsift.sources.change_log import Batch, ChangeLog, keyed_table
 from starsift.sources.inbox import Feed, Inbox
 from starsift.streaming.service import Service, Step
 
@@ -40,7 +40,7 @@ def monitoring_service(
     moderator = Moderator(lists)
     outcomes = Feed(spark, join_path(output_folder, "outcomes"), _OUTCOME_SCHEMA)
 
-    def emit_outcomes(uploads: DataFrame, batch_no: int) -> None:
+    def emit_outcomes(uploads: DataFrame, batch: Batch) -> None:
         parsed = parse_uploads(uploads, *MODERATED_FIELDS)
         moderated = moderator.score_sentiment(moderator.flag_profanity(parsed))
         verdicts = [
@@ -51,8 +51,5 @@ def monitoring_service(
         outcomes.append(judged.distinct())
 
     hours = summarize_hours(outcomes.stream().dropDuplicates(["review_id", "upload_id"]))
-    steps = [
-        Step("uploads", inbox.stream(), emit_outcomes),
-        Step("hours", hours, hourly_table(spark, output_folder).write),
-    ]
-    return Service(steps, progress_folder)
+    count_hours = Step("hours", hours, hourly_table(spark, output_folder).write)
+    return Service(inbox, emit_outcomes, progress_folder, count_hours)

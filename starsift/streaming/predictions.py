@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.filesystem import join_path
 from starsift.ml.text_classifier import TextClassifier
 from starsift.operators.uploads import good_uploads
-from starsift.sources.change_log import ChangeLog
+from starsift.sources.change_log import Batch, ChangeLog
 from starsift.sources.inbox import Inbox
 from starsift.sources.result_stores import review_table
-from starsift.streaming.service import Service, Step
+from starsift.streaming.service import Service
 
 
 def prediction_table(spark: SparkSession, output_folder: str) -> ChangeLog:
@@ -26,8 +26,8 @@ def prediction_service(
     classifier = TextClassifier.load(spark, model_path)
     table = prediction_table(spark, output_folder)
 
-    def predict(uploads: DataFrame, batch_no: int) -> None:
+    def predict(uploads: DataFrame, batch: Batch) -> None:
         predicted = classifier.predict(good_uploads(uploads, "category", "review_text"))
-        table.write(predicted.withColumnRenamed("prediction", "predicted_category"), batch_no)
+        table.write(predicted.withColumnRenamed("prediction", "predicted_category"), batch)
 
-    return Service([Step("uploads", inbox.stream(), predict)], progress_folder)
+    return Service(inbox, predict, progress_folder)

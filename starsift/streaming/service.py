@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.filesystem import join_path
-from starsift.session import runs_locally
+from starsift.sources.change_log import Batch
+from starsift.sources.inbox import Inbox, PolledInbox
 from starsift.workspace import scratch_scope
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, Batch], object]
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# Spark keeps this id in the progress folder: it survives restarts, and a new folder gets a new one.
+_QUERY_ID = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
 class Step:
-    """One streaming query. ``handle`` gets the new or changed rows of each batch, and its number.
+    """One streaming query. ``handle`` gets the new or changed rows of each batch, and its name.
 
-    After a failure Spark repeats a batch with the same rows and number, so handling a batch twice
+    After a failure Spark repeats a batch with the same rows and name, so handling a batch twice
     must equal handling it once.
     """
 
@@ -32,38 +34,33 @@ class Step:
 
     def run_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Handle one batch and leave none of its intermediate tables behind."""
+        query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        if query_id is None:
+            raise RuntimeError("a service needs PySpark's pinned threads; unset PYSPARK_PIN_THREAD")
         with scratch_scope(rows.sparkSession):
-            self.handle(rows, batch_no)
+            self.handle(rows, Batch(f"stream-{query_id}", batch_no))
 
 
-@contextmanager
-def _partitions_fitted_to_machine(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, more state partitions than cores only add files to every commit."""
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    cores = spark.sparkContext.defaultParallelism
-    if not runs_locally(spark) or int(configured) <= cores:
-        yield
-        return
-    spark.conf.set(_PARTITIONS_SETTING, str(cores))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
-
-
-@dataclass(frozen=True)
 class Service:
-    """Steps that feed each other, in order, with their progress kept in ``progress_folder``.
+    """A step that hands the uploads of ``inbox`` to ``handle``, and ``later_steps`` fed by it.
 
-    The progress folder and the tables that the steps write belong together: keep both or neither.
+    Their progress is kept in ``progress_folder``. With a new one, the inbox is processed again.
     """
 
-    steps: Sequence[Step]
-    progress_folder: str
+    def __init__(
+        self, inbox: Inbox, handle: BatchHandler, progress_folder: str, *later_steps: Step
+    ) -> None:
+        self._steps = [Step("uploads", inbox.stream(), handle), *later_steps]
+        self._polled = inbox if isinstance(inbox, PolledInbox) else None
+        self._progress_folder = progress_folder
 
     def start(self, interval: str = "10 seconds") -> list[StreamingQuery]:
-        """Start all steps and leave them running."""
-        return [self._start(step, processingTime=interval) for step in self.steps]
+        """Start all steps, and a clock that polls the inbox if need be, and leave them running."""
+        steps = list(self._steps)
+        if self._polled:
+            ticks = steps[0].rows.sparkSession.readStream.format("rate").load()
+            steps.append(Step("polling", ticks, lambda _ticks, _batch: self._poll()))
+        return [self._start(step, processingTime=interval) for step in steps]
 
     @contextmanager
     def running(self) -> Iterator[Callable[[], None]]:
@@ -71,7 +68,10 @@ class Service:
         queries = self.start(interval="100 milliseconds")
 
         def wait_until_idle() -> None:
-            for query in queries:
+            self._poll()
+            for query in queries[: len(self._steps)]:
+                # The first wait can end on a look at the source that began before the last arrival.
+                query.processAllAvailable()
                 query.processAllAvailable()
 
         try:
@@ -82,15 +82,19 @@ class Service:
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop. A later run carries on from there."""
-        for step in self.steps:
+        self._poll()
+        for step in self._steps:
             self._start(step, availableNow=True).awaitTermination()
 
+    def _poll(self) -> None:
+        if self._polled:
+            self._polled.poll()
+
     def _start(self, step: Step, **trigger: str | bool) -> StreamingQuery:
-        with _partitions_fitted_to_machine(step.rows.sparkSession):
-            return (
-                step.rows.writeStream.outputMode("update")
-                .option("checkpointLocation", join_path(self.progress_folder, step.name))
-                .foreachBatch(step.run_batch)
-                .trigger(**trigger)
-                .start()
-            )
+        return (
+            step.rows.writeStream.outputMode("update")
+            .option("checkpointLocation", join_path(self._progress_folder, step.name))
+            .foreachBatch(step.run_batch)
+            .trigger(**trigger)
+            .start()
+        )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.concurrency import run_concurrently
 from starsift.operators.moderation import Moderator
+from starsift.operators.strikes import review_strikes
 from starsift.operators.uploads import (
     MODERATED_FIELDS,
     PREPROCESSING,
@@ -20,11 +21,14 @@ from starsift.operators.uploads import (
     parse_uploads,
     upload_rejects,
 )
+from starsift.sources.change_log import Batch
 from starsift.sources.result_stores import ResultStores
 
 
 def nest_processed(preprocessed: DataFrame) -> DataFrame:
     """Preprocessed uploads in the layout of the processed store."""
+    if "version_id" not in preprocessed.columns:
+        preprocessed = preprocessed.withColumn("version_id", F.lit(None).cast("bigint"))
     tokens = F.struct("summary_tokens", F.col("text_tokens").alias("reviewText_tokens"))
     return preprocessed.withColumns({"original_review": F.col("body"), "processed": tokens})
 
@@ -53,34 +57,39 @@ class BatchModerator:
         if not self.stages or not set(self.stages) <= set(STAGES):
             raise ValueError(f"stages must be some of {STAGES}, not {self.stages}")
 
-    def __call__(self, uploads: DataFrame, batch_no: int) -> None:
+    def __call__(self, uploads: DataFrame, batch: Batch | None = None) -> None:
         parsed = parse_uploads(uploads, *MODERATED_FIELDS)
         parsed = (parsed if PREPROCESSING in self.stages else parsed.drop("body")).persist()
         reviews = parsed.where("is_good")
-        branches = [partial(self._record_rejects, parsed, batch_no)]
+        branches = [partial(self._record_rejects, parsed, batch)]
         if SENTIMENT in self.stages:
-            branches.append(partial(self._score, reviews, batch_no))
+            branches.append(partial(self._score, reviews, batch))
         if PREPROCESSING in self.stages:
-            branches.append(partial(self._preprocess, reviews, batch_no))
+            branches.append(partial(self._preprocess, reviews, batch))
         elif PROFANITY in self.stages:
-            branches.append(partial(self._flag, reviews, batch_no))
+            branches.append(partial(self._flag, reviews, batch))
         try:
             run_concurrently(uploads.sparkSession, branches)
         finally:
             parsed.unpersist()
 
-    def _record_rejects(self, parsed: DataFrame, batch_no: int) -> None:
+    def _record_rejects(self, parsed: DataFrame, batch: Batch | None) -> None:
         passed = {*self.stages, PREPROCESSING} if PROFANITY in self.stages else self.stages
-        self.stores.rejects.write(upload_rejects(parsed, passed).distinct(), batch_no)
+        self.stores.rejects.write(upload_rejects(parsed, passed).distinct(), batch)
 
-    def _score(self, reviews: DataFrame, batch_no: int) -> None:
-        self.stores.sentiment.write(self.moderator.score_sentiment(reviews), batch_no)
+    def _score(self, reviews: DataFrame, batch: Batch | None) -> None:
+        self.stores.sentiment.write(self.moderator.score_sentiment(reviews), batch)
 
-    def _flag(self, reviews: DataFrame, batch_no: int) -> None:
-        self.stores.flags.write(self.moderator.flag_profanity(reviews), batch_no)
+    def _flag(self, reviews: DataFrame, batch: Batch | None) -> None:
+        self._record_flags(self.moderator.flag_profanity(reviews), batch)
 
-    def _preprocess(self, reviews: DataFrame, batch_no: int) -> None:
-        self.stores.processed.write(nest_processed(self.moderator.preprocess(reviews)), batch_no)
+    def _preprocess(self, reviews: DataFrame, batch: Batch | None) -> None:
+        processed = nest_processed(self.moderator.preprocess(reviews))
+        stored = self.stores.processed.write(processed, batch)
         if PROFANITY in self.stages:
-            processed = unnest_processed(self.stores.processed.batch(batch_no))
-            self.stores.flags.write(self.moderator.flag_processed(processed), batch_no)
+            self._record_flags(self.moderator.flag_processed(unnest_processed(stored)), batch)
+
+    def _record_flags(self, flagged: DataFrame, batch: Batch | None) -> None:
+        struck = review_strikes(self.stores.flags.write(flagged, batch))
+        # Streaming deduplication has no map-side step, so a hot key is thinned out here.
+        self.stores.strikes.append(struck.select("reviewer_id", "review_id").distinct())

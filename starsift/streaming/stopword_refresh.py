@@ -1,23 +1,18 @@
-"""Preprocessing with a stopword list that can be replaced while the service runs."""
+"""Moderating with a stopword list that can be replaced while the service runs."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.filesystem import join_path
 from starsift.operators.as_of import with_version_in_force
-from starsift.operators.lemmas import lemma_table
-from starsift.operators.moderation import TOKEN_COLUMNS, tokenize_reviews
+from starsift.operators.moderation import TOKEN_COLUMNS, Moderator, tokenize_reviews
 from starsift.operators.tokens import TokenRewriter
-from starsift.operators.uploads import MODERATED_FIELDS, good_uploads
 from starsift.operators.wordlists import WordLists, version_words
-from starsift.sources.change_log import ChangeLog
-from starsift.sources.inbox import Feed, Inbox
-from starsift.sources.result_stores import PROCESSED_COLUMNS, review_table
+from starsift.sources.inbox import Feed
 from starsift.sources.tables import SCHEMAS
-from starsift.streaming.service import Service, Step
-from starsift.streaming.stages import nest_processed
 
 
 def version_feed(spark: SparkSession, folder: str) -> Feed:
@@ -25,37 +20,36 @@ def version_feed(spark: SparkSession, folder: str) -> Feed:
     return Feed(spark, folder, SCHEMAS["stopword_versions"])
 
 
-def versioned_processed_table(spark: SparkSession, output_folder: str) -> ChangeLog:
-    """The processed store, with the ``version_id`` of the list that each review was given."""
-    columns = f"{PROCESSED_COLUMNS}, version_id bigint"
-    return review_table(spark, join_path(output_folder, "processed"), columns)
-
-
 def _in_version(word: Column) -> Column:
     """A word prefixed with its row's list, so that all lists fit in one lexicon."""
     return F.concat(F.coalesce(F.col("version_id").cast("string"), F.lit("")), F.lit(" "), word)
 
 
-def refreshing_service(
-    inbox: Inbox, lists: WordLists, versions: Feed, output_folder: str, progress_folder: str
-) -> Service:
-    """A service that gives each upload the stopword list that was in force when it was made.
+class RefreshingModerator(Moderator):
+    """Gives each upload the stopword list that was in force when it was made.
 
     ``versions`` is read again for every batch. Before its first entry, ``lists.stopwords`` applies.
     A list must be published before the uploads that are made under it are processed.
     """
-    table = versioned_processed_table(versions.spark, output_folder)
-    lemmatizer = TokenRewriter(lemmas=lemma_table(lists.nouns, lists.noun_exceptions))
 
-    def preprocess(uploads: DataFrame, batch_no: int) -> None:
-        published = versions.read()
-        dated = with_version_in_force(uploads, published, key="upload_id")
+    def __init__(self, lists: WordLists, versions: Feed) -> None:
+        super().__init__(lists)
+        self._versions = versions
+
+    @cached_property
+    def _lemmatizer(self) -> TokenRewriter:
+        return TokenRewriter(lemmas=self._lemmas)
+
+    def preprocess(self, reviews: DataFrame) -> DataFrame:
+        """Add the ``TOKEN_COLUMNS``, and the ``version_id`` of the list behind them."""
+        published = self._versions.read()
+        dated = with_version_in_force(reviews, published, key="upload_id")
         in_use = published.join(dated.select("version_id").distinct(), "version_id", "left_semi")
-        words = version_words(in_use).unionByName(lists.stopwords, allowMissingColumns=True)
+        words = version_words(in_use).unionByName(self._lists.stopwords, allowMissingColumns=True)
         stopper = TokenRewriter(stopwords=words.select(_in_version(F.col("word")).alias("word")))
+        kept = stopper.apply(tokenize_reviews(dated), *TOKEN_COLUMNS, key=_in_version)
+        return self._lemmatizer.apply(kept, *TOKEN_COLUMNS)
 
-        reviews = tokenize_reviews(good_uploads(dated, *MODERATED_FIELDS))
-        kept = stopper.apply(reviews, *TOKEN_COLUMNS, key=_in_version)
-        table.write(nest_processed(lemmatizer.apply(kept, *TOKEN_COLUMNS)), batch_no)
-
-    return Service([Step("uploads", inbox.stream(), preprocess)], progress_folder)
+    def flag_profanity(self, reviews: DataFrame) -> DataFrame:
+        """Add the flags that raw uploads get under the lists of their own times."""
+        return self.flag_processed(self.preprocess(reviews)).drop(*TOKEN_COLUMNS)

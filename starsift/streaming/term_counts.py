@@ -2,67 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsift.filesystem import join_path
-from starsift.operators.strikes import UPLOAD_ORDER
 from starsift.operators.term_counts import TermCounts, as_documents, tally_terms
 from starsift.operators.tokens import TokenRewriter
 from starsift.operators.uploads import good_uploads, latest_versions
-from starsift.sources.change_log import tally_table
-from starsift.sources.inbox import Inbox
-from starsift.sources.result_stores import review_table
+from starsift.sources.change_log import Batch, tally_table
+from starsift.sources.inbox import Feed, Inbox
 from starsift.streaming.service import Service, Step
 from starsift.workspace import materialize
 
+# The time is in microseconds, so that no time zone touches it in Python. No term holds a space.
+_VERSION_SCHEMA = "made_at bigint, upload_id bigint, category string, terms string"
+_VERSION_FIELDS = ["made_at", "upload_id", "category", "terms"]
+
+
+def _replace_version(
+    review_id: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    columns = (zip(*(part[name].tolist() for name in _VERSION_FIELDS)) for part in arrivals)
+    newest = max(version for versions in columns for version in versions)
+    counted = [tuple(state.get)] if state.exists else []
+    if all(newest[:2] > version[:2] for version in counted):
+        state.update(newest)
+        changes = [(*newest[2:], 1), *((*version[2:], -1) for version in counted)]
+        yield pd.DataFrame(changes, columns=["category", "terms", "sign"])
+
+
+def signed_documents(versions: DataFrame) -> DataFrame:
+    """Each newer version in a stream with ``sign`` 1, and the one that it replaces with -1.
+
+    The state store holds each review's counted version, so a batch touches only its own reviews.
+    """
+    changes = versions.groupBy("review_id").applyInPandasWithState(
+        _replace_version,
+        "category string, terms string, sign int",
+        _VERSION_SCHEMA,
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return changes.withColumn("tokens", F.array_remove(F.split("terms", " "), ""))
+
 
 class LiveTermCounts:
-    """Stored counts, and the terms that each review has contributed to them.
+    """Stored term counts of the current reviews.
 
     A newer version of a review withdraws the older one's terms and category and adds its own. A
     late older version, a redelivery and a bad upload change nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._counted = review_table(
-            spark, join_path(folder, "counted_reviews"), "category string, tokens array<string>"
-        )
-        self._tally = tally_table(spark, join_path(folder, "tally"))
+        schema = f"review_id string, {_VERSION_SCHEMA}"
+        self._versions = Feed(spark, join_path(folder, "versions"), schema)
+        self.tally = tally_table(spark, join_path(folder, "tally"))
 
     def counts(self) -> TermCounts:
         """The counts as of the last finished batch."""
-        return TermCounts.from_tally(materialize(self._tally.read(), "tally"))
+        return TermCounts.from_tally(materialize(self.tally.read(), "tally"))
 
     def service(self, inbox: Inbox, stopwords: DataFrame, progress_folder: str) -> Service:
         """The service that updates the counts with each batch of uploads."""
         stopper = TokenRewriter(stopwords=stopwords)
 
-        def count(uploads: DataFrame, batch_no: int) -> None:
+        def tokenize(uploads: DataFrame, batch: Batch) -> None:
             documents = as_documents(good_uploads(uploads, "category", "review_text"))
             distinct = documents.withColumn("tokens", F.array_distinct("tokens"))
-            self.update(stopper.apply(distinct, "tokens"), batch_no)
-
-        return Service([Step("uploads", inbox.stream(), count)], progress_folder)
-
-    def update(self, documents: DataFrame, batch_no: int) -> None:
-        """Apply a batch of tokenized uploads. It reads only earlier ones, so it can be redone."""
-        version = F.struct(*UPLOAD_ORDER, "category", "tokens")
-        arrived = latest_versions(documents).select("review_id", version.alias("new")).persist()
-        history = self._counted.changes(before=batch_no).join(arrived, "review_id", "left_semi")
-        counted = latest_versions(history).select("review_id", version.alias("old"))
-
-        def order_of(side: str) -> Column:
-            return F.struct(*(F.col(side)[column].alias(column) for column in UPLOAD_ORDER))
-
-        is_newer = F.col("old").isNull() | (order_of("new") > order_of("old"))
-        changes = arrived.join(counted, "review_id", "left").where(is_newer).persist()
-        try:
-            added = changes.select("review_id", "new.*", F.lit(1).alias("sign"))
-            replaced = changes.where(F.col("old").isNotNull())
-            withdrawn = replaced.select("review_id", "old.*", F.lit(-1).alias("sign"))
-            self._counted.write(added, batch_no)
-            self._tally.write(tally_terms(added.unionByName(withdrawn), weight="sign"), batch_no)
-        finally:
-            changes.unpersist()
-            arrived.unpersist()
+            # However often a key is written, a batch hands the stateful step one version of it.
+            versions = latest_versions(stopper.apply(distinct, "tokens")).withColumns(
+                {"made_at": F.unix_micros("uploaded_at"), "terms": F.array_join("tokens", " ")}
+            )
+            self._versions.append(versions.select("review_id", *_VERSION_FIELDS))
+
+        def count(changes: DataFrame, batch: Batch) -> None:
+            self.tally.write(tally_terms(changes, weight="sign"), batch)
+
+        counting = Step("counts", signed_documents(self._versions.stream()), count)
+        return Service(inbox, tokenize, progress_folder, counting)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,11 +18,22 @@ from pyspark.sql.types import StructType
 from starsift.sources.tables import SCHEMAS
 
 
-def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """A small DataFrame, handed over as Arrow so that no Python worker has to start."""
+def _arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def write_tables(folder: Path, rows_by_table: dict[str, list[tuple]]) -> None:
+    """Write a whole folder of tables; those that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        table = _arrow_table(schema, rows_by_table.get(name, []))
+        pq.write_table(table, folder / f"{name}.parquet")
+
+
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, handed over as Arrow so that no Python worker has to start."""
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
 def uploads_of(spark: SparkSession, *uploads: tuple[int, str, int, dict | str]) -> DataFrame:

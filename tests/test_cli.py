@@ -5,6 +5,7 @@ import json
 import pytest
 
 from starsift.cli import COMMANDS, build_parser, run
+from starsift.jobs.moderation import scan_table
 from tests.support import assert_same_rows
 
 
@@ -43,8 +44,19 @@ def test_a_classifier_can_be_trained_and_applied(spark, starsift, dump, lists_di
 
 def test_a_dump_can_be_staged_moderated_and_queried(spark, starsift, dump, lists_dir, tmp_path):
     inbox, out, banned = tmp_path / "inbox", tmp_path / "out", tmp_path / "banned"
+    (tmp_path / "edited.txt").write_text("darn\n")
     starsift("stage", dump, inbox)
-    starsift("moderate", inbox, lists_dir, out, tmp_path / "progress")
-    starsift("compact", out)
+    starsift("publish-stopwords", tmp_path / "edited.txt", tmp_path / "v")
+    starsift("stage", dump, inbox, "--dump-id", "another")
+    starsift("moderate", inbox, lists_dir, out, tmp_path / "p", "--stopword-folder", tmp_path / "v")
+    starsift("folders-in-use", out)
     starsift("--save", banned, "scan", out, "reviewers", "--where", "status = 'banned'")
     assert_same_rows(spark.read.parquet(str(banned)), [("fruit", 6, "banned")])
+    assert scan_table(spark, str(out), "flags").count() == 24
+
+
+@pytest.mark.parametrize("command", ["predict", "active-terms"])
+def test_only_learning_can_be_sampled(command, capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args([command, "a", "b", "c", "--sample", "0.1"])
+    assert "unrecognized arguments: --sample" in capsys.readouterr().err

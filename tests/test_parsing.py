@@ -55,6 +55,13 @@ def test_a_very_long_text_with_many_escapes_is_read_whole(spark):
     assert reviews.first().review_text == body
 
 
+def test_deep_nesting_and_long_numbers_in_unknown_fields_are_valid(spark):
+    extras = ["[" * 20_000 + "]" * 20_000, '{"a":' * 1_100 + "1" + "}" * 1_100, "9" * 1_200]
+    texts = [f'{{"extra": {extra}, "summary": "s"}}' for extra in extras]
+    reviews = good_reviews(lines_of(spark, texts), "summary")
+    assert rows_of(reviews.select("summary")) == [("s",)] * 3
+
+
 def test_field_profile_counts_the_last_of_a_repeated_name(spark):
     texts = ['{"a": 1, "a": "1", "b": {"c": null}}', '{"a": null}', "{}", "{oops", '{"a": [1]}']
     assert_same_rows(
@@ -69,7 +76,7 @@ def test_lines_are_numbered_within_their_file_across_splits(spark, tmp_path, con
     (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b"one\rstill one\ntwo"))
     configure("spark.sql.files.maxPartitionBytes", "500")
     found = [
-        (name.rsplit("/", 1)[1], number, line)
+        (name, number, line)
         for number, name, line in rows_of(read_numbered_dump(spark, str(tmp_path)))
     ]
     plain = [("plain.json", number, line) for number, line in enumerate(texts, 1)]

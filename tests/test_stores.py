@@ -2,16 +2,21 @@
 
 import json
 import os
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 
 from starsift.concurrency import run_concurrently
-from starsift.jobs.increments import ReviewerStore
+from starsift.jobs.increments import ReviewerStore, TermCountStore
 from starsift.jobs.moderation import backfill, list_store, read_documents, stage_dump
 from starsift.plans.stores import stage_dump_job
-from starsift.sources.change_log import counter_table, keyed_table
+from starsift.sources import listing
+from starsift.sources.change_log import Batch, counter_table, keyed_table
+from starsift.sources.dumps import read_corpus, read_numbered_dump
 from starsift.sources.inbox import record_inbox
 from starsift.sources.tables import SCHEMAS
 from starsift.workspace import materialize, scratch_scope, shared_folder
@@ -23,33 +28,43 @@ PAIRS = "key string, number bigint"
 def test_a_keyed_table_keeps_the_highest_version_and_hides_unfinished_batches(spark, tmp_path):
     table = keyed_table(spark, str(tmp_path), PAIRS, ["key"], ["number"])
     assert table.read().count() == 0
-    for batch_no, rows in enumerate([[("a", 2), ("b", 1)], [("a", 1), ("b", 3)], [("c", 1)]]):
-        table.write(table_of(spark, PAIRS, rows), batch_no)
-    (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
+    table.write(table_of(spark, PAIRS, [("a", 2), ("b", 1)]), Batch("another", 0))
+    for rows in ([("a", 1), ("b", 3)], [("c", 1)]):
+        table.write(table_of(spark, PAIRS, rows))
+    max(tmp_path.rglob("_SUCCESS")).unlink()
     assert_same_rows(table.read(), [("a", 2), ("b", 3)])
-    assert table.next_batch_no() == 2
+    assert table.next_batch().number == 1
 
 
-def test_a_stream_that_lost_its_progress_cannot_rewrite_history(spark, tmp_path):
-    table = counter_table(spark, str(tmp_path), PAIRS, ["key"], "number")
-    for batch_no in (0, 1):
-        table.write(table_of(spark, PAIRS, [("a", 1)]), batch_no)
-    with pytest.raises(RuntimeError, match="already past batch 0"):
-        table.write(table_of(spark, PAIRS, [("a", 2)]), 0)
-    assert_same_rows(table.read(), [("a", 2)])
-
+def test_snapshots_bound_the_folders_read_and_history_cannot_be_rewritten(spark, tmp_path):
+    def change(number):
+        return table_of(spark, PAIRS, [("a", number), ("b", (-1) ** number)]).coalesce(1)
 
-def test_compaction_changes_no_count_even_if_the_last_batch_is_repeated(spark, tmp_path):
     table = counter_table(spark, str(tmp_path), PAIRS, ["key"], "number")
-    batches = [[("a", 2), ("b", 1)], [("a", 1), ("b", -1)], [("a", 4)]]
-    for batch_no, rows in enumerate(batches):
-        table.write(table_of(spark, PAIRS, rows), batch_no)
-    unread = table.compact()
-    table.write(table_of(spark, PAIRS, batches[2]), 2)
-    assert_same_rows(table.read(), [("a", 7)])
-    assert_same_rows(table.read(before=2), [("a", 3)])
-    assert len(unread) == 2 and all(map(os.path.isdir, unread))
-    assert not any(folder in file for folder in unread for file in table.read().inputFiles())
+    for number in [*range(17), *range(16, 22)]:
+        table.write(change(number), Batch("stream", number))
+        assert len(table.folders_in_use()) <= 7
+    in_use = set(map(Path, table.folders_in_use()))
+    assert len(in_use) == 4
+    for folder in {marker.parent for marker in tmp_path.rglob("_SUCCESS")} - in_use:
+        shutil.rmtree(folder)
+
+    for number in (0, 20, 23):
+        with pytest.raises(RuntimeError, match="expects batch 22"):
+            table.write(change(100), Batch("stream", number))
+    with pytest.raises(RuntimeError, match="belongs to another"):
+        table.write(change(100), Batch("restarted", 0))
+    assert_same_rows(table.read(), [("a", sum(range(22)))])
+    assert_same_rows(table.read(without=Batch("stream", 21)), [("a", sum(range(21))), ("b", 1)])
+
+
+def test_a_flat_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "PAGE_ENTRIES", 4)
+    for name in [*"abcdefghi", ".a.crc", ".alone.crc"]:
+        (tmp_path / name).touch()
+    root = [pa.record_batch({"object_name": [""]})]
+    pages = listing.name_pages(listing.folder_uri(spark, str(tmp_path)), iter(root))
+    assert [len(page) for page in pages] == [4, 4, 2]
 
 
 def test_listing_a_folder_includes_empty_hidden_and_nested_files(spark, tmp_path):
@@ -73,8 +88,29 @@ def test_listing_a_folder_includes_empty_hidden_and_nested_files(spark, tmp_path
 def test_a_folder_of_documents_is_keyed_by_file_name(spark, tmp_path):
     (tmp_path / "one 100%.json").write_text(json.dumps({"summary": "é", "overall": 5}, indent=2))
     (tmp_path / "two").write_text('{"summary": "a"}\n{"summary": "b"}')
+    odd_names = ["_b.json", ".c.json", "d.gz"]
+    for name in odd_names:
+        (tmp_path / name).write_text("{}")
     reviews = read_documents(spark, str(tmp_path)).select("review_id", "summary", "overall")
-    assert_same_rows(reviews, [("one 100%.json", "é", 5.0)])
+    assert_same_rows(reviews, [("one 100%.json", "é", 5.0), *((n, None, None) for n in odd_names)])
+
+
+def test_a_dump_keeps_its_identity_when_it_moves(spark, lists, tmp_path):
+    names = ["2024/part+1 é.json", "2025/part+1 é.json"]
+    for path in (tmp_path / place / name for place in ("here", "a b/there") for name in names):
+        path.parent.mkdir(parents=True)
+        path.write_text('{"reviewText": "same"}')
+    counts = TermCountStore(spark, f"{tmp_path}/counts", lists.stopwords)
+    for dump in ("here/", "a b/there", "here/20*/*.json"):
+        lines = read_numbered_dump(spark, f"{tmp_path}/{dump}")
+        stage_dump(lines, f"{tmp_path}/inbox")
+        counts.merge(lines)
+    assert_same_rows(counts.merged_files(), [(name,) for name in names])
+    assert record_inbox(spark, f"{tmp_path}/inbox").read().count() == 2
+    assert counts.counts().total.first().review_count == 2
+    assert len(set(rows_of(read_corpus(spark, f"{tmp_path}/here").select("review_no")))) == 2
+    single = read_numbered_dump(spark, f"{tmp_path}/here/{names[0]}", dump_id="may")
+    assert single.first().file_name == "may/part+1 é.json"
 
 
 def test_every_dump_line_is_staged_unchanged_under_its_own_key(spark, awkward_dir):

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from starsift.jobs.moderation import moderate_uploads
 from starsift.operators.term_counts import as_documents, count_terms
 from starsift.session import SERVICE_SETTINGS
 from starsift.sources.inbox import DocumentInbox, record_inbox
@@ -11,6 +12,7 @@ from starsift.sources.result_stores import ResultStores
 from starsift.streaming.ban_events import ban_event_service, ban_table
 from starsift.streaming.moderation import moderation_service
 from starsift.streaming.replay import replay
+from starsift.streaming.stopword_refresh import version_feed
 from starsift.streaming.term_counts import LiveTermCounts
 from tests.support import assert_same_rows, at_minute, rows_of, table_of, uploads_of
 
@@ -69,7 +71,7 @@ def test_moderation_bans_at_the_fourth_strike_and_survives_a_crash(
 
 def test_a_running_service_takes_a_new_document_through_the_whole_chain(spark, lists, tmp_path):
     (tmp_path / "inbox").mkdir()
-    inbox = DocumentInbox(spark, f"{tmp_path}/inbox")
+    inbox = DocumentInbox(spark, f"{tmp_path}/inbox", f"{tmp_path}/journal")
     stores = ResultStores(spark, f"{tmp_path}/out")
     document = json.dumps({**review("bo", "Darn darn darns.", "Awesome"), "extra": 1}, indent=2)
     with moderation_service(inbox, lists, stores, f"{tmp_path}/progress").running() as wait:
@@ -83,6 +85,51 @@ def test_a_running_service_takes_a_new_document_through_the_whole_chain(spark, l
     assert_same_rows(stores.reviewers.read(), [("bo", 1, "ok")])
 
 
+def test_hidden_and_empty_documents_are_moderated_in_bounded_batches(spark, lists, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    inbox = DocumentInbox(spark, f"{tmp_path}/inbox", f"{tmp_path}/journal", max_batch_bytes=1)
+    for name in ("_b.json", ".c.json"):
+        (tmp_path / "inbox" / name).write_text(json.dumps(review("bo", "good")))
+    inbox.poll()
+    (tmp_path / "inbox" / "empty").touch()
+    (tmp_path / "inbox" / ".c.json").write_text(json.dumps(review("bo", "bad")))
+
+    stores, stages = ResultStores(spark, f"{tmp_path}/out"), ["preprocessing", "sentiment"]
+    moderation_service(inbox, lists, stores, f"{tmp_path}/progress", stages).catch_up()
+    sentiments = stores.sentiment.read().select("review_id", "sentiment")
+    assert_same_rows(sentiments, [("_b.json", "positive"), (".c.json", "negative")])
+    rejects = stores.rejects.read().select("review_id", "stage")
+    assert_same_rows(rejects, [("empty", stage) for stage in stages])
+    assert len(stores.sentiment.folders_in_use()) == 2
+
+
+def test_a_service_keeps_bulk_results_and_those_of_a_lost_progress_folder(
+    spark, lists, inbox, tmp_path
+):
+    rude = [(number, f"k{number}", number, review("ann", "darn")) for number in range(4)]
+    stores = moderate_uploads(uploads_of(spark, *rude[:2]), lists, f"{tmp_path}/out")
+    for count, status in ((3, "ok"), (4, "banned")):
+        service = moderation_service(inbox, lists, stores, f"{tmp_path}/progress-{count}")
+        replay([uploads_of(spark, rude[count - 1])], inbox, service)
+        assert stores.processed.read().count() == stores.sentiment.read().count() == count
+        assert_same_rows(stores.reviewers.read(), [("ann", count, status)])
+
+
+def test_a_new_stopword_list_changes_only_later_phrase_matches(spark, lists, inbox, tmp_path):
+    stores, versions = ResultStores(spark, f"{tmp_path}/out"), version_feed(spark, f"{tmp_path}/v")
+    service = moderation_service(inbox, lists, stores, f"{tmp_path}/p", ["profanity"], versions)
+    text = review("ann", "dog is gone")
+    with service.running() as wait:
+        inbox.append(uploads_of(spark, (1, "before", 0, text)))
+        wait()
+        versions.append(table_of(spark, versions.schema, [(1, at_minute(5), "is")]))
+        inbox.append(uploads_of(spark, (2, "after", 5, text), (3, "late", 4, text)))
+        wait()
+    flags = stores.flags.read().select("review_id", "is_profane")
+    assert_same_rows(flags, [("before", False), ("after", True), ("late", False)])
+    assert_same_rows(stores.reviewers.read(), [("ann", 1, "ok")])
+
+
 def test_an_unknown_stage_is_refused(spark, lists, inbox, tmp_path):
     stores = ResultStores(spark, str(tmp_path))
     with pytest.raises(ValueError, match="stages must be"):
@@ -129,3 +176,22 @@ def test_corrections_withdraw_their_terms_once(spark, lists, inbox, tmp_path):
     rows = [("", "new"), ("X", "red words")]
     current = table_of(spark, "category string, review_text string", rows)
     assert_same_rows(live.counts().tagged(), count_terms(as_documents(current)).tagged())
+
+
+def test_many_batches_of_corrections_leave_few_files_to_read(spark, lists, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    inbox, live = record_inbox(spark, f"{tmp_path}/inbox"), LiveTermCounts(spark, f"{tmp_path}/out")
+    service = live.service(inbox, lists.stopwords, f"{tmp_path}/progress")
+    texts = [("XYZ"[number % 3], f"all {'ab' * (1 + number % 7)}") for number in range(20)]
+    for numbers in (range(13), range(13, 20)):
+        with service.running() as wait:
+            wait()
+            for number in numbers:
+                body = dict(zip(("category", "reviewText"), texts[number]))
+                inbox.append(uploads_of(spark, (number, f"k{number % 5}", number, body)))
+                wait()
+                assert len(live.tally.read().inputFiles()) <= 7
+        crash_before_commit(tmp_path / "progress")
+
+    current = table_of(spark, "category string, review_text string", texts[-5:])
+    assert_same_rows(live.counts().tagged(), count_terms(as_documents(current)).tagged())

@@ -6,6 +6,7 @@ import pytest
 
 from starsift.jobs import term_selection as jobs
 from starsift.jobs.increments import TermCountStore
+from starsift.jobs.ingestion import ingest_dump
 from starsift.operators.term_counts import as_documents, count_terms, count_terms_in_one_pass
 from starsift.operators.term_scores import best_terms, rank_terms, score_terms
 from starsift.sources.change_log import ChangeLog
@@ -77,10 +78,22 @@ def test_an_output_never_replaces_a_folder_of_other_files(spark, tmp_path):
         write_term_report(ranked, str(tmp_path))
     for path in (tmp_path, tmp_path / "precious.txt"):
         with pytest.raises(FileExistsError):
-            write_lines(ranked.select("term"), str(path))
+            write_lines(ranked.select("term"), str(path), "terms")
     assert (tmp_path / "precious.txt").read_text() == "keep"
 
 
+def test_an_output_replaces_only_one_of_its_own_kind(spark, tmp_path):
+    lines = table_of(spark, SCHEMAS["review_lines"], [(1, "dump", "{}")])
+    spark.range(3).write.parquet(f"{tmp_path}/foreign")
+    for _ in range(2):
+        write_lines(lines.select("raw_line"), f"{tmp_path}/dump", "dump")
+    for folder in ("foreign", "dump"):
+        with pytest.raises(FileExistsError, match="not the ingestion output"):
+            ingest_dump(lines, f"{tmp_path}/{folder}")
+    assert spark.read.parquet(f"{tmp_path}/foreign").count() == 3
+    assert spark.read.text(f"{tmp_path}/dump").count() == 1
+
+
 def test_occurrence_report_counts_repeats_and_single_letters(spark, inputs, tmp_path):
     jobs.build_occurrence_report(spark, *inputs, str(tmp_path / "out"), k=1)
     lines = [line for part in tmp_path.glob("out/part-*") for line in part.read_text().splitlines()]
@@ -117,10 +130,10 @@ def test_merging_counts_survives_a_crash_and_a_repeated_offer(spark, lists, tmp_
         rows = [(number, f"file-{number}", CORPUS_LINES[number]) for number in numbers]
         return table_of(spark, SCHEMAS["review_lines"], rows)
 
-    def write_all_but_the_ledger(log, changes, batch_no):
+    def write_all_but_the_ledger(log, changes, batch):
         if log.folder.endswith("merged_files"):
             raise InterruptedError
-        write(log, changes, batch_no)
+        write(log, changes, batch)
 
     store, write = TermCountStore(spark, str(tmp_path), lists.stopwords), ChangeLog.write
     store.start_with(reviews_of(spark, CORPUS[:3]))
