@@ -8,12 +8,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2**20
+TRANSFER_BYTES = 8 * 2**20
+
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Sequence]
 
@@ -28,6 +31,15 @@ def utf8(column: str) -> Column:
     return text_or_empty(column).cast("binary").alias(column)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Make the session send Python at most ``TRANSFER_BYTES`` at once, unless it has its own limit.
+
+    By default a transfer holds 10,000 texts, of which a task keeps several copies outside the heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def slices(values: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut a column of texts, or of lists at eight bytes an item, into runs of about ``max_bytes``.
 
@@ -55,6 +67,7 @@ def map_batches(
     max_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to batches that hold about ``max_bytes`` in the column ``sized_by``."""
+    limit_transfers(rows.sparkSession)
     result_schema = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,8 +10,9 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from starsift.llm.merges import MergeList, broadcast_tokenizer, symbol_bytes
 from starsift.llm.pretokenizer import Pretokenizer
 from starsift.llm.words import bounds_of
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 120_000
 
-_LONGEST_REMEMBERED_WORD = 32
+_SHORT = 20
+_WORDS_AT_ONCE = 50_000
 _TOKENS_AT_ONCE = 4_096
 
 
@@ -52,27 +54,46 @@ class Encoder(dict):
         yield from self.merges.merge(word[start:], ends_word=True)
 
     def __missing__(self, word: str) -> bytes:
-        packed = array("i", self.stream_word(word.encode())).tobytes()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            if len(self) >= REMEMBERED_WORDS:
-                # Frequent words came first, so the newest are the ones to forget.
-                for _ in range(REMEMBERED_WORDS // 4):
-                    self.popitem()
-            self[word] = packed
-        return packed
-
-    def stream(self, text: str) -> Iterator[bytes]:
-        """The ids of ``text``, as runs of 32-bit integers."""
-        for part in self._special.split(text):
-            if part in self.merges.special_ids:
-                yield array("i", [self.merges.special_ids[part]]).tobytes()
-            else:
-                for words in self._pretokenizer.stream(part):
-                    yield b"".join(map(self.__getitem__, words))
-
-    def encode(self, text: str) -> np.ndarray:
-        """All ids of ``text``. Special tokens in it get their own ids, and none is added."""
-        return np.frombuffer(b"".join(self.stream(text)), np.int32)
+        return array("i", self.stream_word(word.encode())).tobytes()
+
+    def _remember(self, words: Iterable[str]) -> None:
+        """Merge the new short words side by side. Longer ones are streamed when asked for."""
+        while len(self) > REMEMBERED_WORDS:
+            # Frequent words came first, so the newest are the ones to forget.
+            self.popitem()
+        new = [word for word in set(filterfalse(self.__contains__, words)) if len(word) <= _SHORT]
+        tokens, bounds = self.merges.merge_words([word.encode() for word in new])
+        packed = tokens.astype(np.int32).tobytes()
+        self.update(zip(new, (packed[start:end] for start, end in pairwise((4 * bounds).tolist()))))
+
+    def _stretches(self, texts: Iterable[str]) -> Iterator[tuple[int, list[str], bytes]]:
+        """A text's number, some of its words, and the packed special token after them, if any."""
+        for number, text in enumerate(texts):
+            for part in self._special.split(text):
+                if part in self.merges.special_ids:
+                    yield number, [], array("i", [self.merges.special_ids[part]]).tobytes()
+                else:
+                    yield from ((number, words, b"") for words in self._pretokenizer.stream(part))
+
+    def stream(self, texts: Iterable[str]) -> Iterator[tuple[int, bytes]]:
+        """Runs of ids as 32-bit integers, in order, each with the number of its text."""
+        waiting, n_words = [], 0
+        for stretch in chain(self._stretches(texts), [None]):
+            if stretch:
+                waiting.append(stretch)
+                n_words += len(stretch[1]) + 1
+            if n_words >= _WORDS_AT_ONCE or not stretch:
+                self._remember(chain.from_iterable(words for _, words, _ in waiting))
+                for number, words, special in waiting:
+                    yield number, b"".join(map(self.__getitem__, words)) + special
+                waiting, n_words = [], 0
+
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. Special tokens in it get their own ids, and none is added."""
+        runs: list[list[bytes]] = [[] for _ in texts]
+        for number, run in self.stream(texts):
+            runs[number].append(run)
+        return [np.frombuffer(b"".join(of_text), np.int32) for of_text in runs]
 
 
 class Decoder:
@@ -129,7 +150,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False)
 
     def encode(batch: pa.RecordBatch) -> Columns:
         encoder, decoder = _codec(tokenizer.value, not decode)
-        ids = [encoder.encode(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
+        ids = encoder.encode([text.decode(errors="replace") for text in batch["text"].to_pylist()])
         bounds = bounds_of(np.array([len(of_text) for of_text in ids]))
         columns = {
             "doc_id": batch["doc_id"],

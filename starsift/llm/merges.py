@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from starsift.llm.words import bounds_of
+
 MAX_TOKENIZER_BYTES = 64 * 2**20
 
-_NO_MERGE = 2**62
+_NO_MERGE = 2**30 - 1
 
 
 def _byte_symbols() -> list[str]:
@@ -90,6 +96,35 @@ class MergeList:
                 ranks[at] = rank_of((product, tokens[at + 1]), _NO_MERGE)
         return tokens
 
+    @cached_property
+    def _pairs_by_rank(self) -> pd.Index:
+        return pd.Index([left << 32 | right for left, right in self.ranks], dtype=np.int64)
+
+    def merge_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`merge` for many short, whole words in step: all their tokens, and their bounds."""
+
+        def rank_at(places: np.ndarray) -> np.ndarray:
+            pairs = tokens[places] << 32 | tokens.take(places + 1, mode="clip")
+            return self._pairs_by_rank.get_indexer(pairs) & _NO_MERGE
+
+        data = np.frombuffer(b"".join(words), np.uint8)
+        bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
+        tokens, products = np.array(self.byte_ids)[data], np.array(self.products, np.int64)
+        tokens[bounds[1:] - 1] = np.array(self.last_byte_ids)[data[bounds[1:] - 1]]
+        ranks = rank_at(np.arange(len(tokens)))
+        while True:
+            ranks[bounds[1:] - 1] = _NO_MERGE
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1])
+            goes_on = best >> 32 != _NO_MERGE
+            if not goes_on.any():
+                return tokens, bounds
+            at = best[goes_on] & 0xFFFFFFFF
+            tokens[at] = products[ranks[at]]
+            tokens, ranks = np.delete(tokens, at + 1), np.delete(ranks, at + 1)
+            bounds -= bounds_of(goes_on)
+            at -= np.arange(len(at))
+            ranks[at], ranks[at - 1] = rank_at(at), rank_at(at - 1)
+
     def lookahead(self) -> int:
         """A number of bytes after a token that suffices to make the token final.
 

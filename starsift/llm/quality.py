@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import slices, utf8
+from starsift.llm.batches import limit_transfers, slices, utf8
 from starsift.llm.words import Words, group_sums, ngram_hashes, occurrences_in_group, ranges
 
 # n_repeat_words: words in a three-word window that the text has twice or more.
@@ -140,6 +140,7 @@ def _measure(texts: pa.Array) -> pa.Array:
 
 
 def _ledger(docs: DataFrame, key: Column) -> DataFrame:
+    limit_transfers(docs.sparkSession)
     measure = F.arrow_udf(_measure, ", ".join(f"{name} bigint" for name in MEASUREMENTS))
     bits = (F.shiftleft(F.expr(rule.fails_when).cast("bigint"), rule.bit) for rule in RULES)
     measured = docs.select(key, F.inline(F.array(measure(utf8("text")))))

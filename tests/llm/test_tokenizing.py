@@ -43,11 +43,11 @@ def ids_of(name, text):
 def test_encoding_and_decoding_match_the_library(name, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 100)
     encoder, decoder = Encoder(merges(name)), Decoder(merges(name))
-    for text in [*TEXTS, " \n".join(TEXTS)]:
-        ids = encoder.encode(text)
+    texts = [*TEXTS, " \n".join(TEXTS), prose(2, 60_000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
         assert ids.tolist() == ids_of(name, text), repr(text)
         assert decoder.decode(ids) == library(name).decode(ids.tolist(), skip_special_tokens=False)
-    assert len(encoder) <= 100
+    assert encoder.encode([]) == [] and len(encoder) <= 100
 
 
 def test_a_chain_of_merges_needs_the_whole_lookahead():
