@@ -3,11 +3,17 @@
 A Spark row per n-gram would shuffle many times the size of the corpus. Here rows are grouped into
 blocks of a few megabytes. Each block totals its own keys and sends them as packed arrays, one per
 range of the key space. The task of a range adds them up and answers with the totals alone, in the
-order asked. A key leaves a block once however often it occurs there, so no key is hot.
+order asked.
+
+Blocks and ranges both grow with the corpus, so in a large one a block cannot write to every range.
+It writes to a few wide ranges instead. Their relays each total some of the senders, ask narrower
+ranges in turn, and hand the answers back. A key leaves a block or relay once however often it
+occurs there, so every task sends and receives a bounded number of packets, and no key is hot.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,13 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import Columns, arrow_schema, map_batches
-from starsift.llm.storage import stored
+from starsift.llm.storage import stored, stored_result
 from starsift.llm.words import bounds_of, group_sums
 
 BLOCK_BYTES = 2 * 2**20
 BYTES_PER_RANGE = 8 * 2**20
+MAX_FAN_OUT = 1_024
 
-_PACKET = "block_id bigint, key_range int, n_keys int, n_columns int, packed binary"
+_PACKET = "sender bigint, key_range int, n_keys int, n_columns int, packed binary"
+_ANSWER = f"{_PACKET}, n_nonzero bigint"
 
 KeyedValues = Callable[[pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]]
 
@@ -72,6 +80,44 @@ def _spread(totals: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.nda
     return totals.take(kind, axis=1)
 
 
+def _questions(
+    sender: int, keys: np.ndarray, values: Sequence[np.ndarray], combine: np.ufunc, n_ranges: int
+) -> Iterator[dict]:
+    """The distinct keys with their totals so far, as a packet for each range that has any."""
+    order, starts = _group(keys)
+    keys = keys[order[starts]]
+    totals = [combine.reduceat(column[order], starts, dtype=np.int64) for column in values]
+    columns = np.stack([np.diff(keys, prepend=np.uint64(0)).view(np.int64), *totals])
+    key_ranges = np.minimum(keys // np.uint64((2**64 - 1) // n_ranges), n_ranges - 1).view(np.int64)
+    cuts = np.flatnonzero(np.diff(key_ranges, prepend=-1)).tolist()
+    for start, end in pairwise([*cuts, len(keys)]):
+        columns[0, start] = keys.view(np.int64)[start]
+        packet = _pack(columns[:, start:end])
+        yield {"sender": sender, "key_range": int(key_ranges[start]), **packet}
+
+
+def _spans(packets: list[dict]) -> list[slice]:
+    """Where each packet's keys stand among those of all packets."""
+    bounds = bounds_of(np.array([packet["n_keys"] for packet in packets]))
+    return [slice(*span) for span in pairwise(bounds.tolist())]
+
+
+def _open(packets: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all questions, one packet after another, and a row per value column."""
+    spans = _spans(packets)
+    columns = np.empty((packets[0]["n_columns"], spans[-1].stop), np.int64)
+    for packet, span in zip(packets, spans):
+        columns[:, span] = _unpack(packet)
+        np.cumsum(columns[0, span], out=columns[0, span])
+    return columns[0].view(np.uint64), columns[1:]
+
+
+def _replies(packets: list[dict], totals: np.ndarray, n_nonzero: int) -> Iterator[dict]:
+    """Each question's share of ``totals``. The first reply also carries ``n_nonzero``."""
+    for packet, span in zip(packets, _spans(packets)):
+        yield {**packet, **_pack(totals[:, span]), "n_nonzero": 0 if span.start else n_nonzero}
+
+
 def _ask(
     keyed_values: KeyedValues,
     combine: np.ufunc,
@@ -79,22 +125,10 @@ def _ask(
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    range_starts = np.arange(n_ranges, dtype=np.uint64) * np.uint64((2**64 - 1) // n_ranges)
     for batch in batches:
         for block_id, rows in zip(batch["block_id"].to_pylist(), batch["rows"]):
-            keys, values = keyed_values(_deserialize(rows))
-            order, starts = _group(keys)
-            keys = keys[order[starts]]
-            totals = [combine.reduceat(column[order], starts, dtype=np.int64) for column in values]
-            cuts = [*np.searchsorted(keys, range_starts).tolist(), len(keys)]
-            columns = np.stack([np.diff(keys, prepend=np.uint64(0)).view(np.int64), *totals])
-            packets = []
-            for key_range in np.flatnonzero(np.diff(cuts)).tolist():
-                start, end = cuts[key_range : key_range + 2]
-                columns[0, start] = keys.view(np.int64)[start]
-                packet = _pack(columns[:, start:end])
-                packets.append({"block_id": block_id, "key_range": key_range, **packet})
-            yield pa.RecordBatch.from_pylist(packets, schema)
+            packets = _questions(block_id, *keyed_values(_deserialize(rows)), combine, n_ranges)
+            yield pa.RecordBatch.from_pylist(list(packets), schema)
 
 
 def _answer(
@@ -103,21 +137,48 @@ def _answer(
     packets = [packet for batch in batches for packet in batch.to_pylist()]
     if not packets:
         return
-    sizes = np.array([packet["n_keys"] for packet in packets])
-    spans = [slice(*span) for span in pairwise(bounds_of(sizes).tolist())]
-    columns = np.empty((packets[0]["n_columns"], sizes.sum()), np.int64)
-    for packet, span in zip(packets, spans):
-        columns[:, span] = _unpack(packet)
-        np.cumsum(columns[0, span], out=columns[0, span])
-
-    order, starts = _group(columns[0])
-    totals = np.stack([combine.reduceat(column[order], starts) for column in columns[1:]])
-    stands_for_key = np.zeros(len(order), bool)
-    stands_for_key[order[starts]] = totals[0] != 0
-    totals = _spread(totals, order, starts)
-    for packet, span, n_nonzero in zip(packets, spans, group_sums(stands_for_key, sizes).tolist()):
-        packet.update(_pack(totals[:, span]), n_nonzero=n_nonzero)
-    yield pa.RecordBatch.from_pylist(packets, schema)
+    keys, values = _open(packets)
+    order, starts = _group(keys)
+    totals = np.stack([combine.reduceat(column[order], starts) for column in values])
+    replies = _replies(packets, _spread(totals, order, starts), np.count_nonzero(totals[0]))
+    yield pa.RecordBatch.from_pylist(list(replies), schema)
+
+
+def _fan_out(n_ranges: int) -> int:
+    """The least factor that leads to ``n_ranges`` in as few steps as ``MAX_FAN_OUT`` allows."""
+    n_steps = 1
+    while MAX_FAN_OUT**n_steps < n_ranges:
+        n_steps += 1
+    return min(math.ceil(n_ranges ** (1 / n_steps)), MAX_FAN_OUT)
+
+
+def _answers(packets: DataFrame, combine: np.ufunc, n_ranges: int, n_tasks: int) -> DataFrame:
+    """The replies to ``packets`` for ``n_ranges`` ranges, with work for ``n_tasks`` tasks."""
+    packet_schema, answer_schema = arrow_schema(_PACKET), arrow_schema(_ANSWER)
+    relays_per_range = math.ceil(n_tasks / n_ranges)
+    if relays_per_range == 1:
+        by_range = packets.repartitionById(n_ranges, "key_range")
+        return by_range.mapInArrow(partial(_answer, combine, answer_schema), _ANSWER)
+    n_narrower = n_ranges * _fan_out(relays_per_range)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        received = asked.to_pylist()
+        onward = _questions(received[0]["relay"], *_open(received), combine, n_narrower)
+        return pa.Table.from_pylist(list(onward), packet_schema)
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        received = asked.to_pylist()
+        keys, values = _open(received)
+        totals = Totals(answers.sort_by("key_range").to_pylist()).of(keys, len(values))
+        replies = _replies(received, totals, sum(answers["n_nonzero"].to_pylist()))
+        return pa.Table.from_pylist(list(replies), answer_schema)
+
+    relay = F.pmod(F.xxhash64("sender"), F.lit(relays_per_range)) * n_ranges + F.col("key_range")
+    questions = stored(packets.withColumn("relay", relay), "questions")
+    relays = questions.repartition(n_tasks, "relay").groupBy("relay")
+    onward = partial(_answers, relays.applyInArrow(pass_on, _PACKET), combine, n_narrower, n_tasks)
+    answers = stored_result(packets.sparkSession, onward, "answers").repartition(n_tasks, "sender")
+    return relays.cogroup(answers.groupBy("sender")).applyInArrow(hand_back, _ANSWER)
 
 
 @dataclass(frozen=True)
@@ -164,14 +225,11 @@ class Blocks:
 
         The keys must be well-mixed unsigned 64-bit hashes, and may repeat.
         """
-        answer_schema = f"{_PACKET}, n_nonzero bigint"
-        ask = partial(_ask, keyed_values, combine, self.n_ranges, arrow_schema(_PACKET))
-        answers = (
-            self.table.mapInArrow(ask, _PACKET)
-            .repartitionById(self.n_ranges, "key_range")
-            .mapInArrow(partial(_answer, combine, arrow_schema(answer_schema)), answer_schema)
-        )
-        return Tally(stored(answers, "tally"))
+        n_widest = _fan_out(self.n_ranges)
+        ask = partial(_ask, keyed_values, combine, n_widest, arrow_schema(_PACKET))
+        packets = self.table.mapInArrow(ask, _PACKET)
+        answers = partial(_answers, packets, combine, n_widest, self.n_ranges)
+        return Tally(stored_result(self.table.sparkSession, answers, "tally"))
 
     def map(
         self, function: Callable[..., Columns], tallies: Sequence[Tally], schema: str
@@ -190,5 +248,5 @@ class Blocks:
             tally.packets.withColumn("tally_no", F.lit(number))
             for number, tally in enumerate(tallies)
         )
-        answers = reduce(DataFrame.unionByName, numbered).groupBy("block_id")
+        answers = reduce(DataFrame.unionByName, numbered).groupBy("sender")
         return self.table.groupBy("block_id").cogroup(answers).applyInArrow(apply, schema)
