@@ -134,7 +134,7 @@ def _indexed(sets: DataFrame, threshold: Fraction) -> DataFrame:
     schema = "doc_id bigint, shingles array<bigint>, probes array<bigint>, listings array<bigint>"
     blocks = Blocks.store(sets, sized_by="shingles")
     holders = blocks.tally(partial(_signatures, threshold))
-    blocks = Blocks.store(blocks.map(partial(_allocate, threshold), [holders], schema), "shingles")
+    blocks = blocks.rewrite(partial(_allocate, threshold), [holders], schema)
     first_probers = blocks.tally(_probers, np.minimum)
     return (
         blocks.map(_keep_probed, [first_probers], f"{schema}, relatives array<bigint>")

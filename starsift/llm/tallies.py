@@ -32,6 +32,7 @@ BLOCK_BYTES = 2 * 2**20
 BYTES_PER_RANGE = 8 * 2**20
 MAX_FAN_OUT = 1_024
 
+_BLOCK = "n_bytes bigint, rows binary"
 _PACKET = "sender bigint, key_range int, n_keys int, n_columns int, packed binary"
 _ANSWER = f"{_PACKET}, n_nonzero bigint"
 
@@ -214,10 +215,13 @@ class Blocks:
     @classmethod
     def store(cls, rows: DataFrame, sized_by: str) -> Blocks:
         """Store ``rows`` in blocks of bounded size in the column ``sized_by``."""
-        blocks = map_batches(rows, _serialize, "n_bytes bigint, rows binary", sized_by, BLOCK_BYTES)
+        return cls._numbered(map_batches(rows, _serialize, _BLOCK, sized_by, BLOCK_BYTES))
+
+    @classmethod
+    def _numbered(cls, blocks: DataFrame) -> Blocks:
         table = stored(blocks.withColumn("block_id", F.monotonically_increasing_id()), "blocks")
         n_bytes = table.agg(F.sum("n_bytes")).first()[0] or 0
-        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_cores = blocks.sparkSession.sparkContext.defaultParallelism
         return cls(table, max(n_cores, -(-n_bytes // BYTES_PER_RANGE)))
 
     def tally(self, keyed_values: KeyedValues, combine: np.ufunc = np.add) -> Tally:
@@ -250,3 +254,17 @@ class Blocks:
         )
         answers = reduce(DataFrame.unionByName, numbered).groupBy("sender")
         return self.table.groupBy("block_id").cogroup(answers).applyInArrow(apply, schema)
+
+    def rewrite(
+        self, function: Callable[..., Columns], tallies: Sequence[Tally], schema: str
+    ) -> Blocks:
+        """Like :meth:`map`, and store each block's result as a block.
+
+        One Python step does both. Two in a row would each keep a worker process on every core.
+        """
+        row_schema = arrow_schema(schema)
+
+        def new_block(rows: pa.RecordBatch, *totals: Totals) -> Columns:
+            return _serialize(pa.RecordBatch.from_pydict(function(rows, *totals), row_schema))
+
+        return self._numbered(self.map(new_block, tallies, _BLOCK))
