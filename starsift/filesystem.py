@@ -13,6 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+UNCOMMITTED_FOLDER = "_temporary"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -38,9 +39,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_vacant(spark: SparkSession, path: str) -> bool:
-    """Whether there is nothing at ``path``, or only an empty folder."""
+    """Whether ``path`` holds nothing, apart from what a write left that was never committed."""
     file_system, location = _open(spark, path)
-    return not file_system.exists(location) or len(file_system.listStatus(location)) == 0
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return all(one.isDirectory() and one.getPath().getName() == UNCOMMITTED_FOLDER for one in found)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

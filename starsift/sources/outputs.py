@@ -23,8 +23,8 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
 def replacing_output(rows: DataFrame, folder: str, kind: str) -> Iterator[DataFrameWriter]:
     """Yield a writer for a folder that the user named, and then mark the folder as a ``kind``.
 
-    Only an empty folder or one with the same mark is accepted, so a mistyped path can replace
-    neither a table of the user's nor another job's output.
+    Only a folder with the same mark or without committed files is accepted. So a mistyped path can
+    replace neither a table of the user's nor another job's output, and a killed job can run again.
     """
     spark, marker = rows.sparkSession, join_path(folder, f"_starsift-{kind}")
     if not is_vacant(spark, folder) and not exists(spark, marker):

@@ -94,6 +94,15 @@ def test_an_output_replaces_only_one_of_its_own_kind(spark, tmp_path):
     assert spark.read.text(f"{tmp_path}/dump").count() == 1
 
 
+def test_a_job_that_was_killed_while_writing_runs_again(spark, tmp_path):
+    # Made up for the test: what an application leaves when it dies before its commit.
+    attempt = tmp_path / "_temporary" / "0" / "task_1"
+    attempt.mkdir(parents=True)
+    (attempt / "part-00000.txt").write_text("half a li")
+    write_lines(table_of(spark, "line string", [("whole",)]), str(tmp_path), "terms")
+    assert_same_rows(spark.read.text(str(tmp_path)), [("whole",)])
+
+
 def test_occurrence_report_counts_repeats_and_single_letters(spark, inputs, tmp_path):
     jobs.build_occurrence_report(spark, *inputs, str(tmp_path / "out"), k=1)
     lines = [line for part in tmp_path.glob("out/part-*") for line in part.read_text().splitlines()]
