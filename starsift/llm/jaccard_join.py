@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -19,6 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,23 +157,26 @@ def _families(sets: DataFrame) -> DataFrame:
     return connected_components(map_batches(rows, _kinship, schema, sized_by="relatives"))
 
 
-def _verify_tile(threshold: Fraction, spanning: bool, tile: pa.Table) -> list[tuple]:
-    """The links between different classes. If ``spanning``, each link found merges two classes."""
+def _matches(
+    threshold: Fraction, tile: pa.Table, classes: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row, the similar rows of other ``classes`` that are no larger, and their similarities.
+
+    The caller may change ``classes`` between rows.
+    """
     sets, probes, listings = (
         Lists.from_arrow(tile[name].combine_chunks()) for name in ("shingles", "probes", "listings")
     )
-    ids, classes, sizes = tile["doc_id"].to_pylist(), tile["class_id"].to_numpy().copy(), sets.sizes
-    by_bucket = np.argsort(listings.items)
-    listed = np.repeat(np.arange(len(ids)), listings.sizes)[by_bucket]
+    sizes, by_bucket = sets.sizes, np.argsort(listings.items)
+    listed = np.repeat(np.arange(len(tile)), listings.sizes)[by_bucket]
     first, last = (
         np.searchsorted(listings.items[by_bucket], probes.items, side) for side in ("left", "right")
     )
     shingles, set_starts = np.unique(sets.items, return_inverse=True)[1], bounds_of(sizes)
     is_own = np.zeros(len(shingles), bool)
 
-    links = []
     for row, (start, end) in enumerate(pairwise(bounds_of(probes.sizes).tolist())):
-        is_met = np.zeros(len(ids), bool)
+        is_met = np.zeros(len(tile), bool)
         is_met[listed[ranges(first[start:end], last[start:end] - first[start:end])]] = True
         others = np.flatnonzero(is_met & (classes != classes[row]) & (sizes <= sizes[row]))
         if not len(others):
@@ -183,7 +188,14 @@ def _verify_tile(threshold: Fraction, spanning: bool, tile: pa.Table) -> list[tu
         is_own[own] = False
         union = sizes[row] + sizes[others] - shared
         is_link = shared * threshold.denominator >= union * threshold.numerator
-        for other, jaccard in zip(others[is_link].tolist(), (shared / union)[is_link].tolist()):
+        yield row, others[is_link], (shared / union)[is_link]
+
+
+def _verify_tile(threshold: Fraction, spanning: bool, tile: pa.Table) -> list[tuple]:
+    """The links between different classes. If ``spanning``, each link found merges two classes."""
+    ids, classes, links = tile["doc_id"].to_pylist(), tile["class_id"].to_numpy().copy(), []
+    for row, others, similarities in _matches(threshold, tile, classes):
+        for other, jaccard in zip(others.tolist(), similarities.tolist()):
             if classes[other] != classes[row]:
                 links.append((ids[row], ids[other], jaccard))
                 if spanning:
@@ -191,9 +203,20 @@ def _verify_tile(threshold: Fraction, spanning: bool, tile: pa.Table) -> list[tu
     return links
 
 
+def _count_in_tile(threshold: Fraction, tile: pa.Table) -> np.ndarray:
+    """For each set, the ``n_rows`` of all similar sets in other classes."""
+    n_rows, n_links = tile["n_rows"].to_numpy(), np.zeros(len(tile), np.int64)
+    sizes = pc.list_value_length(tile["shingles"]).to_numpy()
+    for row, others, _ in _matches(threshold, tile, tile["class_id"].to_numpy()):
+        n_links[row] += n_rows[others].sum()
+        # A set of the same size finds this one by its own probes.
+        n_links[others[sizes[others] < sizes[row]]] += n_rows[row]
+    return n_links
+
+
 @dataclass(frozen=True)
 class _Join:
-    """The stored steps that both results of the join share."""
+    """The stored steps that all results of the join share."""
 
     similarity: Similarity
     sizes: DataFrame
@@ -203,8 +226,11 @@ class _Join:
 
     @classmethod
     def prepare(cls, docs: DataFrame, similarity: Similarity) -> _Join:
-        spark = docs.sparkSession
-        screened = stored_result(spark, partial(_screened, docs, similarity), "screened")
+        screen = partial(_screened, docs, similarity)
+        return cls.index(stored_result(docs.sparkSession, screen, "screened"), similarity)
+
+    @classmethod
+    def index(cls, screened: DataFrame, similarity: Similarity) -> _Join:
         unsettled = screened.dropna(subset=["doc_id", "digest"])
         copies = later_holders(unsettled.select("doc_id", "digest"), "digest").select(
             "doc_id", F.col("first_id").alias("other_id"), F.lit(1.0).alias("jaccard")
@@ -216,7 +242,7 @@ class _Join:
             .select("doc_id", "shingles")
         )
         index = partial(_indexed, representatives, similarity.threshold)
-        sets = stored_result(spark, index, "indexed")
+        sets = stored_result(screened.sparkSession, index, "indexed")
         members = with_component(sets.select("doc_id", "weight"), _families(sets), "family")
         sizes = screened.select("doc_id", "n_shingles")
         return cls(similarity, sizes, copies, sets, stored(members, "members"))
@@ -259,11 +285,11 @@ class _Join:
         )
         return self._verify(places, spanning=True)
 
-    def links_between_classes(self, members: DataFrame, spanning: bool) -> DataFrame:
-        """The links between members whose ``class_id`` differs.
+    def _meetings(self, members: DataFrame) -> DataFrame:
+        """Where members meet their candidates with another ``class_id``.
 
-        A large class is sliced apart from the rest of its family. A document goes to the tile of
-        its own slice and another only if a bucket pairs it with some other class there.
+        A large class is sliced apart from the rest of its family. A document goes to the ``tile``
+        of its ``home`` slice and another only if a bucket pairs it with some other class ``there``.
         """
         large = self._oversized(members, "class_id").selectExpr("class_id", "class_id AS large")
         parts = join_lookup(members, large, ["class_id"], ["doc_id"])
@@ -284,12 +310,16 @@ class _Join:
             .agg(sole_class.alias("sole"))
             .join(mixed, "bucket", "left_semi")
         )
-        places = (
+        return (
             entries.join(counterparts, ["bucket", "is_probe"])
             .where(~F.col("sole").eqNullSafe(F.col("class_id")))
             .withColumn("tile", F.xxhash64(F.least("home", "there"), F.greatest("home", "there")))
         )
-        return self._verify(places.select("doc_id", "class_id", "tile").distinct(), spanning)
+
+    def links_between_classes(self, members: DataFrame, spanning: bool) -> DataFrame:
+        """The links between members whose ``class_id`` differs."""
+        places = self._meetings(members).select("doc_id", "class_id", "tile")
+        return self._verify(places.distinct(), spanning)
 
     def components(self) -> DataFrame:
         """Every row's size and component. Only sliced families need a second look."""
@@ -315,6 +345,32 @@ class _Join:
             .agg(F.max("jaccard").alias("jaccard"))
         )
 
+    def with_link_counts(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_links`` by ``doc_id``, which must be unique. No pair ever leaves its tile."""
+        count = partial(_count_in_tile, self.similarity.threshold)
+
+        def tile_counts(tile: pa.Table) -> pa.Table:
+            return pa.table({"first_id": tile["doc_id"], "n_links": count(tile)})
+
+        copies = stored(self.copies.selectExpr("doc_id", "other_id AS component_id"), "copies")
+        to_copies = copies.groupBy("component_id").count().toDF("doc_id", "n_links")
+        # The tile of two slices compares only across them, so that each link is seen in one tile.
+        side = F.when(F.col("home") == F.col("there"), F.col("doc_id")).otherwise(F.col("home"))
+        to_other_sets = (
+            self._meetings(self.members.withColumn("class_id", F.col("doc_id")))
+            .select("doc_id", side.alias("class_id"), "tile")
+            .distinct()
+            .join(to_copies, "doc_id", "left")
+            .withColumn("n_rows", F.zeroifnull("n_links") + 1)
+            .join(self.sets.drop("relatives", "weight"), "doc_id")
+            .groupBy("tile")
+            .applyInArrow(tile_counts, "first_id bigint, n_links bigint")
+        )
+        by_set = to_other_sets.union(to_copies).groupBy("first_id")
+        totals = by_set.agg(F.sum("n_links").alias("n_links"))
+        represented = with_component(rows, copies, "first_id")
+        return join_lookup(represented, totals, ["first_id"], ["doc_id"]).fillna(0, ["n_links"])
+
 
 def similarity_components(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach, per row.
@@ -341,6 +397,29 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
     )
 
 
+def count_links(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``n_links``, the number of other rows that it links to.
+
+    Equal sets are counted without being compared. All candidates with different sets are compared,
+    so the time grows with the square of a group of near copies, though no pair is written.
+
+    A null or empty text has no links. Ids play no part: rows with a null or shared id count like
+    any others, and repeated rows link to each other. Other columns are ignored, and an empty table
+    stays empty.
+    """
+
+    def numbered() -> DataFrame:
+        screened = _screened(docs, similarity).withColumnRenamed("doc_id", "given_id")
+        return screened.withColumn("doc_id", F.monotonically_increasing_id())
+
+    def counted() -> DataFrame:
+        rows = stored_result(docs.sparkSession, numbered, "screened")
+        counts = _Join.index(rows, similarity).with_link_counts(rows)
+        return counts.select(F.col("given_id").alias("doc_id"), "n_shingles", "n_links")
+
+    return stored_result(docs.sparkSession, counted, "link-counts")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
     """One row of each component, with all its columns: that of the smallest id, then of the
     smallest text. Rows with a null id belong to no component, and all stay.

@@ -1,6 +1,7 @@
 """The join and its parts against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -10,6 +11,7 @@ from starsift.llm import groups, tallies
 from starsift.llm.groups import connected_components
 from starsift.llm.jaccard_join import (
     Similarity,
+    count_links,
     drop_near_duplicates,
     similar_pairs,
     similarity_components,
@@ -79,6 +81,15 @@ def test_no_link_between_different_sets_is_lost(spark, similarity):
     assert_same_rows(similar_pairs(documents(spark, enumerate(TEXTS)), similarity), links + copies)
 
 
+def test_every_link_is_counted_once_across_slices(spark):
+    sets = [shingles(text, 5) for _, text in ROWS]
+    n_links = Counter(row for *ends, _ in links_of(enumerate(sets), Fraction(4, 5)) for row in ends)
+    assert_same_rows(
+        count_links(documents(spark, ROWS), Similarity(tile_shingles=1_500)),
+        [(doc_id, len(sets[row]), n_links[row]) for row, (doc_id, _) in enumerate(ROWS)],
+    )
+
+
 def test_one_row_of_each_group_stays(spark):
     stay = [(1, prose(1, 100)), (4, "a"), (5, None), (6, None), (None, "b"), (None, "b")]
     go = [(2, prose(1, 101)), (1, prose(1, 100)), (4, "c"), (7, "A"), (7, "A")]
@@ -96,5 +107,6 @@ def test_chains_and_stars_are_connected_across_many_tasks(spark, configure, monk
     )
 
 
-def test_an_empty_table_has_no_components(spark):
-    assert rows_of(similarity_components(documents(spark, []))) == []
+@pytest.mark.parametrize("join", [similarity_components, count_links])
+def test_an_empty_table_stays_empty(spark, join):
+    assert rows_of(join(documents(spark, []))) == []
