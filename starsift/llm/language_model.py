@@ -25,6 +25,8 @@ from starsift.llm.tallies import Blocks, Tally, Totals
 from starsift.llm.words import (
     Words,
     bounds_of,
+    group_equal,
+    group_numbers,
     group_sums,
     ngram_hashes,
     occurrences_in_group,
@@ -109,7 +111,8 @@ def _deleted_events(n_kinds: int, docs: pa.RecordBatch, *totals: Totals) -> Colu
     for share in shares:
         level = 1 - np.frexp(np.maximum(share, 2.0 ** (1 - _SHARE_LEVELS)))[1]
         cells = cells * _SHARE_LEVELS + level
-    cells, cell_of_token = np.unique(cells, return_inverse=True)
+    by_cell, starts = group_equal(cells.view(np.uint64))
+    cells, cell_of_token = cells[by_cell[starts]], group_numbers(by_cell, starts)
     return {
         "bucket": cells // _SHARE_LEVELS ** len(shares),
         "cell": cells,

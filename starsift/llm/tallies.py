@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import Columns, arrow_schema, map_batches
 from starsift.llm.storage import stored, stored_result
-from starsift.llm.words import bounds_of, group_sums
+from starsift.llm.words import bounds_of, group_equal, group_numbers
 
 BLOCK_BYTES = 2 * 2**20
 BYTES_PER_RANGE = 8 * 2**20
@@ -41,8 +41,8 @@ KeyedValues = Callable[[pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]
 
 def _pack(columns: np.ndarray) -> dict[str, object]:
     """Compress 64-bit columns byte plane by byte plane, which shrinks small numbers to little."""
-    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(-1, 8).T
-    packed = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(-1, 8).T.ravel()
+    packed = pa.compress(planes, "zstd", asbytes=True)
     return {"n_columns": columns.shape[0], "n_keys": columns.shape[1], "packed": packed}
 
 
@@ -65,27 +65,16 @@ def _deserialize(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_py(), options=options).read_next_batch()
 
 
-def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys, and where in that order each distinct key starts."""
-    order = np.argsort(keys)
-    in_order = keys[order]
-    is_new = np.ones(len(keys), bool)
-    is_new[1:] = in_order[1:] != in_order[:-1]
-    return order, np.flatnonzero(is_new)
-
-
 def _spread(totals: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Give the totals of the distinct keys to each of their occurrences."""
-    kind = np.empty_like(order)
-    kind[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
-    return totals.take(kind, axis=1)
+    return totals.take(group_numbers(order, starts), axis=1)
 
 
 def _questions(
     sender: int, keys: np.ndarray, values: Sequence[np.ndarray], combine: np.ufunc, n_ranges: int
 ) -> Iterator[dict]:
     """The distinct keys with their totals so far, as a packet for each range that has any."""
-    order, starts = _group(keys)
+    order, starts = group_equal(keys)
     keys = keys[order[starts]]
     totals = [combine.reduceat(column[order], starts, dtype=np.int64) for column in values]
     columns = np.stack([np.diff(keys, prepend=np.uint64(0)).view(np.int64), *totals])
@@ -139,7 +128,7 @@ def _answer(
     if not packets:
         return
     keys, values = _open(packets)
-    order, starts = _group(keys)
+    order, starts = group_equal(keys)
     totals = np.stack([combine.reduceat(column[order], starts) for column in values])
     replies = _replies(packets, _spread(totals, order, starts), np.count_nonzero(totals[0]))
     yield pa.RecordBatch.from_pylist(list(replies), schema)
@@ -202,7 +191,7 @@ class Totals:
     def of(self, keys: np.ndarray, n_columns: int = 1) -> np.ndarray:
         """A row of corpus-wide totals per value column, given the very keys that the block sent."""
         parts = [np.empty((n_columns, 0), np.int64), *map(_unpack, self.packets)]
-        return _spread(np.concatenate(parts, axis=1), *_group(keys))
+        return _spread(np.concatenate(parts, axis=1), *group_equal(keys))
 
 
 @dataclass(frozen=True)

@@ -50,11 +50,40 @@ def group_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds_of(sizes)])
 
 
+def group_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts unsigned 64-bit keys, and where in it each distinct key starts.
+
+    Sorting values is several times faster than sorting positions. So each key's position takes the
+    place of its lowest bits, and keys that differ only there are put right afterwards.
+    """
+    if not len(keys):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    position_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = keys - keys.min()
+    tagged <<= np.uint64(64 - max(int(tagged.max()).bit_length(), 1))
+    tagged &= ~position_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & position_bits).view(np.int64)
+    in_order = keys[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        correction = np.argsort(in_order, kind="stable")
+        order, in_order = order[correction], in_order[correction]
+    return order, np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+
+
+def group_numbers(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each key, its place among the distinct ones, given the result of :func:`group_equal`."""
+    numbers = np.empty_like(order)
+    numbers[order] = owners_of(np.diff(starts, append=len(order)))
+    return numbers
+
+
 def occurrences_in_group(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each hash, how often it occurs in its own one of the consecutive groups."""
     keys = hashes + np.repeat(scramble(np.arange(len(sizes), dtype=np.uint64)), sizes)
-    _, kinds, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    return counts[kinds]
+    kinds = group_numbers(*group_equal(keys))
+    return np.bincount(kinds)[kinds]
 
 
 def ngram_hashes(hashes: np.ndarray, sizes: np.ndarray, longest: int) -> list[np.ndarray]:
