@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from starsift.filesystem import join_path
 from starsift.llm import quality
 from starsift.llm.bpe import encode_documents
+from starsift.llm.byte_bpe import decoded_bytes, encode_corpus
 from starsift.llm.html_extraction import extract_main_text, fit_weights
 from starsift.llm.jaccard_join import similarity_components
 from starsift.llm.language_model import score_documents
 from starsift.llm.license_templates import BASE_PHRASES
 from starsift.llm.licenses import scan_licenses
+from starsift.llm.merge_replay import Ranks
 from starsift.llm.mixing import LEVELS, Recipe, draw_mix
 from starsift.llm.substring_dedup import remove_repeated_passages
 from starsift.llm.token_counts import count_tokens
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 512
 
 TRAINING_MIX = Recipe(
@@ -142,3 +145,14 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_tokens(read_table(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
+
+
+def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's count of byte-level tokens, with digests of them and of what they spell."""
+    ranks = Ranks.load(tokenizer_path(MULTILINGUAL_RANKS))
+    return encode_corpus(read_table(spark, data_dir), ranks).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes("ids", ranks), 256).alias("decoded_sha256"),
+    )
