@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, tab
 BYTES = {bytes([byte]): byte for byte in range(256)}
 PIECES = [
     *"ab the 019 .,-=\n\t\r\x00\x1c\x85\xa0\u2028\u3000éßжя語の한٣²\U0001f600\ufeff",
-    *["'s", "'ll", "'S", "   ", "e\u0301", "<|endoftext|>", "\u0558", "\U00011de0", " international"],
+    *["'s", "'ll", "'S", "   ", "e\u0301", "<|endoftext|>", "\u0558", "\U00011de0", " nation"],
 ]
 
 
