@@ -1,19 +1,30 @@
 """The few file operations that Spark's readers and writers do not offer.
 
 They go through the session's Hadoop file systems, so every path that Spark accepts works here.
+Tasks have no session, and open a folder through PyArrow instead.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 UNCOMMITTED_FOLDER = "_temporary"
+# How the checksum file begins that Hadoop keeps as ``.name.crc`` beside each local file it writes.
+CHECKSUM_MAGIC = b"crc\0"
+
+# What jobs leave beside their data: markers, logs and writes that are not finished.
+_JOB_LEFTOVER = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|\.(spark-)?staging-[0-9a-f-]+|.*\._COPYING_", re.DOTALL
+)
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -32,6 +43,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """A folder's address in the form that :func:`open_folder` takes on any machine."""
+    return quote(qualified(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """A folder's file system, and the prefix of the paths below it."""
+    file_system, root = fs.FileSystem.from_uri(uri)
+    return file_system, root.rstrip("/") + "/"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _open(spark, path)
@@ -63,6 +85,56 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def has_checksum_name(name: str) -> bool:
+    """Whether a file is named like one of Hadoop's checksum files. Only its content can tell."""
+    return name.startswith(".") and name.endswith(".crc")
+
+
+def _is_hidden_from_spark(name: str, is_folder: bool) -> bool:
+    if is_folder and name.startswith(("_metadata", "_common_metadata")):
+        return False
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _hidden_below(file_system: JavaObject, entry: JavaObject, is_hidden: bool) -> Iterator[str]:
+    location, is_folder = entry.getPath(), entry.isDirectory()
+    name = location.getName()
+    if _JOB_LEFTOVER.fullmatch(name):
+        return
+    is_hidden = is_hidden or _is_hidden_from_spark(name, is_folder)
+    if is_folder:
+        for child in file_system.listStatus(location):
+            yield from _hidden_below(file_system, child, is_hidden)
+    elif is_hidden and entry.getLen():
+        if has_checksum_name(name):
+            with closing(file_system.open(location)) as stream:
+                if stream.readNBytes(len(CHECKSUM_MAGIC)) == CHECKSUM_MAGIC:
+                    return
+        yield location.toString()
+
+
+def hidden_data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files with content at a path or glob that Spark's readers pass over because of a name.
+
+    These are the names that start with ``.`` or ``_``, apart from checksums and job leftovers.
+    """
+    file_system, _ = _open(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        file_system = file_system.getLocal(file_system.getConf()).getRaw()
+
+    def matches(pattern: str) -> Sequence[JavaObject]:
+        return file_system.globStatus(_open(spark, pattern)[1]) or []
+
+    parent, _, name = qualified(spark, path).rpartition("/")
+    may_be_hidden = not name[:1].isalnum()
+    entries = [entry for entry in matches(path) if entry.isFile()] if may_be_hidden else []
+    level = f"{parent}/{name}"
+    while matches(level):
+        entries += matches(f"{level}/[._]*")
+        level += "/[^._]*"
+    return [file for entry in entries for file in _hidden_below(file_system, entry, False)]
+
+
 def make_empty_file(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     file_system, location = _open(spark, path)

@@ -35,6 +35,8 @@ _STRICT_OPTIONS = {
     "maxNestingDepth": str(2**31 - 1),
 }
 
+Converter = Callable[[dict[str, Column]], Column]
+
 
 def _parse_one(
     text: Column | str, item_type: DataType, convert: Callable[[Column], Column]
@@ -51,19 +53,30 @@ def _parse_one(
     return let(F.from_json(wrapped, schema, _STRICT_OPTIONS), unwrap)
 
 
-def parse_object(
-    text: Column | str, names: Sequence[str], convert: Callable[[dict[str, Column]], Column]
-) -> Column:
+def _tagged_fields(names: Sequence[str]) -> StructType:
+    keys = [_TAG + name for name in names] + [_END_MARK]
+    return StructType([StructField(key, StringType()) for key in keys])
+
+
+def _convert_fields(item: Column, names: Sequence[str], convert: Converter) -> Column:
+    if all(map(str.isascii, names)) and len({name.lower() for name in names}) == len(names):
+        return convert({name: item[_TAG + name] for name in names})
+    # Spark finds a field without regard to case, so these fields are first named by their place.
+    by_place = _tagged_fields([str(place) for place in range(len(names))])
+    return let(
+        item.cast(by_place),
+        lambda fields: convert({name: fields[key] for name, key in zip(names, by_place.names)}),
+    )
+
+
+def parse_object(text: Column | str, names: Sequence[str], convert: Converter) -> Column:
     """``convert`` applied to the tagged values of the top-level fields ``names``.
 
     The result is null unless ``text`` is exactly one standard JSON object. Of a repeated name,
     the last value counts.
     """
-    keys = [_TAG + name for name in names] + [_END_MARK]
-    item_type = StructType([StructField(key, StringType()) for key in keys])
-    return _parse_one(
-        text, item_type, lambda item: convert({name: item[_TAG + name] for name in names})
-    )
+    fields = _tagged_fields(names)
+    return _parse_one(text, fields, lambda item: _convert_fields(item, names, convert))
 
 
 def is_object(text: Column | str) -> Column:
@@ -71,6 +84,21 @@ def is_object(text: Column | str) -> Column:
     return parse_object(text, [], lambda _: F.lit(True)).isNotNull()
 
 
+def _last_entries(item: Column) -> Column:
+    keys, entries = F.map_keys(item), F.map_entries(item)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
+def object_entries(text: Column | str) -> Column:
+    """An object's last field of each name, as an array of tagged ``(key, value)``, or null."""
+    return _parse_one(text, MapType(StringType(), StringType()), _last_entries)
+
+
 def field_types(text: Column | str) -> Column:
     """An object's top-level fields as an array of ``(field_name, json_type)``, or null."""
 
@@ -80,17 +108,7 @@ def field_types(text: Column | str) -> Column:
             json_type(entry["value"]).alias("json_type"),
         )
 
-    def describe_all(item: Column) -> Column:
-        keys, entries = F.map_keys(item), F.map_entries(item)
-
-        def is_last(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
-
-        has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-        counted = F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
-        return F.transform(counted, describe)
-
-    return _parse_one(text, MapType(StringType(), StringType()), describe_all)
+    return F.transform(object_entries(text), describe)
 
 
 def json_type(value: Column) -> Column:
@@ -121,6 +139,31 @@ def as_long(value: Column) -> Column:
     return value.try_cast("bigint")
 
 
+def as_boolean(value: Column) -> Column:
+    """A tagged value's truth if it is a JSON boolean, else null."""
+    return F.when(value.isin("true", "false"), value == "true")
+
+
+def as_text(value: Column) -> Column:
+    """A tagged value's text if it is a JSON string, else its compact JSON; null stays null."""
+    untagged = F.regexp_replace(value, f'"{_TAG}?{_STRING_LITERAL[1:]}', '"$1')
+    return F.coalesce(as_string(value), F.btrim(untagged, F.lit('"')))
+
+
 def as_array(value: Column) -> Column:
     """A tagged value's items, tagged themselves, if it is a JSON array, else null."""
-    return F.when(value.startswith("["), F.from_json(value, ArrayType(StringType())))
+    items = F.from_json(value, ArrayType(StringType()), _STRICT_OPTIONS)
+    return F.when(value.startswith("["), items)
+
+
+def as_entries(value: Column) -> Column:
+    """The :func:`object_entries` of a tagged value if it is a JSON object, else null."""
+    fields = F.from_json(value, MapType(StringType(), StringType()), _STRICT_OPTIONS)
+    return F.when(value.startswith("{"), let(fields, _last_entries))
+
+
+def as_object(value: Column, names: Sequence[str], convert: Converter) -> Column:
+    """:func:`parse_object` for a tagged value."""
+    fields = F.from_json(value, _tagged_fields(names), _STRICT_OPTIONS)
+    converted = let(fields, lambda item: _convert_fields(item, names, convert))
+    return F.when(value.startswith("{"), converted)

@@ -1,15 +1,27 @@
-"""Loading a review dump into a typed table."""
+"""Loading a review dump into a typed table, by the review schema or by the dump's own."""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.operators.parsing import parse_reviews
+from starsift.filesystem import is_complete, join_path
+from starsift.operators import parsing
+from starsift.operators.inference import (
+    Shape,
+    count_kinds,
+    read_records,
+    scalar_values,
+    schema_report,
+)
+from starsift.sources.dumps import read_numbered_dump
 from starsift.sources.outputs import replacing_output
 
+# The columns that say where a loaded record comes from.
+ORIGIN = ("_file_name", "_line_id")
+
 
 class IngestedDump(NamedTuple):
     """The lines of a dump: the good ones as typed reviews, the bad ones unchanged."""
@@ -22,7 +34,7 @@ def ingest_dump(lines: DataFrame, output_folder: str) -> IngestedDump:
     """Parse each line once, and write Parquet to ``outcome=good`` and ``outcome=bad``."""
     is_good, outcome = F.col("is_good"), F.col("outcome")
     sorted_out = (
-        parse_reviews(lines, "raw_line")
+        parsing.parse_reviews(lines, "raw_line")
         .withColumn("raw_line", F.when(~is_good, F.col("raw_line")))
         .withColumn("outcome", F.when(is_good, "good").otherwise("bad"))
         .drop("is_good")
@@ -34,3 +46,55 @@ def ingest_dump(lines: DataFrame, output_folder: str) -> IngestedDump:
         reviews=stored.where(outcome == "good").drop("outcome", "raw_line"),
         bad_lines=stored.where(outcome == "bad").select(*lines.columns),
     )
+
+
+class LoadedDump(NamedTuple):
+    """The tables that :func:`load_dump` has written."""
+
+    records: DataFrame
+    bad_lines: DataFrame
+    schema_report: DataFrame
+    kind_counts: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> LoadedDump:
+        """Read the tables of a finished load."""
+        paths = [join_path(folder, name) for name in cls._fields]
+        if not all(is_complete(spark, path) for path in paths):
+            raise FileNotFoundError(f"the load at {folder} is missing or unfinished")
+        return cls(*map(spark.read.parquet, paths))
+
+    def values(self) -> DataFrame:
+        """Each scalar of the records on a row of its own, with its origin, pointer and type."""
+        return scalar_values(self.records, Shape.from_counts(self.kind_counts), ORIGIN)
+
+
+def load_dump(
+    spark: SparkSession, dump_path: str, output_folder: str, dump_id: str = ""
+) -> LoadedDump:
+    """Load a JSON-lines dump into a typed table without a declared schema, keeping every field.
+
+    ``records`` has one row per good line, with its origin and one column per field, nested as in
+    the lines. ``schema_report`` describes the fields. ``bad_lines`` keeps the other lines
+    unchanged; they have no say in the schema. A rerun replaces all of these.
+    """
+    lines = read_numbered_dump(spark, dump_path, dump_id)
+    counts = count_kinds(lines)
+    shape = Shape.from_counts(counts)
+    with_origin = lines.select("file_name", "line_id", "raw_line").toDF(*ORIGIN, "raw_line")
+    tables = LoadedDump(
+        records=read_records(with_origin, shape, ORIGIN),
+        bad_lines=parsing.bad_lines(lines),
+        schema_report=schema_report(spark, shape, ORIGIN),
+        kind_counts=counts,
+    )
+    for name, rows in tables._asdict().items():
+        folder = join_path(output_folder, name)
+        with replacing_output(rows, folder, name) as writer:
+            writer.parquet(folder)
+    return LoadedDump.open(spark, output_folder)
+
+
+def describe_dump(lines: DataFrame) -> DataFrame:
+    """Show the schema that a load would give a dump: each field at any depth, with its type."""
+    return schema_report(lines.sparkSession, Shape.from_counts(count_kinds(lines)), ORIGIN)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.keys import review_key
-from starsift.jobs.ingestion import ingest_dump
+from starsift.jobs.ingestion import describe_dump, ingest_dump
+from starsift.operators.inference import Shape, count_kinds, read_records
 from starsift.operators.parsing import bad_lines, error_counts, profile_fields
 from starsift.operators.ranking import slice_rows
 from starsift.operators.sampling import sample_rows, split_rows
@@ -39,6 +40,17 @@ def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(Tables(spark, data_dir).texts("review_lines"))
 
 
+def inferred_dump_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one type of each field of the dumps, nested ones too, and the kinds mixed into it."""
+    return describe_dump(Tables(spark, data_dir).texts("review_lines"))
+
+
+def inferred_dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good dump lines with a typed column for every field, undeclared and nested ones too."""
+    lines = Tables(spark, data_dir).texts("review_lines")
+    return read_records(lines, Shape.from_counts(count_kinds(lines)), keep=["line_id"])
+
+
 def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review that each uploaded key stands for, after overwrites and redeliveries."""
     columns = ("reviewer_id", "asin", "category", "overall", "summary", "review_text")

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.filesystem import is_file, qualified
+from starsift.operators.inference import Shape, count_kinds, read_records
 from starsift.operators.joins import join_lookup
 from starsift.operators.layout import spread
 from starsift.operators.parsing import good_reviews
-from starsift.sources.text_files import read_lines, write_lines
+from starsift.sources.text_files import read_lines, read_placed_lines, write_lines
 from starsift.workspace import materialize
 
 
@@ -28,8 +29,7 @@ def _name_within_dump(spark: SparkSession, path: str) -> Column:
         depth = len(parts) - 1
     else:
         depth = len(list(takewhile(lambda part: not re.search(r"[*?\[{]", part), parts)))
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*/+){{{depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace("file_path", rf"\A(?:[^/]*/+){{{depth}}}", "")
 
 
 def read_numbered_dump(spark: SparkSession, path: str, dump_id: str = "") -> DataFrame:
@@ -43,10 +43,10 @@ def read_numbered_dump(spark: SparkSession, path: str, dump_id: str = "") -> Dat
     """
     split, prefix = ["file_name", "split_start"], f"{dump_id}/" if dump_id else ""
     lines = materialize(
-        read_lines(spark, path).select(
+        read_placed_lines(spark, path).select(
             F.concat(F.lit(prefix), _name_within_dump(spark, path)).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("place"),
+            "split_start",
+            "place",
             F.col("line").alias("raw_line"),
         ),
         "dump-lines",
@@ -67,6 +67,12 @@ def read_reviews(spark: SparkSession, path: str, *columns: str) -> DataFrame:
     return good_reviews(read_dump(spark, path), *columns)
 
 
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """The good lines of a dump with all their fields, in the schema that all of them make up."""
+    lines = read_dump(spark, path)
+    return read_records(lines, Shape.from_counts(count_kinds(lines)))
+
+
 def read_corpus(spark: SparkSession, path: str, dump_id: str = "") -> DataFrame:
     """Reviews with a ``review_no``, from a table named ``*.parquet`` or else from a dump.
 

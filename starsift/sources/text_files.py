@@ -2,17 +2,69 @@
 
 from __future__ import annotations
 
+import codecs
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.filesystem import published_as_file
+from starsift.filesystem import folder_uri, hidden_data_files, published_as_file
 from starsift.sources.outputs import replacing_output
 
+_PAGE_BYTES = 2**22
+_PLACED_SCHEMA = "file_path string, split_start bigint, place bigint, line binary"
+
+
+def _stream_lines(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in files for row in batch.to_pylist()):
+        file_system, path = fs.FileSystem.from_uri(file["uri"])
+        with io.BufferedReader(file_system.open_input_stream(path)) as stream:
+            place = 0
+            while page := stream.readlines(_PAGE_BYTES):
+                if place == 0:
+                    page[0] = page[0].removeprefix(codecs.BOM_UTF8)
+                yield pa.record_batch(
+                    {
+                        "file_path": pa.repeat(file["file_path"], len(page)),
+                        "split_start": pa.repeat(0, len(page)),
+                        "place": range(place, place + len(page)),
+                        "line": [line.removesuffix(b"\n") for line in page],
+                    }
+                )
+                place += len(page)
+
+
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_lines` with each line's ``file_path``, ``split_start`` and ``place``.
+
+    The places of one split of a file are consecutive numbers, in the order of its lines.
+    """
+    encoded_path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.url_decode(encoded_path).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    hidden = hidden_data_files(spark, path)
+    if not hidden:
+        return lines
+    files = pa.table({"file_path": hidden, "uri": [folder_uri(spark, file) for file in hidden]})
+    one_each = spark.createDataFrame(files).repartition(len(hidden))
+    streamed = one_each.mapInArrow(_stream_lines, _PLACED_SCHEMA)
+    return lines.unionByName(streamed.withColumn("line", F.col("line").cast("string")))
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a file, a glob or a folder with its subfolders, in no particular order."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.withColumnRenamed("value", "line")
+    """Each ``line`` of a file, a glob or a folder with its subfolders, in no particular order.
+
+    No name hides a file. Spark's reader refuses those that start with ``.`` or ``_``, so each such
+    file is streamed by a task of its own.
+    """
+    return read_placed_lines(spark, path).select("line")
 
 
 def write_lines(lines: DataFrame, folder: str, kind: str) -> None:
