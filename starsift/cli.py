@@ -13,6 +13,7 @@ from starsift.jobs import (
     classification,
     features,
     ingestion,
+    lookups,
     maintenance,
     moderation,
     term_selection,
@@ -21,12 +22,16 @@ from starsift.operators.parsing import error_counts, profile_fields
 from starsift.operators.sampling import sample_rows
 from starsift.session import SERVICE_SETTINGS, build_session
 from starsift.sources.dumps import read_corpus, read_numbered_dump
+from starsift.sources.review_stores import read_keys
 from starsift.sources.wordlist_files import read_word_lists
+from starsift.streaming.notifications import notify
 
 COMMANDS: dict[str, Callable[..., object]] = {
     "check-dump": error_counts,
     "profile-dump": profile_fields,
     "ingest": ingestion.ingest_dump,
+    "describe-dump": ingestion.describe_dump,
+    "load": ingestion.load_dump,
     "term-report": term_selection.build_term_report,
     "occurrence-report": term_selection.build_occurrence_report,
     "count": term_selection.count_dump,
@@ -43,14 +48,23 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "tune-feature-count": classification.tune_feature_count,
     "stage": moderation.stage_dump,
     "moderate": moderation.moderate_inbox,
+    "upload": moderation.upload_dump,
+    "notify": notify,
+    "moderate-notified": moderation.moderate_notified,
+    "outcomes": moderation.notified_outcomes,
     "publish-stopwords": moderation.publish_stopwords,
     "backfill": moderation.backfill,
     "list": moderation.list_store,
     "documents": moderation.read_documents,
     "scan": moderation.scan_table,
+    "look-up": lookups.look_up,
+    "trace": lookups.trace_reviews,
     "folders-in-use": moderation.list_folders_in_use,
     "inventory": maintenance.inventory_stores,
+    "measure-folders": maintenance.measure_folders,
     "repair": maintenance.repair_results,
+    "repair-reviews": maintenance.repair_reviews,
+    "recount": maintenance.recount_strikes,
 }
 # Only a classifier may be learned from a sample. Every other command covers all its input.
 SAMPLING_COMMANDS = ("train", "compare-selectors", "tune-feature-count")
@@ -60,6 +74,8 @@ TABLE_PARAMETERS = {
     "lines": ("a JSON-lines dump", read_numbered_dump),
     "reviews": ("a JSON-lines dump, or a table of reviews named *.parquet", read_corpus),
     "lists": ("a folder of word lists", read_word_lists),
+    "keys": ("one key, or @ and the path of a file with one key per line", read_keys),
+    "requests": ("a Parquet table of requests", lambda spark, path: spark.read.parquet(path)),
 }
 DUMP_PARAMETERS = ("lines", "reviews")
 PREVIEW_ROWS = 50

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +12,18 @@ from starsift.operators.inventory import (
     PROCESSED_STORE,
     REVIEWER_STORE,
     SENTIMENT_STORE,
+    folder_totals,
     take_stock,
 )
 from starsift.operators.layout import stack_tables
-from starsift.operators.strikes import UPLOAD_ORDER
+from starsift.operators.strikes import UPLOAD_ORDER, reviewer_table
 from starsift.operators.uploads import latest_versions, parse_uploads
 from starsift.operators.wordlists import WordLists
+from starsift.sources.change_log import BucketedLog
 from starsift.sources.inbox import read_document_folder, record_inbox
-from starsift.sources.listing import list_files
+from starsift.sources.listing import list_tree
 from starsift.sources.result_stores import ResultStores
+from starsift.sources.review_stores import ObjectTable, review_store
 from starsift.workspace import materialize
 
 UNREADABLE, MISSING, STALE, CURRENT = "unreadable", "missing", "stale", "current"
@@ -33,20 +38,39 @@ def counted_tables(stores: ResultStores) -> dict[str, DataFrame]:
     }
 
 
-def inventory_stores(spark: SparkSession, review_folder: str, output_folder: str) -> DataFrame:
+def inventory_stores(
+    spark: SparkSession, review_folder: str, output_folder: str, skip_checksums: bool = False
+) -> DataFrame:
     """Count the files and bytes of a review folder, and the entries of each result store.
 
-    Each subfolder that holds files gets a row of its own. Nothing is moderated or changed.
+    Each subfolder gets a row that covers everything below it. Every file counts, unless
+    ``skip_checksums`` leaves out Hadoop's checksums. Nothing is moderated or changed.
     """
-    tables = counted_tables(ResultStores(spark, output_folder))
-    return take_stock(list_files(spark, review_folder), tables)
+    tree = list_tree(spark, review_folder).where(~(F.col("is_checksum") & skip_checksums))
+    return take_stock(tree, counted_tables(ResultStores(spark, output_folder)))
+
+
+def measure_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Show where a store's files and bytes lie: directly in each folder, and anywhere below it."""
+    return folder_totals(list_tree(spark, folder))
+
 
+def recount_strikes(spark: SparkSession, output_folder: str) -> DataFrame:
+    """Count all strikes again, and return the reviewers whose entry had to be corrected.
 
-def _with_findings(objects: DataFrame, stores: ResultStores) -> DataFrame:
+    That is needed only if a service was stopped with strikes uncounted and is never started again.
+    """
+    stores = ResultStores(spark, output_folder)
+    standings = reviewer_table(stores.strikes.read())
+    corrected = materialize(standings.subtract(stores.reviewers.read()), "corrected")
+    stores.reviewers.write(corrected, stores.reviewers.next_batch("recount"))
+    return corrected
+
+
+def _with_findings(objects: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
     """Add each object's ``finding`` and the ``newest`` upload that any table has a result from."""
-    tables = (stores.processed, stores.sentiment, stores.flags)
     results = (
-        stack_tables(*(table.read().select("review_id", *UPLOAD_ORDER) for table in tables))
+        stack_tables(*(table.select("review_id", *UPLOAD_ORDER) for table in tables))
         .groupBy("review_id")
         .agg(
             F.collect_list("upload_id").alias("sources"),
@@ -73,15 +97,40 @@ def repair_results(
 
     Returns ``(review_id, upload_id, finding)`` for every stored object. An unreadable object is
     reported and keeps any older result. Earlier strikes stay and none is doubled, so a second run
-    finds nothing to do.
+    finds nothing to do. ``review_folder`` is a table of objects, an inbox or a folder of documents.
     """
+    table = ObjectTable(spark, review_folder).table
     if one_document_per_file:
         uploads = read_document_folder(spark, review_folder)
+    elif table.next_batch().number:
+        uploads = table.read()
     else:
         uploads = record_inbox(spark, review_folder).read()
+    return _repair(uploads, lists, ResultStores(spark, output_folder), BucketedLog.read)
+
+
+def repair_reviews(
+    keys: DataFrame, review_folder: str, lists: WordLists, output_folder: str, layout: str = "table"
+) -> DataFrame:
+    """Repair the results of the stored reviews with the given keys, without scanning any store.
+
+    Returns ``(review_id, upload_id, finding)`` for each of the keys that has an object.
+    """
+    spark, keys = keys.sparkSession, materialize(keys.toDF("key").distinct(), "keys")
+    uploads = review_store(spark, review_folder, layout).fetch(keys)
+    return _repair(uploads, lists, ResultStores(spark, output_folder), lambda one: one.fetch(keys))
+
+
+def _repair(
+    uploads: DataFrame,
+    lists: WordLists,
+    stores: ResultStores,
+    read: Callable[[BucketedLog], DataFrame],
+) -> DataFrame:
     objects = latest_versions(parse_uploads(uploads, "reviewer_id"))
     needs_work = F.col("finding").isin(MISSING, STALE)
-    checked = _with_findings(objects, ResultStores(spark, output_folder))
+    results = [read(table) for table in (stores.processed, stores.sentiment, stores.flags)]
+    checked = _with_findings(objects, results)
     slimmed = checked.withColumn("body", F.when(needs_work, F.col("body")))
     findings = materialize(slimmed, "findings")
 
@@ -94,5 +143,5 @@ def repair_results(
         F.when(is_outranked, just_after).otherwise(F.col("uploaded_at")).alias("uploaded_at"),
         "body",
     )
-    moderate_uploads(due, lists, output_folder)
+    moderate_uploads(due, lists, stores.folder)
     return findings.select("review_id", "upload_id", "finding")

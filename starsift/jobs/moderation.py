@@ -9,26 +9,40 @@ from pyspark.sql import functions as F
 
 from starsift.filesystem import join_path
 from starsift.operators.inventory import newest_first_listing
-from starsift.operators.moderation import Moderator
+from starsift.operators.moderation import Moderator, joined_token_columns
 from starsift.operators.parsing import REVIEW_FIELDS
-from starsift.operators.strikes import (
-    has_reviewer,
-    review_strikes,
-    reviewer_table,
-    with_reviewer_state,
-)
+from starsift.operators.strikes import has_reviewer, reviewer_table, with_reviewer_state
 from starsift.operators.uploads import PROFANITY, STAGES, lines_as_uploads, resolve_reviews
 from starsift.operators.wordlists import WordLists
-from starsift.sources.inbox import DocumentInbox, read_document_folder, record_inbox
+from starsift.sources.inbox import DocumentInbox, Inbox, read_document_folder, record_inbox
 from starsift.sources.listing import list_files
 from starsift.sources.result_stores import ResultStores
+from starsift.sources.review_stores import review_store
 from starsift.sources.wordlist_files import read_wordlist
 from starsift.streaming.moderation import moderation_service
-from starsift.streaming.stages import BatchModerator
-from starsift.streaming.stopword_refresh import version_feed
+from starsift.streaming.notifications import NotifiedInbox, notification_feed, notify
+from starsift.streaming.stages import BatchModerator, unnest_processed
+from starsift.streaming.stopword_refresh import StopwordVersions
 from starsift.workspace import materialize
 
 
+def _serve(
+    inbox: Inbox,
+    lists: WordLists,
+    stores: ResultStores,
+    progress_folder: str,
+    keep_running: bool,
+    stopword_folder: str,
+) -> None:
+    versions = StopwordVersions(stores.spark, stopword_folder) if stopword_folder else None
+    service = moderation_service(inbox, lists, stores, progress_folder, STAGES, versions)
+    if keep_running:
+        service.start()
+        stores.spark.streams.awaitAnyTermination()
+    else:
+        service.catch_up()
+
+
 def moderate_inbox(
     spark: SparkSession,
     inbox_folder: str,
@@ -47,14 +61,63 @@ def moderate_inbox(
         inbox = DocumentInbox(spark, inbox_folder, join_path(progress_folder, "documents"))
     else:
         inbox = record_inbox(spark, inbox_folder)
-    versions = version_feed(spark, stopword_folder) if stopword_folder else None
     stores = ResultStores(spark, output_folder)
-    service = moderation_service(inbox, lists, stores, progress_folder, STAGES, versions)
-    if keep_running:
-        service.start()
-        spark.streams.awaitAnyTermination()
-    else:
-        service.catch_up()
+    _serve(inbox, lists, stores, progress_folder, keep_running, stopword_folder)
+
+
+def moderate_notified(
+    spark: SparkSession,
+    feed_folder: str,
+    review_folder: str,
+    lists: WordLists,
+    output_folder: str,
+    progress_folder: str,
+    layout: str = "table",
+    keep_running: bool = False,
+    stopword_folder: str = "",
+) -> None:
+    """Moderate the objects of a review store that new notifications name, as they are stored now.
+
+    Neither the store nor the notifications already handled are scanned. A key without an object is
+    recorded among the rejects. ``layout`` is ``table``, ``documents`` or ``hashed``.
+    """
+    stores = ResultStores(spark, output_folder)
+    inbox = NotifiedInbox(
+        notification_feed(spark, feed_folder),
+        review_store(spark, review_folder, layout),
+        join_path(progress_folder, "fetched"),
+        stores.receipts,
+    )
+    _serve(inbox, lists, stores, progress_folder, keep_running, stopword_folder)
+
+
+def notified_outcomes(spark: SparkSession, output_folder: str) -> DataFrame:
+    """Per notified key: whether its last object was a review, and its last review's results."""
+    stores = ResultStores(spark, output_folder)
+    processed = unnest_processed(stores.processed.read())
+    outcomes = stores.receipts.read().select("review_id", "is_readable")
+    for results in (
+        processed.select("review_id", "reviewer_id", *joined_token_columns()),
+        stores.sentiment.read().select("review_id", "sentiment"),
+        stores.flags.read().select("review_id", "is_profane"),
+    ):
+        outcomes = outcomes.join(results, "review_id", "left")
+    with_state = with_reviewer_state(outcomes, stores.reviewers.read(), key="review_id")
+    return with_state.select(*outcomes.columns, "unpolite_count", "status")
+
+
+def _count_bulk_strikes(stores: ResultStores) -> None:
+    """Recount the reviewers named in each bulk batch of strikes that has not been counted yet.
+
+    A batch of strikes and its counts have the same number, so whatever a run that was cut off has
+    left is made up here. A count comes from all the strikes of its reviewer, whoever wrote them.
+    """
+    while (batch := stores.reviewers.next_batch()) < stores.strikes.next_batch():
+        affected = materialize(
+            stores.strikes.read_batch(batch).select("reviewer_id").distinct(), "affected"
+        )
+        standings = reviewer_table(stores.strikes.read_around(affected))
+        stores.reviewers.write(standings.join(affected, "reviewer_id", "left_semi"), batch)
 
 
 def moderate_uploads(
@@ -63,25 +126,32 @@ def moderate_uploads(
     """Upsert the results of ``uploads`` in one batch, keeping all other results and strikes.
 
     A repeated run changes nothing, and it makes up for the strikes of a run that was cut off.
+    Of the earlier results it reads only the strikes of the reviewers who get one now.
     """
     stores = ResultStores(uploads.sparkSession, output_folder)
     BatchModerator(Moderator(lists), stores, stages)(uploads)
     if PROFANITY in stages:
-        earned = review_strikes(stores.flags.changes()).select("reviewer_id", "review_id")
-        stores.strikes.append(earned.subtract(stores.strikes.read()))
-        standings = reviewer_table(stores.strikes.read().distinct())
-        stores.reviewers.write(standings.subtract(stores.reviewers.read()))
+        _count_bulk_strikes(stores)
     return stores
 
 
 def publish_stopwords(spark: SparkSession, stopword_path: str, stopword_folder: str) -> None:
     """Make a file the stopword list for all uploads from now on, even in a running service."""
-    now = F.current_timestamp()
-    text = F.array_join(F.collect_list("word"), "\n").alias("file_text")
     version = read_wordlist(spark, stopword_path).agg(
-        F.unix_micros(now).alias("version_id"), now.alias("uploaded_at"), text
+        F.lit(None).cast("bigint").alias("version_id"),
+        F.lit(None).cast("timestamp").alias("uploaded_at"),
+        F.array_join(F.collect_list("word"), "\n").alias("file_text"),
     )
-    version_feed(spark, stopword_folder).append(version)
+    StopwordVersions(spark, stopword_folder).publish(version)
+
+
+def upload_dump(
+    lines: DataFrame, review_folder: str, feed_folder: str, layout: str = "table"
+) -> None:
+    """Put each of a dump's numbered lines into a review store, and then notify their keys."""
+    uploads = lines_as_uploads(lines)
+    review_store(lines.sparkSession, review_folder, layout).put(uploads)
+    notify(uploads.select("object_key"), feed_folder)
 
 
 def stage_dump(lines: DataFrame, inbox_folder: str) -> None:
@@ -128,9 +198,12 @@ def _line_outcomes(staged: DataFrame, stores: ResultStores) -> DataFrame:
     )
 
 
-def list_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The name, modification time and size of every file in a folder, newest first."""
-    return newest_first_listing(list_files(spark, folder))
+def list_store(spark: SparkSession, folder: str, skip_checksums: bool = False) -> DataFrame:
+    """The name, modification time and size of every file in a folder, newest first.
+
+    ``skip_checksums`` leaves out the files whose content shows them to be Hadoop's checksums.
+    """
+    return newest_first_listing(list_files(spark, folder, skip_checksums))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

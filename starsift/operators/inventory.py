@@ -14,6 +14,7 @@ from starsift.operators.ranking import number_rows
 
 REVIEW_STORE, PROCESSED_STORE = "reviews", "processed"
 SENTIMENT_STORE, REVIEWER_STORE = "sentiment", "profanity"
+WHOLE_STORE = "*"
 
 
 def newest_first_listing(objects: DataFrame) -> DataFrame:
@@ -33,15 +34,49 @@ def summarize_stores(objects: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     return stack_tables(*summaries)
 
 
-def take_stock(files: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`summarize_stores` with the ``folder`` ``*``, and a row per subfolder of ``files``."""
-    folder = F.regexp_extract("object_name", r"(?s)\A(.*)/", 1).alias("folder")
-    by_folder = (
-        files.where(F.col("object_name").contains("/"))
-        .groupBy(F.lit(REVIEW_STORE).alias("store_name"), folder)
-        .agg(F.count("*").alias("entry_count"), F.sum("size_bytes").alias("total_bytes"))
+def folder_totals(tree: DataFrame) -> DataFrame:
+    """One row per folder of a listed tree, empty ones too; ``*`` is the root, at ``depth`` 0.
+
+    ``own_files`` and ``own_bytes`` cover what lies directly in the folder, and so add up to the
+    root's totals. ``entry_count``, ``total_bytes`` and ``checksum_files`` cover all below it.
+    The files are summed per folder first, so only these sums climb the tree.
+    """
+    is_folder, depth = F.col("is_folder"), F.col("depth")
+    steps = F.split("object_name", "/")
+    own = tree.groupBy(F.slice(steps, 1, F.size(steps) - (~is_folder).cast("int")).alias("steps"))
+    sums = own.agg(
+        F.count_if(~is_folder).alias("files"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes"),
+        F.count_if("is_checksum").alias("checksums"),
     )
-    return by_folder.unionByName(summarize_stores(files, tables).withColumn("folder", F.lit("*")))
+    is_own = (depth == F.size("steps")).cast("int")
+    folder = F.when(depth > 0, F.array_join(F.slice("steps", 1, depth), "/")).otherwise(WHOLE_STORE)
+    return (
+        sums.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("steps"))))
+        .groupBy(folder.alias("folder"), depth)
+        .agg(
+            F.sum(F.col("files") * is_own).alias("own_files"),
+            F.sum(F.col("bytes") * is_own).alias("own_bytes"),
+            F.sum("files").alias("entry_count"),
+            F.sum("bytes").alias("total_bytes"),
+            F.sum("checksums").alias("checksum_files"),
+        )
+    )
+
+
+def take_stock(tree: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`summarize_stores` with the ``folder`` ``*``, and the totals of each subfolder."""
+    subfolders = folder_totals(tree).where(F.col("depth") > 0)
+    by_folder = subfolders.select(
+        F.lit(REVIEW_STORE).alias("store_name"), "folder", "entry_count", "total_bytes"
+    )
+    whole = summarize_stores(tree.where(~F.col("is_folder")), tables)
+    return by_folder.unionByName(whole.withColumn("folder", F.lit(WHOLE_STORE)))
+
+
+def requested_keys(requests: DataFrame, *store_names: str) -> DataFrame:
+    """Each ``lookup_key`` that is asked of one of the named stores."""
+    return requests.where(F.col("store_name").isin(*store_names)).select("lookup_key")
 
 
 def answer_requests(
@@ -50,6 +85,7 @@ def answer_requests(
     """Answer each ``(request_id, store_name, lookup_key)`` from the store that it names.
 
     The answer is an object's body, a review's sentiment, or a reviewer's status and strike count.
+    The three tables need hold only the entries of the :func:`requested_keys`.
     """
 
     def entries(store_name: str, rows: DataFrame, key: str, answer: str, *more: str) -> DataFrame:
@@ -67,7 +103,6 @@ def answer_requests(
         entries(SENTIMENT_STORE, sentiment, "review_id", "sentiment"),
         entries(REVIEWER_STORE, reviewers, "reviewer_id", "status", "unpolite_count"),
     )
-    wanted = stored.join(requests.select(*keys).distinct(), keys, "left_semi")
-    return join_lookup(requests, wanted, keys, spread_by=["request_id"]).select(
+    return join_lookup(requests, stored, keys, spread_by=["request_id"]).select(
         "request_id", F.col("is_found").isNotNull().alias("is_found"), "answer", "unpolite_count"
     )

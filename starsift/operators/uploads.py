@@ -77,11 +77,12 @@ def stored_objects(uploads: DataFrame) -> DataFrame:
 def upload_rejects(parsed: DataFrame, stages: Collection[str] = STAGES) -> DataFrame:
     """``(upload_id, stage, review_id, reason)`` for each of ``stages`` that an upload fails.
 
-    An unreadable body fails the two stages that read it. A review without an author fails the
-    profanity check, which has nobody to charge.
+    An absent or unreadable body fails the two stages that read it. A review without an author
+    fails the profanity check, which has nobody to charge.
     """
     is_good = F.col("is_good")
-    unreadable = F.when(~is_good, "the body is not exactly one JSON object")
+    absent = F.when(F.col("body").isNull(), "there is no object under this key")
+    unreadable = absent.when(~is_good, "the body is not exactly one JSON object")
     reasons = {
         PREPROCESSING: unreadable,
         SENTIMENT: unreadable,

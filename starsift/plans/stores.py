@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.sentiment import NEUTRAL
 from starsift.jobs.increments import ReviewerStore
+from starsift.jobs.lookups import look_up, trace_reviews
 from starsift.jobs.maintenance import counted_tables
 from starsift.jobs.moderation import backfill, moderate_uploads, stage_dump
-from starsift.operators.inventory import answer_requests, newest_first_listing, summarize_stores
-from starsift.operators.uploads import PROFANITY, SENTIMENT, stored_objects
+from starsift.operators.inventory import (
+    REVIEW_STORE,
+    SENTIMENT_STORE,
+    newest_first_listing,
+    requested_keys,
+    summarize_stores,
+)
+from starsift.operators.uploads import PROFANITY, SENTIMENT, STAGES, stored_objects
 from starsift.plans.inputs import Run
+from starsift.sources.review_stores import review_store
 from starsift.sources.tables import Tables
 from starsift.streaming.replay import arrival_waves
 
@@ -53,18 +63,25 @@ def non_neutral_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return opinionated.select("review_id", "reviewer_id", "sentiment", "compound")
 
 
+def _filled_stores(run: Run, stages: Collection[str]) -> tuple[str, str]:
+    """The folders of a review store and of result stores that have taken in all uploads."""
+    uploads = run.tables.texts("review_uploads")
+    review_store(uploads.sparkSession, run.path("reviews")).put(uploads)
+    moderate_uploads(uploads, run.tables.word_lists(), run.path("results"), stages)
+    return run.path("reviews"), run.path("results")
+
+
 def lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each request for one stored review, sentiment or reviewer."""
     run = Run(spark, data_dir)
-    uploads = run.tables.texts("review_uploads")
-    stages = [SENTIMENT, PROFANITY]
-    stores = moderate_uploads(uploads, run.tables.word_lists(), run.path("results"), stages)
-    return answer_requests(
-        run.tables.scan("lookup_requests"),
-        stored_objects(uploads),
-        stores.sentiment.read(),
-        stores.reviewers.read(),
-    )
+    return look_up(run.tables.scan("lookup_requests"), *_filled_stores(run, [SENTIMENT, PROFANITY]))
+
+
+def trace_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that the stores hold on each review that a request names."""
+    run = Run(spark, data_dir)
+    keys = requested_keys(run.tables.scan("lookup_requests"), REVIEW_STORE, SENTIMENT_STORE)
+    return trace_reviews(keys, *_filled_stores(run, STAGES))
 
 
 def merge_reviewer_strikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from starsift.plans.shared_sql import (
     UPLOADS,
     flagged,
     latest,
+    preprocessed,
     sentiments,
     standings,
     strikes,
@@ -48,6 +49,19 @@ WITH entries(store_name, lookup_key, answer, unpolite_count) AS (
 SELECT request_id, answer IS NOT NULL AS is_found, answer, unpolite_count
 FROM lookup_requests LEFT JOIN entries USING (store_name, lookup_key)"""
 
+TRACE_REVIEWS_JOB = f"""
+SELECT review_id,
+    CASE WHEN results.id IS NOT NULL THEN 'moderated' WHEN objects.id IS NOT NULL THEN 'unprocessed'
+        ELSE 'absent' END AS finding,
+    objects.json AS body, summary_tokens, text_tokens, reviewer_id, sentiment, compound,
+    negative_share, neutral_share, positive_share, unpolite_count, status
+FROM (
+    SELECT DISTINCT lookup_key AS review_id FROM lookup_requests
+    WHERE store_name IN ('reviews', 'sentiment') AND lookup_key IS NOT NULL)
+    LEFT JOIN {latest(UPLOADS)} objects USING (review_id)
+    LEFT JOIN {sentiments(preprocessed(CURRENT_UPLOADS))} results USING (review_id)
+    LEFT JOIN {standings(UPLOAD_STRIKES)} USING (reviewer_id)"""
+
 MERGE_REVIEWER_STRIKES = f"""
 SELECT reviewer_id, earlier_count, total AS unpolite_count, if(total > 3, 'banned', 'ok') AS status,
     total > 3 AND earlier_count <= 3 AS is_newly_banned

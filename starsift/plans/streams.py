@@ -31,7 +31,7 @@ from starsift.streaming.monitoring import hourly_table, monitoring_service
 from starsift.streaming.predictions import prediction_service, prediction_table
 from starsift.streaming.replay import arrival_waves
 from starsift.streaming.stages import unnest_processed
-from starsift.streaming.stopword_refresh import version_feed
+from starsift.streaming.stopword_refresh import StopwordVersions
 from starsift.streaming.term_counts import LiveTermCounts
 
 
@@ -45,18 +45,21 @@ def _moderate(spark: SparkSession, data_dir: str, stages: Collection[str]) -> Re
 def _moderate_while_lists_change(
     spark: SparkSession, data_dir: str, stages: Collection[str]
 ) -> ResultStores:
-    """The service keeps running here, while the lists are published as the replay reaches them."""
+    """The lists are published as the replay reaches them, both before and after one restart."""
     run = Run(spark, data_dir)
     stores, lists = ResultStores(spark, run.path("results")), run.tables.word_lists()
-    versions = version_feed(spark, run.path("stopword-versions"))
+    versions = StopwordVersions(spark, run.path("stopword-versions"))
     recorded = run.tables.scan("stopword_versions")
     service = moderation_service(run.inbox, lists, stores, run.path("progress"), stages, versions)
-    with service.running() as wait_until_idle:
-        for wave in arrival_waves(run.tables.scan("review_uploads")):
-            due = recorded.where(F.col("uploaded_at") <= wave.agg(F.max("uploaded_at")).scalar())
-            versions.append(due.join(versions.read(), "version_id", "left_anti"))
-            run.inbox.append(wave)
-            wait_until_idle()
+    waves = arrival_waves(run.tables.scan("review_uploads"), waves=4)
+    for waves_until_stop in (waves[:2], waves[2:]):
+        with service.running() as wait_until_idle:
+            for wave in waves_until_stop:
+                reached = wave.agg(F.max("uploaded_at")).scalar()
+                due = recorded.where(F.col("uploaded_at") <= reached)
+                versions.publish(due.join(versions.read(), "version_id", "left_anti"))
+                run.inbox.append(wave)
+                wait_until_idle()
     return stores
 
 

@@ -1,40 +1,29 @@
-"""Tables that change batch by batch, on plain Parquet folders.
+"""Tables that change batch by batch.
 
-Every writer, that is the bulk jobs together or one stream with one progress folder, has a folder of
-its own, and so never replaces what another has written. A batch writes only its own changes, and a
-reader folds them together. So repeating a batch changes nothing, and one that was cut off is
-invisible. Every four batches are folded into a snapshot, every four snapshots into a larger one,
-and so on: the folders to read, and the times a row is rewritten, grow only with the logarithm.
+A batch is written to a journal with only its own changes, and a reader folds them together. So
+repeating a batch changes nothing. Every four batches are folded into a snapshot, every four
+snapshots into a larger one, and so on: the folders to read, and the times a row is rewritten, grow
+only with the logarithm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import KW_ONLY, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starsift.filesystem import is_complete, join_path, subfolders
+from starsift.filesystem import is_complete, make_folder, subfolders
 from starsift.operators.ranking import latest_per_key
-from starsift.sources.outputs import overwriting
+from starsift.sources.buckets import Buckets
+from starsift.sources.journal import Batch, Journal
+from starsift.sources.journal_source import batch_name
 
-BULK_WRITER = "bulk"
 SNAPSHOT_FACTOR = 4
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-# A batch's number is spelled as nested folders, so finding the last one lists only small folders.
-_DIGIT_GROUPS = (slice(0, 4), slice(4, 6), slice(6, 8), slice(8, 9))
-_DIGITS = 9
-
-
-class Batch(NamedTuple):
-    """One of a writer's batches, which are numbered from 0."""
-
-    writer: str
-    number: int
+_SNAPSHOT, _BUCKETS_MARK = "snapshot", "_buckets-"
 
 
 def _snapshot_span(number: int) -> int:
@@ -45,93 +34,128 @@ def _snapshot_span(number: int) -> int:
     return span
 
 
+def _fewest_folders(writer: str, end: int, start: int = 0) -> list[str]:
+    """The batches and snapshots that hold the batches from ``start`` up to but not ``end``."""
+    number = end - 1
+    names = [batch_name(writer, number)]
+    while number > start:
+        span = _snapshot_span(number)
+        piece = (number, _SNAPSHOT) if span > 1 else (number - 1,)
+        names.append(batch_name(writer, *piece))
+        number -= span
+    return names
+
+
 @dataclass(frozen=True)
-class ChangeLog:
-    """Batches of rows with ``schema``, which ``fold`` reduces to the current table.
+class ChangeLog(Journal):
+    """A journal of changes, which ``fold`` reduces to the current table.
 
     A table that would count the same changes twice is ``single_writer``, and refuses a second one.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
     fold: Callable[[DataFrame], DataFrame] = lambda changes: changes
     single_writer: bool = False
 
-    def write(self, changes: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Store a writer's next batch, or repeat its last one, and return the stored changes.
+    def write(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Like :meth:`append`, except that repeating a writer's last batch replaces it."""
+        self._store(changes.select(self.columns), self._in_turn(batch))
 
-        The default is the next bulk batch. Only one bulk job may write to a table at a time.
-        """
-        writer, number = batch or self.next_batch()
-        if self.single_writer and set(subfolders(self.spark, self.folder)) - {writer}:
-            raise RuntimeError(f"{self.folder} belongs to another job or progress folder")
-        expected = self.next_batch(writer).number
-        if number not in (expected - 1, expected):
-            raise RuntimeError(f"{self.folder} expects batch {expected} of {writer}, not {number}")
-
-        span, snapshot = _snapshot_span(number), self._path(writer, number, _SNAPSHOT)
-        if span > 1 and not is_complete(self.spark, snapshot):
-            self._write(self.fold(self._read(self._paths(writer, number, number - span))), snapshot)
-        path = self._path(writer, number, _CHANGES)
-        self._write(changes, path)
-        return self._read([path])
-
-    def next_batch(self, writer: str = BULK_WRITER) -> Batch:
-        """The batch that follows the writer's last finished one."""
-        for number in self._numbers_downwards(join_path(self.folder, writer)):
-            if is_complete(self.spark, self._path(writer, number, _CHANGES)):
-                return Batch(writer, number + 1)
-        return Batch(writer, 0)
-
-    def folders_in_use(self, without: Batch | None = None) -> list[str]:
-        """What a reader reads. Older batches and snapshots are never needed again."""
-        ends = map(self.next_batch, subfolders(self.spark, self.folder))
-        paths = [path for end in ends if end.number for path in self._paths(*end)]
-        return [path for path in paths if not without or path != self._path(*without, _CHANGES)]
+    def folders_in_use(self) -> list[str]:
+        """What a reader of the table reads. It never needs the older batches and snapshots."""
+        return list(map(self._path, self._names_in_use()))
 
     def changes(self, without: Batch | None = None) -> DataFrame:
         """The unfolded changes, ``without`` a writer's last batch if that one does not count."""
-        return self._read(self.folders_in_use(without))
+        return self._read(self._names_in_use(without))
 
     def read(self, without: Batch | None = None) -> DataFrame:
         """The current table."""
         return self.fold(self.changes(without))
 
-    def _path(self, writer: str, number: int, kind: str) -> str:
-        digits = f"{number:0{_DIGITS}d}"
-        return join_path(self.folder, writer, *(digits[group] for group in _DIGIT_GROUPS), kind)
+    def _names_in_use(self, without: Batch | None = None) -> list[str]:
+        ends, left_out = map(self.next_batch, self.writers()), without and batch_name(*without)
+        names = (name for end in ends if end.number for name in _fewest_folders(*end))
+        return [name for name in names if name != left_out]
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, names))
+
+    def _store(self, rows: DataFrame, batch: Batch) -> None:
+        if self.single_writer and set(self.writers()) - {batch.writer}:
+            raise RuntimeError(f"{self.folder} belongs to another job or progress folder")
+        span, snapshot = _snapshot_span(batch.number), batch_name(*batch, _SNAPSHOT)
+        if span > 1 and not is_complete(self.spark, self._path(snapshot)):
+            covered = _fewest_folders(*batch, start=batch.number - span)
+            self._write(self.fold(self._read(covered)), snapshot)
+        super()._store(rows, batch)
+
+
+@dataclass(frozen=True)
+class BucketedLog(ChangeLog):
+    """A change log in the :class:`Buckets` of ``key``, whose ``fold`` treats each key apart.
+
+    Each batch is folded before it is stored, so a key that is written again and again makes no
+    bucket large. Where the fold leaves ``many_rows_per_key``, several tasks write a hot bucket.
+
+    The table keeps as many buckets as the session had shuffle partitions at its first write.
+    """
 
-    def _paths(self, writer: str, end: int, start: int = 0) -> list[str]:
-        """The fewest folders that hold the batches from ``start`` up to but not ``end``."""
-        number = end - 1
-        paths = [self._path(writer, number, _CHANGES)]
-        while number > start:
-            span = _snapshot_span(number)
-            piece = (number, _SNAPSHOT) if span > 1 else (number - 1, _CHANGES)
-            paths.append(self._path(writer, *piece))
-            number -= span
-        return paths
+    _: KW_ONLY
+    key: str
+    many_rows_per_key: bool = False
 
-    def _numbers_downwards(self, folder: str, digits: str = "") -> Iterator[int]:
-        if len(digits) == _DIGITS:
-            yield int(digits)
-            return
-        for name in reversed(subfolders(self.spark, folder)):
-            yield from self._numbers_downwards(join_path(folder, name), digits + name)
+    def read_around(self, keys: DataFrame, without: Batch | None = None) -> DataFrame:
+        """The current rows of ``keys`` alone if these are few, or else of the whole table."""
+        names = self._names_in_use(without)
+        changes = self._read(names)
+        return self.fold(self._buckets().narrow(changes, keys) if names else changes)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        overwriting(rows.select(*StructType.fromDDL(self.schema).fieldNames())).parquet(path)
+    def fetch(self, keys: DataFrame, without: Batch | None = None) -> DataFrame:
+        """The current rows of ``keys``, a table of one column that is read twice.
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        A few keys open only their own pages. Many are sent to the buckets, which stay in place.
+        """
+        rows = self.read_around(keys, without)
+        return rows.join(keys.toDF(self.key).distinct(), self.key, "left_semi").select(rows.columns)
+
+    def _buckets(self) -> Buckets:
+        """The table's layout, which is fixed here if the table has no batch yet."""
+        names = subfolders(self.spark, self.folder)
+        if not names:
+            names = [_BUCKETS_MARK + self.spark.conf.get("spark.sql.shuffle.partitions")]
+            make_folder(self.spark, self._path(names[0]))
+        marks = [name for name in names if name.startswith(_BUCKETS_MARK)]
+        if len(marks) != 1:
+            raise RuntimeError(f"{self.folder} is not a table with one number of buckets")
+        return Buckets(self.key, int(marks[0].removeprefix(_BUCKETS_MARK)))
+
+    def _store(self, rows: DataFrame, batch: Batch) -> None:
+        super()._store(self.fold(rows), batch)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        buckets = self._buckets()
+        if self.many_rows_per_key:
+            arranged = rows.hint("rebalance", buckets.count, self.key)
+        else:
+            # Spark leaves this shuffle out where the fold has just made the same one.
+            arranged = rows.repartition(buckets.count, self.key)
+        buckets.write(arranged, self._path(name))
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return super()._read(names)
+        return self._buckets().read(self.spark, self.schema, self.folder, names)
 
 
 def keyed_table(
     spark: SparkSession, folder: str, schema: str, keys: Sequence[str], version: Sequence[str]
-) -> ChangeLog:
-    """A table of upserts: per key, the row with the greatest ``version``, whenever it came."""
-    return ChangeLog(spark, folder, schema, lambda changes: latest_per_key(changes, keys, version))
+) -> BucketedLog:
+    """A table of upserts: per key, the row with the greatest ``version``, whenever it came.
+
+    It is bucketed by the first of its ``keys``.
+    """
+    latest = partial(latest_per_key, keys=keys, version=version)
+    return BucketedLog(spark, folder, schema, latest, key=keys[0], many_rows_per_key=len(keys) > 1)
 
 
 def counter_table(

@@ -6,16 +6,16 @@ from dataclasses import dataclass
 from threading import Lock
 from typing import Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import make_folder
-from starsift.sources.listing import list_files, with_contents
+from starsift.sources.journal import MAX_BATCH_BYTES, Batch
+from starsift.sources.listing import list_files
+from starsift.sources.object_files import fetch_files
 from starsift.sources.tables import SCHEMAS
 from starsift.workspace import materialize, scratch_scope
 
-# A backlog is worked off in batches of at most this size, so that a failure repeats little.
-MAX_BATCH_BYTES = 256 * 2**30
 # By default a stream ignores a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -23,9 +23,6 @@ _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 class Inbox(Protocol):
     """A source of ``(upload_id, object_key, uploaded_at, body)``."""
 
-    def read(self) -> DataFrame:
-        """Everything that has arrived."""
-
     def stream(self) -> DataFrame:
         """Everything that has arrived or will arrive."""
 
@@ -38,6 +35,14 @@ class PolledInbox(Inbox, Protocol):
         """Look for arrivals."""
 
 
+@runtime_checkable
+class FetchingInbox(Inbox, Protocol):
+    """An inbox whose stream only names the uploads."""
+
+    def fetch(self, notifications: DataFrame, batch: Batch) -> DataFrame:
+        """The uploads that one batch of the stream names; the same ones if it is repeated."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """An append-only folder of Parquet files with a fixed schema."""
@@ -68,14 +73,19 @@ def record_inbox(spark: SparkSession, folder: str) -> Feed:
     return Feed(spark, folder, SCHEMAS["review_uploads"])
 
 
+def document_version() -> Column:
+    """The ``upload_id`` of a listed or fetched file, which changes when it is written again."""
+    return F.xxhash64("object_name", "modified_at", "size_bytes")
+
+
 def _document_versions(spark: SparkSession, folder: str) -> DataFrame:
-    upload_id = F.xxhash64("object_name", "modified_at", "size_bytes").alias("upload_id")
-    return list_files(spark, folder).select(upload_id, "object_name", "modified_at")
+    files = list_files(spark, folder, skip_checksums=True)
+    return files.select(document_version().alias("upload_id"), "object_name")
 
 
 def _as_uploads(versions: DataFrame, folder: str) -> DataFrame:
-    return with_contents(versions, folder).select(
-        "upload_id",
+    return fetch_files(versions.select("object_name"), folder).select(
+        document_version().alias("upload_id"),
         F.col("object_name").alias("object_key"),
         F.col("modified_at").alias("uploaded_at"),
         F.col("content").cast("string").alias("body"),
@@ -92,6 +102,7 @@ class DocumentInbox:
 
     New files are copied into a :func:`record_inbox` at ``journal_folder``, and the stream follows
     that. So its batches are bounded, and a repeated batch sees the same bodies as the first time.
+    Each poll lists the whole folder; where its writers can send notifications, use those instead.
     """
 
     def __init__(

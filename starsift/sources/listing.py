@@ -1,4 +1,4 @@
-"""The files below a folder, as a table. The executors list and read them.
+"""The files below a folder, as a table. The executors list them.
 
 Spark's own file sources leave out empty files and names that start with ``.`` or ``_``, and gather
 the whole listing on the driver.
@@ -9,50 +9,32 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import partial
+from importlib.util import find_spec
 from itertools import islice
-from urllib.parse import quote
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.filesystem import exists, qualified
+from starsift.filesystem import CHECKSUM_MAGIC, exists, folder_uri, has_checksum_name, open_folder
 from starsift.operators.layout import stack_tables
+from starsift.sources.object_files import Batches, dealt_out
+from starsift.sources.object_pages import Pager, S3Pager, list_pages
 from starsift.workspace import materialize
 
 PAGE_ENTRIES = 10_000
-PAGE_BYTES = 16 * 2**20
 
 _NAME_SCHEMA = "object_name string, is_folder boolean"
-
-Batches = Iterator[pa.RecordBatch]
-
-
-def folder_uri(spark: SparkSession, folder: str) -> str:
-    """A folder's address in the form that :func:`open_folder` takes on any machine."""
-    return quote(qualified(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
-
-
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """A folder's file system, and the prefix of the paths below it."""
-    file_system, root = fs.FileSystem.from_uri(uri)
-    return file_system, root.rstrip("/") + "/"
-
-
-def _is_checksum(folder: str, name: str) -> bool:
-    """Hadoop keeps ``.name.crc`` beside each local file that it writes."""
-    is_named_so = name.startswith(".") and name.endswith(".crc")
-    return is_named_so and os.path.isfile(os.path.join(folder, name[1:-4]))
+_ENTRY_SCHEMA = f"{_NAME_SCHEMA}, modified_at timestamp, size_bytes bigint, is_checksum boolean"
 
 
 def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
     """The path of each entry and whether it is a folder. A mounted folder is read as a stream."""
     if isinstance(file_system, fs.LocalFileSystem):
         with os.scandir(folder) as found:
-            for entry in found:
-                if not _is_checksum(folder, entry.name):
-                    yield entry.path, entry.is_dir()
+            yield from ((entry.path, entry.is_dir()) for entry in found)
     else:
         for info in file_system.get_file_info(fs.FileSelector(folder)):
             yield info.path, info.type == fs.FileType.Directory
@@ -69,66 +51,77 @@ def name_pages(uri: str, folders: Batches) -> Batches:
             yield pa.record_batch({"object_name": names, "is_folder": is_folder})
 
 
-def _describe(uri: str, files: Batches) -> Batches:
-    file_system, prefix = open_folder(uri)
-    for batch in files:
-        names = batch["object_name"]
-        found = file_system.get_file_info([prefix + name for name in names.to_pylist()])
-        times = pa.array([info.mtime_ns or 0 for info in found], pa.int64())
-        sizes = pa.array([info.size for info in found], pa.int64())
-        yield pa.record_batch({"object_name": names, "modified_ns": times, "size_bytes": sizes})
+def _is_checksum(file_system: fs.FileSystem, info: fs.FileInfo) -> bool:
+    if not (info.is_file and has_checksum_name(info.base_name)):
+        return False
+    try:
+        with file_system.open_input_stream(info.path, compression=None) as stream:
+            return stream.read(len(CHECKSUM_MAGIC)) == CHECKSUM_MAGIC
+    except FileNotFoundError:
+        return False
 
 
-def _read_contents(uri: str, files: Batches) -> Batches:
+def _describe(uri: str, entries: Batches) -> Batches:
     file_system, prefix = open_folder(uri)
-
-    def content(name: str) -> bytes | None:
-        try:
-            with file_system.open_input_stream(prefix + name, compression=None) as stream:
-                return stream.read()
-        except FileNotFoundError:
-            return None
-
-    for batch in files:
-        page, page_bytes = [], 0
-        for end, name in enumerate(batch["object_name"].to_pylist(), start=1):
-            page.append(content(name))
-            page_bytes += len(page[-1] or b"")
-            if page_bytes >= PAGE_BYTES or end == len(batch):
-                rows = batch[end - len(page) : end]
-                yield rows.append_column("content", pa.array(page, pa.binary()))
-                page, page_bytes = [], 0
-
-
-def _dealt_out(names: DataFrame) -> DataFrame:
-    """Spread names over the cores, since each stands for a request to the file system."""
-    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, "object_name")
+    for batch in entries:
+        names = batch["object_name"].to_pylist()
+        found = file_system.get_file_info([prefix + name for name in names])
+        times = [(info.mtime_ns or 0) // 1_000 for info in found]
+        yield (
+            batch.append_column("modified_at", pa.array(times, pa.timestamp("us", "UTC")))
+            .append_column("size_bytes", pa.array([info.size for info in found], pa.int64()))
+            .append_column("is_checksum", pa.array(_is_checksum(file_system, one) for one in found))
+        )
+
+
+def _pager_of(folder: str) -> Pager | None:
+    """The pager of a folder on S3, if the package ``boto3`` is installed."""
+    scheme, _, location = folder.partition("://")
+    if scheme not in ("s3", "s3a") or find_spec("boto3") is None:
+        return None
+    bucket, _, prefix = (location.rstrip("/") + "/").partition("/")
+    return S3Pager(bucket, prefix)
+
+
+def _paged_tree(spark: SparkSession, pager: Pager) -> DataFrame:
+    # An object store has no folders, but some tools mark one by an empty object named like it.
+    is_folder = F.col("object_name").endswith("/") & (F.col("size_bytes") == 0)
+    name = F.when(is_folder, F.rtrim("object_name", F.lit("/"))).otherwise(F.col("object_name"))
+    return list_pages(spark, pager).select(
+        name.alias("object_name"),
+        is_folder.alias("is_folder"),
+        "modified_at",
+        F.when(~is_folder, F.col("size_bytes")).alias("size_bytes"),
+        F.lit(False).alias("is_checksum"),
+    )
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(object_name, modified_at, size_bytes)`` of every file below ``folder``, at any depth.
+def list_tree(spark: SparkSession, folder: str | Pager) -> DataFrame:
+    """``(object_name, is_folder, modified_at, size_bytes, is_checksum)`` of all below ``folder``.
 
-    The tree is listed one level at a time. No file is opened.
+    A file system is listed one level at a time, and an object store in ranges of names; pass its
+    :data:`Pager` for one that is not S3. ``is_checksum`` marks the files that Hadoop keeps beside
+    local ones. It goes by their first bytes, and no file is opened unless it is named like one.
     """
+    if callable(folder):
+        return _paged_tree(spark, folder)
     if not exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
     uri, levels = folder_uri(spark, folder), []
+    if pager := _pager_of(unquote(uri)):
+        return _paged_tree(spark, pager)
+
     folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("object_name"))
     while not folders.isEmpty():
         pages = folders.mapInArrow(partial(name_pages, uri), _NAME_SCHEMA)
         levels.append(materialize(pages, "names"))
-        folders = _dealt_out(levels[-1].where("is_folder"))
-
-    files = _dealt_out(stack_tables(*levels).where(~F.col("is_folder"))).mapInArrow(
-        partial(_describe, uri), "object_name string, modified_ns bigint, size_bytes bigint"
-    )
-    modified_at = F.timestamp_micros(F.expr("modified_ns div 1000")).alias("modified_at")
-    still_there = files.where(F.col("size_bytes").isNotNull())
-    return materialize(still_there.select("object_name", modified_at, "size_bytes"), "listing")
+        folders = dealt_out(levels[-1].where("is_folder"))
+    entries = dealt_out(stack_tables(*levels)).mapInArrow(partial(_describe, uri), _ENTRY_SCHEMA)
+    is_still_there = F.col("is_folder") | F.col("size_bytes").isNotNull()
+    return materialize(entries.where(is_still_there), "listing")
 
 
-def with_contents(files: DataFrame, folder: str) -> DataFrame:
-    """Add the bytes of each ``object_name`` as ``content``, leaving out files that have gone."""
-    read = partial(_read_contents, folder_uri(files.sparkSession, folder))
-    schema = f"{files.schema.toDDL()}, content binary"
-    return _dealt_out(files).mapInArrow(read, schema).where(F.col("content").isNotNull())
+def list_files(spark: SparkSession, folder: str | Pager, skip_checksums: bool = False) -> DataFrame:
+    """``(object_name, modified_at, size_bytes)`` of every file of :func:`list_tree`."""
+    is_skipped = F.col("is_folder") | (F.col("is_checksum") & skip_checksums)
+    return list_tree(spark, folder).where(~is_skipped).drop("is_folder", "is_checksum")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.filesystem import join_path
 from starsift.operators.strikes import UPLOAD_ORDER
-from starsift.sources.change_log import ChangeLog, keyed_table
-from starsift.sources.inbox import Feed
+from starsift.sources.change_log import BucketedLog, ChangeLog, keyed_table
 
 PROCESSED_COLUMNS = (
     "reviewer_id string, original_review string,"
@@ -20,12 +19,17 @@ SENTIMENT_COLUMNS = (
 )
 
 
-def review_table(spark: SparkSession, folder: str, columns: str) -> ChangeLog:
+def review_table(spark: SparkSession, folder: str, columns: str) -> BucketedLog:
     """A table keyed by ``review_id``, with the ``columns`` of each review's latest upload."""
     schema = f"review_id string, upload_id bigint, uploaded_at timestamp, {columns}"
     return keyed_table(spark, folder, schema, ["review_id"], UPLOAD_ORDER)
 
 
+def _distinct_strikes(strikes: DataFrame) -> DataFrame:
+    # Without this shuffle, one task would read the whole bucket of a shared account.
+    return strikes.repartition("reviewer_id", "review_id").distinct()
+
+
 class ResultStores:
     """The result tables below one output folder."""
 
@@ -37,6 +41,14 @@ class ResultStores:
         self.flags = review_table(
             spark, join_path(folder, "flags"), "reviewer_id string, is_profane boolean"
         )
+        # What a service that works from notifications last found under each key.
+        self.receipts = keyed_table(
+            spark,
+            join_path(folder, "receipts"),
+            "review_id string, upload_id bigint, fetched_at timestamp, is_readable boolean",
+            keys=["review_id"],
+            version=["fetched_at"],
+        )
         # Strikes never expire, so a reviewer's highest count is their current one.
         self.reviewers = keyed_table(
             spark,
@@ -52,10 +64,16 @@ class ResultStores:
             fold=DataFrame.distinct,
         )
         # Every strike of every writer, perhaps more than once. The reviewer table counts these.
-        self.strikes = Feed(
-            spark, join_path(folder, "strikes"), "reviewer_id string, review_id string"
+        self.strikes = BucketedLog(
+            spark,
+            join_path(folder, "strikes"),
+            "reviewer_id string, review_id string",
+            _distinct_strikes,
+            key="reviewer_id",
+            many_rows_per_key=True,
         )
 
     def tables(self) -> dict[str, ChangeLog]:
-        """The tables by name."""
-        return {name: table for name, table in vars(self).items() if isinstance(table, ChangeLog)}
+        """The tables by name. The strikes are not among them: a new service reads every batch."""
+        names = ("processed", "sentiment", "flags", "receipts", "reviewers", "rejects")
+        return {name: getattr(self, name) for name in names}

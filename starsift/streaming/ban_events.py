@@ -15,8 +15,9 @@ from starsift.operators.ranking import top_k_per_group
 from starsift.operators.strikes import MAX_STRIKES, strikes_until_ban, upload_strikes
 from starsift.operators.uploads import MODERATED_FIELDS, good_uploads
 from starsift.operators.wordlists import WordLists
-from starsift.sources.change_log import Batch, ChangeLog
-from starsift.sources.inbox import Feed, Inbox
+from starsift.sources.change_log import ChangeLog
+from starsift.sources.inbox import Inbox
+from starsift.sources.journal import Batch, Journal
 from starsift.streaming.service import Service, Step
 
 # Times are microseconds since the epoch here, so that no time zone touches them in Python.
@@ -67,14 +68,15 @@ def ban_event_service(
 ) -> Service:
     """The service that keeps the :func:`ban_table` below ``output_folder`` current."""
     moderator = Moderator(lists)
-    strikes = Feed(spark, join_path(output_folder, "earliest_strikes"), _STRIKE_SCHEMA)
+    strikes = Journal(spark, join_path(output_folder, "earliest_strikes"), _STRIKE_SCHEMA)
 
     def emit_strikes(uploads: DataFrame, batch: Batch) -> None:
         flagged = moderator.flag_profanity(good_uploads(uploads, *MODERATED_FIELDS))
         # However much a reviewer uploads, a batch hands the stateful step only a few of their rows.
         earliest = strikes_until_ban(upload_strikes(flagged))
         struck_at = F.unix_micros("uploaded_at").alias("struck_at")
-        strikes.append(earliest.select("reviewer_id", struck_at, "upload_id", "review_id"))
+        strikes.append(earliest.select("reviewer_id", struck_at, "upload_id", "review_id"), batch)
 
-    bans = Step("bans", running_bans(strikes.stream()), ban_table(spark, output_folder).write)
+    table = ban_table(spark, output_folder)
+    bans = Step("bans", lambda: running_bans(strikes.stream()), table.write)
     return Service(inbox, emit_strikes, progress_folder, bans)

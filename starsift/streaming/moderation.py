@@ -6,8 +6,9 @@
             +--> sentiment
             +--> rejects
 
-The first query handles each batch of uploads and keeps no state. The second follows the strikes
-that it emits and counts them per reviewer in Spark's state store, so a batch never rereads history.
+The first query handles each batch of uploads and keeps no state. The second follows the journal of
+strikes by its offsets and counts them per reviewer in Spark's state store, so a batch neither lists
+nor reads the earlier ones.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from starsift.operators.moderation import Moderator
 from starsift.operators.strikes import reviewer_table
 from starsift.operators.uploads import PROFANITY, STAGES, parse_uploads, upload_rejects
 from starsift.operators.wordlists import WordLists
-from starsift.sources.change_log import Batch
-from starsift.sources.inbox import Feed, Inbox
+from starsift.sources.inbox import Inbox
+from starsift.sources.journal import Batch
 from starsift.sources.result_stores import ResultStores
 from starsift.streaming.service import Service, Step
 from starsift.streaming.stages import BatchModerator
-from starsift.streaming.stopword_refresh import RefreshingModerator
+from starsift.streaming.stopword_refresh import RefreshingModerator, StopwordVersions
 
 
 def running_reviewer_table(strikes: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def moderation_service(
     stores: ResultStores,
     progress_folder: str,
     stages: Collection[str] = STAGES,
-    stopword_versions: Feed | None = None,
+    stopword_versions: StopwordVersions | None = None,
 ) -> Service:
     """The service that keeps ``stores`` current, with all moderation stages or some of them.
 
@@ -53,12 +54,18 @@ def moderation_service(
         moderator = Moderator(lists)
     else:
         moderator = RefreshingModerator(lists, stopword_versions)
-    moderate = BatchModerator(moderator, stores, stages)
-    if PROFANITY not in stages:
-        return Service(inbox, moderate, progress_folder)
-    standings = running_reviewer_table(stores.strikes.stream())
-    count_strikes = Step("reviewers", standings, stores.reviewers.write)
-    return Service(inbox, moderate, progress_folder, count_strikes)
+    run_stages = BatchModerator(moderator, stores, stages)
+
+    def moderate(uploads: DataFrame, batch: Batch) -> None:
+        if stopword_versions is not None:
+            stopword_versions.settle(uploads, batch)
+        run_stages(uploads, batch)
+
+    def standings() -> DataFrame:
+        return running_reviewer_table(stores.strikes.stream())
+
+    counting = [Step("reviewers", standings, stores.reviewers.write)] if PROFANITY in stages else []
+    return Service(inbox, moderate, progress_folder, *counting)
 
 
 def validation_service(inbox: Inbox, stores: ResultStores, progress_folder: str) -> Service:

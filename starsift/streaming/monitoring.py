@@ -10,8 +10,9 @@ from starsift.operators.moderation import Moderator
 from starsift.operators.summaries import summarize_hours
 from starsift.operators.uploads import MODERATED_FIELDS, parse_uploads
 from starsift.operators.wordlists import WordLists
-from starsift.sources.change_log import Batch, ChangeLog, keyed_table
-from starsift.sources.inbox import Feed, Inbox
+from starsift.sources.change_log import ChangeLog, keyed_table
+from starsift.sources.inbox import Inbox
+from starsift.sources.journal import Batch, Journal
 from starsift.streaming.service import Service, Step
 
 _OUTCOME_SCHEMA = (
@@ -38,7 +39,7 @@ def monitoring_service(
     Each upload counts once, in the hour in which it was made, however late or often it arrives.
     """
     moderator = Moderator(lists)
-    outcomes = Feed(spark, join_path(output_folder, "outcomes"), _OUTCOME_SCHEMA)
+    outcomes = Journal(spark, join_path(output_folder, "outcomes"), _OUTCOME_SCHEMA)
 
     def emit_outcomes(uploads: DataFrame, batch: Batch) -> None:
         parsed = parse_uploads(uploads, *MODERATED_FIELDS)
@@ -48,8 +49,10 @@ def monitoring_service(
             for name in ("sentiment", "is_profane")
         ]
         judged = moderated.select("review_id", "upload_id", "uploaded_at", *verdicts)
-        outcomes.append(judged.distinct())
+        outcomes.append(judged.distinct(), batch)
+
+    def hours() -> DataFrame:
+        return summarize_hours(outcomes.stream().dropDuplicates(["review_id", "upload_id"]))
 
-    hours = summarize_hours(outcomes.stream().dropDuplicates(["review_id", "upload_id"]))
     count_hours = Step("hours", hours, hourly_table(spark, output_folder).write)
     return Service(inbox, emit_outcomes, progress_folder, count_hours)

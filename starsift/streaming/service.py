@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.filesystem import join_path
-from starsift.sources.change_log import Batch
-from starsift.sources.inbox import Inbox, PolledInbox
+from starsift.sources.inbox import FetchingInbox, Inbox, PolledInbox
+from starsift.sources.journal import Batch
 from starsift.workspace import scratch_scope
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
 # Spark keeps this id in the progress folder: it survives restarts, and a new folder gets a new one.
 _QUERY_ID = "sql.streaming.queryId"
+_SHORT_INTERVAL = "100 milliseconds"
 
 
 @dataclass(frozen=True)
@@ -29,9 +31,14 @@ class Step:
     """
 
     name: str
-    rows: DataFrame
+    open_stream: Callable[[], DataFrame]
     handle: BatchHandler
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The stream. It is opened at the first start, while the steps before it already work."""
+        return self.open_stream()
+
     def run_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Handle one batch and leave none of its intermediate tables behind."""
         query_id = rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
@@ -41,6 +48,12 @@ class Step:
             self.handle(rows, Batch(f"stream-{query_id}", batch_no))
 
 
+def _wait_until_idle(query: StreamingQuery) -> None:
+    # The first wait can end on a look at the source that began before the last arrival.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 class Service:
     """A step that hands the uploads of ``inbox`` to ``handle``, and ``later_steps`` fed by it.
 
@@ -50,7 +63,12 @@ class Service:
     def __init__(
         self, inbox: Inbox, handle: BatchHandler, progress_folder: str, *later_steps: Step
     ) -> None:
-        self._steps = [Step("uploads", inbox.stream(), handle), *later_steps]
+        def fetch_and_handle(notifications: DataFrame, batch: Batch) -> None:
+            handle(inbox.fetch(notifications, batch), batch)
+
+        self._is_notified = isinstance(inbox, FetchingInbox)
+        first = Step("uploads", inbox.stream, fetch_and_handle if self._is_notified else handle)
+        self._steps = [first, *later_steps]
         self._polled = inbox if isinstance(inbox, PolledInbox) else None
         self._progress_folder = progress_folder
 
@@ -58,21 +76,22 @@ class Service:
         """Start all steps, and a clock that polls the inbox if need be, and leave them running."""
         steps = list(self._steps)
         if self._polled:
-            ticks = steps[0].rows.sparkSession.readStream.format("rate").load()
-            steps.append(Step("polling", ticks, lambda _ticks, _batch: self._poll()))
-        return [self._start(step, processingTime=interval) for step in steps]
+            clock = steps[0].rows.sparkSession.readStream.format("rate")
+            steps.append(Step("polling", clock.load, lambda _ticks, _batch: self._poll()))
+        with ExitStack() as started:
+            queries = [self._start(step, started, processingTime=interval) for step in steps]
+            started.pop_all()
+        return queries
 
     @contextmanager
     def running(self) -> Iterator[Callable[[], None]]:
         """Keep the steps running for a block, which gets a function that waits until they idle."""
-        queries = self.start(interval="100 milliseconds")
+        queries = self.start(_SHORT_INTERVAL)
 
         def wait_until_idle() -> None:
             self._poll()
             for query in queries[: len(self._steps)]:
-                # The first wait can end on a look at the source that began before the last arrival.
-                query.processAllAvailable()
-                query.processAllAvailable()
+                _wait_until_idle(query)
 
         try:
             yield wait_until_idle
@@ -81,20 +100,34 @@ class Service:
                 query.stop()
 
     def catch_up(self) -> None:
-        """Process everything that has arrived, and stop. A later run carries on from there."""
+        """Process everything that has arrived, and stop. A later run carries on from there.
+
+        An inbox of files is read as it is at the start, and notifications until none is waiting.
+        """
         self._poll()
-        for step in self._steps:
-            self._start(step, availableNow=True).awaitTermination()
+        until_idle = {"processingTime": _SHORT_INTERVAL}
+        first_trigger = until_idle if self._is_notified else {"availableNow": True}
+        with ExitStack() as started:
+            first = self._start(self._steps[0], started, **first_trigger)
+            later = [self._start(step, started, **until_idle) for step in self._steps[1:]]
+            if self._is_notified:
+                _wait_until_idle(first)
+            else:
+                first.awaitTermination()
+            for query in later:
+                _wait_until_idle(query)
 
     def _poll(self) -> None:
         if self._polled:
             self._polled.poll()
 
-    def _start(self, step: Step, **trigger: str | bool) -> StreamingQuery:
-        return (
+    def _start(self, step: Step, started: ExitStack, **trigger: str | bool) -> StreamingQuery:
+        query = (
             step.rows.writeStream.outputMode("update")
             .option("checkpointLocation", join_path(self._progress_folder, step.name))
             .foreachBatch(step.run_batch)
             .trigger(**trigger)
             .start()
         )
+        started.callback(query.stop)
+        return query

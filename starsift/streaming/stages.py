@@ -21,8 +21,9 @@ from starsift.operators.uploads import (
     parse_uploads,
     upload_rejects,
 )
-from starsift.sources.change_log import Batch
+from starsift.sources.journal import Batch
 from starsift.sources.result_stores import ResultStores
+from starsift.workspace import materialize
 
 
 def nest_processed(preprocessed: DataFrame) -> DataFrame:
@@ -59,8 +60,9 @@ class BatchModerator:
 
     def __call__(self, uploads: DataFrame, batch: Batch | None = None) -> None:
         parsed = parse_uploads(uploads, *MODERATED_FIELDS)
-        parsed = (parsed if PREPROCESSING in self.stages else parsed.drop("body")).persist()
-        reviews = parsed.where("is_good")
+        if PREPROCESSING not in self.stages:
+            parsed = parsed.withColumn("body", F.when(F.col("body").isNotNull(), ""))
+        reviews = parsed.persist().where("is_good")
         branches = [partial(self._record_rejects, parsed, batch)]
         if SENTIMENT in self.stages:
             branches.append(partial(self._score, reviews, batch))
@@ -81,15 +83,22 @@ class BatchModerator:
         self.stores.sentiment.write(self.moderator.score_sentiment(reviews), batch)
 
     def _flag(self, reviews: DataFrame, batch: Batch | None) -> None:
-        self._record_flags(self.moderator.flag_profanity(reviews), batch)
+        flagged = self.moderator.flag_profanity(reviews).select(self.stores.flags.columns)
+        self._record_flags(materialize(flagged, "flagged"), batch)
 
     def _preprocess(self, reviews: DataFrame, batch: Batch | None) -> None:
-        processed = nest_processed(self.moderator.preprocess(reviews))
-        stored = self.stores.processed.write(processed, batch)
-        if PROFANITY in self.stages:
-            self._record_flags(self.moderator.flag_processed(unnest_processed(stored)), batch)
+        store, processed = self.stores.processed, self.moderator.preprocess(reviews)
+        if PROFANITY not in self.stages:
+            store.write(nest_processed(processed), batch)
+            return
+        # Every version can earn a strike, though the tables keep only a key's latest one.
+        flagged = nest_processed(self.moderator.flag_processed(processed))
+        versions = materialize(flagged.select(*store.columns, "is_profane"), "processed")
+        writes = [partial(write, versions, batch) for write in (store.write, self._record_flags)]
+        run_concurrently(reviews.sparkSession, writes)
 
     def _record_flags(self, flagged: DataFrame, batch: Batch | None) -> None:
-        struck = review_strikes(self.stores.flags.write(flagged, batch))
-        # Streaming deduplication has no map-side step, so a hot key is thinned out here.
-        self.stores.strikes.append(struck.select("reviewer_id", "review_id").distinct())
+        # The strikes go first, so that a review whose results are complete never lacks its strike.
+        struck = review_strikes(flagged).select(self.stores.strikes.columns)
+        self.stores.strikes.append(struck.distinct(), batch)
+        self.stores.flags.write(flagged, batch)

@@ -1,23 +1,89 @@
-"""Moderating with a stopword list that can be replaced while the service runs."""
+"""Moderating with a stopword list that can be replaced while the service runs.
+
+A list and the uploads that it governs are written by different jobs, so they meet at a barrier. A
+service records how far its uploads reach and then looks for lists; a publisher announces a list and
+then looks how far the services have got. Whichever comes second sees the other: either the batch
+waits until the list has landed, or the list takes effect only after all uploads of that batch.
+"""
 
 from __future__ import annotations
 
+import time
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.filesystem import exists, join_path, make_empty_file
 from starsift.operators.as_of import with_version_in_force
 from starsift.operators.moderation import TOKEN_COLUMNS, Moderator, tokenize_reviews
 from starsift.operators.tokens import TokenRewriter
 from starsift.operators.wordlists import WordLists, version_words
-from starsift.sources.inbox import Feed
+from starsift.sources.change_log import ChangeLog
+from starsift.sources.journal import Batch
 from starsift.sources.tables import SCHEMAS
+from starsift.workspace import materialize
+
+# An upload dated further ahead than this has a wrong time, and does not delay later lists.
+MAX_CLOCK_SKEW_SECONDS = 300
+PATIENCE_SECONDS = 600
+
+_POLL_SECONDS = 0.2
+
+
+def _latest_time(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.max("uploaded_at").alias("uploaded_at"))
+
+
+class StopwordVersions:
+    """The folder in which stopword lists are published, by one job at a time, for any services."""
+
+    def __init__(self, spark: SparkSession, folder: str, patience: int = PATIENCE_SECONDS) -> None:
+        self._spark, self._folder, self._patience = spark, folder, patience
+        self._lists = ChangeLog(spark, join_path(folder, "lists"), SCHEMAS["stopword_versions"])
+        self._settled = ChangeLog(
+            spark, join_path(folder, "settled"), "uploaded_at timestamp", _latest_time
+        )
+
+    def read(self) -> DataFrame:
+        """The lists that have landed, as ``(version_id, uploaded_at, file_text)``."""
+        return self._lists.read()
+
+    def publish(self, versions: DataFrame) -> None:
+        """Add lists, each in force from its ``uploaded_at``; all of them or, on an error, none.
+
+        A null time means as soon as possible, and a null ``version_id`` is made from the time. A
+        time that is not after every upload already settled is refused.
+        """
+        versions, batch = materialize(versions, "stopword-versions"), self._lists.next_batch()
+        accepted = versions.limit(0)
+        make_empty_file(self._spark, self._announcement(batch))
+        try:
+            accepted = self._dated(versions)
+        finally:
+            self._lists.append(accepted, batch)
+
+    def settle(self, uploads: DataFrame, batch: Batch) -> None:
+        """Fix the lists of a batch: once this returns, none can appear that would govern it."""
+        is_credible = F.unix_seconds("uploaded_at") <= time.time() + MAX_CLOCK_SKEW_SECONDS
+        self._settled.append(_latest_time(uploads.where(is_credible)), batch)
+        deadline = time.monotonic() + self._patience
+        while exists(self._spark, self._announcement(self._lists.next_batch())):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"a list announced in {self._folder} never came; publish again")
+            time.sleep(_POLL_SECONDS)
 
+    def _announcement(self, batch: Batch) -> str:
+        return join_path(self._folder, "announced", str(batch.number))
 
-def version_feed(spark: SparkSession, folder: str) -> Feed:
-    """Where new stopword lists are published, as ``(version_id, uploaded_at, file_text)``."""
-    return Feed(spark, folder, SCHEMAS["stopword_versions"])
+    def _dated(self, versions: DataFrame) -> DataFrame:
+        micros = F.unix_micros("uploaded_at")
+        settled = F.lit(self._settled.read().select(micros).first()[0]).cast("bigint")
+        if late := versions.where(micros <= settled).select("version_id").first():
+            raise ValueError(f"list {late.version_id} is dated before uploads that are processed")
+        soonest = F.greatest(F.lit(time.time_ns() // 1_000), settled + 1)
+        dated = versions.withColumn("uploaded_at", F.timestamp_micros(F.coalesce(micros, soonest)))
+        return dated.withColumn("version_id", F.coalesce("version_id", micros))
 
 
 def _in_version(word: Column) -> Column:
@@ -29,10 +95,10 @@ class RefreshingModerator(Moderator):
     """Gives each upload the stopword list that was in force when it was made.
 
     ``versions`` is read again for every batch. Before its first entry, ``lists.stopwords`` applies.
-    A list must be published before the uploads that are made under it are processed.
+    A batch must have been settled with ``versions`` before it is preprocessed.
     """
 
-    def __init__(self, lists: WordLists, versions: Feed) -> None:
+    def __init__(self, lists: WordLists, versions: StopwordVersions) -> None:
         super().__init__(lists)
         self._versions = versions
 

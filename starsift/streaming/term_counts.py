@@ -2,64 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsift.filesystem import join_path
+from starsift.operators.strikes import UPLOAD_ORDER
 from starsift.operators.term_counts import TermCounts, as_documents, tally_terms
 from starsift.operators.tokens import TokenRewriter
 from starsift.operators.uploads import good_uploads, latest_versions
-from starsift.sources.change_log import Batch, tally_table
-from starsift.sources.inbox import Feed, Inbox
-from starsift.streaming.service import Service, Step
+from starsift.sources.change_log import tally_table
+from starsift.sources.inbox import Inbox
+from starsift.sources.journal import Batch
+from starsift.sources.result_stores import review_table
+from starsift.streaming.service import Service
 from starsift.workspace import materialize
 
-# The time is in microseconds, so that no time zone touches it in Python. No term holds a space.
-_VERSION_SCHEMA = "made_at bigint, upload_id bigint, category string, terms string"
-_VERSION_FIELDS = ["made_at", "upload_id", "category", "terms"]
-
-
-def _replace_version(
-    review_id: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    columns = (zip(*(part[name].tolist() for name in _VERSION_FIELDS)) for part in arrivals)
-    newest = max(version for versions in columns for version in versions)
-    counted = [tuple(state.get)] if state.exists else []
-    if all(newest[:2] > version[:2] for version in counted):
-        state.update(newest)
-        changes = [(*newest[2:], 1), *((*version[2:], -1) for version in counted)]
-        yield pd.DataFrame(changes, columns=["category", "terms", "sign"])
 
+def newer_versions(offered: DataFrame, counted: DataFrame) -> DataFrame:
+    """The ``offered`` versions that outrank the ``counted`` one, which they get as ``replaced``."""
+    version = F.struct(*UPLOAD_ORDER)
+    replaced = F.struct(version.alias("version"), "category", "tokens").alias("replaced")
+    paired = offered.join(counted.select("review_id", replaced), "review_id", "left")
+    return paired.where(F.col("replaced").isNull() | (version > F.col("replaced.version")))
 
-def signed_documents(versions: DataFrame) -> DataFrame:
-    """Each newer version in a stream with ``sign`` 1, and the one that it replaces with -1.
 
-    The state store holds each review's counted version, so a batch touches only its own reviews.
-    """
-    changes = versions.groupBy("review_id").applyInPandasWithState(
-        _replace_version,
-        "category string, terms string, sign int",
-        _VERSION_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
+def signed_documents(newer: DataFrame) -> DataFrame:
+    """Each of the :func:`newer_versions` with ``sign`` 1, and the one that it replaces with -1."""
+    replaced = newer.where(F.col("replaced").isNotNull()).select("replaced.*")
+    added, withdrawn = (
+        documents.select("category", "tokens", F.lit(sign).alias("sign"))
+        for documents, sign in ((newer, 1), (replaced, -1))
     )
-    return changes.withColumn("tokens", F.array_remove(F.split("terms", " "), ""))
+    return added.unionByName(withdrawn)
 
 
 class LiveTermCounts:
     """Stored term counts of the current reviews.
 
     A newer version of a review withdraws the older one's terms and category and adds its own. A
-    late older version, a redelivery and a bad upload change nothing.
+    late older version, a redelivery and a bad upload change nothing. The counted versions are kept
+    in a bucketed table, from which a batch fetches only those of its own reviews.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"review_id string, {_VERSION_SCHEMA}"
-        self._versions = Feed(spark, join_path(folder, "versions"), schema)
+        columns = "category string, tokens array<string>"
+        self._counted = review_table(spark, join_path(folder, "versions"), columns)
         self.tally = tally_table(spark, join_path(folder, "tally"))
 
     def counts(self) -> TermCounts:
@@ -70,17 +57,15 @@ class LiveTermCounts:
         """The service that updates the counts with each batch of uploads."""
         stopper = TokenRewriter(stopwords=stopwords)
 
-        def tokenize(uploads: DataFrame, batch: Batch) -> None:
+        def count(uploads: DataFrame, batch: Batch) -> None:
             documents = as_documents(good_uploads(uploads, "category", "review_text"))
             distinct = documents.withColumn("tokens", F.array_distinct("tokens"))
-            # However often a key is written, a batch hands the stateful step one version of it.
-            versions = latest_versions(stopper.apply(distinct, "tokens")).withColumns(
-                {"made_at": F.unix_micros("uploaded_at"), "terms": F.array_join("tokens", " ")}
-            )
-            self._versions.append(versions.select("review_id", *_VERSION_FIELDS))
-
-        def count(changes: DataFrame, batch: Batch) -> None:
-            self.tally.write(tally_terms(changes, weight="sign"), batch)
-
-        counting = Step("counts", signed_documents(self._versions.stream()), count)
-        return Service(inbox, tokenize, progress_folder, counting)
+            versions = stopper.apply(distinct, "tokens").select(self._counted.columns)
+            offered = materialize(latest_versions(versions), "versions")
+            # A repeated batch must not take its own first attempt for versions already counted.
+            counted = self._counted.fetch(offered.select("review_id"), without=batch)
+            newer = materialize(newer_versions(offered, counted), "newer-versions")
+            self.tally.write(tally_terms(signed_documents(newer), weight="sign"), batch)
+            self._counted.write(newer, batch)
+
+        return Service(inbox, count, progress_folder)

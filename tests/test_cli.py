@@ -55,6 +55,20 @@ def test_a_dump_can_be_staged_moderated_and_queried(spark, starsift, dump, lists
     assert scan_table(spark, str(out), "flags").count() == 24
 
 
+def test_uploads_are_moderated_from_notifications_and_traced_by_key(
+    spark, starsift, dump, lists_dir, tmp_path
+):
+    reviews, feed, out = tmp_path / "reviews", tmp_path / "feed", tmp_path / "out"
+    starsift("upload", dump, reviews, feed)
+    starsift("notify", "unknown", feed, "--producer", "by-hand")
+    starsift("moderate-notified", feed, reviews, lists_dir, out, tmp_path / "progress")
+    key = scan_table(spark, str(out), "flags", "is_profane").first().review_id
+    (tmp_path / "keys").write_text(f"{key}\nunknown\n")
+    starsift("--save", tmp_path / "traced", "trace", f"@{tmp_path}/keys", reviews, out)
+    traced = spark.read.parquet(f"{tmp_path}/traced").select("finding", "unpolite_count")
+    assert_same_rows(traced, [("moderated", 6), ("absent", None)])
+
+
 @pytest.mark.parametrize("command", ["predict", "active-terms"])
 def test_only_learning_can_be_sampled(command, capsys):
     with pytest.raises(SystemExit):

@@ -14,7 +14,7 @@ def test_an_inventory_counts_every_file_at_any_depth_and_changes_nothing(spark,
         inventory_stores(spark, f"{tmp_path}/reviews", f"{tmp_path}/results"),
         [
             ("reviews", "*", 4, 6),
-            ("reviews", "a", 2, 3),
+            ("reviews", "a", 3, 4),
             ("reviews", "a/b", 1, 1),
             *((name, "*", 0, None) for name in ("processed", "sentiment", "profanity")),
         ],

@@ -15,9 +15,10 @@ from starsift.jobs.increments import ReviewerStore, TermCountStore
 from starsift.jobs.moderation import backfill, list_store, read_documents, stage_dump
 from starsift.plans.stores import stage_dump_job
 from starsift.sources import listing
-from starsift.sources.change_log import Batch, counter_table, keyed_table
+from starsift.sources.change_log import counter_table, keyed_table
 from starsift.sources.dumps import read_corpus, read_numbered_dump
 from starsift.sources.inbox import record_inbox
+from starsift.sources.journal import Batch
 from starsift.sources.tables import SCHEMAS
 from starsift.workspace import materialize, scratch_scope, shared_folder
 from tests.support import assert_same_rows, rows_of, run_sql, table_of, uploads_of
@@ -64,7 +65,7 @@ def test_a_flat_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
         (tmp_path / name).touch()
     root = [pa.record_batch({"object_name": [""]})]
     pages = listing.name_pages(listing.folder_uri(spark, str(tmp_path)), iter(root))
-    assert [len(page) for page in pages] == [4, 4, 2]
+    assert [len(page) for page in pages] == [4, 4, 3]
 
 
 def test_listing_a_folder_includes_empty_hidden_and_nested_files(spark, tmp_path):

@@ -9,10 +9,11 @@ from starsift.operators.term_counts import as_documents, count_terms
 from starsift.session import SERVICE_SETTINGS
 from starsift.sources.inbox import DocumentInbox, record_inbox
 from starsift.sources.result_stores import ResultStores
+from starsift.sources.tables import SCHEMAS
 from starsift.streaming.ban_events import ban_event_service, ban_table
 from starsift.streaming.moderation import moderation_service
 from starsift.streaming.replay import replay
-from starsift.streaming.stopword_refresh import version_feed
+from starsift.streaming.stopword_refresh import StopwordVersions
 from starsift.streaming.term_counts import LiveTermCounts
 from tests.support import assert_same_rows, at_minute, rows_of, table_of, uploads_of
 
@@ -116,13 +117,14 @@ def test_a_service_keeps_bulk_results_and_those_of_a_lost_progress_folder(
 
 
 def test_a_new_stopword_list_changes_only_later_phrase_matches(spark, lists, inbox, tmp_path):
-    stores, versions = ResultStores(spark, f"{tmp_path}/out"), version_feed(spark, f"{tmp_path}/v")
+    stores = ResultStores(spark, f"{tmp_path}/out")
+    versions = StopwordVersions(spark, f"{tmp_path}/v")
     service = moderation_service(inbox, lists, stores, f"{tmp_path}/p", ["profanity"], versions)
     text = review("ann", "dog is gone")
     with service.running() as wait:
         inbox.append(uploads_of(spark, (1, "before", 0, text)))
         wait()
-        versions.append(table_of(spark, versions.schema, [(1, at_minute(5), "is")]))
+        versions.publish(table_of(spark, SCHEMAS["stopword_versions"], [(1, at_minute(5), "is")]))
         inbox.append(uploads_of(spark, (2, "after", 5, text), (3, "late", 4, text)))
         wait()
     flags = stores.flags.read().select("review_id", "is_profane")
