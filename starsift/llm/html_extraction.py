@@ -1,16 +1,17 @@
 """Extracting a page's main text as its maximum-scoring subsequence of tokens.
 
 After Pasternack and Roth, *Extracting Article Text from the Web with Maximum Subsequence
-Segmentation* (2009). Each word adds to the score and each tag takes from it, by the log-odds that
-such a token is content on labelled pages. One linear scan finds the best contiguous region.
+Segmentation* (2009). A word adds the probability that such a word is content on labelled pages,
+and a tag takes away the more, the less often such a tag is. One linear scan finds the best
+contiguous region. Words in it that weigh next to nothing, like an advert between two paragraphs,
+are passed over.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
+from itertools import groupby, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,85 +19,104 @@ from pyspark.sql import functions as F
 
 from starsift.llm.batches import Columns, map_batches, utf8
 from starsift.llm.html_tokens import (
-    ARTICLE,
-    FURNITURE,
+    CONTAINER,
+    FURNITURE_NAME,
+    FURNITURE_TAG,
     INLINE,
-    LINKED_WORD,
-    OUTSIDE,
-    PARAGRAPH,
-    STRUCTURE,
-    UNMARKED,
+    LANDMARK,
+    LINKS,
+    LOOSE,
+    MENTION,
+    NO_HINT,
+    PROSE,
+    TEXT_TAG,
     WORD,
     Token,
     text_of,
     tokenize,
 )
 
-Feature = tuple[str, str]
+Feature = tuple[str, str, int]
 Weights = Mapping[Feature, float]
 
-# Words always score above zero and tags below, within these bounds.
-_WORD_BOUNDS = (0.01, 1.0)
-_TAG_BOUNDS = (-6.0, -0.01)
+# Shape alone never takes a word below the first weight; below the second it is passed over.
+_LEAST_FOR_SHAPE, _NEGLIGIBLE = 0.02, 0.005
+# The tags of a block that is never content cost more than its words add, but not much more.
+_LEAST_TAG_COST, _MOST_TAG_COST = 0.005, {INLINE: 0.04, TEXT_TAG: 0.3, CONTAINER: 0.3}
+# Pages label themselves by their article element, so the cost of crossing one cannot be learned.
+_LANDMARK_COST = 50.0
 
-# How likely a token is to be content before any page is seen. It weighs as much as one token.
-_PRIOR_BY_ZONE = {ARTICLE: 0.99, OUTSIDE: 0.01}
-_PRIOR_BY_KIND = {
-    WORD: 0.8,
-    LINKED_WORD: 0.3,
-    INLINE: 0.5,
-    PARAGRAPH: 0.5,
-    STRUCTURE: 0.1,
-    FURNITURE: 0.1,
-}
+# How likely a token is to be content before any page is seen, and how many tokens that counts for.
+_PRIOR_BY_SHAPE = {PROSE: 0.95, LOOSE: 0.6, LINKS: 0.2}
+_PRIOR_BY_HINT = {MENTION: 0.5, FURNITURE_NAME: 1e-5, FURNITURE_TAG: 1e-5}
+_PRIOR_TOKENS = 20
 
 
 def _is_content(tokens: list[Token], main_text: str) -> list[bool]:
-    """Label the tokens from the first to the last block that ``main_text`` holds, in order."""
+    """Label the blocks that ``main_text`` holds, in order, and the tags between them."""
     wanted, found_up_to, start = f" {' '.join(main_text.split())} ", 0, 0
-    first, last = len(tokens), 0
-    for _, block in groupby(tokens, key=lambda token: token.kind in (WORD, LINKED_WORD, INLINE)):
+    first, last, held = len(tokens), 0, set()
+    for _, block in groupby(tokens, key=lambda token: token.kind in (WORD, INLINE)):
         block = list(block)
         text = text_of(block)
         if text and wanted.startswith(f" {text} ", found_up_to):
             found_up_to += len(text) + 1
             first, last = min(first, start), start + len(block)
+            held.update(range(start, last))
         start += len(block)
-    return [first <= number < last for number in range(len(tokens))]
+    return [
+        number in held or (token.kind != WORD and first <= number < last)
+        for number, token in enumerate(tokens)
+    ]
 
 
-def _observations(html: str, main_text: str | None) -> Iterator[tuple[str, str, bool, int]]:
-    """Each token's zone, kind, label and weight; a marked page also counts as if unmarked."""
+def _labelled(html: str, main_text: str | None) -> Iterator[tuple[Token, bool]]:
+    """The tokens whose label is known. Markup does not tell for furniture within the article."""
     tokens = tokenize(html)
     if main_text is not None:
         labels = _is_content(tokens, main_text)
     else:
-        labels = [token.zone == ARTICLE for token in tokens]
-    if any(labels):
-        for token, label in zip(tokens, labels):
-            for zone in {token.zone, UNMARKED}:
-                yield zone, token.kind, label, token.size
+        tokens = [token for token in tokens if not (token.in_article and token.hint)]
+        labels = [token.in_article for token in tokens]
+    if any(label and token.kind == WORD and token.size for token, label in zip(tokens, labels)):
+        yield from zip(tokens, labels)
 
 
 def _count_features(pages: pa.RecordBatch) -> Columns:
-    counts: Counter[tuple[str, str, bool]] = Counter()
+    counts: Counter[tuple[str, str, int, bool]] = Counter()
     for html, main_text in zip(pages["html"].to_pylist(), pages["main_text"].to_pylist()):
-        for zone, kind, label, n in _observations(html.decode(errors="replace"), main_text):
-            counts[zone, kind, label] += n
-    keys = {name: [key[at] for key in counts] for at, name in enumerate(("zone", "kind", "label"))}
+        for token, label in _labelled(html.decode(errors="replace"), main_text):
+            counts[token.kind, token.shape, token.hint, label] += token.size
+    names = ("kind", "shape", "hint", "label")
+    keys = {name: [key[at] for key in counts] for at, name in enumerate(names)}
     return {**keys, "n": list(counts.values())}
 
 
-def weights_from_counts(counts: Mapping[tuple[str, str, bool], int]) -> Weights:
-    """The bounded log-odds of every zone and kind, from how often each was content or not."""
+def weights_from_counts(counts: Mapping[tuple[str, str, int, bool], int]) -> Weights:
+    """The weight of every kind, shape and hint, from how often each was content or not.
+
+    Shapes and hints are counted apart and multiplied, so that what is learned about a shape also
+    holds on pages that give no hints.
+    """
+    totals = Counter()
+    for (kind, shape, hint, label), n in counts.items():
+        totals[(kind, shape), label] += n
+        totals[hint, label] += n * (kind == WORD)
+
+    def share(evidence: object, prior: float) -> float:
+        n_content, n_other = totals[evidence, True], totals[evidence, False]
+        return (n_content + prior * _PRIOR_TOKENS) / (n_content + n_other + _PRIOR_TOKENS)
+
+    factors = {NO_HINT: 1.0} | {hint: share(hint, prior) for hint, prior in _PRIOR_BY_HINT.items()}
     weights = {}
-    for zone in (ARTICLE, OUTSIDE, UNMARKED):
-        for kind, prior in _PRIOR_BY_KIND.items():
-            prior = _PRIOR_BY_ZONE.get(zone, prior)
-            n_content, n_other = (counts.get((zone, kind, label), 0) for label in (True, False))
-            log_odds = math.log((n_content + prior) / (n_other + 1 - prior))
-            least, most = _WORD_BOUNDS if kind in (WORD, LINKED_WORD) else _TAG_BOUNDS
-            weights[zone, kind] = min(max(log_odds, least), most)
+    for (shape, prior), (hint, factor) in product(_PRIOR_BY_SHAPE.items(), factors.items()):
+        weights[WORD, shape, hint] = factor * max(share((WORD, shape), prior), _LEAST_FOR_SHAPE)
+        costs = {
+            kind: most * (1 - share((kind, shape), prior)) for kind, most in _MOST_TAG_COST.items()
+        }
+        # Furniture costs as little as it adds, so that it does not split an article in two.
+        for kind, cost in {**costs, LANDMARK: _LANDMARK_COST}.items():
+            weights[kind, shape, hint] = -max(factor * cost, _LEAST_TAG_COST)
     return weights
 
 
@@ -104,17 +124,17 @@ def fit_weights(pages: DataFrame, main_text: str | None = None) -> Weights:
     """Learn the weights from all labelled pages. Only a few dozen totals reach the driver.
 
     ``main_text`` names a column with the true text of the pages labelled by hand. Any other page
-    whose markup singles out an article is labelled by that, and the rest teach nothing. Without
+    with exactly one titled article is labelled by that, and the rest teach nothing. Without
     any labelled page, the weights are the priors.
     """
     known = F.make_valid_utf8(F.lit(None).cast("string") if main_text is None else F.col(main_text))
     counts = map_batches(
         pages.select(utf8("html"), known.alias("main_text")),
         _count_features,
-        "zone string, kind string, label boolean, n bigint",
+        "kind string, shape string, hint int, label boolean, n bigint",
         sized_by="html",
     )
-    totals = counts.groupBy("zone", "kind", "label").sum("n").collect()
+    totals = counts.groupBy("kind", "shape", "hint", "label").sum("n").collect()
     return weights_from_counts({tuple(key): n for *key, n in totals})
 
 
@@ -133,18 +153,19 @@ def best_subsequence(scores: Iterable[float]) -> tuple[int, int, float]:
 def main_text_of(html: str, weights: Weights) -> tuple[str, float]:
     """The text of a page's best region, and the region's score."""
     tokens = tokenize(html)
-    start, end, score = best_subsequence(
-        weights[token.zone, token.kind] * token.size for token in tokens
-    )
-    return text_of(tokens[start:end]), score
+    weighed = [(token, weights[token.kind, token.shape, token.hint]) for token in tokens]
+    start, end, score = best_subsequence(weight * token.size for token, weight in weighed)
+    kept = (token for token, weight in weighed[start:end] if not 0 < weight < _NEGLIGIBLE)
+    return text_of(kept), score
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and its ``score``, for each row, with no shuffle.
 
     A null, empty or wordless page gives the empty text; broken markup is read as far as it goes.
-    Of regions that tie, the first wins. Each row is read alone, so null ids, null addresses and
-    repeated rows need no care. Other columns are ignored, and an empty table stays empty.
+    A very long page is read whole, in linear time. Of regions that tie, the first wins. Each row is
+    read alone, so null ids, null addresses and repeated rows need no care. Other columns are
+    ignored, and an empty table stays empty.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:

@@ -1,8 +1,8 @@
-"""A web page as a sequence of tags and runs of text, each described by a feature to be weighed.
+"""A web page as a sequence of tags and runs of text, each described by features to be weighed.
 
-A feature names the kind of token and its zone. The zone is ``article`` or ``outside`` on a page
-whose markup singles out one article, and ``unmarked`` on any other page. Page furniture (menus,
-adverts, forms, comments and the like) is reduced to a single token, and its text is dropped.
+The features are the token's kind, the shape of its block of text, and the strongest hint of page
+furniture (menus, adverts, forms, comments and the like) among the elements around it. A hint is
+only evidence. Nothing is dropped here but what a browser would not show.
 """
 
 from __future__ import annotations
@@ -15,29 +15,44 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-ARTICLE, OUTSIDE, UNMARKED = "article", "outside", "unmarked"
-WORD, LINKED_WORD, FURNITURE = "word", "linked word", "furniture"
-INLINE, PARAGRAPH, STRUCTURE = "inline", "paragraph", "structure"
+WORD, INLINE, TEXT_TAG, CONTAINER, LANDMARK = "word", "inline", "text tag", "container", "landmark"
+# A block is mostly links, or a short text loose in a container, or else prose.
+LINKS, LOOSE, PROSE = "links", "loose", "prose"
+LONG_BLOCK_WORDS = 25
+# From weak to strong: a name has a furniture word in it, is one, or the element is furniture.
+NO_HINT, MENTION, FURNITURE_NAME, FURNITURE_TAG = range(4)
 
 # HTML elements by their role.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q"
     " ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-_PARAGRAPH = frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_ELEMENTS = _HEADINGS.union("blockquote br caption dd dt figcaption li p pre td th".split())
+_SECTIONING = frozenset("article main section".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNRENDERED = "iframe|noembed|noframes|noscript|script|style|template|textarea|title"
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg video".split()
 )
-_ENDED_BY_ITS_KIND = frozenset("a dd dt li option p td th tr".split())
+_REMEMBERED = _SECTIONING.union("a code pre".split())
+_ENDS_PARAGRAPH = _HEADINGS.union(
+    "address article aside blockquote details div dl fieldset figure footer form header hr main"
+    " menu nav ol p pre section table ul".split()
+)
+_ENDED_BY_ITS_KIND = frozenset("a dd dt li option td th tr".split())
 
-# Words in a class, id or role that mark furniture, and beginnings of classes that only mention it.
+# Words in a class, id or role that suggest furniture, words that only say where or what shape it
+# is, and beginnings of classes that describe something else.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo related replies share sharing"
-    " sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    " complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup promo related replies share"
+    " sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons container item left links list main page posts right section"
+    " site slot top wrap wrapper".split()
 )
 _MENTIONS = ("has-", "with-", "no-", "tag-", "category-")
 
@@ -51,44 +66,76 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Token(NamedTuple):
-    """One tag, or a run of ``size`` words. A block's tag has a space as its ``text``."""
+    """One tag, or a run of ``size`` words. A block's tag has a space as its ``text``.
+
+    ``in_article`` is the page's own word on what is content. It is a label, and never a feature.
+    """
 
-    zone: str
     kind: str
+    shape: str
+    hint: int
     size: int
     text: str
+    in_article: bool
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    name: str
     parent: _Element | None
-    is_furniture: bool = False
-    is_link: bool = False
-    in_article: bool = False
+    name: str
+    hint: int = NO_HINT
+    is_hidden: bool = False
+    within: frozenset[str] = frozenset()
+    holder: str = ""
+    holds_title: bool = False
     holds_page: bool = False
+    in_article: bool = False
+    n_words: int = 0
+
+
+@dataclass(slots=True)
+class _Block:
+    holder: str = ""
     n_words: int = 0
+    n_linked: int = 0
+
+    def shape(self, page_has_paragraphs: bool) -> str:
+        if 2 * self.n_linked > self.n_words:
+            return LINKS
+        is_loose = self.holder not in _TEXT_ELEMENTS and 0 < self.n_words < LONG_BLOCK_WORDS
+        return LOOSE if is_loose and page_has_paragraphs else PROSE
+
+
+def _hint_of_name(name: str, is_class: bool) -> int:
+    """An id is often made from a heading, so it must consist of furniture and layout words."""
+    words = [part.lower() for part in _NAME_PART.findall(name)]
+    if name.startswith(_MENTIONS) or _FURNITURE_WORDS.isdisjoint(words):
+        return NO_HINT
+    has_no_others = all(word in _FURNITURE_WORDS or word in _LAYOUT_WORDS for word in words)
+    is_named = has_no_others or (is_class and words[-1] in _FURNITURE_WORDS)
+    return FURNITURE_NAME if is_named else MENTION
 
 
 @lru_cache(maxsize=4_096)
-def _role(name: str, attributes: str) -> str:
-    """The element's name, or that of the element which its attributes say it stands for."""
-    if name in ("html", "body", "main"):
-        return name
+def _traits(name: str, attributes: str) -> tuple[str, int, bool]:
+    """The element that a tag stands for, its own hint, and whether it is hidden."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    parts = _NAME_PART.findall(" ".join(one for one in names if not one.startswith(_MENTIONS)))
-    words = {part.lower() for part in parts}
+    if name in ("html", "body", "main") or values.get("role") == "main":
+        return "main" if values.get("role") == "main" else name, NO_HINT, False
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if values.get("role") == "main":
-        return "main"
-    if is_hidden or words & _FURNITURE_WORDS:
-        return "aside"
-    return "header" if "header" in words and name not in _FURNITURE else name
+    names = [(one, key) for key in ("class", "id", "role") for one in values.get(key, "").split()]
+    hint = max((_hint_of_name(one, key == "class") for one, key in names), default=NO_HINT)
+    if name in _FURNITURE:
+        return name, FURNITURE_TAG, is_hidden
+    if name in _HEADINGS:
+        return name, min(hint, MENTION), is_hidden
+    is_header = name == "div" and any(one.lower().endswith("header") for one, _ in names)
+    return "header" if is_header else name, hint, is_hidden
 
 
 def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
@@ -97,7 +144,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
     A tag belongs to the element that it opens or closes. An end tag closes all that its element
     still has open, and one without an element closes nothing.
     """
-    elements = [_Element("", None)]
+    elements = [_Element(None, "")]
     pieces: list[tuple[_Element, str, str]] = []
     stack, n_open, position = [("", elements[0])], Counter(), 0
 
@@ -119,9 +166,11 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
         if slash and n_open[name]:
             element = close(name)
         else:
-            if n_open[name] and name in _ENDED_BY_ITS_KIND and name in ("p", stack[-1][0]):
+            if n_open["p"] and name in _ENDS_PARAGRAPH:
+                close("p")
+            elif name in _ENDED_BY_ITS_KIND and name == stack[-1][0]:
                 close(name)
-            element = _Element(_role(name, attributes) if attributes else name, stack[-1][1])
+            element = _Element(stack[-1][1], *_traits(name, attributes))
             elements.append(element)
             if not (slash or name in _VOID or _SELF_CLOSING.search(attributes)):
                 stack.append((name, element))
@@ -131,56 +180,86 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, str, str]]]:
     return elements, pieces
 
 
-def _mark_furniture(elements: list[_Element]) -> None:
-    """Nothing that wraps the main element or a titled article is furniture, whatever its name."""
-    titled = {element.parent for element in elements if element.name == "h1"}
+def _sum_up(elements: list[_Element]) -> None:
+    """Give each element the words below it, and note which hold a title or the whole page."""
     for element in reversed(elements[1:]):
-        if element.name == "main" or (element.name == "article" and element in titled):
-            element.holds_page = True
-        element.parent.holds_page |= element.holds_page
-    within_article = set()
+        parent, name = element.parent, element.name
+        element.holds_title |= name == "h1"
+        element.holds_page |= name == "main" or (name == "article" and element.holds_title)
+        parent.n_words += 0 if element.is_hidden else element.n_words
+        parent.holds_title |= element.holds_title
+        parent.holds_page |= element.holds_page
+
+
+def _own_hint(element: _Element, page_words: int) -> int:
+    """A wrapper of the whole page, a section's own header and highlighted code hint at nothing."""
+    name, around = element.name, element.parent.within
+    has_most = 2 * element.n_words > page_words
+    is_wrapper = has_most and (name == "form" or (element.holds_title and name != "header"))
+    is_headline = name == "header" and not around.isdisjoint(_SECTIONING)
+    is_code = element.hint != FURNITURE_TAG and not around.isdisjoint(("code", "pre"))
+    return NO_HINT if element.holds_page or is_wrapper or is_headline or is_code else element.hint
+
+
+def _hand_down(elements: list[_Element]) -> None:
+    """Give each element what it inherits from those around it."""
     for element in elements[1:]:
-        if element.name == "article" or element.parent in within_article:
-            within_article.add(element)
-        is_headline = element.name == "header" and element in within_article
-        is_named = element.name in _FURNITURE and not (is_headline or element.holds_page)
-        element.is_furniture = is_named or element.parent.is_furniture
-        element.is_link = element.name == "a" or element.parent.is_link
+        parent, name = element.parent, element.name
+        own_hint = element.hint and _own_hint(element, elements[0].n_words)
+        element.hint = max(own_hint, parent.hint)
+        element.is_hidden |= parent.is_hidden
+        element.holder = parent.holder if name in _INLINE else name
+        element.within = parent.within | {name} if name in _REMEMBERED else parent.within
 
 
-def _mark_article(elements: list[_Element]) -> bool:
-    """Mark the wordiest article, or else main element, if it has a third of the page's words."""
-    for element in reversed(elements[1:]):
-        element.parent.n_words += element.n_words
-    for name in ("article", "main"):
-        named = [element for element in elements if element.name == name and element.n_words]
-        best = max(named, key=lambda element: (element.holds_page, element.n_words), default=None)
-        if best and (best.holds_page or 3 * best.n_words >= elements[0].n_words):
-            for element in elements[1:]:
-                element.in_article = element is best or element.parent.in_article
-            return True
-    return False
+def _mark_article(elements: list[_Element]) -> None:
+    """Mark what lies in the page's only titled article, if it has exactly one."""
+    articles = [one for one in elements if one.name == "article" and one.holds_title]
+    if len(articles) == 1:
+        for element in elements[1:]:
+            element.in_article = element is articles[0] or element.parent.in_article
+
+
+def _kind_of_tag(name: str, element: _Element) -> str:
+    if element.name in ("article", "main") and "article" not in element.parent.within:
+        return LANDMARK
+    return INLINE if name in _INLINE else TEXT_TAG if name in _TEXT_ELEMENTS else CONTAINER
 
 
 def tokenize(html: str) -> list[Token]:
-    """The tokens of a page, with character references decoded. Any string is a page."""
+    """The tokens of a page, with character references decoded. Any string is a page.
+
+    A tag between two blocks takes the shape of the one that is less like prose.
+    """
     elements, pieces = _parse(html)
-    _mark_furniture(elements)
-    kinds = []
-    for element, name, text in pieces:
-        if element.is_furniture:
-            if name and not element.parent.is_furniture:
-                kinds.append((element.parent, FURNITURE, 1, "" if name in _INLINE else " "))
-        elif name:
-            kind = INLINE if name in _INLINE else PARAGRAPH if name in _PARAGRAPH else STRUCTURE
-            kinds.append((element.parent, kind, 1, "" if kind == INLINE else " "))
-        elif text:
-            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
-            n_words = len(text.split())
-            element.n_words += n_words
-            kinds.append((element, LINKED_WORD if element.is_link else WORD, n_words, text))
-    elsewhere = OUTSIDE if _mark_article(elements) else UNMARKED
-    return [Token(ARTICLE if element.in_article else elsewhere, *rest) for element, *rest in kinds]
+    texts = [unescape(_OVERLONG_REFERENCE.sub(_REPLACEMENT, text)) for _, _, text in pieces]
+    sizes = [len(text.split()) for text in texts]
+    for (element, _, _), size in zip(pieces, sizes):
+        element.n_words += size
+    _sum_up(elements)
+    _hand_down(elements)
+    _mark_article(elements)
+
+    blocks, found, has_paragraphs = [_Block()], [], False
+    for (element, name, _), text, size in zip(pieces, texts, sizes):
+        kind, block = _kind_of_tag(name, element) if name else WORD, blocks[-1]
+        if element.is_hidden or not (name or text):
+            continue
+        is_break = kind not in (WORD, INLINE)
+        found.append((kind, len(blocks) - 1, is_break, element, 1 if name else size, text))
+        if is_break:
+            blocks.append(_Block())
+        elif size:
+            block.holder, block.n_words = element.holder, block.n_words + size
+            block.n_linked += size * ("a" in element.within)
+            has_paragraphs |= element.holder == "p" and element.hint <= MENTION
+
+    shapes, tokens = [block.shape(has_paragraphs) for block in blocks], []
+    for kind, number, is_break, element, size, text in found:
+        shape = shapes[number + (is_break and shapes[number] == PROSE)]
+        text = " " if is_break else text
+        tokens.append(Token(kind, shape, element.hint, size, text, element.in_article))
+    return tokens
 
 
 def text_of(tokens: Iterable[Token]) -> str:

@@ -1,8 +1,11 @@
 """Main-text extraction on invented pages: by hand, and held out from the labelled ones."""
 
+import re
+from html import unescape
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm.html_extraction import (
     best_subsequence,
@@ -11,7 +14,8 @@ from starsift.llm.html_extraction import (
     main_text_of,
     weights_from_counts,
 )
-from starsift.llm.html_tokens import LINKED_WORD, STRUCTURE, UNMARKED, WORD
+from starsift.llm.html_tokens import LOOSE, NO_HINT, WORD
+from starsift.llm.queries import read_table
 from tests.llm.corpus import noise, prose, words
 from tests.support import assert_same_rows, rows_of, table_of
 
@@ -25,7 +29,16 @@ def unmarked_page(seed):
     links = "".join(f'<div><a href="/">{word}</a></div>' for word in words(seed, 2))
     items = "".join(f"<li>{block}</li>" for block in blocks[2:-1])
     content = f"<h1>{blocks[0]}</h1><p>{blocks[1]}</p><ul>{items}</ul><p>{blocks[-1]}</p>"
-    return f"{links}<div>{content}</div>", " ".join(blocks)
+    return f"{links}<div>{prose(seed, 9)}</div><div>{content}</div>", " ".join(blocks)
+
+
+def without_hints(html):
+    return re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*>", r"<\1div>", html)
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, medium_dir):
+    return fit_weights(read_table(spark, medium_dir, "pages").where("page_id % 2 = 0"))
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -63,17 +76,52 @@ def test_the_scan_finds_the_best_run(seed):
     ],
     ids=lambda value: value[:20],
 )
-def test_pages_worked_by_hand(html, text):
-    assert main_text_of(html, PRIORS)[0] == text
+def test_pages_worked_by_hand(fitted, html, text):
+    assert main_text_of(html, PRIORS)[0] == main_text_of(html, fitted)[0] == text
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        '<article class="post comments-open"><h1>Title</h1><p>{}</p></article>',
+        '<div class="content-sidebar-wrap"><article><header><h1>Title</h1></header><p>{}</div>',
+        "<form><div>Title</div><div>{}</div><div>The end.</div></form>",
+        '<article><p>{}<h2 id="related-work">Related work</h2>'
+        '<section id="social-history"><p>A history.</section></article>',
+        '<article><p>{}<pre>x = 1 <span class="hljs-comment"># one</span></pre></article>',
+        "<h1>A longer title</h1><div>By Ann</div><p>{}<ul><li><a>A source</a></ul><p>So it ends.",
+    ],
+)
+def test_an_article_keeps_its_text_whatever_its_names_and_real_furniture_goes(fitted, content):
+    content, long = content.format(prose("article", 300)), prose("furniture", 80)
+    page = (
+        f'<div id="main-nav"><p>{long}</p></div>{content}<div class="ad"><p>{long}</p></div>'
+        f'<section class="user-comments"><article><p>{long}</p></article></section>'
+    )
+    text = " ".join(re.sub("<[^>]*>", " ", content).split())
+    assert main_text_of(content, fitted)[0] == main_text_of(page, fitted)[0] == text
+
+
+def test_only_fitted_weights_read_held_out_pages_that_give_no_hints(spark, medium_dir, fitted):
+    held_out = read_table(spark, medium_dir, "pages").where("page_id % 2 = 1").select("html")
+    cases = []
+    for (page,) in rows_of(held_out):
+        article = re.sub("<[^>]*>", " ", re.search("(?s)<article>(.*)</article>", page)[1])
+        cases.append((without_hints(page), " ".join(unescape(article).split())))
+
+    def accuracy(weights):
+        return sum(main_text_of(page, weights)[0] == text for page, text in cases) / len(cases)
+
+    assert accuracy(fitted) >= 0.99 and accuracy(PRIORS) < 0.5
 
 
 def test_labelled_pages_teach_what_the_priors_get_wrong(spark):
-    labelled = table_of(spark, SCHEMA, [(n, "u", *unmarked_page(n)) for n in range(20)])
+    labelled = table_of(spark, SCHEMA, [(n, "u", *unmarked_page(n)) for n in range(60)])
     weights = fit_weights(labelled.coalesce(2), main_text="text")
-    assert weights[UNMARKED, STRUCTURE] > PRIORS[UNMARKED, STRUCTURE]
-    for (_, kind), weight in weights.items():
-        assert (weight > 0) == (kind in (WORD, LINKED_WORD))
-    for html, text in map(unmarked_page, range(20, 40)):
+    assert weights[WORD, LOOSE, NO_HINT] < PRIORS[WORD, LOOSE, NO_HINT]
+    for (kind, _, _), weight in weights.items():
+        assert (weight > 0) == (kind == WORD)
+    for html, text in map(unmarked_page, range(60, 80)):
         assert main_text_of(html, weights)[0] == text != main_text_of(html, PRIORS)[0]
 
 
@@ -81,7 +129,8 @@ def test_odd_rows_each_get_their_text(spark):
     long = prose(1, 100_000)
     rows = [(1, None, None, ""), (None, "u", "", ""), (3, "u", f"<article>{long}</article>x", long)]
     rows += [(4, "u", "plain  words", "plain words")] * 2
-    pages = table_of(spark, SCHEMA, rows).coalesce(2)
+    clashing = {name: F.lit(1) for name in ("main_text", "score")}
+    pages = table_of(spark, SCHEMA, rows).coalesce(2).withColumns(clashing)
     assert_same_rows(
         extract_main_text(pages, fit_weights(pages)).drop("score"),
         [(page_id, url, text) for page_id, url, _, text in rows],
