@@ -3,8 +3,9 @@
 A gear hash (Xia et al., *Ddelta*, 2014) rolls over the bytes of each text. The text is cut before
 every word whose hash is the least of some ``window`` consecutive words. A cut thus depends only on
 the bytes near it: an insertion moves no cut further away, and no chunk exceeds ``window`` words.
-Chunks are compared by digest across the corpus. The first occurrence stays, and later ones go
-where they adjoin to a passage of at least ``min_words`` words.
+A few words recur by chance, so each chunk is digested together with as many of the following ones
+as make up ``min_words`` words. These passages are compared by digest across the corpus. The first
+occurrence stays and later ones go, so only text that stood elsewhere in one piece is ever cut.
 
 With the defaults, every repeat of more than 50 words is found, and all of it goes but for the few
 words at each end that share a chunk with the text around it.
@@ -13,6 +14,7 @@ words at each end that share a chunk with the text around it.
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +59,17 @@ def _possible_cuts(words: Words, hashes: np.ndarray) -> np.ndarray:
     return np.insert(words.starts, np.searchsorted(words.starts, inner), inner)
 
 
-def _chunk(window: int, docs: pa.RecordBatch) -> Columns:
+def _chained(digests: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For each run of chunks from ``first`` to ``last``, a digest of their digests in order."""
+    chained, going_on = digests[first], np.arange(len(first))
+    for step in count(1):
+        going_on = going_on[first[going_on] + step <= last[going_on]]
+        if not len(going_on):
+            return chained
+        chained[going_on] = scramble(chained[going_on]) + digests[first[going_on] + step]
+
+
+def _chunk(window: int, min_words: int, docs: pa.RecordBatch) -> Columns:
     words = Words(docs["text"].to_pylist())
     hashes = gear_hashes(words.data)
     places = _possible_cuts(words, hashes)
@@ -76,49 +88,53 @@ def _chunk(window: int, docs: pa.RecordBatch) -> Columns:
     text_start = words.text_starts[text]
     starts = np.where(is_first, text_start, places[cuts])
     ends = np.where(np.roll(is_first, -1), text_start + words.text_sizes[text], np.roll(starts, -1))
-    digests = words.hash_ranges(starts, ends)
-    repeats = np.ones(len(cuts), bool)
+    word_ends = np.append(cuts[1:], len(places))
+    text_ends = np.searchsorted(text_of_place, text, "right")
+    first = np.flatnonzero(cuts + min_words <= text_ends)
+    last = np.searchsorted(word_ends, cuts[first] + min_words)
+
+    text, digests = text[first], _chained(words.hash_ranges(starts, ends), first, last)
+    repeats = np.ones(len(first), bool)
     repeats[np.unique(digests + scramble(text.view(np.uint64)), return_index=True)[1]] = False
     return {
         "doc_id": docs["doc_id"].take(text),
         "text_hash": docs["text_hash"].take(text),
-        "start": starts - text_start,
-        "n_bytes": ends - starts,
-        "n_words": np.diff(cuts, append=len(places)),
+        "start": (starts - text_start)[first],
+        "n_bytes": ends[last] - starts[first],
+        "n_words": word_ends[last] - cuts[first],
         "digest": digests.view(np.int64),
         "repeats_own_text": repeats,
     }
 
 
-def chunk_documents(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def chunk_documents(docs: DataFrame, window: int = WINDOW, min_words: int = 1) -> DataFrame:
     """A row per chunk, with its ``start`` and size in UTF-8 bytes and its 64-bit ``digest``.
 
-    The chunks of a text cover it exactly; a text without words has none. ``text_hash`` tells apart
-    different texts under one ``doc_id``.
+    The chunks of a text cover it exactly; a text without words has none. With ``min_words``, a row
+    runs on through the following chunks until it has that many words, and is left out if the text
+    ends first. ``text_hash`` tells apart different texts under one ``doc_id``.
     """
-    if window < 1:
-        raise ValueError(f"window must be at least 1, not {window}")
+    if min(window, min_words) < 1:
+        raise ValueError(f"window and min_words must be at least 1, not {window} and {min_words}")
     rows = id_and_bytes(docs).withColumn("text_hash", F.hash("text"))
-    return map_batches(rows, partial(_chunk, window), _CHUNK_SCHEMA)
+    return map_batches(rows, partial(_chunk, window, min_words), _CHUNK_SCHEMA)
 
 
 def _repeated_spans(docs: DataFrame, window: int, min_words: int) -> DataFrame:
     """For each document with repeated passages, their byte ranges in order."""
     document = ["doc_id", "text_hash"]
-    place = [*document, "start", "n_bytes", "n_words"]
-    chunks = stored(chunk_documents(docs, window), "chunks")
-    seen_elsewhere = later_holders(chunks.where(~F.col("repeats_own_text")), "digest")
-    repeats = chunks.where("repeats_own_text").select(place).union(seen_elsewhere.select(place))
-    # Adjoining repeats have the same number of other bytes before them.
-    repeated_so_far = F.sum("n_bytes").over(Window.partitionBy(document).orderBy("start"))
-    end = F.col("start") + F.col("n_bytes")
+    place = [*document, "start", (F.col("start") + F.col("n_bytes")).alias("end")]
+    passages = stored(chunk_documents(docs, window, min_words).drop("n_words"), "passages")
+    seen_elsewhere = later_holders(passages.where(~F.col("repeats_own_text")), "digest")
+    repeats = passages.where("repeats_own_text").select(place).union(seen_elsewhere.select(place))
+    # A passage that starts later never ends earlier, so only its neighbour can reach it.
+    in_order = Window.partitionBy(document).orderBy("start")
+    is_apart = F.col("start") > F.lag("end", default=-1).over(in_order)
     return (
-        repeats.repartition(*document)
-        .distinct()
-        .withColumn("others_before", end - repeated_so_far)
-        .groupBy(*document, "others_before")
-        .agg(F.min("start").alias("start"), F.max(end).alias("end"), F.sum("n_words").alias("size"))
-        .where(F.col("size") >= min_words)
+        repeats.withColumn("is_apart", is_apart)
+        .withColumn("span_no", F.count_if("is_apart").over(in_order))
+        .groupBy(*document, "span_no")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy(document)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
@@ -142,8 +158,9 @@ def remove_repeated_passages(
     ``removed_spans`` (ranges of the original's UTF-8 bytes, end excluded) and ``n_removed_chars``
     are added, replacing any of those names; all others pass through.
 
-    A null or empty text stays as it is. A null ``doc_id`` comes after all others. Rows that tie
-    on ``doc_id``, repeated rows included, take nothing from each other. An empty table stays empty.
+    A null or empty text stays as it is, and a very long one is chunked whole. A null ``doc_id``
+    comes after all others. Rows that tie on ``doc_id``, repeated rows included, take nothing from
+    each other. An empty table stays empty.
     """
     spans = stored_result(
         docs.sparkSession, partial(_repeated_spans, docs, window, min_words), "repeated-spans"

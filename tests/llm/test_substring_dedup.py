@@ -1,13 +1,14 @@
 """Chunks against a byte-by-byte gear hash, and their removal against a sequential pass."""
 
 import random
+import re
 from collections import defaultdict
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from string import ascii_letters
 
 import numpy as np
 
-from starsift.llm import groups
+from starsift.llm import groups, queries
 from starsift.llm.substring_dedup import (
     MIN_WORDS,
     WINDOW,
@@ -18,6 +19,8 @@ from starsift.llm.substring_dedup import (
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, noise, prose
 from tests.support import assert_same_rows, rows_of
 
+GEAR = [int(gear_hashes(np.array([byte], np.uint8))[0]) for byte in range(256)]
+
 
 def chunks_by_text(spark, texts):
     found = chunk_documents(documents(spark, enumerate(texts)))
@@ -27,6 +30,45 @@ def chunks_by_text(spark, texts):
     return chunks
 
 
+def chunks_byte_by_byte(text):
+    """The chunks of a text whose words are all short, from a plain rolling hash."""
+    data, rolling, hash_before = text.encode(), 0, []
+    for byte in b" " * 16 + data:
+        hash_before.append(rolling)
+        rolling = ((rolling << 1) + GEAR[byte]) & 0xFFFF
+    ranked = [(hash_before[16 + word.start()], word.start()) for word in re.finditer(rb"\S+", data)]
+    least = {min(ranked[at : at + WINDOW]) for at in range(len(ranked) - WINDOW + 1)}
+    cuts = [(at, word[1]) for at, word in enumerate(ranked) if at and word in least]
+    bounds = pairwise([(0, 0), *cuts, (len(ranked), len(data))]) if ranked else []
+    return [(data[start:end].decode(), last - first) for (first, start), (last, end) in bounds]
+
+
+def passages_of(chunks):
+    """Each run of chunks that just reaches ``MIN_WORDS``, as their numbers and their text."""
+    for first in range(len(chunks)):
+        pieces, sizes = zip(*chunks[first : first + MIN_WORDS])
+        if sum(sizes) >= MIN_WORDS:
+            length = 1 + sum(total < MIN_WORDS for total in accumulate(sizes))
+            yield range(first, first + length), pieces[:length]
+
+
+def one_sequential_pass(rows, chunks):
+    wanted, earlier = [], set()
+    in_order = sorted(rows, key=lambda row: (row[0] is None, row[0]))
+    for doc_id, tied in groupby(in_order, key=lambda row: row[0]):
+        texts = [text for _, text in tied]
+        for text in texts:
+            own, cut = set(), set()
+            for numbers, passage in passages_of(chunks[text]):
+                cut.update(numbers if passage in earlier or passage in own else [])
+                own.add(passage)
+            kept = "".join(piece for n, (piece, _) in enumerate(chunks[text]) if n not in cut)
+            kept = kept if chunks[text] else text
+            wanted.append((doc_id, kept, len(text or "") - len(kept or "")))
+        earlier.update(passage for text in texts for _, passage in passages_of(chunks[text]))
+    return wanted
+
+
 def test_doubling_equals_the_rolling_hash():
     data = np.frombuffer(prose(1, 50).encode(), np.uint8)
     rolling = [0]
@@ -43,6 +85,7 @@ def test_chunks_cover_the_text_and_survive_an_insertion(spark):
     for text, pieces in chunks.items():
         assert "".join(piece for piece, _ in pieces) == text
         assert all(1 <= n_words <= WINDOW for _, n_words in pieces)
+        assert text == unspaced or pieces == chunks_byte_by_byte(text)
     assert len(chunks[unspaced]) > 5
     assert len(set(chunks[original]) - set(chunks[edited])) <= 8 < len(chunks[original]) / 20
 
@@ -52,24 +95,7 @@ def test_removal_equals_one_sequential_pass(spark, monkeypatch):
     passages = [prose(("passage", n), size) + "\n" for n, size in enumerate([5, 20, 40, 60, 150])]
     rows = [(n, f"{prose(n, 10)} {noise(n, passages, 4)}{prose(-n, n % 3)}") for n in range(1, 80)]
     rows += [*ODD_ROWS, (None, passages[4]), (9009, passages[4])]
-    chunks = chunks_by_text(spark, list({text for _, text in rows}))
-
-    wanted, earlier = [], set()
-    in_order = sorted(rows, key=lambda row: (row[0] is None, row[0]))
-    for doc_id, tied in groupby(in_order, key=lambda row: row[0]):
-        texts = [text for _, text in tied]
-        for text in texts:
-            own, marked, kept = set(), [], ""
-            for piece, n_words in chunks[text]:
-                marked.append((piece in earlier or piece in own, piece, n_words))
-                own.add(piece)
-            for is_repeat, run in groupby(marked, key=lambda chunk: chunk[0]):
-                _, pieces, sizes = zip(*run)
-                kept += "" if is_repeat and sum(sizes) >= MIN_WORDS else "".join(pieces)
-            kept = kept if chunks[text] else text
-            wanted.append((doc_id, kept, len(text or "") - len(kept or "")))
-        earlier.update(piece for text in texts for piece, _ in chunks[text])
-
+    wanted = one_sequential_pass(rows, chunks_by_text(spark, list({text for _, text in rows})))
     result = remove_repeated_passages(documents(spark, rows)).toArrow()
     assert_same_rows(rows_of(result.select(["doc_id", "text", "n_removed_chars"])), wanted)
     assert sum(n_removed > 0 for _, _, n_removed in wanted) > 30
@@ -89,5 +115,18 @@ def test_every_repeat_of_51_words_is_cut_and_no_short_one(spark):
         assert all(first["end"] < second["start"] for first, second in pairwise(spans))
 
 
+def test_short_phrases_that_are_each_seen_somewhere_make_no_repeat(spark):
+    vocabulary = "ka lo mi nu pe ra si to vé zu".split()
+    rows = [(n, " ".join(random.Random(n).choices(vocabulary, k=150))) for n in range(4_000)]
+    assert remove_repeated_passages(documents(spark, rows)).where("n_removed_chars > 0").isEmpty()
+
+
+def test_a_whole_table_loses_what_one_sequential_pass_removes(spark, small_dir):
+    rows = rows_of(queries.read_table(spark, small_dir).select("doc_id", "text"))
+    wanted = one_sequential_pass(rows, chunks_by_text(spark, list({text for _, text in rows})))
+    assert any(n_removed for _, _, n_removed in wanted)
+    assert_same_rows(queries.deduplicated_texts(spark, small_dir).drop("n_removed_spans"), wanted)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
