@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -60,12 +60,15 @@ class CountTransducer:
         if splitter["add_prefix_space"]:
             raise ValueError("a tokenizer that adds a leading space cannot be compiled")
         self._merges = merges
-        tokens = map(symbol_bytes, merges.ids)
+        tokens = list(map(symbol_bytes, merges.ids))
+        self._joined_bytes = {pair for token in tokens for pair in pairwise(token)}
         self._token_starts = {token[:end] for token in tokens for end in range(len(token))}
         self._specials = set(merges.special_ids)
         self._special_starts = {text[:end] for text in self._specials for end in range(len(text))}
         if self._specials & self._special_starts:
             raise ValueError("no special token may begin with another")
+        self._special_characters = set("".join(self._specials))
+        self._forgets_past = lru_cache(maxsize=50_000)(self._is_synchronizing)
         self._token_ends = lru_cache(maxsize=50_000)(self._merge)
         self._forget()
 
@@ -115,6 +118,24 @@ class CountTransducer:
             words += [character.encode() for character in unassigned]
         return sum(len(self._token_ends(word)) for word in words)
 
+    def meeting_point(self, text: str) -> int:
+        """After how many characters of ``text`` all states have become one; 0 if that is unsure."""
+        ends = (end for end, pair in enumerate(pairwise(text), 2) if self._forgets_past(*pair))
+        return next(ends, 0)
+
+    def _is_synchronizing(self, before: str, character: str) -> bool:
+        """Whether ``character`` begins a token after ``before``, whatever came earlier.
+
+        It does if it begins a word, or if no token joins the bytes on either side of it.
+        """
+        if before == "'" or kind_of(before) == SPACE or character in self._special_characters:
+            return False
+        if kind_of(before) != kind_of(character):
+            return True
+        seam = before.encode()[-1], character.encode()[0]
+        could_contract = character == "'" or f"'{before}{character}" in _CONTRACTIONS
+        return seam not in self._joined_bytes and not could_contract
+
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
         """The move for each state and character, mostly from a table that numpy can index."""
         slots = scramble(keys.view(np.uint64)).view(np.int64) & (_TABLE_SLOTS - 1)

@@ -4,11 +4,14 @@ Texts are cut into chunks at fixed offsets, without regard to words. What a chun
 counting transducer is a state map, which needs nothing but the chunk, so all chunks are run side by
 side, and those of a long text in many tasks. State maps compose associatively, so a parallel prefix
 scan (Ladner and Fischer, *Parallel Prefix Computation*, 1980) yields the count after every chunk.
+
+A map is small because all states meet at the chunk's first word boundary, or between two bytes that
+no token joins, as nearly everywhere in Chinese. Only a chunk with neither, such as a long run of
+one letter, has to be kept as text and stepped through in the scan.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -28,9 +31,6 @@ SECTION_CHARACTERS = 65_536
 
 _MAPS_AT_ONCE = 20_000
 
-# Once white space follows a word, the transducer's state no longer depends on where it started.
-_SYNCHRONIZING = re.compile(r"\S[ \t\n\r]")
-
 _DOCUMENT = ("doc_id", "text_hash", "n_bytes")
 _DOCUMENT_SCHEMA = "doc_id bigint, text_hash bigint, n_bytes bigint"
 _MAP_SCHEMA = (
@@ -56,10 +56,10 @@ def state_maps(
     machine: CountTransducer, chunks: Sequence[str], offsets: Sequence[int]
 ) -> list[StateMap]:
     """The map of each chunk, given where in its document it starts."""
-    heads = []
-    for chunk, offset in zip(chunks, offsets):
-        meeting = _SYNCHRONIZING.search(chunk) if offset else None
-        heads.append(chunk[: meeting.end()] if meeting else "")
+    heads = [
+        chunk[: machine.meeting_point(chunk)] if offset else ""
+        for chunk, offset in zip(chunks, offsets)
+    ]
     initial = [State()] * len(chunks)
     runs = zip(machine.run(initial, chunks), machine.run(initial, heads))
     return [

@@ -114,6 +114,21 @@ def test_scanned_state_maps_equal_one_run_over_each_prefix(size):
     assert [(one.exit, one.n_tokens) for one in prefix_scan(machine, maps)] == direct
 
 
+@pytest.mark.parametrize(
+    "pieces",
+    [[chr(0x4E00 + 37 * n) for n in range(60)], ["one,", "two,"], [*"QUJDeHl6MTIz0189+/"]],
+    ids=["chinese", "commas", "base64"],
+)
+def test_text_without_spaces_has_small_state_maps(pieces):
+    machine = CountTransducer(merges(COUNTING_TOKENIZER))
+    text = "".join(random.Random(0).choices(pieces, k=60_000))
+    offsets = range(0, len(text), 1_000)
+    maps = state_maps(machine, [text[at : at + 1_000] for at in offsets], offsets)
+    assert max(len(one.head) for one in maps[1:]) < 50
+    last = prefix_scan(machine, maps)[-1]
+    assert last.n_tokens + machine.finish(last.exit) == len(ids_of(COUNTING_TOKENIZER, text))
+
+
 @pytest.mark.parametrize("sizes", [(), (5, 23)])
 def test_documents_are_counted_as_by_the_library(spark, sizes):
     rows = list(enumerate(TEXTS[-60:])) + ODD_ROWS
@@ -135,3 +150,4 @@ def test_another_kind_of_tokenizer_is_not_compiled():
 def test_an_empty_table_has_no_tokens(spark):
     docs, path = documents(spark, []), tokenizer_path(COUNTING_TOKENIZER)
     assert rows_of(encode_documents(docs, path)) == rows_of(count_tokens(docs, path)) == []
+    assert rows_of(decode_documents(encode_documents(docs, path), path)) == []
