@@ -4,6 +4,8 @@
    have enough subsets of their own to prove that nothing is similar to them, and stop here.
 2. Documents with equal sets are represented by the one with the smallest id.
 3. The representatives index their subsets and deletions, and choose the cheapest buckets to probe.
+   They also count the shingles that nobody else holds. Two sets differ in at least these, which
+   rules out whole buckets of pages that share only a template.
 4. Documents that buckets connect form a family, which no link leaves. A family is verified in tiles
    of bounded size, where probes meet the index and the sets are intersected. Candidate pairs are
    never shuffled.
@@ -90,19 +92,29 @@ def _screened(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _spare(threshold: Fraction, sizes: np.ndarray, n_private: np.ndarray) -> np.ndarray:
+    """For each set, how many shingles of its own another set can have and still be similar."""
+    difference = (1 - threshold) / threshold
+    return (sizes - n_private) * difference.numerator // difference.denominator - n_private
+
+
 def _signatures(threshold: Fraction, sets: pa.RecordBatch) -> tuple[np.ndarray, list]:
-    segments = Segments(Lists.from_arrow(sets["shingles"]), threshold)
-    signatures = np.concatenate([segments.subsets, segments.deletions])
-    is_subset = np.arange(len(signatures)) < len(segments.subsets)
-    return signatures, [is_subset, ~is_subset]
+    shingles = Lists.from_arrow(sets["shingles"])
+    segments = Segments(shingles, threshold)
+    signatures = np.concatenate([shingles.items, segments.subsets, segments.deletions])
+    is_deletion = np.arange(len(signatures)) >= len(signatures) - len(segments.deletions)
+    return signatures, [~is_deletion, is_deletion]
 
 
 def _allocate(threshold: Fraction, sets: pa.RecordBatch, holders: Totals) -> Columns:
-    segments = Segments(Lists.from_arrow(sets["shingles"]), threshold)
-    counts = holders.of(np.concatenate([segments.subsets, segments.deletions]), n_columns=2)
+    shingles = Lists.from_arrow(sets["shingles"])
+    segments = Segments(shingles, threshold)
+    signatures = np.concatenate([shingles.items, segments.subsets, segments.deletions])
+    of_shingles, counts = np.hsplit(holders.of(signatures, n_columns=2), [len(shingles.items)])
     return {
         "doc_id": sets["doc_id"],
         "shingles": sets["shingles"],
+        "n_private": group_sums(of_shingles[0] == 1, shingles.sizes),
         "probes": segments.probe_keys(*counts).to_arrow(),
         "listings": segments.index_keys(counts.sum(axis=0) > 1).to_arrow(),
     }
@@ -111,35 +123,45 @@ def _allocate(threshold: Fraction, sets: pa.RecordBatch, holders: Totals) -> Col
 def _probers(sets: pa.RecordBatch) -> tuple[np.ndarray, list]:
     probes, listings = Lists.from_arrow(sets["probes"]), Lists.from_arrow(sets["listings"])
     is_listing = np.repeat([False, True], [len(probes.items), len(listings.items)])
-    ids = np.full(len(is_listing), _NOBODY)
+    ids, n_private = np.full((2, len(is_listing)), _NOBODY)
     ids[~is_listing] = np.repeat(sets["doc_id"].to_numpy(), probes.sizes)
-    return np.concatenate([probes.items, listings.items]), [ids, is_listing]
+    n_private[is_listing] = np.repeat(sets["n_private"].to_numpy(), listings.sizes)
+    return np.concatenate([probes.items, listings.items]), [ids, is_listing, n_private]
 
 
-def _keep_probed(sets: pa.RecordBatch, first_probers: Totals) -> Columns:
-    """Drop the listings that nobody probes, and name the first prober of each bucket left."""
+def _keep_probed(threshold: Fraction, sets: pa.RecordBatch, buckets: Totals) -> Columns:
+    """Drop the listings that nobody probes, and the probes that can find nothing.
+
+    ``relatives`` names the first prober of each bucket left.
+    """
     probes, listings = Lists.from_arrow(sets["probes"]), Lists.from_arrow(sets["listings"])
-    first, is_unasked = first_probers.of(_probers(sets)[0], n_columns=2)
-    is_asked, rows = is_unasked == 0, np.arange(len(sets))
+    first, is_unasked, least_private = buckets.of(_probers(sets)[0], n_columns=3)
+    rows, n_probes = np.arange(len(sets)), len(probes.items)
     owners = np.concatenate([np.repeat(rows, probes.sizes), np.repeat(rows, listings.sizes)])
+    sizes = Lists.from_arrow(sets["shingles"]).sizes
+    spare = _spare(threshold, sizes, sets["n_private"].to_numpy())
+    is_kept = is_unasked == 0
+    is_kept[:n_probes] = least_private[:n_probes] <= spare[owners[:n_probes]]
     return {
-        "doc_id": sets["doc_id"],
-        "shingles": sets["shingles"],
-        "probes": sets["probes"],
-        "listings": listings.where(is_asked[len(probes.items) :]).to_arrow(),
-        "relatives": Lists.collect(first[is_asked], owners[is_asked], len(sets)).to_arrow(),
+        **{name: sets[name] for name in ("doc_id", "shingles", "n_private")},
+        "probes": probes.where(is_kept[:n_probes]).to_arrow(),
+        "listings": listings.where(is_kept[n_probes:]).to_arrow(),
+        "relatives": Lists.collect(first[is_kept], owners[is_kept], len(sets)).to_arrow(),
     }
 
 
 def _indexed(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that probe or are probed, with the buckets concerned."""
-    schema = "doc_id bigint, shingles array<bigint>, probes array<bigint>, listings array<bigint>"
+    schema = (
+        "doc_id bigint, shingles array<bigint>, n_private bigint,"
+        " probes array<bigint>, listings array<bigint>"
+    )
     blocks = Blocks.store(sets, sized_by="shingles")
     holders = blocks.tally(partial(_signatures, threshold))
     blocks = blocks.rewrite(partial(_allocate, threshold), [holders], schema)
-    first_probers = blocks.tally(_probers, np.minimum)
+    buckets, keep_probed = blocks.tally(_probers, np.minimum), partial(_keep_probed, threshold)
     return (
-        blocks.map(_keep_probed, [first_probers], f"{schema}, relatives array<bigint>")
+        blocks.map(keep_probed, [buckets], f"{schema}, relatives array<bigint>")
         .withColumn("relatives", F.array_distinct("relatives"))
         .withColumn("weight", F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)))
         .where(F.size("relatives") > 0)
@@ -173,11 +195,13 @@ def _matches(
         np.searchsorted(listings.items[by_bucket], probes.items, side) for side in ("left", "right")
     )
     shingles, set_starts = np.unique(sets.items, return_inverse=True)[1], bounds_of(sizes)
-    is_own = np.zeros(len(shingles), bool)
+    is_own, n_private = np.zeros(len(shingles), bool), tile["n_private"].to_numpy()
+    spare = _spare(threshold, sizes, n_private)
 
     for row, (start, end) in enumerate(pairwise(bounds_of(probes.sizes).tolist())):
         is_met = np.zeros(len(tile), bool)
         is_met[listed[ranges(first[start:end], last[start:end] - first[start:end])]] = True
+        is_met &= n_private <= spare[row]
         others = np.flatnonzero(is_met & (classes != classes[row]) & (sizes <= sizes[row]))
         if not len(others):
             continue
@@ -378,7 +402,8 @@ def similarity_components(docs: DataFrame, similarity: Similarity = NEAR_DUPLICA
     A-Z count as lower case, and shingles are compared by their 64-bit hash. A text with fewer words
     than a shingle is one shingle; a null or empty one has none and links with nothing. A row with
     a null id links with nothing and has a null component. Rows that share an id, repeated rows
-    included, share its component. Other columns are ignored, and an empty table stays empty.
+    included, share its component. A very long text is shingled whole. Other columns are ignored,
+    and an empty table stays empty.
     """
     return stored_result(
         docs.sparkSession, lambda: _Join.prepare(docs, similarity).components(), "components"

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from starsift.llm import groups, tallies
+from starsift.llm import groups, jaccard_join, tallies
 from starsift.llm.groups import connected_components
 from starsift.llm.jaccard_join import (
     Similarity,
@@ -90,6 +90,15 @@ def test_every_link_is_counted_once_across_slices(spark):
     )
 
 
+def test_pages_that_share_only_a_template_probe_nothing_and_no_link_is_lost(spark):
+    rows = [(n, f"{prose('site', 200)} {prose(n, 40)}") for n in range(200)]
+    rows += [(n, f"{prose('other site', 200)} {prose(n, n % 50)}") for n in range(200, 250)]
+    join = jaccard_join._Join.prepare(documents(spark, rows), Similarity())
+    assert join.sets.where("doc_id < 200 AND size(probes) > 0").isEmpty()
+    sets = [(doc_id, shingles(text, 5)) for doc_id, text in rows]
+    assert_same_rows(join.pairs(), links_of(sets, Fraction(4, 5)))
+
+
 def test_one_row_of_each_group_stays(spark):
     stay = [(1, prose(1, 100)), (4, "a"), (5, None), (6, None), (None, "b"), (None, "b")]
     go = [(2, prose(1, 101)), (1, prose(1, 100)), (4, "c"), (7, "A"), (7, "A")]
