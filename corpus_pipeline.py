@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, whatever these are. An empty table passes
-through every stage as an empty table.
+through every stage as an empty table, and every stage reads a very long text whole.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ SINGLE_PASS_MIX = replace(TRAINING_MIX, corpus_share=0.8, max_epochs=1)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard policy rejects, null and empty texts among them."""
+    """Drop the documents that the standard policy rejects, null and empty texts among them.
+
+    Each row is judged alone, so ties and repeated rows stay or go on their own merits.
+    """
     return keep_passing(docs)
 
 
@@ -37,7 +40,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages seen before, and set ``n_chars`` to what is left.
 
-    A document that loses all its words goes. Null and empty texts stay as they are.
+    A document that loses all its words goes. Null and empty texts stay as they are. Rows that tie
+    on their id, repeated rows included, take nothing from each other.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others))
@@ -49,12 +53,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents to the target weights. Those without words are never drawn."""
+    """Draw the documents to the target weights. Those without words are never drawn.
+
+    Ties and repeated rows are treated as in :func:`starsift.llm.mixing.draw_mix`.
+    """
     return mix_documents(docs, SINGLE_PASS_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number, and digests of them and of their decoded text."""
+    """Each row's token ids, their number, and digests of them and of their decoded text.
+
+    A null text is empty. Each row is encoded alone, so ties and repeated rows each get their own.
+    """
     return encoded_with_digests(docs)
 
 
