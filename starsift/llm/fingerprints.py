@@ -92,7 +92,7 @@ def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = WORD_SYNCMERS) -
 
     A null or empty text has no anchors and an empty fingerprint. A tie for the least hash counts
     for the edge. Each row is treated alone, so null ids and repeated rows need no care. Other
-    columns are ignored, and an empty table stays empty.
+    columns are ignored, and an empty table stays empty. A very long text keeps all its anchors.
     """
     anchored = docs.select("doc_id", syncmers.anchors(text_or_empty("text")).alias("anchors"))
     return anchored.withColumn("fingerprint", as_text(F.col("anchors")))

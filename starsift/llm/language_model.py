@@ -194,7 +194,8 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
 
     A null or empty text is the end token alone. Where ``held_out`` is null the row is learned
     from. Repeated rows count as often as they occur. With nothing to learn from, both scores are
-    0. Other columns are ignored, and an empty table gives an empty result.
+    0. Other columns are ignored, and an empty table gives an empty result. A very long text is
+    counted and scored whole.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}, not {order}")

@@ -148,7 +148,7 @@ def scan_licenses(
 
     A null or empty text has no words and no spans. Of chains that tie, the one completed first
     wins. Each row is scanned alone, so null ids and repeated rows need no care. Other columns are
-    ignored, and an empty table stays empty.
+    ignored, and an empty table stays empty. A very long text is scanned whole.
     """
     scanner = docs.sparkSession.sparkContext.broadcast(LicenseScanner(templates, chaining))
 

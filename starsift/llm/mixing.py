@@ -156,6 +156,7 @@ def draw_mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) ->
     A document without tokens, such as a null or empty text, is never used. Null ids are drawn like
     any others. Repeated rows tie in every order, and are used or left together. If the corpus
     cannot fill the budget, all of it is used ``max_epochs`` times. An empty table stays empty.
+    A very long text is measured and used whole, even if that overshoots its leaf's budget.
     """
     if n_tokens is None:
         n_tokens = F.regexp_count(text_or_empty("text"), F.lit(r"\S+"))
