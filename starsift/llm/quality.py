@@ -151,8 +151,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     """``doc_id``, the ``MEASUREMENTS`` and the bitmask ``failures``, for each row of ``docs``.
 
     A null or empty text measures 0 throughout, and is too short. Each row is judged alone, so null
-    ids and repeated rows need no care. Other columns are ignored; an empty table stays empty. A very
-    long text is measured whole.
+    ids and repeated rows need no care. Other columns are ignored; an empty table stays empty.
+    A very long text is measured whole.
     """
     return _ledger(docs, F.col("doc_id"))
 
