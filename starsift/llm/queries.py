@@ -21,6 +21,7 @@ from starsift.llm.license_templates import BASE_PHRASES
 from starsift.llm.licenses import scan_licenses
 from starsift.llm.merge_replay import Ranks
 from starsift.llm.mixing import LEVELS, Recipe, draw_mix
+from starsift.llm.storage import stored
 from starsift.llm.substring_dedup import remove_repeated_passages
 from starsift.llm.token_counts import count_tokens
 
@@ -140,6 +141,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, from the stored ledger: who fails it, and what toggling it keeps."""
+    ledger = stored(quality.build_ledger(read_table(spark, data_dir)), "ledger")
+    return quality.ablate_rules(ledger)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it overflows the context."""
     counts = count_tokens(read_table(spark, data_dir), tokenizer_path(COUNTING_TOKENIZER))
