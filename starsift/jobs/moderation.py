@@ -14,7 +14,13 @@ from starsift.operators.parsing import REVIEW_FIELDS
 from starsift.operators.strikes import has_reviewer, reviewer_table, with_reviewer_state
 from starsift.operators.uploads import PROFANITY, STAGES, lines_as_uploads, resolve_reviews
 from starsift.operators.wordlists import WordLists
-from starsift.sources.inbox import DocumentInbox, Inbox, read_document_folder, record_inbox
+from starsift.sources.inbox import (
+    DocumentInbox,
+    Inbox,
+    journal_inbox,
+    read_document_folder,
+    record_inbox,
+)
 from starsift.sources.listing import list_files
 from starsift.sources.result_stores import ResultStores
 from starsift.sources.review_stores import review_store
@@ -52,13 +58,17 @@ def moderate_inbox(
     one_document_per_file: bool = False,
     keep_running: bool = False,
     stopword_folder: str = "",
+    numbered_batches: bool = False,
 ) -> None:
     """Moderate the uploads that have arrived since the last run, and optionally all later ones.
 
     Stopword lists that are published in ``stopword_folder`` apply from then on, with no restart.
+    An inbox of ``numbered_batches`` is followed by offsets; any other is listed at every trigger.
     """
     if one_document_per_file:
         inbox = DocumentInbox(spark, inbox_folder, join_path(progress_folder, "documents"))
+    elif numbered_batches:
+        inbox = journal_inbox(spark, inbox_folder)
     else:
         inbox = record_inbox(spark, inbox_folder)
     stores = ResultStores(spark, output_folder)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.filesystem import make_folder
-from starsift.sources.journal import MAX_BATCH_BYTES, Batch
+from starsift.sources.journal import MAX_BATCH_BYTES, Batch, Journal
 from starsift.sources.listing import list_files
 from starsift.sources.object_files import fetch_files
 from starsift.sources.tables import SCHEMAS
@@ -73,6 +73,11 @@ def record_inbox(spark: SparkSession, folder: str) -> Feed:
     return Feed(spark, folder, SCHEMAS["review_uploads"])
 
 
+def journal_inbox(spark: SparkSession, folder: str) -> Journal:
+    """An inbox whose writers append numbered batches, so that a trigger lists no earlier ones."""
+    return Journal(spark, folder, SCHEMAS["review_uploads"])
+
+
 def document_version() -> Column:
     """The ``upload_id`` of a listed or fetched file, which changes when it is written again."""
     return F.xxhash64("object_name", "modified_at", "size_bytes")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.filesystem import join_path
 from starsift.sources.inbox import FetchingInbox, Inbox, PolledInbox
-from starsift.sources.journal import Batch
+from starsift.sources.journal import Batch, Journal
 from starsift.workspace import scratch_scope
 
 BatchHandler = Callable[[DataFrame, Batch], object]
@@ -66,8 +66,9 @@ class Service:
         def fetch_and_handle(notifications: DataFrame, batch: Batch) -> None:
             handle(inbox.fetch(notifications, batch), batch)
 
-        self._is_notified = isinstance(inbox, FetchingInbox)
-        first = Step("uploads", inbox.stream, fetch_and_handle if self._is_notified else handle)
+        is_notified = isinstance(inbox, FetchingInbox)
+        first = Step("uploads", inbox.stream, fetch_and_handle if is_notified else handle)
+        self._follows_journal = is_notified or isinstance(inbox, Journal)
         self._steps = [first, *later_steps]
         self._polled = inbox if isinstance(inbox, PolledInbox) else None
         self._progress_folder = progress_folder
@@ -102,15 +103,15 @@ class Service:
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop. A later run carries on from there.
 
-        An inbox of files is read as it is at the start, and notifications until none is waiting.
+        An inbox of files is read as it is at the start, and a journal until nothing is waiting.
         """
         self._poll()
         until_idle = {"processingTime": _SHORT_INTERVAL}
-        first_trigger = until_idle if self._is_notified else {"availableNow": True}
+        first_trigger = until_idle if self._follows_journal else {"availableNow": True}
         with ExitStack() as started:
             first = self._start(self._steps[0], started, **first_trigger)
             later = [self._start(step, started, **until_idle) for step in self._steps[1:]]
-            if self._is_notified:
+            if self._follows_journal:
                 _wait_until_idle(first)
             else:
                 first.awaitTermination()

@@ -5,11 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyarrow import fs
 
+from starsift.jobs.moderation import moderate_inbox
 from starsift.sources.change_log import keyed_table
+from starsift.sources.inbox import journal_inbox
 from starsift.sources.journal import Batch, Journal
 from starsift.sources.journal_source import JournalReader, batch_name
+from starsift.sources.result_stores import ResultStores
 from starsift.streaming.moderation import running_reviewer_table
-from tests.support import assert_same_rows, table_of
+from tests.support import assert_same_rows, at_minute, table_of, uploads_of
 
 STRIKES = "reviewer_id string, review_id string"
 ARROW_STRIKES = pa.schema({"reviewer_id": pa.string(), "review_id": pa.string()})
@@ -111,3 +114,22 @@ def test_the_counts_of_200_batches_survive_a_restart_that_cannot_reread_them(
         query.stop()
     expected = [("r0", 102, "banned"), ("r1", 101, "banned"), ("again", 1, "ok")]
     assert_same_rows(table.read(), expected)
+
+
+def test_the_service_follows_an_inbox_of_batches_and_strikes_past_a_snapshot(
+    spark, lists, tmp_path, configure
+):
+    configure("spark.sql.shuffle.partitions", "2")
+    inbox, stores = journal_inbox(spark, f"{tmp_path}/inbox"), ResultStores(spark, f"{tmp_path}/o")
+    for number in range(5):
+        stores.strikes.append(table_of(spark, STRIKES, [("ann", f"k{number}")]))
+    rude = {"reviewerID": "ann", "summary": "darn é"}
+    for minute, writer in ((4, "web"), (5, "import")):
+        inbox.append(uploads_of(spark, (minute, f"k{minute}", minute, rude)), Batch(writer, 0))
+
+    progress = f"{tmp_path}/progress"
+    moderate_inbox(spark, inbox.folder, lists, stores.folder, progress, numbered_batches=True)
+    processed = stores.processed.read().select("uploaded_at", "processed.summary_tokens")
+    assert_same_rows(processed, [(at_minute(minute), ["darn", "é"]) for minute in (4, 5)])
+    assert_same_rows(stores.reviewers.read(), [("ann", 6, "banned")])
+    assert stores.strikes.read().count() == 6
