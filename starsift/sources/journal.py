@@ -8,11 +8,10 @@ a reader finds what is new without looking at what it has read.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 from functools import partial
-from threading import Lock
 from typing import NamedTuple
-from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,9 +29,6 @@ BULK_WRITER = "bulk"
 # A backlog is worked off in batches of at most this size, so that a failure repeats little.
 MAX_BATCH_BYTES = 256 * 2**30
 
-_sessions_with_source: WeakSet[SparkSession] = WeakSet()
-_registering = Lock()
-
 
 class Batch(NamedTuple):
     """One of a writer's batches, which are numbered from 0."""
@@ -83,11 +79,10 @@ class Journal:
     def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """All rows so far and all that will be added. A trigger never looks at what it has read."""
         make_folder(self.spark, self.folder)
-        with _registering:
-            if self.spark not in _sessions_with_source:
-                self.spark.dataSource.register(JournalSource)
-                _sessions_with_source.add(self.spark)
-        reader = self.spark.readStream.format(JournalSource.name()).schema(self.schema)
+        # A query writes to its source's registration without a lock, so no two streams share one.
+        source = type(f"starsift_journal_{uuid.uuid4().hex}", (JournalSource,), {})
+        self.spark.dataSource.register(source)
+        reader = self.spark.readStream.format(source.name()).schema(self.schema)
         return reader.load(uri=folder_uri(self.spark, self.folder), max_bytes=max_batch_bytes)
 
     def _in_turn(self, batch: Batch | None) -> Batch:

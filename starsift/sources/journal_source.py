@@ -129,12 +129,7 @@ class JournalReader(DataSourceStreamReader):
 
 
 class JournalSource(DataSource):
-    """The source's registration. Its options are the journal's ``uri`` and ``max_bytes``."""
-
-    @classmethod
-    def name(cls) -> str:
-        """The format's name."""
-        return "starsift_journal"
+    """The source as Spark sees it. Its options are the journal's ``uri`` and ``max_bytes``."""
 
     def streamReader(self, schema: StructType) -> JournalReader:
         """A reader at the start of the journal."""
