@@ -1,7 +1,9 @@
 """Budgets worked by hand, and the draw against reading each leaf in order."""
 
+import random
 from collections import defaultdict
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +84,33 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError, match="negative"):
         replace(RECIPE, lang_weights={"en": -1})
+
+
+def budgets_by_refilling(supplies, weights, budget, path=()):
+    """Each leaf's exact share: fill the children that overflow, and divide what is left anew."""
+    if path in supplies:
+        return {path: budget}
+    room, shares = defaultdict(int), {}
+    for leaf, supply in supplies.items():
+        if leaf[: len(path)] == path:
+            room[leaf[len(path)]] += supply
+    while names := room.keys() - shares.keys():
+        level = (budget - sum(shares.values())) / sum(weights[name] for name in names)
+        full = {name: room[name] for name in names if weights[name] * level >= room[name]}
+        shares |= full or {name: weights[name] * level for name in names}
+    below = (budgets_by_refilling(supplies, weights, shares[n], (*path, n)) for n in shares)
+    return {leaf: share for subtree in below for leaf, share in subtree.items()}
+
+
+@pytest.mark.parametrize("share", [0.3, 0.8])
+def test_unequal_weights_give_the_budgets_of_repeated_refilling(spark, share):
+    levels = [{"a": 5, "b": 2, "c": 1}, {"en": 7, "de": 2}, {"s1": 1, "s2": 3, "s3": 0.5}]
+    chance = random.Random(share)
+    supplies = {leaf: chance.choice([40, 900, 20_000]) for leaf in product(*levels)}
+    schema = "domain string, lang string, source string, supply bigint"
+    leaves = table_of(spark, schema, [(*leaf, supply) for leaf, supply in supplies.items()])
+    total = round(share * sum(supplies.values()))
+    planned = plan_budgets(leaves, Recipe({}, "a", *levels, token_budget=total, max_epochs=1))
+    found = {tuple(leaf): budget for *leaf, _, budget in rows_of(planned)}
+    expected = budgets_by_refilling(supplies, levels[0] | levels[1] | levels[2], total)
+    assert sum(found.values()) == total and found == pytest.approx(expected, abs=3)

@@ -99,3 +99,14 @@ def test_the_mix_is_as_large_as_the_corpus(spark, small_dir, docs):
     surplus = leaves.n_tokens.sum() - leaves.budget.first()
     assert leaves.budget.first().sum() == sum(len(split(text)) for _, text in docs)
     assert ((0 <= surplus) & (surplus < leaves.n_tokens.max())).all()
+
+
+def test_the_ablation_counts_what_the_verdicts_show(spark, small_dir):
+    verdicts = queries.quality_verdicts(spark, small_dir).collect()
+    rules = queries.quality_rule_ablation(spark, small_dir).collect()
+    policy = {row.rule for row in rules if row.in_policy}
+    failed = [{row.rule for row in rules if row.rule in one.failed_rules} for one in verdicts]
+    assert policy and {row.n_kept for row in rules} == {sum(one.kept for one in verdicts)}
+    for row in rules:
+        assert row.n_failing == sum(row.rule in names for names in failed)
+        assert row.n_kept_if_toggled == sum(not names & (policy ^ {row.rule}) for names in failed)
