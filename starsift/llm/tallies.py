@@ -9,6 +9,9 @@ Blocks and ranges both grow with the corpus, so in a large one a block cannot wr
 It writes to a few wide ranges instead. Their relays each total some of the senders, ask narrower
 ranges in turn, and hand the answers back. A key leaves a block or relay once however often it
 occurs there, so every task sends and receives a bounded number of packets, and no key is hot.
+
+Blocks, ranges and relays are numbered without gaps and dealt to the partitions of a shuffle like
+cards. A task handles its own one after another, so their size alone bounds its memory.
 """
 
 from __future__ import annotations
@@ -21,19 +24,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import Columns, arrow_schema, map_batches
-from starsift.llm.storage import stored, stored_result
+from starsift.llm.storage import stored
 from starsift.llm.words import bounds_of, group_equal, group_numbers
 
 BLOCK_BYTES = 2 * 2**20
 BYTES_PER_RANGE = 8 * 2**20
 MAX_FAN_OUT = 1_024
+SINGLE_RANGE_PARTITIONS = 1_024
 
 _BLOCK = "n_bytes bigint, rows binary"
-_PACKET = "sender bigint, key_range int, n_keys int, n_columns int, packed binary"
+_PACKET = "sender int, key_range int, n_keys int, n_columns int, packed binary"
 _ANSWER = f"{_PACKET}, n_nonzero bigint"
 
 KeyedValues = Callable[[pa.RecordBatch], tuple[np.ndarray, Sequence[np.ndarray]]]
@@ -121,17 +125,18 @@ def _ask(
             yield pa.RecordBatch.from_pylist(list(packets), schema)
 
 
-def _answer(
-    combine: np.ufunc, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    packets = [packet for batch in batches for packet in batch.to_pylist()]
-    if not packets:
-        return
-    keys, values = _open(packets)
-    order, starts = group_equal(keys)
-    totals = np.stack([combine.reduceat(column[order], starts) for column in values])
-    replies = _replies(packets, _spread(totals, order, starts), np.count_nonzero(totals[0]))
-    yield pa.RecordBatch.from_pylist(list(replies), schema)
+def partition_count(n_ranges: int) -> int:
+    """The partitions of a shuffle with data for ``n_ranges`` ranges.
+
+    Beyond ``SINGLE_RANGE_PARTITIONS``, their number and their size each grow with the square root
+    of the data: 100 TB make about 110,000 partitions of 900 MB.
+    """
+    return min(n_ranges, math.isqrt(n_ranges * SINGLE_RANGE_PARTITIONS))
+
+
+def _dealt(rows: DataFrame, number: str, n_ranges: int) -> GroupedData:
+    """Group by the column ``number``, with consecutive groups in consecutive partitions."""
+    return rows.repartitionById(partition_count(n_ranges), number).groupBy(number)
 
 
 def _fan_out(n_ranges: int) -> int:
@@ -142,15 +147,23 @@ def _fan_out(n_ranges: int) -> int:
     return min(math.ceil(n_ranges ** (1 / n_steps)), MAX_FAN_OUT)
 
 
-def _answers(packets: DataFrame, combine: np.ufunc, n_ranges: int, n_tasks: int) -> DataFrame:
-    """The replies to ``packets`` for ``n_ranges`` ranges, with work for ``n_tasks`` tasks."""
+def _answers(packets: DataFrame, combine: np.ufunc, n_ranges: int, n_narrowest: int) -> DataFrame:
+    """The replies to ``packets`` for ``n_ranges`` ranges, which split into ``n_narrowest``.
+
+    A relay reads its questions twice from the same shuffle, so each level holds the keys once.
+    """
     packet_schema, answer_schema = arrow_schema(_PACKET), arrow_schema(_ANSWER)
-    relays_per_range = math.ceil(n_tasks / n_ranges)
-    if relays_per_range == 1:
-        by_range = packets.repartitionById(n_ranges, "key_range")
-        return by_range.mapInArrow(partial(_answer, combine, answer_schema), _ANSWER)
+    relays_per_range = math.ceil(n_narrowest / n_ranges)
     n_narrower = n_ranges * _fan_out(relays_per_range)
 
+    def answer(asked: pa.Table) -> pa.Table:
+        received = asked.to_pylist()
+        keys, values = _open(received)
+        order, starts = group_equal(keys)
+        totals = np.stack([combine.reduceat(column[order], starts) for column in values])
+        replies = _replies(received, _spread(totals, order, starts), np.count_nonzero(totals[0]))
+        return pa.Table.from_pylist(list(replies), answer_schema)
+
     def pass_on(asked: pa.Table) -> pa.Table:
         received = asked.to_pylist()
         onward = _questions(received[0]["relay"], *_open(received), combine, n_narrower)
@@ -163,12 +176,13 @@ def _answers(packets: DataFrame, combine: np.ufunc, n_ranges: int, n_tasks: int)
         replies = _replies(received, totals, sum(answers["n_nonzero"].to_pylist()))
         return pa.Table.from_pylist(list(replies), answer_schema)
 
-    relay = F.pmod(F.xxhash64("sender"), F.lit(relays_per_range)) * n_ranges + F.col("key_range")
-    questions = stored(packets.withColumn("relay", relay), "questions")
-    relays = questions.repartition(n_tasks, "relay").groupBy("relay")
-    onward = partial(_answers, relays.applyInArrow(pass_on, _PACKET), combine, n_narrower, n_tasks)
-    answers = stored_result(packets.sparkSession, onward, "answers").repartition(n_tasks, "sender")
-    return relays.cogroup(answers.groupBy("sender")).applyInArrow(hand_back, _ANSWER)
+    if relays_per_range == 1:
+        return _dealt(packets, "key_range", n_ranges).applyInArrow(answer, _ANSWER)
+    relay = F.pmod(F.hash("sender"), F.lit(relays_per_range)) * n_ranges + F.col("key_range")
+    n_relays = relays_per_range * n_ranges
+    relays = _dealt(packets.withColumn("relay", relay), "relay", n_relays)
+    answers = _answers(relays.applyInArrow(pass_on, _PACKET), combine, n_narrower, n_narrowest)
+    return relays.cogroup(_dealt(answers, "sender", n_relays)).applyInArrow(hand_back, _ANSWER)
 
 
 @dataclass(frozen=True)
@@ -208,10 +222,20 @@ class Blocks:
 
     @classmethod
     def _numbered(cls, blocks: DataFrame) -> Blocks:
-        table = stored(blocks.withColumn("block_id", F.monotonically_increasing_id()), "blocks")
-        n_bytes = table.agg(F.sum("n_bytes")).first()[0] or 0
+        """Store the blocks and count them off. The driver sees one row per task that wrote any."""
+        places = {"writer": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        table = stored(blocks.withColumns(places), "blocks")
+        by_writer = table.groupBy("writer").agg(F.min("place"), F.count("*"), F.sum("n_bytes"))
+        written = sorted(by_writer.collect())
+        shifts = np.zeros(written[-1].writer + 1 if written else 1, np.int64)
+        n_blocks = n_bytes = 0
+        for writer, first_place, count, size in written:
+            shifts[writer] = n_blocks - first_place
+            n_blocks, n_bytes = n_blocks + count, n_bytes + size
+        block_id = (F.col("place") + F.get(F.lit(shifts), F.col("writer"))).cast("int")
         n_cores = blocks.sparkSession.sparkContext.defaultParallelism
-        return cls(table, max(n_cores, -(-n_bytes // BYTES_PER_RANGE)))
+        n_ranges = max(n_cores, -(-n_bytes // BYTES_PER_RANGE))
+        return cls(table.select(block_id.alias("block_id"), "rows"), n_ranges)
 
     def tally(self, keyed_values: KeyedValues, combine: np.ufunc = np.add) -> Tally:
         """Combine over all blocks the integer columns that ``keyed_values`` gives with its keys.
@@ -221,8 +245,7 @@ class Blocks:
         n_widest = _fan_out(self.n_ranges)
         ask = partial(_ask, keyed_values, combine, n_widest, arrow_schema(_PACKET))
         packets = self.table.mapInArrow(ask, _PACKET)
-        answers = partial(_answers, packets, combine, n_widest, self.n_ranges)
-        return Tally(stored_result(self.table.sparkSession, answers, "tally"))
+        return Tally(stored(_answers(packets, combine, n_widest, self.n_ranges), "tally"))
 
     def map(
         self, function: Callable[..., Columns], tallies: Sequence[Tally], schema: str
@@ -241,8 +264,9 @@ class Blocks:
             tally.packets.withColumn("tally_no", F.lit(number))
             for number, tally in enumerate(tallies)
         )
-        answers = reduce(DataFrame.unionByName, numbered).groupBy("sender")
-        return self.table.groupBy("block_id").cogroup(answers).applyInArrow(apply, schema)
+        blocks = _dealt(self.table, "block_id", self.n_ranges)
+        answers = _dealt(reduce(DataFrame.unionByName, numbered), "sender", self.n_ranges)
+        return blocks.cogroup(answers).applyInArrow(apply, schema)
 
     def rewrite(
         self, function: Callable[..., Columns], tallies: Sequence[Tally], schema: str

@@ -4,11 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm import tallies
-from starsift.llm.tallies import Blocks
+from starsift.llm.tallies import Blocks, partition_count
 from starsift.llm.words import Lists
-from tests.support import assert_same_rows, rows_of, table_of
+from tests.support import assert_same_rows, physical_plan, rows_of, table_of
 
 SCHEMA = "amount bigint, keys array<bigint>"
 TOTALS = "key bigint, amount bigint, one bigint"
@@ -35,8 +36,12 @@ def totals_of_keys(rows, totals):
     return {"key": keys.view(np.int64), "amount": amounts, "one": ones}
 
 
+@pytest.mark.parametrize("single_range_partitions", [N_RANGES, 1])
 @pytest.mark.parametrize("fan_out, combine", [(N_RANGES, np.add), (3, np.minimum), (2, np.add)])
-def test_totals_do_not_depend_on_the_levels_of_relays(spark, monkeypatch, fan_out, combine):
+def test_totals_do_not_depend_on_relays_or_partitions(
+    spark, monkeypatch, fan_out, combine, single_range_partitions
+):
+    monkeypatch.setattr(tallies, "SINGLE_RANGE_PARTITIONS", single_range_partitions)
     monkeypatch.setattr(tallies, "BLOCK_BYTES", 1_000)
     monkeypatch.setattr(tallies, "MAX_FAN_OUT", fan_out)
     values = {}
@@ -61,3 +66,29 @@ def test_blocks_without_keys_pass_the_relays(spark, monkeypatch):
     tally = blocks.tally(amounts_and_ones)
     assert rows_of(blocks.map(totals_of_keys, [tally], TOTALS)) == []
     assert tally.n_nonzero_keys() == 0
+
+
+@pytest.mark.parametrize("n_bytes", [10**9, 30 * 10**9, 10**12, 100 * 10**12])
+def test_partitions_are_neither_too_many_nor_too_large(n_bytes):
+    n_partitions = partition_count(n_bytes // tallies.BYTES_PER_RANGE)
+    assert n_partitions < 120_000 and n_bytes / n_partitions < 10**9
+
+
+def test_blocks_are_dealt_evenly_in_one_shuffle_a_side(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "BLOCK_BYTES", 500)
+    blocks = blocks_of(spark, ROWS)
+    numbers = sorted(number for number, in rows_of(blocks.table.select("block_id")))
+    assert numbers == list(range(len(numbers))) and len(numbers) > 2 * N_RANGES
+
+    sizes = blocks.map(lambda rows, _: {"n": [len(rows)]}, [blocks.tally(amounts_and_ones)], "n int")
+    assert physical_plan(sizes).count("Exchange") == 2
+    per_task = [n for _, n in rows_of(sizes.groupBy(F.spark_partition_id()).count())]
+    assert len(per_task) == N_RANGES and max(per_task) - min(per_task) <= 1
+
+
+def test_relays_read_their_questions_from_one_shuffle(spark, monkeypatch):
+    blocks = blocks_of(spark, ROWS)
+    monkeypatch.setattr(tallies, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(tallies, "stored", lambda rows, _label: rows)
+    packets = blocks.tally(amounts_and_ones).packets
+    assert packets.collect() and "ReusedExchange" in physical_plan(packets)
