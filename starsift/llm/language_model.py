@@ -92,6 +92,18 @@ def _estimates(
     return buckets, estimates
 
 
+def _deleted_estimates(
+    tokens: _Tokens, counts: list[np.ndarray], n_trained: int, n_kinds: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_estimates` for the training tokens, each without its own document's counts."""
+    trains, sizes = np.repeat(tokens.trains, tokens.sizes), tokens.sizes[tokens.trains]
+    elsewhere = [
+        everywhere[trains] - occurrences_in_group(keys[:-1][trains], sizes)
+        for everywhere, keys in zip(counts, tokens.keys)
+    ]
+    return _estimates(elsewhere, sizes, n_trained - sizes, n_kinds)
+
+
 def _deleted_events(n_kinds: int, docs: pa.RecordBatch, *totals: Totals) -> Columns:
     """Predict each training token without its own document, and pool similar predictions.
 
@@ -99,13 +111,7 @@ def _deleted_events(n_kinds: int, docs: pa.RecordBatch, *totals: Totals) -> Colu
     shares agree within a factor of two form a cell, so a bucket has a bounded number of cells.
     """
     tokens = _Tokens.of(docs, len(totals))
-    counts, n_trained = tokens.counts(totals)
-    trains, sizes = np.repeat(tokens.trains, tokens.sizes), tokens.sizes[tokens.trains]
-    elsewhere = [
-        everywhere[trains] - occurrences_in_group(keys[:-1][trains], sizes)
-        for everywhere, keys in zip(counts, tokens.keys)
-    ]
-    buckets, shares = _estimates(elsewhere, sizes, n_trained - sizes, n_kinds)
+    buckets, shares = _deleted_estimates(tokens, *tokens.counts(totals), n_kinds)
     shares /= shares.sum(axis=0)
     cells = buckets
     for share in shares:
@@ -164,12 +170,23 @@ def _learn_weights(blocks: Blocks, tallies: list[Tally], n_kinds: int) -> np.nda
     return weights
 
 
+def _log_probabilities(
+    weights: np.ndarray, buckets: np.ndarray, estimates: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Each document's log10 probability under the mixtures of its tokens' buckets."""
+    mixed = sum(of_model[buckets] * estimate for of_model, estimate in zip(weights.T, estimates))
+    return np.add.reduceat(np.log10(mixed), bounds_of(sizes)[:-1])
+
+
 def _score(weights: np.ndarray, n_kinds: int, docs: pa.RecordBatch, *totals: Totals) -> Columns:
     tokens = _Tokens.of(docs, len(totals))
     counts, n_trained = tokens.counts(totals)
     train_tokens = np.full(len(docs), n_trained)
-    buckets, estimates = _estimates(counts, tokens.sizes, train_tokens, n_kinds)
-    mixed = sum(of_model[buckets] * estimate for of_model, estimate in zip(weights.T, estimates))
+    whole = _estimates(counts, tokens.sizes, train_tokens, n_kinds)
+    scores = _log_probabilities(weights, *whole, tokens.sizes)
+    deleted, unseen_scores = _deleted_estimates(tokens, counts, n_trained, n_kinds), scores.copy()
+    training_sizes = tokens.sizes[tokens.trains]
+    unseen_scores[tokens.trains] = _log_probabilities(weights, *deleted, training_sizes)
     add_one = (counts[0] + 1) / (n_trained + n_kinds + 1)
     starts = bounds_of(tokens.sizes)[:-1]
     return {
@@ -179,7 +196,8 @@ def _score(weights: np.ndarray, n_kinds: int, docs: pa.RecordBatch, *totals: Tot
         "n_known": group_sums(counts[0] > 0, tokens.sizes),
         "train_tokens": train_tokens,
         "base_score": np.add.reduceat(np.log10(add_one), starts),
-        "score": np.add.reduceat(np.log10(mixed), starts),
+        "score": scores,
+        "unseen_score": unseen_scores,
     }
 
 
@@ -189,11 +207,13 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
     The tokens are the words, with A-Z in lower case, and one end token. The result has a row per
     input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams), ``score`` (under
-    the interpolated model) and ``perplexity``. Training documents are scored with their own
-    counts included, so compare held-out documents only with each other.
+    the interpolated model), ``unseen_score`` and ``perplexity``. A training document's ``score``
+    mostly shows that the model has memorised it. ``unseen_score`` takes the document's own counts
+    out first, with the same weights and vocabulary size, and so equals ``score`` for a held-out
+    one. ``perplexity`` follows from it, and can be compared across all documents.
 
     A null or empty text is the end token alone. Where ``held_out`` is null the row is learned
-    from. Repeated rows count as often as they occur. With nothing to learn from, both scores are
+    from. Repeated rows count as often as they occur. With nothing to learn from, all scores are
     0. Other columns are ignored, and an empty table gives an empty result. A very long text is
     counted and scored whole.
     """
@@ -205,12 +225,13 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> DataFr
         utf8("text"),
     )
     blocks = Blocks.store(rows, sized_by="text")
-    tallies = [blocks.tally(partial(_training_counts, n)) for n in range(1, order + 1)]
+    # The longest n-grams make the largest shuffle, so they go first, while the disks are empty.
+    tallies = [blocks.tally(partial(_training_counts, n)) for n in range(order, 0, -1)][::-1]
     n_kinds = max(tallies[0].n_nonzero_keys() - 1, 0)  # All keys but _ANY_TOKEN.
     scores = blocks.map(
         partial(_score, _learn_weights(blocks, tallies, n_kinds), n_kinds),
         tallies,
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
-        " base_score double, score double",
+        " base_score double, score double, unseen_score double",
     )
-    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    return scores.withColumn("perplexity", F.pow(10, -F.col("unseen_score") / F.col("n_tokens")))

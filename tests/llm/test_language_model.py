@@ -1,6 +1,7 @@
 """The interpolated model against one built from plain counters."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -57,16 +58,20 @@ def brute_force(rows, is_held_out, order):
         for bucket, estimates in predictions.items()
     }
 
-    def probability(event):
-        bucket, estimates = predict(event, Counter())
+    def probability(event, deleted):
+        bucket, estimates = predict(event, deleted)
         n_usable = order - bucket[0] + 1 if bucket else 2
         return np.sum(weights.get(bucket, 1 / n_usable) * np.array(estimates))
 
     for doc_id, text in rows:
         seen = [counts["gram", event[-1:]] for event in events(text, order)]
         base = sum(math.log10((count + 1) / (n_tokens + n_kinds + 1)) for count in seen)
-        score = sum(math.log10(probability(event)) for event in events(text, order))
-        yield doc_id, is_held_out(doc_id), len(seen), sum(map(bool, seen)), n_tokens, base, score
+        own = Counter() if is_held_out(doc_id) else counts_of(text, order)
+        scores = [
+            sum(math.log10(probability(event, deleted)) for event in events(text, order))
+            for deleted in (Counter(), own)
+        ]
+        yield doc_id, is_held_out(doc_id), len(seen), sum(map(bool, seen)), n_tokens, base, *scores
 
 
 @pytest.mark.parametrize("order", [1, 3])
@@ -78,7 +83,7 @@ def test_scores_match_plain_counters(spark, monkeypatch, order):
 
     # The weights are fitted to pooled predictions, so they differ slightly from the exact ones.
     found, wanted = (sorted(rows, key=lambda row: str(row[:4])) for rows in (found, wanted))
-    common = [(a[6], b[6]) for a, b in zip(found, wanted) if a[0] in range(120)]
+    common = [(a[n], b[n]) for a, b in zip(found, wanted) if a[0] in range(120) for n in (6, 7)]
     assert [a for a, _ in common] == pytest.approx([b for _, b in common], rel=0.01)
     if order > 1:
         held_out = [row for row in found if row[1] and row[0] in range(120)]
@@ -93,7 +98,20 @@ def test_expectation_maximisation_recovers_a_mixture():
 
 def test_with_nothing_to_learn_from_every_text_is_certain(spark):
     scores = score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(True), order=2)
-    assert_same_rows(scores, [(1, True, 3, 0, 0, 0.0, 0.0, 1.0), (2, True, 1, 0, 0, 0.0, 0.0, 1.0)])
+    certain = (0, 0, 0.0, 0.0, 0.0, 1.0)
+    assert_same_rows(scores, [(1, True, 3, *certain), (2, True, 1, *certain)])
+
+
+def test_perplexity_tells_copies_apart_but_not_training_from_held_out_texts(spark):
+    vocabulary = [f"w{n}" for n in range(300)]
+    rows = [(n, " ".join(random.Random(n % 95).choices(vocabulary, k=80))) for n in range(100)]
+    scores = score_documents(documents(spark, rows), F.col("doc_id").between(75, 94))
+    perplexity = dict(rows_of(scores.select("doc_id", "perplexity")))
+    copies, trained, held_out = (
+        [perplexity[n] for n in ids] for ids in (range(5), range(5, 75), range(75, 95))
+    )
+    assert np.mean(trained) == pytest.approx(np.mean(held_out), rel=0.1)
+    assert max(copies) < min(trained) / 10
 
 
 def test_an_empty_table_has_no_scores(spark):
