@@ -147,6 +147,7 @@ def _keep_probed(threshold: Fraction, sets: pa.RecordBatch, buckets: Totals) ->
         "probes": probes.where(is_kept[:n_probes]).to_arrow(),
         "listings": listings.where(is_kept[n_probes:]).to_arrow(),
         "relatives": Lists.collect(first[is_kept], owners[is_kept], len(sets)).to_arrow(),
+        "spare": spare,
     }
 
 
@@ -161,7 +162,7 @@ def _indexed(sets: DataFrame, threshold: Fraction) -> DataFrame:
     blocks = blocks.rewrite(partial(_allocate, threshold), [holders], schema)
     buckets, keep_probed = blocks.tally(_probers, np.minimum), partial(_keep_probed, threshold)
     return (
-        blocks.map(keep_probed, [buckets], f"{schema}, relatives array<bigint>")
+        blocks.map(keep_probed, [buckets], f"{schema}, relatives array<bigint>, spare bigint")
         .withColumn("relatives", F.array_distinct("relatives"))
         .withColumn("weight", F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)))
         .where(F.size("relatives") > 0)
@@ -267,14 +268,19 @@ class _Join:
         )
         index = partial(_indexed, representatives, similarity.threshold)
         sets = stored_result(screened.sparkSession, index, "indexed")
-        members = with_component(sets.select("doc_id", "weight"), _families(sets), "family")
+        members = sets.select("doc_id", "weight", "n_private")
+        members = with_component(members, _families(sets), "family")
         sizes = screened.select("doc_id", "n_shingles")
         return cls(similarity, sizes, copies, sets, stored(members, "members"))
 
     def _oversized(self, members: DataFrame, key: str) -> DataFrame:
-        """The groups that one tile cannot hold, with the number of slices that each needs."""
+        """The groups that one tile cannot hold, with the number of slices that each needs.
+
+        A group's ``core`` is the member with the fewest shingles of its own.
+        """
         n_slices = F.ceil(F.sum("weight") / self.similarity.tile_shingles).alias("n_slices")
-        groups = members.groupBy(key).agg(n_slices, F.count("*").alias("n_members"))
+        core = F.min_by("doc_id", F.struct("n_private", "doc_id")).alias("core")
+        groups = members.groupBy(key).agg(n_slices, core, F.count("*").alias("n_members"))
         return groups.where(F.col("n_slices") > 1)
 
     def _sliced(self, members: DataFrame, key: str) -> DataFrame:
@@ -298,10 +304,12 @@ class _Join:
         """Links that span each slice of each family.
 
         A few pivots visit all slices, which connects a huge group of near copies in linear time.
+        The core is one of them, since pages may link to their bare template and to nothing else.
         """
         draw = F.pmod(F.xxhash64("family", "doc_id"), "n_members")
         every_slice = F.sequence(F.lit(0), F.col("n_slices") - 1)
-        visited = F.when(draw < _PIVOTS_PER_FAMILY, every_slice).otherwise(F.array("slice"))
+        is_pivot = (draw < _PIVOTS_PER_FAMILY) | (F.col("doc_id") == F.col("core"))
+        visited = F.when(is_pivot, every_slice).otherwise(F.array("slice"))
         places = (
             self._sliced(self.members, "family")
             .withColumn("slice", F.explode(visited))
@@ -314,16 +322,20 @@ class _Join:
 
         A large class is sliced apart from the rest of its family. A document goes to the ``tile``
         of its ``home`` slice and another only if a bucket pairs it with some other class ``there``.
+        The ``slack`` of the two must not sum to less than zero: a prober's is what it can spare,
+        and a listed set's is minus its own shingles.
         """
         large = self._oversized(members, "class_id").selectExpr("class_id", "class_id AS large")
         parts = join_lookup(members, large, ["class_id"], ["doc_id"])
         sliced = self._sliced(parts.withColumn("part", F.xxhash64("family", "large")), "part")
         homes = sliced.select("doc_id", "class_id", F.xxhash64("part", "slice").alias("home"))
         roles = F.create_map(F.lit(True), "probes", F.lit(False), "listings")
+        slack = F.when(F.col("is_probe"), F.col("spare")).otherwise(-F.col("n_private"))
         entries = stored(
             self.sets.join(homes.distinct(), "doc_id")
-            .select("doc_id", "class_id", "home", F.explode(roles).alias("is_probe", "buckets"))
-            .select("doc_id", "class_id", "home", "is_probe", F.explode("buckets").alias("bucket")),
+            .select("*", F.explode(roles).alias("is_probe", "buckets"))
+            .withColumn("bucket", F.explode("buckets"))
+            .select(*homes.columns, "is_probe", "bucket", slack.alias("slack")),
             "bucket-entries",
         )
         sole_class = F.when(F.min("class_id") == F.max("class_id"), F.min("class_id"))
@@ -331,12 +343,13 @@ class _Join:
         counterparts = (
             entries.withColumn("is_probe", ~F.col("is_probe"))
             .groupBy("bucket", "is_probe", F.col("home").alias("there"))
-            .agg(sole_class.alias("sole"))
+            .agg(sole_class.alias("sole"), F.max("slack").alias("most_slack"))
             .join(mixed, "bucket", "left_semi")
         )
         return (
             entries.join(counterparts, ["bucket", "is_probe"])
             .where(~F.col("sole").eqNullSafe(F.col("class_id")))
+            .where(F.col("slack") + F.col("most_slack") >= 0)
             .withColumn("tile", F.xxhash64(F.least("home", "there"), F.greatest("home", "there")))
         )
 

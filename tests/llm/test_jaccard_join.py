@@ -99,6 +99,18 @@ def test_pages_that_share_only_a_template_probe_nothing_and_no_link_is_lost(spar
     assert_same_rows(join.pairs(), links_of(sets, Fraction(4, 5)))
 
 
+def test_pages_that_link_only_to_their_bare_template_do_not_meet_each_other(spark):
+    rows = [(n, f"{prose('site', 200)} {prose(n, 40)}") for n in range(300)]
+    docs = documents(spark, [*rows, (300, prose("site", 200))])
+    join = jaccard_join._Join.prepare(docs, Similarity(tile_shingles=2_500))
+    links = join.links_within_slices().distinct()
+    assert_same_rows(links, [(n, 300, 196 / 236) for n in range(300)])
+
+    meetings = join._meetings(join.members.selectExpr("*", "doc_id AS class_id"))
+    visits = Counter(n for n, _ in rows_of(meetings.select("doc_id", "tile").distinct()))
+    assert [visits[n] for n in range(300)] == [1] * 300
+
+
 def test_one_row_of_each_group_stays(spark):
     stay = [(1, prose(1, 100)), (4, "a"), (5, None), (6, None), (None, "b"), (None, "b")]
     go = [(2, prose(1, 101)), (1, prose(1, 100)), (4, "c"), (7, "A"), (7, "A")]
