@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import let
 from starsift.llm.batches import text_or_empty
+from starsift.llm.storage import stored
+from starsift.operators.joins import join_lookup
 
 # Chinese and Japanese are written without spaces, so each of their characters counts as a word.
 _WORD = r"[^\s\u2e80-\u9fff]+|[\u2e80-\u9fff]"
@@ -103,12 +105,14 @@ def align_pairs(pairs: DataFrame, fingerprints: DataFrame) -> DataFrame:
 
     ``n_aligned`` counts those anchors, which stand from ``first_position`` to ``last_position`` in
     the first document. An anchor that a text repeats takes part at its first place only. Ties go to
-    the smallest shift, and a pair without a common anchor has no row.
+    the smallest shift, and a pair without a common anchor, or with a null id, has no row. A
+    repeated pair counts once, and the pairs of a document that has very many are spread over tasks.
     """
+    pairs = pairs.select("doc_id", "other_id")
 
     def places(side: str, name: str) -> DataFrame:
         anchors = fingerprints.select(F.col("doc_id").alias(side), "anchors")
-        listed = pairs.select("doc_id", "other_id").join(anchors, side)
+        listed = join_lookup(pairs, anchors, [side], spread_by=pairs.columns, how="inner")
         return (
             listed.select("doc_id", "other_id", F.inline("anchors"))
             .groupBy("doc_id", "other_id", "hash")
@@ -131,3 +135,19 @@ def align_pairs(pairs: DataFrame, fingerprints: DataFrame) -> DataFrame:
     )
     chosen = diagonals.groupBy("doc_id", "other_id").agg(best.alias("best"))
     return chosen.select("doc_id", "other_id", "best.*")
+
+
+def align_documents(
+    pairs: DataFrame, docs: DataFrame, syncmers: Syncmers = WORD_SYNCMERS
+) -> DataFrame:
+    """:func:`align_pairs` from the texts, of which only the paired ones are fingerprinted.
+
+    Each distinct pair gets a row. One without a common anchor, as with a null or empty text or an
+    unknown or null id, has ``n_aligned`` 0 and no shift or positions. A very long text is aligned
+    whole. Other columns are ignored, and no pairs give an empty result.
+    """
+    pairs = stored(pairs.select("doc_id", "other_id").distinct(), "pairs")
+    paired_ids = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
+    paired = docs.select("doc_id", "text").join(paired_ids, "doc_id", "left_semi")
+    anchors = stored(fingerprint_documents(paired, syncmers).drop("fingerprint"), "anchors")
+    return pairs.join(align_pairs(pairs, anchors), pairs.columns, "left").fillna(0, ["n_aligned"])

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.llm.fingerprints import Syncmers, align_pairs, fingerprint_documents, likeness
+from starsift.llm.fingerprints import (
+    Syncmers,
+    align_documents,
+    align_pairs,
+    fingerprint_documents,
+    likeness,
+)
 from tests.llm.corpus import ODD_ROWS, documents, noise, prose
 from tests.support import assert_same_rows, physical_plan, rows_of, table_of
 
@@ -35,6 +41,21 @@ def test_a_passage_is_found_at_its_shift_whatever_surrounds_it(spark):
     assert n_aligned > 15 and 10 <= first < 16 and 96 < last <= 102
 
 
+def test_every_distinct_pair_of_documents_gets_one_alignment(spark):
+    docs = documents(spark, [(1, "same few words"), (2, "same few words"), (3, None), (4, "")])
+    unaligned = [(1, 3), (3, 4), (1, 99), (None, 1)]
+    pairs = table_of(spark, "doc_id bigint, other_id bigint", [(2, 1), (2, 1), *unaligned])
+    assert_same_rows(
+        align_documents(pairs.withColumn("shift", F.lit("clashes")), docs),
+        [(2, 1, 0, 1, 0, 0), *((*pair, None, 0, None, None) for pair in unaligned)],
+    )
+
+
+def test_no_pairs_give_no_alignments(spark):
+    pairs = table_of(spark, "doc_id bigint, other_id bigint", [])
+    assert rows_of(align_documents(pairs, documents(spark, []))) == []
+
+
 def test_odd_rows_get_fingerprints_without_python_or_a_shuffle(spark):
     found = fingerprint_documents(documents(spark, [*ODD_ROWS, (1, "\nOne ")]))
     assert not any(word in physical_plan(found) for word in ("Python", "Exchange"))
