@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import id_and_bytes, limit_transfers, slices
+from starsift.llm.batches import id_and_bytes, slices
 from starsift.llm.merge_replay import Ranks, encode_words
 
 # The pattern whose matches the common rank files encode one by one.
@@ -109,7 +109,6 @@ def encode_corpus(
             shard.add(part["doc_id"], split_texts(part["text"], pattern))
         yield from shard.encode(ranks)
 
-    limit_transfers(docs.sparkSession)
     return id_and_bytes(docs).mapInArrow(encode, "doc_id bigint, ids array<int>")
 
 

@@ -1,6 +1,7 @@
 """Ready-made analyses of a folder that holds ``documents.parquet`` and ``pages.parquet``.
 
 The tokenizer files are taken from the folder that the environment variable TOKENIZER_DIR names.
+These are whole jobs, so they fill in the session's missing ``CORPUS_SETTINGS`` when they start.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from starsift.filesystem import join_path
 from starsift.llm import quality
 from starsift.llm.bpe import encode_documents
 from starsift.llm.byte_bpe import decoded_bytes, encode_corpus
+from starsift.llm.fingerprints import align_documents
 from starsift.llm.html_extraction import extract_main_text, fit_weights
 from starsift.llm.jaccard_join import similarity_components
 from starsift.llm.language_model import score_documents
@@ -21,6 +23,7 @@ from starsift.llm.license_templates import BASE_PHRASES
 from starsift.llm.licenses import scan_licenses
 from starsift.llm.merge_replay import Ranks
 from starsift.llm.mixing import LEVELS, Recipe, draw_mix
+from starsift.llm.settings import apply_settings
 from starsift.llm.storage import stored
 from starsift.llm.substring_dedup import remove_repeated_passages
 from starsift.llm.token_counts import count_tokens
@@ -41,7 +44,8 @@ TRAINING_MIX = Recipe(
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of the folder, with all its columns."""
+    """Start a job on a table of the folder: complete the settings, and read all its columns."""
+    apply_settings(spark)
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
@@ -124,6 +128,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_components(read_table(spark, data_dir))
 
 
+def near_duplicate_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each near duplicate lines up with the first document of its group, and how well."""
+    docs = read_table(spark, data_dir)
+    later = similarity_components(docs).where(F.col("doc_id") != F.col("component_id"))
+    return align_documents(later.select("doc_id", F.col("component_id").alias("other_id")), docs)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main measurements, and its verdict by the minimal and standard policies."""
     return quality.build_ledger(read_table(spark, data_dir)).select(

@@ -9,29 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.filesystem import join_path
 from starsift.workspace import scratch_folder, scratch_scope
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 # A row can hold megabytes, and a reader keeps a whole row group in memory.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, join_path(folder, "rows")
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, as a table that survives lost executors, and return that table.
-
-    The shuffle files behind it are released at once instead of at some later garbage collection.
-    The session setting that asks for this holds only during the write and changes no result.
-    """
+    """Compute ``rows`` once, as a table that survives lost executors, and return that table."""
     return _write(rows, scratch_folder(rows.sparkSession, label))
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import defaultdict
 from fractions import Fraction
 from hashlib import sha256
 from zlib import crc32
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift.llm import queries
+from starsift.llm.fingerprints import fingerprint_documents
 from starsift.llm.license_templates import BASE_PHRASES
 from tests.llm.corpus import split
 from tests.llm.test_jaccard_join import links_of, shingles, smallest_reached
@@ -83,6 +85,28 @@ def test_near_duplicate_groups(spark, small_dir, docs):
     )
 
 
+def test_near_duplicate_alignments(spark, small_dir, docs):
+    fingerprints = fingerprint_documents(queries.read_table(spark, small_dir))
+    places = {
+        doc_id: {anchor["hash"]: anchor["position"] for anchor in reversed(anchors)}
+        for doc_id, anchors, _ in rows_of(fingerprints)
+    }
+
+    def align(here, there):
+        diagonals = defaultdict(list)
+        for anchor in here.keys() & there.keys():
+            diagonals[there[anchor] - here[anchor]].append(here[anchor])
+        shift = max(sorted(diagonals), key=lambda shift: len(diagonals[shift]), default=None)
+        met = diagonals[shift]
+        return shift, len(met), min(met, default=None), max(met, default=None)
+
+    sets = [(doc_id, shingles(text, 5)) for doc_id, text in docs]
+    groups = smallest_reached(links_of(sets, Fraction(4, 5))).items()
+    wanted = [(n, first, *align(places[n], places[first])) for n, first in groups if n != first]
+    assert wanted
+    assert_same_rows(queries.near_duplicate_alignments(spark, small_dir), wanted)
+
+
 def test_quality_verdicts_agree_with_the_labels(spark, medium_dir):
     found = rows_of(queries.quality_verdicts(spark, medium_dir))
     texts = read(medium_dir, "documents", "doc_id", "text")

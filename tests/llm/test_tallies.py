@@ -80,7 +80,8 @@ def test_blocks_are_dealt_evenly_in_one_shuffle_a_side(spark, monkeypatch):
     numbers = sorted(number for number, in rows_of(blocks.table.select("block_id")))
     assert numbers == list(range(len(numbers))) and len(numbers) > 2 * N_RANGES
 
-    sizes = blocks.map(lambda rows, _: {"n": [len(rows)]}, [blocks.tally(amounts_and_ones)], "n int")
+    tally = blocks.tally(amounts_and_ones)
+    sizes = blocks.map(lambda rows, _: {"n": [len(rows)]}, [tally], "n int")
     assert physical_plan(sizes).count("Exchange") == 2
     per_task = [n for _, n in rows_of(sizes.groupBy(F.spark_partition_id()).count())]
     assert len(per_task) == N_RANGES and max(per_task) - min(per_task) <= 1
