@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, whatever these are. An empty table passes
-through every stage as an empty table, and every stage reads a very long text whole.
+through every stage as an empty table, and every stage reads a very long text whole. A stage can run
+as a job of its own, so each fills in the session's missing ``CORPUS_SETTINGS``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from starsift.llm.jaccard_join import drop_near_duplicates
 from starsift.llm.mixing import mix_documents
 from starsift.llm.quality import keep_passing
 from starsift.llm.queries import TRAINING_MIX, encoded_with_digests, read_table
+from starsift.llm.settings import apply_settings
 from starsift.llm.storage import stored_result
 from starsift.llm.substring_dedup import remove_repeated_passages
 
@@ -29,11 +31,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each row is judged alone, so ties and repeated rows stay or go on their own merits.
     """
+    apply_settings(spark)
     return keep_passing(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates or repeated rows, and all without an id."""
+    apply_settings(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,6 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes. Null and empty texts stay as they are. Rows that tie
     on their id, repeated rows included, take nothing from each other.
     """
+    apply_settings(spark)
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = remove_repeated_passages(docs.select("doc_id", "text", others))
     updated = F.col("row").withField("text", F.col("text"))
@@ -57,6 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Ties and repeated rows are treated as in :func:`starsift.llm.mixing.draw_mix`.
     """
+    apply_settings(spark)
     return mix_documents(docs, SINGLE_PASS_MIX)
 
 
@@ -65,6 +71,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty. Each row is encoded alone, so ties and repeated rows each get their own.
     """
+    apply_settings(spark)
     return encoded_with_digests(docs)
 
 
