@@ -79,6 +79,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in found if status.isDirectory())
 
 
+def stored_bytes(spark: SparkSession, *folders: str) -> int:
+    """The size of all files below ``folders``, none of which is opened."""
+    opened = (_open(spark, folder) for folder in folders)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in opened)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
     file_system, location = _open(spark, path)

@@ -11,9 +11,10 @@ or a plan over it is made, so no lasting metastore is needed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,13 @@ from pyspark.sql import functions as F
 from starsift.filesystem import join_path, qualified
 from starsift.sources.outputs import overwriting
 
-# At most so many keys, of at most this size, are fetched by the driver and put into a filter.
+# The driver makes at most so many filters, each of so many keys of at most this size.
+MAX_FILTERS = 32
 MAX_FILTER_KEYS = 1_000
 MAX_FILTER_KEY_BYTES = 1_024
 PAGE_ROWS = 1_000
+# Fetching one key's pages is taken to cost as much as scanning so many bytes.
+BYTES_PER_FETCH = 2**20
 
 _SLOT, _SLOT_BITS = "_slot", 40
 _SHORT_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
@@ -40,6 +44,10 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _runs(items: Sequence, size: int) -> Iterator[Sequence]:
+    return (items[start : start + size] for start in range(0, len(items), size))
+
+
 @dataclass(frozen=True)
 class Buckets:
     """A layout of ``count`` buckets by the hash of the column ``key``."""
@@ -68,25 +76,35 @@ class Buckets:
             )
             return spark.table(name).drop(_SLOT)
 
-    def narrow(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Cut a :meth:`read` down to ``keys``, a table of one string column, if these are few.
+    def narrow(self, rows: DataFrame, keys: DataFrame, measure: Callable[[], int]) -> DataFrame:
+        """Cut a :meth:`read` down to ``keys``, a table of one string column, if that beats a scan.
 
         Otherwise all rows are returned, so the caller must still join them with the keys.
+        ``measure`` gives the table's bytes, and is called only if the keys need several filters.
+        Each filter takes a run of buckets, so their number hardly adds to the files read. The rows
+        that several filters have found are no longer bucketed, and may be shuffled.
         """
         key = F.col(self.key)
-        bounded = F.when(F.octet_length(key) <= MAX_FILTER_KEY_BYTES, F.hex(key))
-        wanted = keys.toDF(self.key).dropna().select(bounded, self._slot()).distinct()
-        found = wanted.take(MAX_FILTER_KEYS + 1)
+        bounded = F.when(F.octet_length(key) <= MAX_FILTER_KEY_BYTES, key.cast("binary"))
+        wanted = keys.toDF(self.key).dropna().select(self._slot(), bounded).distinct()
+        limit = MAX_FILTER_KEYS
+        found = wanted.take(limit + 1)
+        if len(found) > limit and (affordable := measure() // BYTES_PER_FETCH) > limit:
+            limit = min(affordable, MAX_FILTERS * MAX_FILTER_KEYS)
+            found = wanted.take(limit + 1)
         if not found:
             return rows.limit(0)
-        if len(found) > MAX_FILTER_KEYS or any(digits is None for digits, _ in found):
+        if len(found) > limit or any(value is None for _, value in found):
             return rows
+        runs = _runs(sorted(found), MAX_FILTER_KEYS)
+        return reduce(DataFrame.union, (self._filter(rows, run) for run in runs))
 
+    def _filter(self, rows: DataFrame, found: Sequence[tuple[int, bytes]]) -> DataFrame:
+        """One scan, whose buckets the keys select, and whose pages their slots do."""
         # Parquet prunes pages by each value only of a short list, and by the range of a long one.
         size = max(int(rows.sparkSession.conf.get(_SHORT_LIST_SETTING)), 1)
-        slots = [str(slot) for _, slot in found]
-        lists = (", ".join(slots[start : start + size]) for start in range(0, len(slots), size))
-        exact = ", ".join(f"string(X'{digits}')" for digits, _ in found)
+        lists = (", ".join(str(slot) for slot, _ in run) for run in _runs(found, size))
+        exact = ", ".join(f"string(X'{value.hex()}')" for _, value in found)
         in_slots = " OR ".join(f"{_SLOT} IN ({short_list})" for short_list in lists)
         return rows.where(f"{self.key} IN ({exact}) AND ({in_slots})")
 

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.filesystem import is_complete, make_folder, subfolders
+from starsift.filesystem import is_complete, make_folder, stored_bytes, subfolders
 from starsift.operators.ranking import latest_per_key
 from starsift.sources.buckets import Buckets
 from starsift.sources.journal import Batch, Journal
@@ -105,10 +105,11 @@ class BucketedLog(ChangeLog):
     many_rows_per_key: bool = False
 
     def read_around(self, keys: DataFrame, without: Batch | None = None) -> DataFrame:
-        """The current rows of ``keys`` alone if these are few, or else of the whole table."""
+        """The current rows of ``keys`` alone if they are few for the table's size, else all."""
         names = self._names_in_use(without)
         changes = self._read(names)
-        return self.fold(self._buckets().narrow(changes, keys) if names else changes)
+        measure = partial(stored_bytes, self.spark, *map(self._path, names))
+        return self.fold(self._buckets().narrow(changes, keys, measure) if names else changes)
 
     def fetch(self, keys: DataFrame, without: Batch | None = None) -> DataFrame:
         """The current rows of ``keys``, a table of one column that is read twice.

@@ -67,6 +67,45 @@ def test_a_few_keys_read_one_page_each_of_a_large_table(spark, large_table, conf
     assert n_keys <= rows_scanned(found) <= n_keys * buckets.PAGE_ROWS + LARGE / 100
 
 
+def test_keys_beyond_one_filter_still_read_only_their_pages(
+    spark, large_table, configure, monkeypatch
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(buckets, "MAX_FILTER_KEYS", 4)
+    found = large_table.read_around(versions(spark.range(95, 109), 0).select("review_id"))
+    assert_same_rows(
+        [(row.number, row.upload_id) for row in found.collect()],
+        [(number, 2 if number == 100 else 1) for number in range(95, 109)],
+    )
+    assert rows_scanned(found) <= 14 * buckets.PAGE_ROWS + 2 * LARGE / 100
+
+    plan = physical_plan(found)
+    opened = [int(count) for count in re.findall(r"SelectedBucketsCount: (\d+) out of 8", plan)]
+    assert len(opened) == 4 and sum(opened) <= 8 + 3
+    assert "Exchange" not in plan[plan.index("Union") :]
+
+
+@pytest.mark.parametrize("bound", [{"BYTES_PER_FETCH": 2**22}, {"MAX_FILTERS": 3}])
+def test_keys_that_are_many_for_the_table_or_the_driver_scan_it_once(
+    spark, large_table, configure, monkeypatch, bound
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    for name, value in {"MAX_FILTER_KEYS": 4, **bound}.items():
+        monkeypatch.setattr(buckets, name, value)
+    found = large_table.fetch(versions(spark.range(14), 0).select("review_id"))
+    assert sorted(row.number for row in found.collect()) == list(range(14))
+    assert rows_scanned(found) == LARGE + LARGE / 100
+
+
+def test_full_filters_find_each_latest_row_once(spark, large_table, monkeypatch):
+    monkeypatch.setattr(buckets, "BYTES_PER_FETCH", 1)
+    keys = versions(spark.range(-5, 2_100), 0).select("review_id")
+    found = large_table.read_around(keys.union(keys).union(keys_of(spark, None, "", "it's")))
+    assert_same_rows(
+        found.select("number", "upload_id"), [(n, 1 if n % 100 else 2) for n in range(2_100)]
+    )
+
+
 def test_any_number_of_keys_and_odd_keys_find_their_rows(spark, large_table):
     many = versions(spark.range(-5, 2 * buckets.MAX_FILTER_KEYS), 0).select("review_id")
     assert large_table.fetch(many.union(many)).count() == 2 * buckets.MAX_FILTER_KEYS
