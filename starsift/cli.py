@@ -44,6 +44,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "compare-terms": features.compare_term_files,
     "train": classification.train_classifier,
     "predict": classification.apply_classifier,
+    "check-convergence": classification.check_convergence,
     "compare-selectors": classification.compare_selectors,
     "tune-feature-count": classification.tune_feature_count,
     "stage": moderation.stage_dump,
@@ -67,7 +68,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "recount": maintenance.recount_strikes,
 }
 # Only a classifier may be learned from a sample. Every other command covers all its input.
-SAMPLING_COMMANDS = ("train", "compare-selectors", "tune-feature-count")
+SAMPLING_COMMANDS = ("train", "check-convergence", "compare-selectors", "tune-feature-count")
 
 # Parameters that a job takes as tables: what they are on the command line, and how they are read.
 TABLE_PARAMETERS = {
