@@ -16,6 +16,7 @@ from starsift.jobs import (
     lookups,
     maintenance,
     moderation,
+    resizing,
     term_selection,
 )
 from starsift.operators.parsing import error_counts, profile_fields
@@ -66,6 +67,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "repair": maintenance.repair_results,
     "repair-reviews": maintenance.repair_reviews,
     "recount": maintenance.recount_strikes,
+    "resize-results": resizing.resize_result_stores,
+    "resize-reviews": resizing.resize_review_store,
 }
 # Only a classifier may be learned from a sample. Every other command covers all its input.
 SAMPLING_COMMANDS = ("train", "check-convergence", "compare-selectors", "tune-feature-count")

@@ -12,6 +12,7 @@ from starsift.jobs.increments import ReviewerStore
 from starsift.jobs.lookups import look_up, trace_reviews
 from starsift.jobs.maintenance import counted_tables
 from starsift.jobs.moderation import backfill, moderate_uploads, stage_dump
+from starsift.jobs.resizing import resize_result_stores
 from starsift.operators.inventory import (
     REVIEW_STORE,
     SENTIMENT_STORE,
@@ -19,8 +20,10 @@ from starsift.operators.inventory import (
     requested_keys,
     summarize_stores,
 )
+from starsift.operators.strikes import with_reviewer_state
 from starsift.operators.uploads import PROFANITY, SENTIMENT, STAGES, stored_objects
 from starsift.plans.inputs import Run
+from starsift.sources.result_stores import ResultStores
 from starsift.sources.review_stores import review_store
 from starsift.sources.tables import Tables
 from starsift.streaming.replay import arrival_waves
@@ -84,6 +87,19 @@ def trace_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_reviews(keys, *_filled_stores(run, STAGES))
 
 
+def resized_stores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's verdicts and its author's standing, from stores moved to new buckets."""
+    run = Run(spark, data_dir)
+    uploads = run.tables.texts("review_uploads")
+    moderate_uploads(uploads, run.tables.word_lists(), run.path("results"))
+    resize_result_stores(spark, run.path("results"), run.path("resized"))
+    stores = ResultStores(spark, run.path("resized"))
+    scores = stores.sentiment.read().select("review_id", "reviewer_id", "sentiment")
+    verdicts = scores.join(stores.flags.read().select("review_id", "is_profane"), "review_id")
+    judged = with_reviewer_state(verdicts, stores.reviewers.read(), key="review_id")
+    return judged.select(*verdicts.columns, "unpolite_count", "status")
+
+
 def merge_reviewer_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's reviewer table after the uploads' strikes were merged in, in increments."""
     run = Run(spark, data_dir)

@@ -62,6 +62,11 @@ FROM (
     LEFT JOIN {sentiments(preprocessed(CURRENT_UPLOADS))} results USING (review_id)
     LEFT JOIN {standings(UPLOAD_STRIKES)} USING (reviewer_id)"""
 
+RESIZED_STORES_JOB = f"""
+SELECT review_id, reviewer_id, sentiment, is_profane, unpolite_count, status
+FROM {sentiments(flagged(CURRENT_UPLOADS))}
+    LEFT JOIN {standings(UPLOAD_STRIKES)} USING (reviewer_id)"""
+
 MERGE_REVIEWER_STRIKES = f"""
 SELECT reviewer_id, earlier_count, total AS unpolite_count, if(total > 3, 'banned', 'ok') AS status,
     total > 3 AND earlier_count <= 3 AS is_newly_banned

@@ -9,21 +9,31 @@ only with the logarithm.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.filesystem import is_complete, make_folder, stored_bytes, subfolders
+from starsift.filesystem import (
+    exists,
+    is_complete,
+    is_vacant,
+    join_path,
+    make_folder,
+    qualified,
+    stored_bytes,
+    subfolders,
+)
 from starsift.operators.ranking import latest_per_key
 from starsift.sources.buckets import Buckets
-from starsift.sources.journal import Batch, Journal
+from starsift.sources.journal import BULK_WRITER, Batch, Journal
 from starsift.sources.journal_source import batch_name
 
 SNAPSHOT_FACTOR = 4
 
-_SNAPSHOT, _BUCKETS_MARK = "snapshot", "_buckets-"
+_SNAPSHOT, _BUCKETS_MARK, _COPY_MARK = "snapshot", "_buckets-", "_copy-of-"
 
 
 def _snapshot_span(number: int) -> int:
@@ -64,6 +74,10 @@ class ChangeLog(Journal):
         """What a reader of the table reads. It never needs the older batches and snapshots."""
         return list(map(self._path, self._names_in_use()))
 
+    def bytes_in_use(self) -> int:
+        """The size of the :meth:`folders_in_use`."""
+        return stored_bytes(self.spark, *self.folders_in_use())
+
     def changes(self, without: Batch | None = None) -> DataFrame:
         """The unfolded changes, ``without`` a writer's last batch if that one does not count."""
         return self._read(self._names_in_use(without))
@@ -72,6 +86,27 @@ class ChangeLog(Journal):
         """The current table."""
         return self.fold(self.changes(without))
 
+    def check_copy_target(self, folder: str) -> None:
+        """Fail unless ``folder`` is vacant or was begun as a copy of the table as it is now."""
+        if not (is_vacant(self.spark, folder) or exists(self.spark, self._copy_mark(folder))):
+            raise FileExistsError(f"{folder} is not a copy of the present {self.folder}")
+
+    def copy_to(self, folder: str) -> ChangeLog:
+        """A new table with the current rows as its one batch. A finished copy is left as it is."""
+        copy = self._begin_copy(folder)
+        if self._names_in_use():
+            copy.append(self.changes(), Batch(BULK_WRITER, 0))
+        return copy
+
+    def _begin_copy(self, folder: str) -> ChangeLog:
+        self.check_copy_target(folder)
+        make_folder(self.spark, self._copy_mark(folder))
+        return replace(self, folder=folder)
+
+    def _copy_mark(self, folder: str) -> str:
+        state = qualified(self.spark, self.folder), sorted(self._names_in_use())
+        return join_path(folder, _COPY_MARK + sha256(repr(state).encode()).hexdigest()[:32])
+
     def _names_in_use(self, without: Batch | None = None) -> list[str]:
         ends, left_out = map(self.next_batch, self.writers()), without and batch_name(*without)
         names = (name for end in ends if end.number for name in _fewest_folders(*end))
@@ -108,8 +143,9 @@ class BucketedLog(ChangeLog):
         """The current rows of ``keys`` alone if they are few for the table's size, else all."""
         names = self._names_in_use(without)
         changes = self._read(names)
-        measure = partial(stored_bytes, self.spark, *map(self._path, names))
-        return self.fold(self._buckets().narrow(changes, keys, measure) if names else changes)
+        if names:
+            changes = self._buckets().narrow(changes, keys, self.bytes_in_use)
+        return self.fold(changes)
 
     def fetch(self, keys: DataFrame, without: Batch | None = None) -> DataFrame:
         """The current rows of ``keys``, a table of one column that is read twice.
@@ -119,6 +155,16 @@ class BucketedLog(ChangeLog):
         rows = self.read_around(keys, without)
         return rows.join(keys.toDF(self.key).distinct(), self.key, "left_semi").select(rows.columns)
 
+    def copy_to(self, folder: str, bucket_count: int | None = None) -> ChangeLog:
+        """Like :meth:`ChangeLog.copy_to`, into ``bucket_count`` buckets or as many as here."""
+        mark = f"{_BUCKETS_MARK}{bucket_count or self._buckets().count}"
+        self._begin_copy(folder)
+        others = set(subfolders(self.spark, folder)) - {mark}
+        if any(name.startswith(_BUCKETS_MARK) for name in others):
+            raise FileExistsError(f"{folder} was begun with another number of buckets")
+        make_folder(self.spark, join_path(folder, mark))
+        return super().copy_to(folder)
+
     def _buckets(self) -> Buckets:
         """The table's layout, which is fixed here if the table has no batch yet."""
         names = subfolders(self.spark, self.folder)
