@@ -27,8 +27,8 @@ MAX_FILTERS = 32
 MAX_FILTER_KEYS = 1_000
 MAX_FILTER_KEY_BYTES = 1_024
 PAGE_ROWS = 1_000
-# Fetching one key's pages is taken to cost as much as scanning so many bytes.
-BYTES_PER_FETCH = 2**20
+# The driver plans keys one by one, so each is taken to cost as much as a scan of so many bytes.
+BYTES_PER_FETCH = 16 * 2**20
 
 _SLOT, _SLOT_BITS = "_slot", 40
 _SHORT_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"

@@ -72,6 +72,7 @@ def test_keys_beyond_one_filter_still_read_only_their_pages(
 ):
     configure("spark.sql.adaptive.enabled", "false")
     monkeypatch.setattr(buckets, "MAX_FILTER_KEYS", 4)
+    monkeypatch.setattr(buckets, "BYTES_PER_FETCH", 2**20)
     found = large_table.read_around(versions(spark.range(95, 109), 0).select("review_id"))
     assert_same_rows(
         [(row.number, row.upload_id) for row in found.collect()],
@@ -90,7 +91,7 @@ def test_keys_that_are_many_for_the_table_or_the_driver_scan_it_once(
     spark, large_table, configure, monkeypatch, bound
 ):
     configure("spark.sql.adaptive.enabled", "false")
-    for name, value in {"MAX_FILTER_KEYS": 4, **bound}.items():
+    for name, value in {"MAX_FILTER_KEYS": 4, "BYTES_PER_FETCH": 2**20, **bound}.items():
         monkeypatch.setattr(buckets, name, value)
     found = large_table.fetch(versions(spark.range(14), 0).select("review_id"))
     assert sorted(row.number for row in found.collect()) == list(range(14))
