@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -95,3 +97,21 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would start with."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Yield a list that, after the block, holds Spark's record of each stage that it ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stage_ids = sorted({stage_id for job in jobs for stage_id in job.stageIds})
+    # Spark soon forgets the stages that it skipped.
+    known = filter(context.statusTracker().getStageInfo, stage_ids)
+    stages.extend(map(inner.statusStore().lastStageAttempt, known))
