@@ -1,5 +1,7 @@
 """How the examples are laid out for the solver, which passes over them hundreds of times."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -52,3 +54,18 @@ def test_more_examples_get_more_tasks_and_the_same_machines(spark, vectors, monk
     assert max(stage.numTasks() for stage in solver_stages(stages)) == 3
     assert np.allclose(divided.weights, whole.weights, rtol=0, atol=1e-9)
     assert np.allclose(divided.intercepts, whole.intercepts, rtol=0, atol=1e-9)
+
+
+def test_the_fits_of_a_grid_run_side_by_side_however_many_files_hold_the_examples(
+    spark, vectors, monkeypatch
+):
+    n_settings = min(2 * spark.sparkContext.defaultParallelism, 6)
+    all_started, fit = Barrier(2 * n_settings, timeout=20), svm._fit
+
+    def fit_once_all_have_started(*arguments):
+        all_started.wait()
+        return fit(*arguments)
+
+    monkeypatch.setattr(svm, "_fit", fit_once_all_have_started)
+    models = train_models(vectors, [SvmSettings(n + 1.0, 1) for n in range(n_settings)])
+    assert [model.classes for model in models] == n_settings * [["a", "b"]]
