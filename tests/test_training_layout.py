@@ -69,3 +69,11 @@ def test_the_fits_of_a_grid_run_side_by_side_however_many_files_hold_the_example
     monkeypatch.setattr(svm, "_fit", fit_once_all_have_started)
     models = train_models(vectors, [SvmSettings(n + 1.0, 1) for n in range(n_settings)])
     assert [model.classes for model in models] == n_settings * [["a", "b"]]
+
+
+def test_every_labelled_vector_is_stored_beside_those_of_its_length(spark, vectors):
+    examples = svm._stored_examples(vectors)
+    assert sorted(map(repr, map(tuple, examples.collect()))) == sorted(map(repr, ROWS))
+    for file in examples.inputFiles():
+        lengths = [len(row.features.values) for row in spark.read.parquet(file).collect()]
+        assert lengths == sorted(lengths)
