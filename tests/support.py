@@ -111,7 +111,7 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     inner = context._jsc.sc()
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
-    stage_ids = sorted({stage_id for job in jobs for stage_id in job.stageIds})
+    stage_ids = sorted({stage_id for job in jobs if job for stage_id in job.stageIds})
     # Spark soon forgets the stages that it skipped.
     known = filter(context.statusTracker().getStageInfo, stage_ids)
     stages.extend(map(inner.statusStore().lastStageAttempt, known))

@@ -8,7 +8,8 @@ from pyspark.ml.linalg import Vectors
 
 from starsift.ml import svm
 from starsift.ml.svm import SvmSettings, train_models
-from tests.support import stages_run
+from starsift.plans.streams import stream_category_predictions
+from tests.support import at_minute, rows_of, stages_run, write_tables
 
 SHORT = SvmSettings(max_iter=2)
 ROWS = [
@@ -77,3 +78,24 @@ def test_every_labelled_vector_is_stored_beside_those_of_its_length(spark, vecto
     for file in examples.inputFiles():
         lengths = [len(row.features.values) for row in spark.read.parquet(file).collect()]
         assert lengths == sorted(lengths)
+
+
+@pytest.fixture
+def tables_dir(tmp_path, many_files):
+    # Reviews and an upload, made up for the test.
+    texts = [*6 * [("apple pear", "fruit"), ("sky rain", "weather")], ("rain", None)]
+    reviews = [
+        (n, "r", "p", "", [], text, 5.0, "", 0, "", category)
+        for n, (text, category) in enumerate(texts)
+    ]
+    uploads = [(1, "new.json", at_minute(0), '{"reviewText": "pear", "category": "weather"}')]
+    tables = {"reviews": reviews, "review_uploads": uploads, "stopword_lines": [("the",)]}
+    write_tables(tmp_path, tables)
+    return str(tmp_path)
+
+
+def test_the_model_of_a_stream_is_learned_in_light_passes(spark, tables_dir):
+    with stages_run(spark) as stages:
+        predictions = stream_category_predictions(spark, tables_dir)
+    assert [row[1:] for row in rows_of(predictions)] == [("weather", "fruit")]
+    assert_light_solver_passes(stages)
