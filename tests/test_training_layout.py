@@ -8,6 +8,7 @@ from pyspark.ml.linalg import Vectors
 
 from starsift.ml import svm
 from starsift.ml.svm import SvmSettings, train_models
+from starsift.plans.classification import label_uncategorized_reviews
 from starsift.plans.streams import stream_category_predictions
 from tests.support import at_minute, rows_of, stages_run, write_tables
 
@@ -99,3 +100,10 @@ def test_the_model_of_a_stream_is_learned_in_light_passes(spark, tables_dir):
         predictions = stream_category_predictions(spark, tables_dir)
     assert [row[1:] for row in rows_of(predictions)] == [("weather", "fruit")]
     assert_light_solver_passes(stages)
+
+
+def test_the_model_for_missing_categories_is_learned_in_light_passes(spark, tables_dir):
+    with stages_run(spark) as stages:
+        filled = label_uncategorized_reviews(spark, tables_dir)
+    assert [row[:2] for row in rows_of(filled)] == [(12, "weather")]
+    assert_light_solver_passes(stages)
