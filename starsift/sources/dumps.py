@@ -50,6 +50,8 @@ def read_numbered_dump(spark: SparkSession, path: str, dump_id: str = "") -> Dat
             F.col("line").alias("raw_line"),
         ),
         "dump-lines",
+        # This copy holds the whole dump, so a denser codec than Spark's default pays.
+        compression="zstd",
     )
     through_split = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = (

@@ -59,12 +59,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and return that table.
 
     Unlike a cache, the table survives lost executors, and each reader scans only its own columns.
+    Without a ``compression`` it has the session's.
     """
     spark = rows.sparkSession
     path = join_path(scratch_folder(spark, label), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
