@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from starsift.functions.arrays import term_frequencies
 from starsift.functions.statistics import inverse_document_frequency
 from starsift.functions.text import feature_tokens
 from starsift.operators.joins import join_lookup
+from starsift.operators.layout import with_computed
 from starsift.operators.ranking import rank_summary, top_k
 from starsift.operators.term_counts import term_usage, without_stopwords
 from starsift.operators.wordlists import lower_cased
@@ -71,17 +75,47 @@ def index_labels(category_counts: DataFrame) -> DataFrame:
     return numbered.select("category", "label", "review_count")
 
 
+def _batch_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The histogram of each batch, counted on numbers that stand for its terms and categories."""
+    for batch in batches:
+        terms = batch["tokens"].flatten().dictionary_encode("encode")
+        categories = batch["category"].dictionary_encode("encode")
+        n_terms = len(terms.dictionary)
+        rows = np.repeat(np.arange(len(batch)), batch["tokens"].value_lengths().to_numpy())
+        pairs, tf = np.unique(rows * n_terms + terms.indices.to_numpy(), return_counts=True)
+        cells = {
+            "term": pairs % n_terms,
+            "category": categories.indices.take(pairs // n_terms),
+            "tf": tf.astype(np.int32),
+        }
+        counted = pa.table(cells).group_by(list(cells), use_threads=False)
+        for part in counted.aggregate([([], "count_all")]).to_batches():
+            yield pa.record_batch(
+                {
+                    "term": terms.dictionary.take(part["term"]),
+                    "category": categories.dictionary.take(part["category"]),
+                    "tf": part["tf"],
+                    "review_count": part["count_all"],
+                }
+            )
+
+
 def frequency_histogram(documents: DataFrame) -> DataFrame:
     """``(term, category, tf, review_count)``: the reviews that hold a term exactly ``tf`` times.
 
     The rows with a null term count all reviews of their category. This one aggregate is enough for
     the vocabulary, the IDF, the labels and every selector, so fitting reads the text only once.
+    Tasks count on Arrow batches, which is cheaper than sorting the tokens of every review.
     """
-    with_marker = F.concat(term_frequencies(F.col("tokens")), F.array(F.lit(None)))
+    with_marker = F.concat("tokens", F.array(F.lit(None)))
+    category_type = documents.schema["category"].dataType.simpleString()
+    schema = f"term string, category {category_type}, tf int, review_count bigint"
     return (
-        documents.select("category", F.inline(with_marker))
-        .groupBy("term", "category", "tf")
-        .agg(F.count("*").alias("review_count"))
+        with_computed(documents.select("category", "tokens"), "tokens", with_marker)
+        .where(F.col("tokens").isNotNull())
+        .mapInArrow(_batch_histograms, schema)
+        .groupBy("term", "category", F.when(F.col("term").isNotNull(), F.col("tf")).alias("tf"))
+        .agg(F.sum("review_count").alias("review_count"))
     )
 
 
